@@ -1,0 +1,181 @@
+"""The run date of the queries, and the pieces of SQL that several of them share."""
+
+import uuid
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeline import schema
+from lakeline.plans.layers import silver_from_versions
+from lakeline.sources.registry import load
+
+RUN_DATE = date(2025, 7, 1)
+RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
+FULL_LOAD_DATE = date(2025, 6, 1)
+
+
+def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "customer_versions")
+
+
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_from_versions(versions(spark, data_dir), RUN_DATE)
+
+
+def cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "city_regions")
+
+
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "customer_full_load")
+
+
+def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "customer_cdc")
+
+
+def contact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "contact_cdc")
+
+
+def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "customer": customer_changes(spark, data_dir),
+        "contact": contact_changes(spark, data_dir),
+    }
+
+
+def unique_name(label: str) -> str:
+    """A name for catalog tables that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def listed(names) -> str:
+    return ", ".join(names)
+
+
+def is_phone(value: str) -> str:
+    return rf"regexp_full_match({value}, '\([0-9]{{2}}\)[0-9]{{5}}-[0-9]{{4}}')"
+
+
+def lake_columns(phone: str) -> str:
+    """The eleven customer fields as the lake has them, with ``phone`` as the phone."""
+    return f"""cod_cliente, upper(nm_cliente) AS nm_cliente, nm_pais_cliente, nm_cidade_cliente,
+        nm_rua_cliente, num_casa_cliente, {phone} AS num_telefone_cliente, dt_nascimento_cliente,
+        dt_atualizacao, tp_pessoa, vl_renda"""
+
+
+def rule_tests(as_of: str = "DATE '2025-07-01'") -> dict[str, str]:
+    return {
+        "is_nome_preenchido": "nm_cliente IS NOT NULL",
+        "is_endereco_minimo": "nm_cidade_cliente IS NOT NULL AND nm_rua_cliente IS NOT NULL",
+        "has_contato": "num_telefone_cliente IS NOT NULL",
+        "is_telefone_valido": f"num_telefone_cliente IS NULL OR {is_phone('num_telefone_cliente')}",
+        "is_dt_nascimento_valida": f"(dt_nascimento_cliente > {as_of}) IS NOT TRUE",
+        "is_tp_pessoa_valido": "tp_pessoa IN ('PF', 'PJ')",
+        "is_consistente": "(tp_pessoa = 'PF' AND dt_nascimento_cliente IS NULL) IS NOT TRUE",
+        "is_atual": f"(dt_atualizacao <= {as_of}) IS TRUE",
+    }
+
+
+def judged(rows: str, as_of: str = "DATE '2025-07-01'") -> str:
+    """``rows`` with the results of the rules, the score and the verdict."""
+    tests = rule_tests(as_of)
+    return f"""(
+        SELECT *, {' + '.join(f'{name}::INT' for name in tests)} AS quality_score,
+               {' AND '.join(tests)} AS is_good_record
+        FROM (SELECT *, {listed(f'({test}) AS {name}' for name, test in tests.items())} FROM {rows})
+    )"""
+
+
+def located(rows: str) -> str:
+    """``rows`` with region and state."""
+    return f"""(
+        SELECT r.*, c.nm_regiao, c.nm_estado
+        FROM {rows} r
+        LEFT JOIN (
+            SELECT * FROM city_regions
+            QUALIFY row_number() OVER (PARTITION BY nm_pais, nm_cidade ORDER BY cod_cidade) = 1
+        ) c ON c.nm_pais = r.nm_pais_cliente AND c.nm_cidade = r.nm_cidade_cliente
+    )"""
+
+
+def newest(rows: str, per: str = "cod_cliente") -> str:
+    """The latest version in each group of ``rows``."""
+    return f"""(
+        SELECT * FROM {rows} QUALIFY row_number() OVER (
+            PARTITION BY {per} ORDER BY dt_atualizacao DESC NULLS LAST, seq DESC) = 1
+    )"""
+
+
+def last_change(rows: str, key: str = "cod_cliente") -> str:
+    return f"""(
+        SELECT * FROM {rows} QUALIFY row_number() OVER (
+            PARTITION BY {key} ORDER BY change_ts DESC, change_id DESC) = 1
+    )"""
+
+
+def state(changes: str = "customer_cdc") -> str:
+    """The source customer table after ``changes``."""
+    return f"""(
+        SELECT {SOURCE_COLUMNS}, change_id AS last_change_id FROM {last_change(changes)}
+        WHERE op <> 'D'
+        UNION ALL
+        SELECT {SOURCE_COLUMNS}, NULL FROM customer_full_load
+        WHERE cod_cliente NOT IN (SELECT cod_cliente FROM {changes})
+    )"""
+
+
+def differing(left: str, right: str, names) -> str:
+    """The list of those columns in which two rows differ."""
+    cases = [f"CASE WHEN {left}.{n} IS DISTINCT FROM {right}.{n} THEN '{n}' END" for n in names]
+    return f"list_filter([{listed(cases)}], lambda name: name IS NOT NULL)"
+
+
+SOURCE_COLUMNS = listed(schema.SOURCE_CUSTOMER.names)
+CLEAN_PHONE = f"CASE WHEN {is_phone('telefone_cliente')} THEN telefone_cliente END"
+AGE = "floor((DATE '2025-07-01' - dt_nascimento_cliente) / 365.25::DOUBLE)::BIGINT"
+FINITE_INCOME = "CASE WHEN isfinite(vl_renda) THEN vl_renda END"
+LATEST = newest("customer_versions")
+BRONZE = f"""(
+    SELECT {lake_columns('telefone_cliente')}, '20250701' AS anomesdia, seq FROM customer_versions
+)"""
+SILVER = f"(SELECT {lake_columns(CLEAN_PHONE)}, '20250701' AS anomesdia, seq FROM {LATEST})"
+STATE = state()
+BOTH_FEEDS = """(
+    SELECT 'customer' AS source_table, cod_cliente AS primary_key, change_id, op, change_ts,
+           captured_ts
+    FROM customer_cdc
+    UNION ALL
+    SELECT 'contact', cod_contato, change_id, op, change_ts, captured_ts FROM contact_cdc
+)"""
+METRICS = """count(*) AS total_registros,
+    sum((is_good_record IS TRUE)::INT)::BIGINT AS registros_validos,
+    sum((is_good_record IS NOT TRUE)::INT)::BIGINT AS registros_invalidos,
+    avg(quality_score) AS avg_quality_score,
+    avg(is_telefone_valido::INT) AS pct_telefone_valido,
+    avg(is_endereco_minimo::INT) AS pct_endereco_completo,
+    avg(has_contato::INT) AS pct_com_contato"""
+
+
+def _parsed(position: int, pattern: str, kind: str) -> str:
+    text = f"fields[{position}]"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {kind}) END"
+
+
+_WHOLE, _DAY = "-?[0-9]+", "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# Each line of the CSV exports that holds a record, with its raw ``fields`` and typed values.
+CSV_RECORDS = rf"""(
+    SELECT *, {_parsed(1, _WHOLE, 'BIGINT')} AS cod_cliente, fields[2] AS nm_cliente,
+           fields[3] AS nm_pais_cliente, fields[4] AS nm_cidade_cliente,
+           fields[5] AS nm_rua_cliente, {_parsed(6, _WHOLE, 'INT')} AS num_casa_cliente,
+           fields[7] AS telefone_cliente, {_parsed(8, _DAY, 'DATE')} AS dt_nascimento_cliente,
+           {_parsed(9, _DAY, 'DATE')} AS dt_atualizacao, fields[10] AS tp_pessoa,
+           {_parsed(11, _WHOLE + '([.][0-9]+)?', 'DOUBLE')} AS vl_renda
+    FROM (
+        SELECT *, list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
+                                 lambda field: nullif(trim(field, '"'), '')) AS fields
+        FROM customer_csv_lines WHERE line_no <> 1 AND trim(line) <> ''
+    )
+)"""
