@@ -49,7 +49,8 @@ def quarantine_customers(
 def quarantine_lines(lines: DataFrame, accepted: VersionedTable, quarantine: VersionedTable) -> None:
     """Store sound CSV lines as typed customers, and the others unchanged with their reason.
 
-    ``lines`` has ``file_id``, ``line_no`` and ``line``. Headers and blank lines go to neither.
+    ``lines`` has ``line_no``, ``line`` and whatever identifies the file. Headers and blank lines
+    go to neither table.
     """
     records = lines.where((F.col("line_no") != 1) & F.col("line").rlike(r"[^\x00-\x20]"))
     checked = check_lines(records, CUSTOMER, KEY)

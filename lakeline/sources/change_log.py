@@ -37,7 +37,8 @@ class ChangeLog:
         self._journal = Journal(self._copies / "_journal")
 
     def stream(self, **options: object) -> DataFrame:
-        """The landed changes as a stream."""
+        """The landed changes as a stream, which may be started before any has landed."""
+        self.folder.create()
         return file_stream(self.spark, self.folder.path, self.schema, **options)
 
     def read(self, file_column: str | None = None) -> DataFrame:

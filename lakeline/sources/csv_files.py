@@ -8,11 +8,12 @@ extra fields are dropped.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeline.functions.parsing import parse
+from lakeline.session import materialize
 from lakeline.sources.streams import file_stream
 
 _MISCOUNTED = "_miscounted"
@@ -33,6 +34,26 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType, **options: ob
     return _typed(text, schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text under ``path`` as ``file``, ``line_no`` from 1, and ``line``.
+
+    A large file is read in blocks by many tasks. Only the blocks' line counts are brought
+    together, to tell each block where its numbering starts.
+    """
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("line"),
+        )
+    )
+    up_to_here = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
+    offsets = lines.groupBy("file", "block").agg((up_to_here - F.max("id")).alias("offset"))
+    numbered = lines.join(offsets, ["file", "block"])
+    return numbered.select("file", (F.col("id") + F.col("offset")).alias("line_no"), "line")
+
+
 def check_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
     """Parse each ``line`` and say why a lenient read would lose something from it.
 

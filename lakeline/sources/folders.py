@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location())
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._location())
+
     def names(self) -> list[str]:
         """The visible entries, sorted. A folder that does not exist has none."""
         if not self.exists():

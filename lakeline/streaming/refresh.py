@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.functions.dates import today
+from lakeline.jobs.replication import full_load_table
 from lakeline.plans.geography import with_region
 from lakeline.plans.gold import aggregates, enriched, operations
-from lakeline.schema import CHANGE_SCHEMAS
+from lakeline.schema import CHANGE_SCHEMAS, SOURCE_CUSTOMER
 from lakeline.sources.change_log import ChangeLog
+from lakeline.sources.folders import Folder
 from lakeline.sources.versioned import VersionedTable
 from lakeline.streaming.silver import IncrementalSilver
 
@@ -17,12 +19,24 @@ class Lake:
     """The ``bronze``, ``silver`` and ``gold`` folders under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.bronze = {name: ChangeLog(spark, f"{root}/bronze", name) for name in CHANGE_SCHEMAS}
+        self.full_loads = full_load_table(spark, f"{root}/bronze/full_loads")
+        self.bronze = {
+            name: ChangeLog(spark, f"{root}/bronze/changes", name) for name in CHANGE_SCHEMAS
+        }
         self.silver = IncrementalSilver(spark, f"{root}/silver/customers")
         self.gold_customers = VersionedTable(spark, f"{root}/gold/customers")
         self.gold_aggregates = VersionedTable(spark, f"{root}/gold/aggregates")
         self.gold_operations = VersionedTable(spark, f"{root}/gold/operations")
 
+    def first_load(self) -> DataFrame:
+        """The earliest full load of the customer table, from which the change log continues."""
+        days = (Folder(self.full_loads.spark, self.full_loads.path) / "source_table=customer").names()
+        if not days:
+            raise FileNotFoundError(f"{self.full_loads.path} holds no full load of the customers")
+        load_date = days[0].partition("=")[2]
+        rows = self.full_loads.read(source_table="customer", load_date=load_date)
+        return rows.select(SOURCE_CUSTOMER.names)
+
     def refresh(self, full_load: DataFrame, cities: DataFrame, as_of: date | None = None) -> None:
         """Merge the change files that silver has not seen, and only then rebuild gold.
 
@@ -30,9 +44,7 @@ class Lake:
         run and gold stays as it was.
         """
         self.silver.load(full_load)
-        changes = self.bronze["customer"]
-        if changes.folder.exists():
-            self.silver.start(changes.stream()).awaitTermination()
+        self.silver.start(self.bronze["customer"].stream()).awaitTermination()
         self.rebuild_gold(cities, as_of or today())
 
     def rebuild_gold(self, cities: DataFrame, as_of: date) -> None:
