@@ -53,4 +53,5 @@ def hour_start(time: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds, with fractions, from one zoneless timestamp to another."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+    # Not timestamp_diff, which first places both times in the session's zone.
+    return (end - start).cast("decimal(18, 6)").cast("double")

@@ -59,8 +59,9 @@ def _grid_centres(points: DataFrame, segments: int, restarts: int) -> list[Point
         .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("customers"))
         .select("mean", "customers")
     )
-    if cells.isEmpty():
-        return [(0.0, 0.0)]
+    first_cells = cells.take(segments + 1)
+    if len(first_cells) <= segments:
+        return [tuple(cell.mean) for cell in first_cells] or [(0.0, 0.0)]
     cells = cells.withColumn("features", array_to_vector(F.col("mean")))
     means = KMeans(k=segments, weightCol="customers", maxIter=100, tol=CENTRE_TOLERANCE / 2)
     models = [means.setSeed(seed).fit(cells) for seed in range(restarts)]

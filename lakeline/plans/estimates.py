@@ -76,12 +76,12 @@ def hot_customers(versions: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({KEY}, {tracked})").alias("sketch"),
         )
     )
-    merged = partials.agg(
+    # Grouped by a constant so that no rows give no group, as there is no sketch of nothing.
+    merged = partials.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
-    leaders = F.when(F.col("total_rows") > 0, F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    return (
-        merged.select(F.inline(leaders).alias(KEY, "approx_updates"), "total_rows")
-        .where(F.col("approx_updates") > 0.75 * share * F.col("total_rows"))
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    return merged.select(leaders.alias(KEY, "approx_updates"), "total_rows").where(
+        F.col("approx_updates") > 0.75 * share * F.col("total_rows")
     )

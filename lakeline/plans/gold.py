@@ -1,7 +1,7 @@
 """Gold: the tables that the business reads."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,12 +163,11 @@ def daily_customer_base(
         )
         .where(F.col("live") & (F.col("first_day") <= F.col("last_day")))
     )
-    days = F.explode(F.sequence("first_day", "last_day", F.lit(timedelta(days=1))))
     return (
         with_region(runs, cities)
         .groupBy(REGION, "first_day", "last_day")
         .agg(F.count("*").alias(CUSTOMERS), F.count_if("has_phone").alias(WITH_PHONE))
-        .withColumn("state_date", days)
+        .withColumn("state_date", F.explode(F.sequence("first_day", "last_day")))
         .groupBy("state_date", REGION)
         .agg(*[F.sum(name).alias(name) for name in (CUSTOMERS, WITH_PHONE)])
     )
