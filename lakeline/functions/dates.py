@@ -13,9 +13,11 @@ def today() -> date:
     return datetime.now(UTC).date()
 
 
-def day(value: date | Column) -> Column:
-    """A date as a column."""
-    return value if isinstance(value, Column) else F.lit(value.isoformat()).cast("date")
+def day(value: date | Column | None) -> Column:
+    """A date as a column. ``None`` stands for today."""
+    if isinstance(value, Column):
+        return value
+    return F.lit((value or today()).isoformat()).cast("date")
 
 
 def moment(value: datetime) -> Column:
@@ -36,12 +38,12 @@ def stamp(value: date) -> str:
     return value.isoformat().replace("-", "")
 
 
-def date_stamp(value: date | Column) -> Column:
+def date_stamp(value: date | Column | None) -> Column:
     """:func:`stamp` as a column."""
     return F.date_format(day(value), "yyyyMMdd")
 
 
-def age_years(birth: Column, as_of: date | Column) -> Column:
+def age_years(birth: Column, as_of: date | Column | None) -> Column:
     """Whole years of 365.25 days from ``birth`` to ``as_of``; negative for a future birth."""
     return F.floor(F.datediff(day(as_of), birth) / DAYS_PER_YEAR)
 

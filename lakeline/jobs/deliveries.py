@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType
 
 from lakeline.functions.dates import day, stamp
 from lakeline.jobs.etl import Layers
-from lakeline.operators.ranking import latest
 from lakeline.plans.layers import (
     delivery_dates,
     drop_malformed_phone,
@@ -34,6 +33,8 @@ from lakeline.session import materialize
 from lakeline.sources.partitioned import PartitionedTable
 from lakeline.sources.versioned import MergeTable
 
+OUTCOMES = ("inserted", "updated", "ignored")
+
 
 def delivered_on(versions: DataFrame, days: Sequence[date]) -> DataFrame:
     """The versions that came with the deliveries of ``days``."""
@@ -111,46 +112,42 @@ class UpsertedSilver:
         return self.table.read()
 
     def upsert(self, delivery: DataFrame) -> DataFrame:
-        """Merge one delivery and return a row with its ``inserted``, ``updated`` and ``ignored``.
+        """Merge one delivery, and return the ``outcome`` for each of its customers.
 
-        A customer is ignored when the stored version is at least as new, so a late or repeated
-        delivery changes nothing. Of the stored table only keys and positions are read.
+        That is ``inserted`` for a new customer, ``updated`` if the stored version gave way, and
+        ``ignored`` if it is at least as new, so a late or repeated delivery changes nothing.
+        Of the stored table only keys and positions are read.
         """
         incoming = drop_malformed_phone(normalise(delivery))
         self.table.create(incoming.schema)
-        stored = self.table.candidates(delivery).select(KEY, *VERSION_ORDER)
-        rows = incoming.select(KEY, *VERSION_ORDER, F.struct("*").alias("row")).unionByName(
-            stored, allowMissingColumns=True
-        )
-        is_stored = F.col("row").isNull()
-        customers = rows.groupBy(KEY).agg(
-            latest(F.col("row"), VERSION_ORDER, where=~is_stored).alias("new"),
-            F.max(F.when(is_stored, F.struct(*VERSION_ORDER))).alias("old"),
-        )
-        is_newer = F.struct(*[F.col("new")[n].alias(n) for n in VERSION_ORDER]) > F.col("old")
-        outcome = F.when(F.col("old").isNull(), "inserted").when(is_newer, "updated")
-        judged = materialize(
-            customers.where(F.col("new").isNotNull()).select(
-                "new.*", outcome.otherwise("ignored").alias("outcome")
+        position = F.struct(*VERSION_ORDER)
+        stored = self.table.candidates(delivery).select(KEY, position.alias("old"))
+        offered = incoming.select(KEY, position.alias("new"), F.struct("*").alias("row"))
+        customers = (
+            offered.unionByName(stored, allowMissingColumns=True)
+            .groupBy(KEY)
+            .agg(
+                F.max("old").alias("old"),
+                F.max("new").alias("new"),
+                F.max_by("row", "new").alias("row"),
             )
+            .where(F.col("new").isNotNull())
         )
+        old, new = F.col("old"), F.col("new")
+        outcome = F.when(old.isNull(), "inserted").when(new > old, "updated").otherwise("ignored")
+        judged = materialize(customers.select("row.*", outcome.alias("outcome")))
         self.table.merge_combined(judged.where(F.col("outcome") != "ignored").drop("outcome"))
-        outcomes = ("inserted", "updated", "ignored")
-        return judged.agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes])
+        return judged.select(KEY, DELIVERY_DATE, "outcome")
 
     def backfill(self, versions: DataFrame) -> DataFrame:
         """Merge all deliveries in order into the empty table, and report what each changed."""
         if self.table.exists():
             raise FileExistsError(f"{self.table.folder.path} already holds a table")
-        reports = [
-            self.upsert(delivered_on(versions, [value])).select(day(value).alias(DELIVERY_DATE), "*")
-            for value in delivery_dates(versions)
-        ]
-        nothing = versions.limit(0).select(
-            DELIVERY_DATE, *[F.lit(0).cast("bigint").alias(n) for n in ("inserted", "updated", "ignored")]
-        )
+        deliveries = [delivered_on(versions, [value]) for value in delivery_dates(versions)]
+        outcomes = reduce(DataFrame.unionByName, map(self.upsert, deliveries or [versions]))
+        counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
         size = F.sum("inserted").over(Window.orderBy(DELIVERY_DATE))
-        return reduce(DataFrame.unionByName, reports, nothing).withColumn("silver_rows", size)
+        return outcomes.groupBy(DELIVERY_DATE).agg(*counts).withColumn("silver_rows", size)
 
 
 class HistoryByMonth:

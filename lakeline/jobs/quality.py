@@ -46,7 +46,9 @@ def quarantine_customers(
         judged.unpersist()
 
 
-def quarantine_lines(lines: DataFrame, accepted: VersionedTable, quarantine: VersionedTable) -> None:
+def quarantine_lines(
+    lines: DataFrame, accepted: VersionedTable, quarantine: VersionedTable
+) -> None:
     """Store sound CSV lines as typed customers, and the others unchanged with their reason.
 
     ``lines`` has ``line_no``, ``line`` and whatever identifies the file. Headers and blank lines

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from lakeline.functions.dates import day, moment
-from lakeline.plans.changes import (
-    CHANGE_DATE,
-    SOURCE_TABLE,
-    as_changes,
-    last_changes,
-    live_rows,
-    payload,
-)
-from lakeline.schema import CHANGE_ORDER, KEY, SOURCE_CUSTOMER, record
+from lakeline.plans.changes import as_changes, last_changes, live_rows, payload
+from lakeline.schema import CHANGE_DATE, CHANGE_ORDER, KEY, SOURCE_CUSTOMER, SOURCE_TABLE, record
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.database import DatabaseTable
 from lakeline.sources.partitioned import PartitionedTable

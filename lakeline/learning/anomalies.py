@@ -31,6 +31,7 @@ from lakeline.schema import (
     PHONE,
     STREET,
 )
+from lakeline.session import materialize
 
 # A trait is odd if a smaller share of the earlier customers than this has it.
 RARE_SHARE = 0.01
@@ -39,26 +40,26 @@ RARE_SHARE = 0.01
 def traits(as_of: date) -> dict[str, Column]:
     """What the model looks at. Each trait has a small, fixed set of possible values."""
 
-    def magnitude(number: Column, steps_per_doubling: float = 1.0) -> Column:
-        size = F.floor(F.log2(F.abs(number.cast("double")) + 1) * steps_per_doubling)
-        return (F.signum(number) * F.least(size, F.lit(99))).cast("int")
+    def magnitude(number: Column) -> Column:
+        """The sign and the power of four."""
+        power = F.floor(F.log(4.0, F.abs(number.cast("double")) + 1))
+        return (F.signum(number) * power).cast("int")
 
     def text_size(name: str) -> Column:
-        return magnitude(F.length(F.trim(name)), 0.5)
+        return magnitude(F.length(F.trim(name)))
 
     kind = F.col(PERSON_TYPE)
     age_band = F.floor(age_years(F.col(BIRTH_DATE), as_of) / 20)
-    name = F.trim(NAME)
     return {
-        "income": token("income", kind, magnitude(finite(F.col(INCOME)), 0.5)),
+        "income": token("income", kind, magnitude(finite(F.col(INCOME)))),
         "age": token("age", kind, F.when(age_band > 7, 8).otherwise(age_band)),
         "name length": token("name", text_size(NAME)),
-        "name characters": token("marks", name.rlike(r"\p{Nd}"), name.rlike(r"[\p{L}&&\P{IsLatin}]")),
+        "digits in name": token("digits", F.col(NAME).rlike(r"\p{Nd}")),
         "country length": token("country", text_size(COUNTRY)),
         "city length": token("city", text_size(CITY_NAME)),
         "street length": token("street", text_size(STREET)),
-        "house number": token("house", magnitude(F.col(HOUSE_NUMBER), 0.5)),
-        "phone digits": token("phone", F.col(PHONE).rlike(r"([0-9])(?:\D?\1){6}")),
+        "house number": token("house", magnitude(F.col(HOUSE_NUMBER))),
+        "repeated phone digit": token("phone", F.col(PHONE).rlike(r"([0-9])(?:\D?\1){6}")),
     }
 
 
@@ -72,24 +73,26 @@ def flag_anomalies(
     ``odd_traits`` names all the rare ones, rarest first. With no earlier customers nothing is
     flagged.
     """
-    described = as_rows(
-        [{"trait": F.lit(name), "value": value} for name, value in traits(as_of).items()]
-    )
+    features = traits(as_of)
+    described = as_rows([{"trait": F.lit(name), "value": v} for name, v in features.items()])
 
     def sound(rows: DataFrame) -> DataFrame:
         return quality_report(rename_phone(rows), as_of).where(VERDICT)
 
     earlier = sound(latest_versions(versions.where(F.col(DELIVERY_DATE) < day(delivery))))
-    # At most a few hundred rows, since the traits' values are bounded.
-    seen = count_per_key(earlier.select(described), ["trait", "value"], "customers").collect()
-    population = sum(row.customers for row in seen) // len(traits(as_of))
-    counts = F.create_map(*[F.lit(part) for row in seen for part in (row.value, row.customers)])
-    known = F.try_element_at(counts.cast("map<string, bigint>"), F.col("value"))
-    share = (F.coalesce(known, F.lit(0)) + 1) / (population + 1)
+    # The traits can take a few thousand values in all, whatever the size of the table.
+    model = materialize(count_per_key(earlier.select(described), ["value"], "customers"))
+    population = model.agg(F.sum("customers") / len(features)).scalar()
+    share = (F.coalesce("customers", F.lit(0)) + 1) / (population + 1)
 
     incoming = sound(versions.where(F.col(DELIVERY_DATE) == day(delivery)))
-    odd = incoming.select("seq", KEY, described).withColumn("share", share)
+    rare = (
+        incoming.select("seq", KEY, described)
+        .join(F.broadcast(model), "value", "left")
+        .withColumn("share", share)
+        .where(F.col("share") < rare_share)
+    )
     rarest_first = F.sort_array(F.collect_set(F.struct("share", "trait")))
-    return odd.where(F.col("share") < rare_share).groupBy("seq", KEY).agg(
+    return rare.groupBy("seq", KEY).agg(
         (-F.log2(F.min("share"))).alias("anomaly_score"), rarest_first["trait"].alias("odd_traits")
     )

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.dates import age_years
 from lakeline.functions.values import usable_income
-from lakeline.learning.models import (
-    numbers,
-    predict_probability,
-    predict_value,
-    split_by_id,
-    token,
-)
+from lakeline.learning.models import numbers, predict_probability, predict_value, split_by_id, token
 from lakeline.schema import (
     BIRTH_DATE,
     CITY_NAME,
@@ -86,7 +80,7 @@ def estimate_income(customers: DataFrame, as_of: date) -> DataFrame:
         token("country", F.col(COUNTRY)),
         token("city", F.col(COUNTRY), F.lower(F.trim(CITY_NAME))),
     )
-    # The name only says something about income through the type, so it counts where that is missing.
+    # A name speaks of income only by revealing the type, so it is used where that is missing.
     words = F.when(kind.isNull(), _name_words()).otherwise(F.array())
     examples = customers.select(
         KEY,
@@ -97,4 +91,5 @@ def estimate_income(customers: DataFrame, as_of: date) -> DataFrame:
         F.concat(traits, words).alias("tokens"),
     )
     bounded = F.greatest(F.least("estimate", F.lit(_MAX_LOG_INCOME)), F.lit(-_MAX_LOG_INCOME))
-    return predict_value(examples).select(KEY, INCOME, "split", F.exp(bounded).alias("renda_estimada"))
+    income = F.exp(bounded).alias("renda_estimada")
+    return predict_value(examples).select(KEY, INCOME, "split", income)

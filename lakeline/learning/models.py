@@ -21,7 +21,7 @@ TRAIN, TEST = "train", "test"
 HOLD_OUT_EVERY = 5
 
 TOKEN_SLOTS = 2**14
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 15
 TOLERANCE = 1e-4
 
 

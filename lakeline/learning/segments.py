@@ -22,9 +22,12 @@ AXES = ("age_z", "income_z")
 CELL_SIZE = 0.02
 CENTRE_TOLERANCE = 0.02
 
+# A squared distance that is no more than rounding.
+_SAME_POINT = 1e-24
+
 
 def segment_customers(
-    customers: DataFrame, as_of: date, segments: int = 6, restarts: int = 2
+    customers: DataFrame, as_of: date, segments: int = 6, seed: int = 0
 ) -> DataFrame:
     """Each customer with a usable age and income, its k-means segment and that segment's centre.
 
@@ -33,7 +36,7 @@ def segment_customers(
     need be corrected, against the customers themselves.
     """
     points = _standardised(customers, as_of)
-    centres = _settle(points, _grid_centres(points, segments, restarts), segments)
+    centres = _settle(points, _grid_centres(points, segments, seed), segments)
     return points.withColumn("nearest", _nearest(centres)).select(
         KEY, *AXES, "nearest.segment", "nearest.centre_age_z", "nearest.centre_income_z"
     )
@@ -52,8 +55,8 @@ def _standardised(customers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _grid_centres(points: DataFrame, segments: int, restarts: int) -> list[Point]:
-    """The best of several k-means runs over the cells' means, weighted by their customers."""
+def _grid_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
+    """K-means over the means of the grid's cells, each weighted by its customers."""
     cells = materialize(
         points.groupBy(*[F.floor(F.col(axis) / CELL_SIZE) for axis in AXES])
         .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("customers"))
@@ -63,10 +66,10 @@ def _grid_centres(points: DataFrame, segments: int, restarts: int) -> list[Point
     if len(first_cells) <= segments:
         return [tuple(cell.mean) for cell in first_cells] or [(0.0, 0.0)]
     cells = cells.withColumn("features", array_to_vector(F.col("mean")))
-    means = KMeans(k=segments, weightCol="customers", maxIter=100, tol=CENTRE_TOLERANCE / 2)
-    models = [means.setSeed(seed).fit(cells) for seed in range(restarts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(tuple(map(float, centre)) for centre in best.clusterCenters())
+    # The default start favours far cells whatever their weight, and spends centres on outliers.
+    means = KMeans(k=segments, initMode="random", weightCol="customers", seed=seed)
+    model = means.setMaxIter(100).setTol(CENTRE_TOLERANCE / 2).fit(cells)
+    return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
 
 def _settle(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
@@ -87,7 +90,7 @@ def _settle(points: DataFrame, centres: list[Point], segments: int) -> list[Poin
         groups.sort()
         means = [tuple(group.mean) for group in groups]
         farthest = max(group.farthest for group in groups)
-        if len(groups) < segments and farthest.distance > 1e-18:
+        if len(groups) < segments and farthest.distance > _SAME_POINT:
             centres = [*means, tuple(farthest.point)]
             continue
         used = [centres[group.segment - 1] for group in groups]

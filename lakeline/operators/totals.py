@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def total_where(condition: Column, weight: Column) -> Column:
+    """Aggregate: the sum of ``weight`` over the rows where ``condition`` is true, or 0."""
+    return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
+
+
 def add_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the sum of every other column, each keeping its name and type."""
     sums = [

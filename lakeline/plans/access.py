@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.joins import broadcast_if_small, look_up
 from lakeline.operators.ranking import count_per_key
+from lakeline.operators.totals import total_where
 from lakeline.schema import (
     CHANGE_HEADER,
     CUSTOMER,
@@ -137,14 +138,10 @@ def visibility(tables: Mapping[str, DataFrame], held: DataFrame) -> DataFrame:
         ],
     )
     rights = _table_rights(held.where(F.col("table_name").isin(list(tables))))
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
-
     sees_sensitive = F.col("has_sensitive") & _covers("all_sensitive", "sensitive_regions")
     return rights.join(sizes, "table_name", "left").groupBy(*USER_TABLE).agg(
-        rows_where(_covers("all_rows", "regions")).alias("visible_rows"),
-        rows_where(sees_sensitive).alias("sensitive_rows"),
+        total_where(_covers("all_rows", "regions"), F.col("rows")).alias("visible_rows"),
+        total_where(sees_sensitive, F.col("rows")).alias("sensitive_rows"),
     )
 
 

@@ -29,8 +29,8 @@ def most_updated(history: DataFrame, n: int = RANKING_SIZE) -> DataFrame:
     return top_n(update_counts(history), UPDATES, n, [KEY])
 
 
-def with_age(customers: DataFrame, as_of: date) -> DataFrame:
-    """Add each customer's age on ``as_of``; null without a birth date."""
+def with_age(customers: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Add each customer's age on ``as_of``, today by default; null without a birth date."""
     return customers.withColumn(AGE, age_years(F.col(BIRTH_DATE), as_of))
 
 
@@ -39,14 +39,13 @@ def with_birth_date(customers: DataFrame) -> DataFrame:
     return customers.where(F.col(BIRTH_DATE).isNotNull())
 
 
-def average_age(history: DataFrame, as_of: date) -> DataFrame:
+def average_age(history: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row with the mean age of all customers, companies included, by their latest version.
 
     A customer whose latest version has no birth date is left out, whatever older ones say.
     """
-    return with_age(with_birth_date(latest_versions(history)), as_of).agg(
-        F.avg(AGE).alias(MEAN_AGE)
-    )
+    customers = with_age(with_birth_date(latest_versions(history)), as_of)
+    return customers.agg(F.avg(AGE).alias(MEAN_AGE))
 
 
 def updates_and_age(history: DataFrame, as_of: date) -> DataFrame:

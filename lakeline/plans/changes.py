@@ -5,7 +5,7 @@ delete removes the row. Any other operation supplies the whole row, whether or n
 The full load comes before all changes: it is treated as a change with no time and no id.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -18,7 +18,9 @@ from lakeline.operators.joins import look_up
 from lakeline.operators.quantiles import exact_quantiles
 from lakeline.operators.ranking import latest, latest_per_key
 from lakeline.operators.sequences import with_least_onward, with_next, with_previous
+from lakeline.operators.totals import total_where
 from lakeline.schema import (
+    CHANGE_DATE,
     CHANGE_HEADER,
     CHANGE_ORDER,
     CONTACT_KEY,
@@ -27,13 +29,11 @@ from lakeline.schema import (
     INSERT,
     KEY,
     PRIMARY_KEYS,
+    SOURCE_TABLE,
     UPDATE,
     VERSION_DATE,
 )
 
-SOURCE_TABLE = "source_table"
-CHANGE_DATE = "change_date"
-
 
 def payload(changes: DataFrame) -> list[str]:
     """The source table's own columns."""
@@ -154,10 +154,9 @@ def field_audit(full_load: DataFrame, changes: DataFrame) -> DataFrame:
         }
 
     entries = edits.select("change_id", KEY, "change_ts", as_rows([entry(n) for n in fields]))
-    return entries.where(F.col("column_name").isNotNull()).select(
-        "change_id", "column_name", KEY, "change_ts", "old_value", "new_value", "old_amount",
-        "new_amount",
-    )
+    values = ["old_value", "new_value", "old_amount", "new_amount"]
+    altered = entries.where(F.col("column_name").isNotNull())
+    return altered.select("change_id", "column_name", KEY, "change_ts", *values)
 
 
 def sequence_anomalies(full_load: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
@@ -185,7 +184,7 @@ def sequence_anomalies(full_load: DataFrame, changes: DataFrame, key: str = KEY)
 
 
 def headers(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The changes of several source tables as one log, with ``source_table`` and ``primary_key``."""
+    """Several tables' changes as one log of headers, with ``source_table`` and ``primary_key``."""
     parts = [
         changes.select(
             F.lit(table).alias(SOURCE_TABLE),
@@ -221,16 +220,14 @@ def capture_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
         F.max("lag").alias("max_lag"),
         F.count_if("overtaken").alias("num_out_of_order"),
     )
-    return daily.select(
-        SOURCE_TABLE, CHANGE_DATE, "num_changes", "median_lag", "p99_lag", "max_lag",
-        "num_out_of_order",
-    )
+    measures = ["num_changes", "median_lag", "p99_lag", "max_lag", "num_out_of_order"]
+    return daily.select(SOURCE_TABLE, CHANGE_DATE, *measures)
 
 
-def operation_counts() -> Sequence[Column]:
-    """Aggregates: the rows that are inserts, updates and deletes."""
+def operation_counts(weight: Column) -> list[Column]:
+    """Aggregates: inserts, updates and deletes, of rows that stand for ``weight`` changes each."""
     names = {"num_inserts": INSERT, "num_updates": UPDATE, "num_deletes": DELETE}
-    return [F.count_if(F.col("op") == op).alias(name) for name, op in names.items()]
+    return [total_where(F.col("op") == op, weight).alias(name) for name, op in names.items()]
 
 
 def landing_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:

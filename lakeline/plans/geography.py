@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeline.operators.joins import broadcast_if_small
+from lakeline.operators.joins import is_small
 from lakeline.schema import CITY_NAME, COUNTRY, REGION, STATE
 
 
 def places(cities: DataFrame) -> DataFrame:
     """The city list under the customers' column names, with one row per country and city.
 
-    Should a city be listed twice, its first entry counts, so that no customer is doubled.
+    Should a city be listed twice, its first entry counts, so that no customer is doubled. A small
+    list is marked for broadcast, which keeps a populous city from skewing the join.
     """
     first = F.min_by(F.struct(REGION, STATE), "cod_cidade").alias("place")
-    by_name = cities.groupBy(F.col("nm_pais").alias(COUNTRY), F.col("nm_cidade").alias(CITY_NAME))
-    return by_name.agg(first).select(COUNTRY, CITY_NAME, "place.*")
+    named = cities.withColumnsRenamed({"nm_pais": COUNTRY, "nm_cidade": CITY_NAME})
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(COUNTRY, CITY_NAME).agg(first).select(COUNTRY, CITY_NAME, "place.*")
+
+    return F.broadcast(once_each(named.coalesce(1))) if is_small(cities) else once_each(named)
 
 
 def with_region(customers: DataFrame, cities: DataFrame, with_state: bool = False) -> DataFrame:
     """Add the region, and optionally the state, of the exact country and city, else null."""
-    located = customers.join(broadcast_if_small(places(cities)), [COUNTRY, CITY_NAME], "left")
+    located = customers.join(places(cities), [COUNTRY, CITY_NAME], "left")
     return located.select(*customers.columns, REGION, *([STATE] if with_state else []))

@@ -12,21 +12,14 @@ from lakeline.functions.values import finite
 from lakeline.operators.ranking import count_per_key, latest
 from lakeline.operators.sequences import with_next
 from lakeline.plans.analytics import AGE, MEAN_AGE, UPDATES, with_age
-from lakeline.plans.changes import (
-    CHANGE_DATE,
-    SOURCE_TABLE,
-    change_date,
-    headers,
-    is_live,
-    operation_counts,
-    timeline,
-)
+from lakeline.plans.changes import change_date, headers, is_live, operation_counts, timeline
 from lakeline.plans.geography import with_region
 from lakeline.plans.history import keyed
 from lakeline.plans.layers import drop_malformed_phone, normalise, version_order
 from lakeline.plans.quality import quality_score
 from lakeline.schema import (
     BIRTH_DATE,
+    CHANGE_DATE,
     CHANGE_ORDER,
     CITY_NAME,
     COMPANY,
@@ -42,6 +35,7 @@ from lakeline.schema import (
     PHONE,
     REGION,
     SOURCE_PHONE,
+    SOURCE_TABLE,
     STREET,
     VERSION_DATE,
 )
@@ -101,7 +95,7 @@ def operations(feeds: Mapping[str, DataFrame]) -> DataFrame:
     log = headers(feeds).withColumn(CHANGE_DATE, change_date())
     changes = count_per_key(log, [SOURCE_TABLE, CHANGE_DATE, "primary_key", "change_id", "op"], "n")
     return changes.groupBy(SOURCE_TABLE, CHANGE_DATE).agg(
-        *operation_counts(),
+        *operation_counts(F.lit(1)),
         F.count_distinct("primary_key").alias("keys_touched"),
         F.sum(F.col("n") - 1).alias("num_replays"),
     )

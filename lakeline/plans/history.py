@@ -111,7 +111,8 @@ def monthly_activity(versions: DataFrame) -> DataFrame:
 def region_moves(versions: DataFrame, cities: DataFrame) -> DataFrame:
     """Moves and distinct movers between each two regions. Unlisted places are passed over."""
     located = with_region(keyed_and_dated(versions), cities).where(F.col(REGION).isNotNull())
-    steps = with_previous(located.select(KEY, *VERSION_ORDER, REGION), [KEY], VERSION_ORDER, [REGION])
+    stays = located.select(KEY, *VERSION_ORDER, REGION)
+    steps = with_previous(stays, [KEY], VERSION_ORDER, [REGION])
     origin = F.col("previous")[REGION]
     return (
         steps.where(origin != F.col(REGION))

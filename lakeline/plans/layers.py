@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeline.functions.dates import date_stamp, day, today
+from lakeline.functions.dates import date_stamp, day
 from lakeline.functions.text import valid_phone
 from lakeline.operators.ranking import latest_per_key
 from lakeline.schema import (
@@ -38,7 +38,7 @@ def normalise(customers: DataFrame) -> DataFrame:
 
 def stamp_processing_date(rows: DataFrame, run_date: date | Column | None = None) -> DataFrame:
     """Add ``anomesdia``, the run date (today by default) as ``yyyyMMdd`` text."""
-    return rows.withColumn(PROCESSING_DATE, date_stamp(today() if run_date is None else run_date))
+    return rows.withColumn(PROCESSING_DATE, date_stamp(run_date))
 
 
 def drop_malformed_phone(customers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lakeline.functions.dates import day
 from lakeline.functions.text import canonical_email, canonical_tax_id, fold
 from lakeline.functions.values import as_rows
 from lakeline.operators.components import connected_components
-from lakeline.operators.joins import broadcast_if_small, look_up
+from lakeline.operators.joins import look_up
 from lakeline.operators.ranking import count_per_key, first_per_group
 from lakeline.operators.similarity import near_texts
 from lakeline.plans.geography import places
@@ -31,28 +31,26 @@ def match_cities(history: DataFrame, cities: DataFrame, max_edits: int = MAX_EDI
     Names are compared folded. Of equally near cities the one with the smallest id is chosen, and
     the city's columns are null where none is within ``max_edits``.
     """
-    spelling = [F.col(COUNTRY).alias("block"), fold(F.col(CITY_NAME)).alias("text")]
-    spelled = count_per_key(history.select(COUNTRY, CITY_NAME).dropna(), [COUNTRY, CITY_NAME], "num_rows")
-    unlisted = spelled.join(broadcast_if_small(places(cities)), [COUNTRY, CITY_NAME], "left_anti")
-    unlisted = materialize(unlisted.select("*", *spelling))
-    listed = materialize(
-        cities.select("*", F.col("nm_pais").alias("block"), fold(F.col("nm_cidade")).alias("text"))
-    )
+    place = [COUNTRY, CITY_NAME]
+
+    def spelled(rows: DataFrame, country: str, city: str) -> DataFrame:
+        return materialize(rows.withColumns({"block": F.col(country), "text": fold(F.col(city))}))
 
     def texts(rows: DataFrame) -> DataFrame:
         return rows.select("block", "text").distinct()
 
-    pairs = near_texts(texts(listed), texts(unlisted.where(F.col("text") != "")), max_edits)
-    candidates = pairs.join(listed.withColumnRenamed("text", "left_text"), ["block", "left_text"])
-    nearest = candidates.groupBy("block", F.col("right_text").alias("text")).agg(
-        F.min(F.struct("distance", "cod_cidade", "nm_cidade", REGION)).alias("city")
-    )
-    return unlisted.join(nearest, ["block", "text"], "left").select(
-        COUNTRY,
-        CITY_NAME,
-        "num_rows",
-        *[F.col("city")[name].alias(name) for name in ("cod_cidade", "nm_cidade", REGION, "distance")],
+    written = count_per_key(history.select(place).dropna(), place, "num_rows")
+    unlisted = spelled(written.join(places(cities), place, "left_anti"), *place)
+    listed = spelled(cities, "nm_pais", "nm_cidade")
+
+    match = ["cod_cidade", "nm_cidade", REGION, "distance"]
+    nearest = (
+        near_texts(texts(listed), texts(unlisted.where(F.col("text") != "")), max_edits)
+        .join(listed.withColumnRenamed("text", "left_text"), ["block", "left_text"])
+        .groupBy("block", F.col("right_text").alias("text"))
+        .agg(F.min_by(F.struct(*match), F.struct("distance", "cod_cidade")).alias("city"))
     )
+    return unlisted.join(nearest, ["block", "text"], "left").select(*place, "num_rows", "city.*")
 
 
 def similar_name_pairs(customers: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -107,7 +105,9 @@ def duplicate_groups(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> Da
     """
     members = connected_components(shared_identifier_links(customers, max_holders))
     members = materialize(members.withColumnRenamed("vertex", KEY))
-    groups = members.groupBy("component").agg(F.min(KEY).alias("master"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(
+        F.min(KEY).alias("master"), F.count("*").alias("size")
+    )
     linked = look_up(members, groups, "component", spread_by=KEY)
     return customers.select(KEY).join(linked, KEY, "left").select(
         KEY,

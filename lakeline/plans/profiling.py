@@ -1,6 +1,8 @@
 """What the raw history looks like: its columns, its contradictions and its unusable phones."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from lakeline.functions.dates import day
 from lakeline.functions.text import PHONE_PATTERN, digit_shape
 from lakeline.functions.values import as_rows, differing_fields, finite
 from lakeline.operators.ranking import count_per_key, latest
+from lakeline.operators.totals import add_up, total_where
 from lakeline.plans.history import keyed
 from lakeline.plans.layers import latest_versions
 from lakeline.schema import ATTRIBUTES, BIRTH_DATE, CUSTOMER, KEY, SOURCE_PHONE, VERSION_DATE
@@ -37,22 +40,23 @@ def column_profile(df: DataFrame) -> DataFrame:
             name: (value if isinstance(field.dataType, family) else F.lit(None)).cast(kind)
             for family, (name, kind) in _CARRIERS.items()
         }
-        return {"position": F.lit(df.columns.index(field.name)), **carriers, "rows": F.lit(weight)}
+        rows = F.lit(weight).cast("bigint")
+        return {"position": F.lit(df.columns.index(field.name)), **carriers, "rows": rows}
 
     cells = df.select(as_rows([cell(field, F.col(field.name), 1) for field in df.schema]))
     # Weightless nulls give every column its row even when the table is empty.
     seeds = df.sparkSession.range(1).select(as_rows([cell(f, F.lit(None), 0) for f in df.schema]))
     carriers = [name for name, _ in _CARRIERS.values()]
-    values = cells.unionByName(seeds).groupBy("position", *carriers).agg(F.sum("rows").alias("rows"))
+    values = add_up(cells.unionByName(seeds), ["position", *carriers])
 
     position, rows = F.col("position"), F.col("rows")
-    is_null = F.coalesce(*[F.when(F.col(name).isNotNull(), False) for name in carriers], F.lit(True))
+    is_null = reduce(and_, [F.col(name).isNull() for name in carriers])
     texts = [i for i, field in enumerate(df.schema) if isinstance(field.dataType, StringType)]
-    blanks = F.sum(F.when(F.trim("text") == "", rows).otherwise(0))
+    blanks = total_where(F.trim("text") == "", rows)
     number = F.coalesce(F.col("whole").cast("double"), finite(F.col("real")))
     return values.groupBy(position).agg(
         F.lit(df.columns)[position].alias("column_name"),
-        F.sum(F.when(is_null, rows)).alias("num_nulls"),
+        total_where(is_null, rows).alias("num_nulls"),
         F.count_if(~is_null).alias("num_distinct"),
         F.when(position.isin(texts), blanks).alias("num_blank"),
         F.max(F.length("text")).alias("max_length"),

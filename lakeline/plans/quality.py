@@ -25,7 +25,7 @@ from lakeline.operators.rules import (
     required_when,
     score,
 )
-from lakeline.operators.totals import add_up
+from lakeline.operators.totals import add_up, total_where
 from lakeline.plans.geography import with_region
 from lakeline.plans.history import keyed
 from lakeline.plans.layers import days_within, delivery_dates, silver_spans
@@ -54,8 +54,8 @@ PASS_RATES = {
 }
 
 
-def customer_rules(as_of: date | Column) -> list[Rule]:
-    """The eight rules that a normalised customer record should pass on the day ``as_of``.
+def customer_rules(as_of: date | Column | None = None) -> list[Rule]:
+    """The eight rules that a normalised customer record should pass on ``as_of``, or today.
 
     A missing phone or birth date is a matter of completeness and consistency, so the validity
     rules let it pass. Only a missing person type makes a result, and the score, unknown.
@@ -79,19 +79,23 @@ def quality_score(as_of: date) -> Column:
     return score([rule.test for rule in customer_rules(as_of)]).alias(SCORE)
 
 
-def quality_report(customers: DataFrame, as_of: date | Column) -> DataFrame:
+def quality_report(customers: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """Each row with the result of every rule, its score and its verdict."""
     return apply_rules(customers, customer_rules(as_of))
 
 
-def tally(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts behind the metrics. Tallies of separate rows can be added up column by column."""
+def tally(report: DataFrame, by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
+    """The counts behind the metrics, with each row counted ``weight`` times.
+
+    Tallies of separate rows can be added up column by column.
+    """
+    weight = F.lit(1) if weight is None else weight
     return report.groupBy(*by).agg(
-        F.count("*").alias("rows"),
-        F.count_if(VERDICT).alias("valid_rows"),
-        F.count(SCORE).alias("scored_rows"),
-        F.sum(SCORE).alias("points"),
-        *[F.count_if(rule).alias(rule) for rule in PASS_RATES.values()],
+        total_where(F.lit(True), weight).alias("rows"),
+        total_where(F.col(VERDICT), weight).alias("valid_rows"),
+        total_where(F.col(SCORE).isNotNull(), weight).alias("scored_rows"),
+        F.sum(F.col(SCORE) * weight).alias("points"),
+        *[total_where(F.col(rule), weight).alias(rule) for rule in PASS_RATES.values()],
     )
 
 
@@ -134,33 +138,34 @@ def metrics_by_layer(layers: dict[str, DataFrame], as_of: date) -> DataFrame:
 def metrics_by_state(silver: DataFrame, cities: DataFrame, as_of: date) -> DataFrame:
     """The main metrics per region and state; customers in unlisted places form one group."""
     report = with_region(quality_report(silver, as_of), cities, with_state=True)
-    return quality_metrics(report, [REGION, STATE]).select(
-        REGION, STATE, "total_registros", "registros_validos", "avg_quality_score", "pct_com_contato"
-    )
+    main = ["total_registros", "registros_validos", "avg_quality_score", "pct_com_contato"]
+    return quality_metrics(report, [REGION, STATE]).select(REGION, STATE, *main)
 
 
 def rule_summary(customers: DataFrame, as_of: date) -> DataFrame:
     """Per rule, the rows that pass, fail and are unknown, and those that it alone spoils."""
     rules = customer_rules(as_of)
     outcomes = count_per_key(apply_rules(customers, rules), [rule.name for rule in rules], "rows")
-    passed = {rule.name: F.col(rule.name).eqNullSafe(True) for rule in rules}
-    one_problem = score(list(passed.values())) == len(rules) - 1
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
-
-    rows = [
-        {
-            "rule_name": F.lit(rule.name),
-            "dimension": F.lit(rule.dimension),
-            "num_passed": rows_where(F.col(rule.name)),
-            "num_failed": rows_where(~F.col(rule.name)),
-            "num_unknown": rows_where(F.col(rule.name).isNull()),
-            "num_only_problem": rows_where(one_problem & ~passed[rule.name]),
-        }
-        for rule in rules
+    unjudged = outcomes.sparkSession.range(1).select(F.lit(0).alias("rows"))
+    passed = score([F.col(rule.name).eqNullSafe(True) for rule in rules])
+    results = [
+        {"rule_name": F.lit(r.name), "dimension": F.lit(r.dimension), "result": F.col(r.name)}
+        for r in rules
     ]
-    return outcomes.select(as_rows(rows))
+    result, rows = F.col("result"), F.col("rows")
+    is_only_problem = (F.col("passed") == len(rules) - 1) & ~result.eqNullSafe(True)
+    # A weightless row gives every rule its line even when there are no customers.
+    return (
+        outcomes.unionByName(unjudged, allowMissingColumns=True)
+        .select(rows, passed.alias("passed"), as_rows(results))
+        .groupBy("rule_name", "dimension")
+        .agg(
+            total_where(result, rows).alias("num_passed"),
+            total_where(~result, rows).alias("num_failed"),
+            total_where(result.isNull(), rows).alias("num_unknown"),
+            total_where(is_only_problem, rows).alias("num_only_problem"),
+        )
+    )
 
 
 def trend_by_delivery(versions: DataFrame) -> DataFrame:

@@ -6,14 +6,7 @@ from lakeline.jobs.views import RoleViews, lake_tables
 from lakeline.plans import access
 from lakeline.plans.changes import current_state
 from lakeline.plans.geography import with_region
-from lakeline.queries.common import (
-    RUN_DATE,
-    STATE,
-    cities,
-    customer_changes,
-    full_load,
-    located,
-)
+from lakeline.queries.common import RUN_DATE, STATE, cities, customer_changes, full_load, located
 from lakeline.sources.registry import load
 
 OPERATIONS_USER = "u0002"
@@ -94,7 +87,8 @@ SELECT request_id, user_name, table_name,
 FROM (
     SELECT request_id, r.user_name, r.table_name, grant_id, sees_sensitive,
            r.cod_cliente IS NULL OR g.nm_regiao IS NULL OR g.nm_regiao = c.nm_regiao AS covers,
-           list_has_any(column_names, ['num_telefone_cliente', 'nr_cpf', 'ds_email']) AS asks_sensitive
+           list_has_any(column_names, ['num_telefone_cliente', 'nr_cpf', 'ds_email'])
+               AS asks_sensitive
     FROM access_requests r
     LEFT JOIN {located(STATE)} c ON c.cod_cliente = r.cod_cliente
     LEFT JOIN {HELD} g ON g.user_name = r.user_name AND g.table_name = r.table_name

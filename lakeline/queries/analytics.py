@@ -16,7 +16,9 @@ from lakeline.queries.common import (
 )
 from lakeline.schema import ATTRIBUTES
 
-UPDATE_COUNTS = "(SELECT cod_cliente, count(*) AS num_atualizacoes FROM customer_versions GROUP BY 1)"
+UPDATE_COUNTS = """(
+    SELECT cod_cliente, count(*) AS num_atualizacoes FROM customer_versions GROUP BY 1
+)"""
 ON_TIMELINE = """(
     SELECT * FROM customer_versions WHERE cod_cliente IS NOT NULL AND dt_atualizacao IS NOT NULL
 )"""
@@ -60,8 +62,9 @@ def most_updated_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MOST_UPDATED_BY_REGION_SQL = f"""
 SELECT nm_regiao,
-       row_number() OVER (PARTITION BY nm_regiao
-                          ORDER BY num_atualizacoes DESC, l.cod_cliente NULLS LAST)::INT AS position,
+       row_number() OVER (
+           PARTITION BY nm_regiao ORDER BY num_atualizacoes DESC, l.cod_cliente NULLS LAST
+       )::INT AS position,
        l.cod_cliente, upper(nm_cliente) AS nm_cliente, num_atualizacoes
 FROM {located(LATEST)} l JOIN {UPDATE_COUNTS} u ON l.cod_cliente IS NOT DISTINCT FROM u.cod_cliente
 QUALIFY position <= 5
@@ -152,7 +155,8 @@ REGION_MOVES_SQL = f"""
 SELECT from_region, to_region, count(*) AS num_moves, count(DISTINCT cod_cliente) AS num_customers
 FROM (
     SELECT cod_cliente, nm_regiao AS to_region,
-           lag(nm_regiao) OVER (PARTITION BY cod_cliente ORDER BY dt_atualizacao, seq) AS from_region
+           lag(nm_regiao) OVER (PARTITION BY cod_cliente ORDER BY dt_atualizacao, seq)
+               AS from_region
     FROM {located(ON_TIMELINE)} WHERE nm_regiao IS NOT NULL
 )
 WHERE from_region <> to_region GROUP BY 1, 2

@@ -44,6 +44,11 @@ def _source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return full_load(spark, data_dir), customer_changes(spark, data_dir)
 
 
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source customer table as it is now, from the full load and the whole log at once."""
+    return changes.current_state(*_source(spark, data_dir))
+
+
 def cdc_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a stored mirror from the full load and merge the change log into it in batches."""
     replica = Replica(spark, work_folder(spark, "replica"))

@@ -33,7 +33,8 @@ from lakeline.sources.versioned import VersionedTable
 
 JUNE = (date(2025, 6, 1), date(2025, 6, 30))
 
-MEASURES = f"count(*) AS num_clientes, avg({AGE}) AS idade_media, avg({FINITE_INCOME}) AS renda_media"
+MEASURES = f"""count(*) AS num_clientes, avg({AGE}) AS idade_media,
+    avg({FINITE_INCOME}) AS renda_media"""
 
 
 def _published(rows: DataFrame, name: str) -> DataFrame:
@@ -103,7 +104,7 @@ def gold_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_CUSTOMER_CONTACTS_SQL = f"""
 SELECT cod_cliente, coalesce(contacts, 0) AS num_contacts,
        list_sort(list_distinct(list_filter(
-           list_append(more_phones, telefone_cliente), lambda phone: {is_phone('phone')}))) AS phones,
+           list_append(more_phones, telefone_cliente), lambda p: {is_phone('p')}))) AS phones,
        list_sort(list_distinct(list_transform(
            list_filter(list_append(more_emails, ds_email), lambda email: contains(email, '@')),
            lambda email: lower(trim(email, ' '))))) AS emails
@@ -124,7 +125,9 @@ def gold_daily_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOLD_DAILY_CUSTOMER_BASE_SQL = f"""
-WITH log AS (SELECT * FROM customer_cdc UNION ALL BY NAME SELECT *, 'I' AS op FROM customer_full_load),
+WITH log AS (
+    SELECT * FROM customer_cdc UNION ALL BY NAME SELECT *, 'I' AS op FROM customer_full_load
+),
 states AS (
     SELECT * FROM (SELECT DATE '2025-06-01' + range::INT AS state_date FROM range(30))
     JOIN log ON coalesce(change_ts::DATE, DATE '2025-06-01') <= state_date

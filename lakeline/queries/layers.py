@@ -84,7 +84,7 @@ JOIN (
 
 
 def reprocess_one_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store bronze by delivery, redo one date without its copies, and count what each date holds."""
+    """Store bronze by delivery, redo one date without its copies, and count what is stored."""
     history = versions(spark, data_dir)
     bronze = layer_table(spark, work_folder(spark, "bronze"), source=CUSTOMER_VERSION)
     bronze.append(deliveries.bronze_by_delivery(history))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
     context = df.sparkSession.sparkContext
     folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path.rstrip("/") not in current:
         context.setCheckpointDir(folder)
     return df.checkpoint()

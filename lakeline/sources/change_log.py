@@ -3,19 +3,20 @@
 import re
 import uuid
 from collections import Counter
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from lakeline.functions.dates import day
-from lakeline.schema import CHANGE_SCHEMAS, record
+from lakeline.schema import CHANGE_DATE, CHANGE_SCHEMAS, record
 from lakeline.sources.folders import Folder, Journal
 from lakeline.sources.streams import file_stream
 
-CHANGE_DATE = "change_date"
+# The size that compaction aims at.
+FILE_BYTES = 128 * 2**20
 
 
 class ChangeLog:
@@ -67,12 +68,20 @@ class ChangeLog:
         if stale:
             run = f"run={uuid.uuid4().hex}"
             changes = landed.where(_on_days(stale)).dropDuplicates([CHANGE_DATE, "change_id"])
-            writer = changes.hint("rebalance", CHANGE_DATE).write.partitionBy(CHANGE_DATE)
-            writer.parquet(f"{self._copies.path}/{run}")
-            fresh = {d: {"run": run, "landed_files": files} for d, files in stale.items()}
+            files = self._in_files(changes, stale)
+            files.write.partitionBy(CHANGE_DATE).parquet(f"{self._copies.path}/{run}")
+            fresh = {d: {"run": run, "landed_files": count} for d, count in stale.items()}
             self._journal.add(number + 1, {**(known or {}), **fresh})
         return sorted(map(date.fromisoformat, stale))
 
+    def _in_files(self, changes: DataFrame, landed_files: dict[str, int]) -> DataFrame:
+        """Divide each day by its size, but never into more files than it had."""
+        sizes = {d: (self.folder / f"{CHANGE_DATE}={d}").size() for d in landed_files}
+        files = {d: min(sizes[d] // FILE_BYTES + 1, count) for d, count in landed_files.items()}
+        of_day = F.create_map(*[F.lit(part) for pair in files.items() for part in pair])
+        file_no = F.pmod(F.xxhash64("change_id"), of_day[F.col(CHANGE_DATE).cast("string")])
+        return changes.repartition(sum(files.values()), CHANGE_DATE, file_no)
+
     def _landed(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
@@ -88,5 +97,5 @@ def _files_per_day(landed: DataFrame) -> Counter:
     return Counter(match[1] for path in landed.inputFiles() if (match := partition.search(path)))
 
 
-def _on_days(days):
-    return F.col(CHANGE_DATE).isin([day(date.fromisoformat(d)) for d in days])
+def _on_days(days: Iterable[str]) -> Column:
+    return F.col(CHANGE_DATE).cast("string").isin(list(days))

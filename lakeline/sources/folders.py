@@ -17,8 +17,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._location())
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder exists, or the entry ``name`` in it."""
+        return self._files.exists(self._location(name))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._location()).getLength()
 
     def create(self) -> None:
         """Make the folder, unless it exists."""
@@ -72,13 +77,23 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._number, self._record = 0, None
 
     def newest(self) -> tuple[int, dict | None]:
-        """The newest record and its number, or ``(0, None)`` while there is none."""
-        names = self._folder.names()
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        """The newest record and its number, or ``(0, None)`` while there is none.
+
+        The folder is listed only at first, and again when another job has added a record.
+        """
+        if self._number == 0 or self._folder.exists(_record_name(self._number + 1)):
+            for name in self._folder.names()[-1:]:
+                self._record = json.loads(self._folder.read_text(name))
+                self._number = int(name.removesuffix(".json"))
+        return self._number, self._record
 
     def add(self, number: int, record: dict) -> None:
-        self._folder.create_text(f"{number:012d}.json", json.dumps(record))
+        self._folder.create_text(_record_name(number), json.dumps(record))
+        self._number, self._record = number, record
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -58,11 +58,13 @@ class PartitionedTable:
         """
         return rows.hint("rebalance", *self.partition_by)
 
-    def stored_partitions(self) -> list[str]:
-        """The values of the first partition column that have a folder, sorted."""
-        prefix = f"{self.partition_by[0]}="
-        names = Folder(self.spark, self.path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def stored_partitions(self, **outer: object) -> list[str]:
+        """The stored values, sorted, of the partition column that follows the ``outer`` ones."""
+        folder = Folder(self.spark, self.path)
+        for column in self.partition_by[: len(outer)]:
+            folder /= f"{column}={outer[column]}"
+        prefix = f"{self.partition_by[len(outer)]}="
+        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 
     def create_in_catalog(self) -> None:
         """Declare the catalog table, unless it exists. It starts with no partitions."""

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeline.operators.joins import estimated_bytes, is_small, join_null_safe
+from lakeline.operators.joins import estimated_bytes, join_null_safe
 from lakeline.sources.folders import Folder, Journal
 
+# A table larger than this is spared a shuffle where the keys that matter are few enough to send
+# to every executor. Counting them is not worth it for a smaller one.
+LARGE_BYTES = 256 * 2**20
+BROADCAST_KEYS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -95,10 +100,10 @@ class VersionedTable:
     def _commit(
         self, after: Version, folders: tuple[str, ...], schema: StructType, batch: int | None
     ) -> Version:
-        version = Version(after.number + 1, folders, schema, after.batch if batch is None else batch)
-        record = {"folders": folders, "schema": schema.jsonValue(), "batch": version.batch}
-        self._journal.add(version.number, record)
-        return version
+        batch = after.batch if batch is None else batch
+        record = {"folders": folders, "schema": schema.jsonValue(), "batch": batch}
+        self._journal.add(after.number + 1, record)
+        return Version(after.number + 1, folders, schema, batch)
 
 
 class MergeTable(VersionedTable):
@@ -144,7 +149,7 @@ class MergeTable(VersionedTable):
         if len(version.folders) <= 1:
             return base
         recent = self._scan(version.folders[1:], version.schema)
-        if is_small(base) or not is_small(recent):
+        if not _can_spare(base, recent):
             return self.combine(base.unionByName(recent)).select(version.schema.names)
         # Most of a large table is untouched by a few recent batches, and need not be shuffled.
         touched = F.broadcast(recent.select(self.keys))
@@ -156,7 +161,7 @@ class MergeTable(VersionedTable):
         """Stored rows, not yet combined, among which are all those of the keys of ``batch``."""
         version = self._written_version()
         stored = self._scan(version.folders, version.schema)
-        if is_small(stored) or not is_small(batch):
+        if not _can_spare(stored, batch):
             return stored
         return join_null_safe(stored, F.broadcast(batch.select(self.keys)), self.keys, "left_semi")
 
@@ -174,6 +179,10 @@ class MergeTable(VersionedTable):
         self._commit(version, folders, version.schema, None)
 
 
+def _can_spare(stored: DataFrame, keyed: DataFrame) -> bool:
+    return estimated_bytes(stored) > LARGE_BYTES and keyed.count() <= BROADCAST_KEYS
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """``stored`` with the columns that only ``incoming`` has. A column may not change type."""
     known = {field.name: field.dataType.simpleString() for field in stored}

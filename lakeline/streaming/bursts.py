@@ -10,7 +10,7 @@ from lakeline.functions.dates import moment, seconds_between
 from lakeline.plans.changes import is_live
 from lakeline.schema import KEY
 from lakeline.sources.versioned import MergeTable
-from lakeline.streaming.runner import first_deliveries, write_batches
+from lakeline.streaming.replays import write_new_changes
 
 BURST_GAP = timedelta(minutes=30)
 
@@ -26,15 +26,14 @@ class EditBursts:
         self.table = MergeTable(spark, path, [KEY], lambda bursts: unite_bursts(bursts, gap))
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        new = first_deliveries(changes.select("change_id", KEY, "change_ts", "op"))
-        singles = new.select(
+        singles = changes.select(
+            "change_id",
             KEY,
             F.col("change_ts").alias("burst_start"),
             F.col("change_ts").alias("burst_end"),
-            F.lit(1).alias("num_changes"),
             (~is_live()).alias("has_delete"),
         )
-        return write_batches(singles, self.table, self.table.merge, every)
+        return write_new_changes(singles, self.table, self.table.merge, every)
 
     def read(self) -> DataFrame:
         return self.table.read()

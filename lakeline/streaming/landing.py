@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeline.plans.changes import CHANGE_DATE, change_date
+from lakeline.plans.changes import change_date
+from lakeline.schema import CHANGE_DATE
 from lakeline.sources.change_log import ChangeLog
 from lakeline.streaming.runner import write_files
 

@@ -12,19 +12,13 @@ from lakeline.operators.ranking import best_first, latest_per_key, top_n
 from lakeline.operators.rules import SCORE, VERDICT
 from lakeline.operators.totals import add_up
 from lakeline.plans.analytics import RANKING_SIZE, UPDATES
-from lakeline.plans.changes import (
-    CHANGE_DATE,
-    SOURCE_TABLE,
-    change_date,
-    headers,
-    is_live,
-    operation_counts,
-)
+from lakeline.plans.changes import change_date, headers, is_live, operation_counts
 from lakeline.plans.layers import rename_phone
 from lakeline.plans.quality import PASS_RATES, metrics_from_tally, quality_report, tally
-from lakeline.schema import KEY, VERSION_DATE
+from lakeline.schema import CHANGE_DATE, KEY, SOURCE_TABLE, VERSION_DATE
 from lakeline.sources.versioned import MergeTable, VersionedTable
-from lakeline.streaming.runner import first_deliveries, write_batches
+from lakeline.streaming.replays import CHANGES, write_new_changes
+from lakeline.streaming.runner import write_batches
 
 
 def totals_table(spark: SparkSession, path: str, keys: list[str]) -> MergeTable:
@@ -41,15 +35,17 @@ class HourlyOperations:
     def start(self, feeds: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Count the change streams ``feeds``, which are given by source table."""
         hour = hour_start(F.col("change_ts")).alias("hour_start")
-        changes = first_deliveries(headers(feeds).select(SOURCE_TABLE, "change_id", hour, "op"))
-        return write_batches(changes, self.table, self._absorb, every)
+        changes = headers(feeds).select(SOURCE_TABLE, "change_id", hour, "op")
+        return write_new_changes(changes, self.table, self._absorb, every, [SOURCE_TABLE])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _absorb(self, changes: DataFrame, batch: int) -> None:
-        hours = changes.groupBy(self.table.keys)
-        counts = hours.agg(F.count("*").alias("num_changes"), *operation_counts())
+        weight = F.col(CHANGES)
+        counts = changes.groupBy(self.table.keys).agg(
+            F.sum(weight).alias(CHANGES), *operation_counts(weight)
+        )
         self.table.merge_combined(counts, batch)
 
 
@@ -63,13 +59,13 @@ class DailyQuality:
         """Test the rows of the stream ``changes`` as delivered, against the rules of ``as_of``."""
         report = quality_report(rename_phone(changes.where(is_live())), as_of)
         results = report.select("change_id", change_date(), SCORE, VERDICT, *PASS_RATES.values())
-        return write_batches(first_deliveries(results), self.table, self._absorb, every)
+        return write_new_changes(results, self.table, self._absorb, every)
 
     def read(self) -> DataFrame:
         return metrics_from_tally(self.table.read(), [CHANGE_DATE])
 
     def _absorb(self, results: DataFrame, batch: int) -> None:
-        self.table.merge_combined(tally(results, [CHANGE_DATE]), batch)
+        self.table.merge_combined(tally(results, [CHANGE_DATE], F.col(CHANGES)), batch)
 
 
 class RunningRanking:

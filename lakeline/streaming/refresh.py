@@ -10,7 +10,6 @@ from lakeline.plans.geography import with_region
 from lakeline.plans.gold import aggregates, enriched, operations
 from lakeline.schema import CHANGE_SCHEMAS, SOURCE_CUSTOMER
 from lakeline.sources.change_log import ChangeLog
-from lakeline.sources.folders import Folder
 from lakeline.sources.versioned import VersionedTable
 from lakeline.streaming.silver import IncrementalSilver
 
@@ -30,11 +29,10 @@ class Lake:
 
     def first_load(self) -> DataFrame:
         """The earliest full load of the customer table, from which the change log continues."""
-        days = (Folder(self.full_loads.spark, self.full_loads.path) / "source_table=customer").names()
-        if not days:
+        load_dates = self.full_loads.stored_partitions(source_table="customer")
+        if not load_dates:
             raise FileNotFoundError(f"{self.full_loads.path} holds no full load of the customers")
-        load_date = days[0].partition("=")[2]
-        rows = self.full_loads.read(source_table="customer", load_date=load_date)
+        rows = self.full_loads.read(source_table="customer", load_date=load_dates[0])
         return rows.select(SOURCE_CUSTOMER.names)
 
     def refresh(self, full_load: DataFrame, cities: DataFrame, as_of: date | None = None) -> None:

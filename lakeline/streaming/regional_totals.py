@@ -10,7 +10,16 @@ from lakeline.operators.ranking import latest
 from lakeline.plans.changes import as_changes, is_live, last_changes
 from lakeline.plans.geography import with_region
 from lakeline.plans.gold import CUSTOMERS, WITH_PHONE
-from lakeline.schema import CHANGE_ORDER, CITY_NAME, COUNTRY, INCOME, KEY, REGION, SOURCE_PHONE, STATE
+from lakeline.schema import (
+    CHANGE_ORDER,
+    CITY_NAME,
+    COUNTRY,
+    INCOME,
+    KEY,
+    REGION,
+    SOURCE_PHONE,
+    STATE,
+)
 from lakeline.sources.versioned import MergeTable
 from lakeline.streaming.metrics import totals_table
 from lakeline.streaming.runner import write_batches
@@ -53,20 +62,27 @@ class RegionalTotals:
     def _absorb(self, changes: DataFrame, batch: int) -> None:
         incoming = last_changes(self._shares(changes)).persist()
         try:
-            stored = self.shares.candidates(changes).withColumn("is_stored", F.lit(True))
-            share = F.col("share")
-            customers = stored.unionByName(incoming, allowMissingColumns=True).groupBy(KEY).agg(
-                latest(share, CHANGE_ORDER, where=F.col("is_stored")).alias("old"),
-                latest(share, CHANGE_ORDER).alias("new"),
-            )
-            old, new = F.col("old"), F.col("new")
-            swaps = [{"share": old, "sign": F.lit(-1)}, {"share": new, "sign": F.lit(1)}]
             # Totals go first: until the shares take the batch, the difference can be redone.
-            self.totals.merge(_amounts(customers.where(differs(old, new)).select(as_rows(swaps))), batch)
+            self.totals.merge(_amounts(self._swaps(incoming)), batch)
             self.shares.merge_combined(incoming, batch)
         finally:
             incoming.unpersist()
 
+    def _swaps(self, incoming: DataFrame) -> DataFrame:
+        """For each customer whose share changes, the old one with ``sign`` -1 and the new one."""
+        stored = self.shares.candidates(incoming).withColumn("is_stored", F.lit(True))
+        share, old, new = F.col("share"), F.col("old"), F.col("new")
+        return (
+            stored.unionByName(incoming, allowMissingColumns=True)
+            .groupBy(KEY)
+            .agg(
+                latest(share, CHANGE_ORDER, where=F.col("is_stored")).alias("old"),
+                latest(share, CHANGE_ORDER).alias("new"),
+            )
+            .where(differs(old, new))
+            .select(as_rows([{"share": old, "sign": F.lit(-1)}, {"share": new, "sign": F.lit(1)}]))
+        )
+
     def _shares(self, changes: DataFrame) -> DataFrame:
         """What each change makes its customer contribute; null after a delete."""
         share = F.struct(

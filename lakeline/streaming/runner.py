@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeline.sources.versioned import VersionedTable
@@ -15,6 +14,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,22 +49,6 @@ def write_batches(
         return _scheduled(writer, table.folder.path, every).start()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of ``stream`` once, however much later a copy of it arrives.
-
-    Select few columns first, since every distinct row stays in the state. This is an aggregation
-    because ``dropDuplicates`` would shuffle all the copies of a row to one task. Spark gives all
-    rows of a batch the same time, so a row is new as long as it has been seen at only one.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def _scheduled(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)

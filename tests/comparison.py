@@ -62,7 +62,7 @@ def _plain(value):
 
 def _sort_key(row: tuple):
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [f"{v + 0.0:.6e}" if isinstance(v, float) else repr(v) for v in row]
 
 
 def _same(found, wanted) -> bool:

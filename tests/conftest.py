@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 
 from tests.made_up import write_empty_tables, write_odd_tables
 
+# The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,10 +18,11 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone with daylight saving time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} {QUICK_START}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

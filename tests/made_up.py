@@ -41,7 +41,12 @@ def change(change_id: int, key: int, op: str = "U", minute: float = 0, **values)
     """A customer change made ``minute`` minutes into June 2025 and captured at once."""
     time = JUNE_FIRST + timedelta(minutes=minute)
     row = {"cod_cliente": key} if op == "D" else customer(key)
-    return {"change_id": change_id, "op": op, "change_ts": time, "captured_ts": time, **row, **values}
+    header = {"change_id": change_id, "op": op, "change_ts": time, "captured_ts": time}
+    return {**header, **row, **values}
+
+
+def named(layout: StructType, *values) -> dict:
+    return dict(zip(layout.names, values))
 
 
 def arrow_table(rows: list[dict], layout: StructType) -> pa.Table:
@@ -83,7 +88,7 @@ def write_odd_tables(folder: Path) -> str:
 
 
 CITIES = [
-    dict(zip(schema.CITY.names, row))
+    named(schema.CITY, *row)
     for row in [
         (1, "Norte", "Vila Alta", "Monte", "Serra"),
         (2, "Norte", "São Brás", "Monte", "Serra"),
@@ -96,7 +101,8 @@ CITIES = [
 
 _KEYS = [*range(1, 40), *[1] * 20, -5, 0, 2**40, 2**63 - 1, -(2**63)]
 _DAYS = [date(2025, 1, 14), date(2025, 1, 15), date(2025, 3, 14), date(2025, 3, 15)]
-_DAYS += [date(2025, 5, 31), date(2025, 6, 1), date(2025, 7, 1), date(2025, 7, 2), date(1500, 2, 28)]
+_DAYS += [date(2025, 5, 31), date(2025, 6, 1), date(2025, 7, 1), date(2025, 7, 2)]
+_DAYS += [date(1500, 2, 28)]
 _DELIVERIES = [date(2025, 1, 1), date(2025, 3, 1), date(2025, 3, 16), date(2025, 6, 1)]
 _PHONES = [GOOD_PHONE, "(21)90000-0001", GOOD_PHONE + "\n", " " + GOOD_PHONE, "(11)９1234-5678", ""]
 _EMAILS = ["lia@mail.example", " LIA@mail.example ", "@", "lia.example", "", "zé@mail.example"]
@@ -204,9 +210,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "group_members": with_copies(
             [{"user_name": rng.choice(users), "group_name": rng.choice(groups)} for _ in range(10)]
         ),
-        "access_grants": [
-            dict(zip(schema.ACCESS_GRANT.names, (i, *grant))) for i, grant in enumerate(grants)
-        ],
+        "access_grants": [named(schema.ACCESS_GRANT, i, *grant) for i, grant in enumerate(grants)],
         "access_requests": with_copies(
             [
                 {
@@ -221,7 +225,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             ]
         ),
         "match_reviews": [
-            dict(zip(schema.MATCH_VERDICT.names, (i, *rng.choices(_KEYS, k=2), maybe([True, False]))))
+            named(schema.MATCH_VERDICT, i, *rng.choices(_KEYS, k=2), maybe([True, False]))
             for i in range(-5, 40)
         ],
     }

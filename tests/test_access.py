@@ -8,9 +8,15 @@ from lakeline.plans.access import SENSITIVE, only_columns
 from lakeline.queries import common
 from lakeline.schema import ACCESS_GRANT, CITY, CUSTOMER_CHANGE, GROUP_MEMBER, SOURCE_CUSTOMER
 from lakeline.sources.registry import load
-from tests.made_up import CITIES, GOOD_PHONE, change, customer, frame
-
-MEMBERS = [("mia", "marketing"), ("otto", "serra"), ("otto", "serra"), ("otto", "costa"), ("gus", "guests")]
+from tests.made_up import CITIES, GOOD_PHONE, change, customer, frame, named
+
+MEMBERS = [
+    ("mia", "marketing"),
+    ("otto", "serra"),
+    ("otto", "serra"),
+    ("otto", "costa"),
+    ("gus", "guests"),
+]
 GRANTS = [
     ("group", "marketing", "gold_aggregates", None, False),
     ("group", "serra", "gold_customers", "Serra", True),
@@ -30,9 +36,9 @@ def policy(spark, grants=GRANTS) -> RoleViews:
         frame(spark, CITIES, CITY),
         common.RUN_DATE,
     )
-    members = [dict(zip(GROUP_MEMBER.names, row)) for row in MEMBERS]
-    rights = [dict(zip(ACCESS_GRANT.names, (i, *row))) for i, row in enumerate(grants)]
-    return RoleViews(tables, frame(spark, members, GROUP_MEMBER), frame(spark, rights, ACCESS_GRANT))
+    members = frame(spark, [named(GROUP_MEMBER, *row) for row in MEMBERS], GROUP_MEMBER)
+    rights = [named(ACCESS_GRANT, number, *row) for number, row in enumerate(grants)]
+    return RoleViews(tables, members, frame(spark, rights, ACCESS_GRANT))
 
 
 def test_marketing_sees_aggregates_without_sensitive_fields(spark):
@@ -43,7 +49,8 @@ def test_marketing_sees_aggregates_without_sensitive_fields(spark):
 
 def test_overlapping_grants_show_each_row_once_and_phones_only_where_granted(spark):
     view = policy(spark).views_of("otto")["gold_customers"]
-    assert sorted(view.select("cod_cliente", "num_telefone_cliente").collect()) == [(1, GOOD_PHONE), (2, None)]
+    phones = view.select("cod_cliente", "num_telefone_cliente").collect()
+    assert sorted(phones) == [(1, GOOD_PHONE), (2, None)]
 
 
 def test_only_an_all_rows_grant_covers_customers_without_a_region(spark):
@@ -75,7 +82,8 @@ def test_a_column_added_later_stays_hidden(spark):
 def test_the_report_agrees_with_the_views(spark, odd_dir):
     source = common.full_load(spark, odd_dir), common.customer_changes(spark, odd_dir)
     tables = lake_tables(*source, common.cities(spark, odd_dir), common.RUN_DATE)
-    views = RoleViews(tables, load(spark, odd_dir, "group_members"), load(spark, odd_dir, "access_grants"))
+    members, grants = (load(spark, odd_dir, name) for name in ("group_members", "access_grants"))
+    views = RoleViews(tables, members, grants)
     report = views.run().collect()
     for user in ("u0002", "ops"):
         reported = {row.table_name: row.visible_rows for row in report if row.user_name == user}

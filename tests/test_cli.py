@@ -24,11 +24,13 @@ def run(spark, tmp_path, monkeypatch, capsys):
 
 def test_exports_are_loaded_analysed_and_measured(spark, tmp_path, run, caplog):
     write_csv(tmp_path / "csv", [customer(1), customer(1), customer("C-2", telefone_cliente="1")])
-    run("etl --job-name nightly --csv ~/csv --bronze ~/bronze --silver ~/silver --run-date 2025-07-01")
+    layers = "--bronze ~/bronze --silver ~/silver"
+    run(f"etl --job-name nightly --csv ~/csv {layers} --run-date 2025-07-01")
     assert spark.read.parquet(str(tmp_path / "silver")).count() == 2
     run("analysis --csv ~/csv --run-date 2025-07-01 --top 1")
     assert "customer 1: 2 updates" in caplog.text
-    assert "pct_com_contato" in run("quality --silver ~/silver --metrics ~/dq --run-time 2025-07-01T03:00Z")
+    shown = run("quality --silver ~/silver --metrics ~/dq --run-time 2025-07-01T03:00Z")
+    assert "pct_com_contato" in shown
     assert VersionedTable(spark, str(tmp_path / "dq")).read().first()[:3] == (2, 1, 1)
     assert "bad_key" in run("check-csv --csv ~/csv --accepted ~/accepted --quarantine ~/rejected")
     run("stream-etl --csv ~/csv --bronze ~/live_bronze --silver ~/live_silver")
@@ -49,7 +51,8 @@ def test_a_source_table_is_replicated_up_to_a_view(spark, tmp_path, run, odd_dir
     for figure in cli.OPTIONS["figure"]["choices"]:
         assert run(f"monitor {lake} --figure {figure}").count("\n|") > 1
     run(f"views {lake} {policy} --user u0002 --output ~/view")
-    assert sorted(row.cod_cliente for row in spark.read.parquet(str(tmp_path / "view")).collect()) == [1, 3]
+    view = spark.read.parquet(str(tmp_path / "view"))
+    assert sorted(row.cod_cliente for row in view.collect()) == [1, 3]
     with pytest.raises(PermissionError):
         run(f"views {lake} {policy} --user nobody")
 

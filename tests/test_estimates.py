@@ -46,7 +46,8 @@ def test_income_percentiles_are_within_one_point(spark, data_dir):
 
 def assert_hot_keys(found: list[tuple], counts: Counter, share: float) -> None:
     total = counts.total()
-    assert {key for key, rows in counts.items() if rows > share * total} <= {row[0] for row in found}
+    hot = {key for key, rows in counts.items() if rows > share * total}
+    assert hot <= {row[0] for row in found}
     for key, estimate, rows in found:
         assert rows == total and counts[key] >= share / 2 * total
         assert abs(estimate - counts[key]) <= share / 2 * total

@@ -78,7 +78,8 @@ def test_hours_and_gaps_ignore_daylight_saving(evaluate):
     times = ["2025-03-09 02:59:59.5"]
     assert evaluate(dates.hour_start, times, "timestamp_ntz") == [datetime(2025, 3, 9, 2)]
     start = dates.moment(datetime(2025, 3, 9, 1))
-    assert evaluate(lambda end: dates.seconds_between(start, end), times, "timestamp_ntz") == [7199.5]
+    gaps = evaluate(lambda end: dates.seconds_between(start, end), times, "timestamp_ntz")
+    assert gaps == [7199.5]
 
 
 def test_times_with_a_zone_are_converted_to_utc(spark):

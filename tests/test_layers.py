@@ -33,7 +33,8 @@ def test_bronze_normalises_and_keeps_every_row(spark):
 
 def test_the_run_date_defaults_to_today(spark):
     before = stamp(today())
-    assert before <= to_bronze(frame(spark, [customer()], CUSTOMER)).first().anomesdia <= stamp(today())
+    row = to_bronze(frame(spark, [customer()], CUSTOMER)).first()
+    assert before <= row.anomesdia <= stamp(today())
 
 
 def test_the_newest_version_survives_with_its_phone(silver):
@@ -44,7 +45,8 @@ def test_the_newest_version_survives_with_its_phone(silver):
 
 @pytest.mark.parametrize("phone", ["11912345678", None])
 def test_an_older_phone_never_replaces_a_bad_or_missing_one(silver, phone):
-    (row,) = silver(customer(dt_atualizacao=OLD), customer(dt_atualizacao=NEW, telefone_cliente=phone))
+    newer = customer(dt_atualizacao=NEW, telefone_cliente=phone)
+    (row,) = silver(customer(dt_atualizacao=OLD), newer)
     assert row.num_telefone_cliente is None
 
 

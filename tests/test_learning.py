@@ -67,7 +67,9 @@ def test_incomes_are_estimated(spark, sample_dir):
     ],
     ids=["person type", "income"],
 )
-def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, model, label, other_value, estimate):
+def test_held_out_labels_do_not_reach_the_model(
+    spark, sample_dir, model, label, other_value, estimate
+):
     customers = full_load(spark, sample_dir)
     is_held_out = F.col("cod_cliente") % 5 == 0
     altered = customers.withColumn(label, F.when(is_held_out, other_value).otherwise(F.col(label)))
@@ -93,7 +95,8 @@ def test_every_row_gets_a_usable_estimate(spark, request, tables):
 
 def test_labels_that_never_vary_or_are_absent(spark):
     companies = frame(spark, [customer(key, tp_pessoa="PJ") for key in range(8)], CUSTOMER)
-    assert {row.predicted_type for row in propose_person_type(companies, RUN_DATE).collect()} == {"PJ"}
+    proposals = propose_person_type(companies, RUN_DATE).collect()
+    assert {row.predicted_type for row in proposals} == {"PJ"}
     unknown = frame(spark, [customer(1, vl_renda=None)], CUSTOMER)
     assert estimate_income(unknown, RUN_DATE).first().renda_estimada > 0
 
@@ -101,7 +104,8 @@ def test_labels_that_never_vary_or_are_absent(spark):
 def assert_sound_segments(rows: list, segments: int) -> None:
     members = defaultdict(list)
     for row in rows:
-        members[row.segment, (row.centre_age_z, row.centre_income_z)].append((row.age_z, row.income_z))
+        centre = (row.centre_age_z, row.centre_income_z)
+        members[row.segment, centre].append((row.age_z, row.income_z))
     assert sorted(number for number, _ in members) == list(range(1, segments + 1))
     for (_, centre), points in members.items():
         assert math.dist(centre, map(fmean, zip(*points))) <= 0.05
@@ -119,11 +123,12 @@ def test_segments_are_a_good_k_means_solution(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("incomes", "segments"),
-    [([], 0), ([0.1] * 9, 1), ([1.0, 2.0, 2.0], 2), ([1e3, 1e3 + 1, 1e3 + 2, 1e3 + 3, 1e3 + 4, 1e9], 6)],
+    [([], 0), ([0.1] * 9, 1), ([1.0, 2.0, 2.0], 2), ([*range(1000, 1005), 1e9], 6)],
     ids=["none", "all alike", "two points", "six points in two cells"],
 )
 def test_segments_of_very_few_points(spark, incomes, segments):
-    unusable = [customer(-1, vl_renda=math.nan), customer(-2, dt_nascimento_cliente=date(1900, 1, 1))]
+    too_old = customer(-2, dt_nascimento_cliente=date(1900, 1, 1))
+    unusable = [customer(-1, vl_renda=math.nan), too_old]
     customers = [customer(key, vl_renda=income) for key, income in enumerate(incomes)] + unusable
     rows = segment_customers(frame(spark, customers, CUSTOMER), RUN_DATE).collect()
     assert len(rows) == len(incomes) and all(row.age_z == 0 for row in rows)

@@ -59,7 +59,9 @@ def expected_groups(customers: list[dict]) -> list[tuple]:
         if "@" in email:
             holders[email.strip(" ").lower()].append(row["cod_cliente"])
     edges = [(row["cod_cliente"],) * 2 for row in customers]
-    edges += [pair for keys in holders.values() if len(keys) <= 10 for pair in itertools.pairwise(keys)]
+    for keys in holders.values():
+        if len(keys) <= 10:
+            edges += itertools.pairwise(keys)
     return [(key, min(group), len(group)) for group in groups_of(edges) for key in group]
 
 
@@ -74,7 +76,7 @@ def test_a_long_chain_is_one_group_and_a_placeholder_links_nobody(spark):
         {"cod_cliente": i, "nr_cpf": f"{i // 2:011d}", "ds_email": f"{(i + 1) // 2}@mail.example"}
         for i in range(500)
     ]
-    ten = [{"cod_cliente": 1000 + i, "nr_cpf": None, "ds_email": "ten@x.example"} for i in range(10)]
+    ten = [{"cod_cliente": 1000 + i, "nr_cpf": None, "ds_email": "t@x.example"} for i in range(10)]
     eleven = [{"cod_cliente": 2000 + i, "nr_cpf": "9" * 11, "ds_email": None} for i in range(11)]
     found = rows_of(duplicate_groups(frame(spark, chain + ten + eleven, SOURCE_CUSTOMER)))
     assert_same_rows(found, expected_groups(chain + ten + eleven))

@@ -17,7 +17,7 @@ from lakeline.operators.skew import find_hot_keys
 from lakeline.schema import record
 from tests.brute_force import edit_distance, groups_of
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import frame
+from tests.made_up import frame, named
 
 EVENT = record(key=LongType(), time=LongType(), id=LongType(), value=LongType())
 ORDER = ["time", "id"]
@@ -60,7 +60,8 @@ def test_latest_row_does_not_depend_on_partitioning(spark, partitions):
 
 def test_top_n_breaks_ties_by_smaller_key_with_null_last(spark):
     rows = [{"key": key, "value": value} for key, value in [(None, 9), (3, 9), (2, 9), (1, 1)]]
-    assert [row.key for row in top_n(frame(spark, rows, EVENT), "value", 2, ["key"]).collect()] == [2, 3]
+    leaders = top_n(frame(spark, rows, EVENT), "value", 2, ["key"]).collect()
+    assert [row.key for row in leaders] == [2, 3]
 
 
 def test_hot_keys_are_those_with_many_rows(spark):
@@ -190,7 +191,7 @@ def texts(seed: int, count: int) -> list[tuple[int, str]]:
 def test_near_texts_misses_no_pair(spark, with_itself, max_distance, budget):
     left, right = texts(4, 260), texts(5, 150)
     layout = record(block=LongType(), text=StringType())
-    frames = [frame(spark, [dict(zip(layout.names, t)) for t in ts], layout) for ts in (left, right)]
+    frames = [frame(spark, [named(layout, *row) for row in rows], layout) for rows in (left, right)]
     found = near_texts(frames[0], None if with_itself else frames[1], max_distance, budget)
     expected = [
         (block, a, b, distance)

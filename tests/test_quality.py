@@ -39,7 +39,10 @@ def bronze(spark, *rows, run_date=AS_OF):
         ({"dt_nascimento_cliente": None, "tp_pessoa": None}, {"is_tp_pessoa_valido": None}),
         ({"dt_atualizacao": date(1900, 1, 1)}, {}),
         ({"dt_atualizacao": TOMORROW}, {"is_atual": False}),
-        ({"dt_atualizacao": None, "tp_pessoa": None}, {"is_atual": False, "is_tp_pessoa_valido": None}),
+        (
+            {"dt_atualizacao": None, "tp_pessoa": None},
+            {"is_atual": False, "is_tp_pessoa_valido": None},
+        ),
     ],
     ids=str,
 )
@@ -58,7 +61,8 @@ def test_on_silver_a_malformed_phone_is_a_missing_contact(spark):
 
 
 def test_an_unknown_verdict_is_invalid_and_its_score_is_skipped(spark):
-    rows = [customer(), customer(telefone_cliente="1"), customer(tp_pessoa=None), customer(nm_rua_cliente=None)]
+    flaws = [{}, {"telefone_cliente": "1"}, {"tp_pessoa": None}, {"nm_rua_cliente": None}]
+    rows = [customer(**values) for values in flaws]
     metrics = quality_metrics(quality_report(bronze(spark, *rows), AS_OF))
     assert metrics.collect() == [(4, 1, 3, 22 / 3, 0.75, 0.75, 1.0)]
 
@@ -71,7 +75,8 @@ def test_the_job_measures_one_snapshot_and_replaces_the_metrics(spark, tmp_path)
     silver = layer_table(spark, str(tmp_path / "silver"))
     for customers, run_date in enumerate([date(2025, 6, 1), AS_OF, TOMORROW], start=1):
         silver.append(bronze(spark, *map(customer, range(customers)), run_date=run_date))
-    metrics, run_time = VersionedTable(spark, str(tmp_path / "gold")), datetime(2025, 7, 1, tzinfo=UTC)
+    metrics = VersionedTable(spark, str(tmp_path / "gold"))
+    run_time = datetime(2025, 7, 1, tzinfo=UTC)
     assert run_quality(silver, metrics, run_time).first().total_registros == 2
     run_quality(silver, metrics, run_time, all_dates=True)
     assert [row.total_registros for row in metrics.read().collect()] == [6]

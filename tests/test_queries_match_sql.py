@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeline.queries import access, analytics, changes, gold, layers, quality
+from lakeline.queries import access, analytics, changes, gold, layers, quality, steps
 from tests.comparison import assert_matches_sql
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.rejected_phone_shapes, quality.REJECTED_PHONE_SHAPES_SQL),
     (quality.export_source_reconciliation, quality.EXPORT_SOURCE_RECONCILIATION_SQL),
+    (changes.current_customers, changes.CURRENT_STATE_SQL),
     (changes.cdc_merge_job, changes.CURRENT_STATE_SQL),
     (changes.cdc_last_change, changes.LAST_CHANGE_SQL),
     (changes.cdc_state_as_of, changes.STATE_AS_OF_SQL),
@@ -54,6 +55,29 @@ CASES = [
     (access.access_rows, access.OPERATIONS_VIEW_SQL),
     (access.access_request_decisions, access.REQUEST_DECISIONS_SQL),
     (access.role_views_job, access.VISIBILITY_SQL),
+    (steps.upper_cased_names, steps.UPPER_CASED_NAMES_SQL),
+    (steps.renamed_history, steps.RENAMED_HISTORY_SQL),
+    (steps.stamped_history, steps.STAMPED_HISTORY_SQL),
+    (steps.bronze_history, steps.BRONZE_HISTORY_SQL),
+    (steps.kept_phones, steps.KEPT_PHONES_SQL),
+    (steps.winning_versions, steps.WINNING_VERSIONS_SQL),
+    (steps.updates_per_customer, steps.UPDATES_PER_CUSTOMER_SQL),
+    (steps.customers_with_birth_date, steps.CUSTOMERS_WITH_BIRTH_DATE_SQL),
+    (steps.customer_ages, steps.CUSTOMER_AGES_SQL),
+    (steps.name_presence, steps.NAME_PRESENCE_SQL),
+    (steps.address_presence, steps.ADDRESS_PRESENCE_SQL),
+    (steps.phone_presence, steps.PHONE_PRESENCE_SQL),
+    (steps.phone_validity, steps.PHONE_VALIDITY_SQL),
+    (steps.birth_date_validity, steps.BIRTH_DATE_VALIDITY_SQL),
+    (steps.person_type_validity, steps.PERSON_TYPE_VALIDITY_SQL),
+    (steps.birth_date_consistency, steps.BIRTH_DATE_CONSISTENCY_SQL),
+    (steps.version_timeliness, steps.VERSION_TIMELINESS_SQL),
+    (steps.version_scores, steps.VERSION_SCORES_SQL),
+    (steps.version_verdicts, steps.VERSION_VERDICTS_SQL),
+    (steps.bronze_metrics, steps.BRONZE_METRICS_SQL),
+    (steps.delivered_record_counts, steps.DELIVERED_RECORD_COUNTS_SQL),
+    (steps.delivered_mean_score, steps.DELIVERED_MEAN_SCORE_SQL),
+    (steps.delivered_pass_rates, steps.DELIVERED_PASS_RATES_SQL),
 ]
 
 

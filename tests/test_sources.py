@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline import session
-from lakeline.operators import joins
 from lakeline.operators.ranking import latest_per_key
 from lakeline.schema import CUSTOMER
+from lakeline.sources import versioned
 from lakeline.sources.csv_files import read_csv, read_lines
 from lakeline.sources.database import DatabaseTable
 from lakeline.sources.folders import Folder, Journal
@@ -32,7 +32,8 @@ def test_a_damaged_field_costs_its_record_nothing_else(spark, tmp_path):
     ]
     (tmp_path / "export.csv").write_text("\n".join(lines))
     records = rows_of(read_csv(spark, str(tmp_path), CUSTOMER))
-    assert records[0] == (7, "Prado, Lia", " Norte", None, "Rua Um", None, "119", None, date(2025, 1, 10), "PF", 12.5)
+    assert records[0][:7] == (7, "Prado, Lia", " Norte", None, "Rua Um", None, "119")
+    assert records[0][7:] == (None, date(2025, 1, 10), "PF", 12.5)
     assert records[1] == (None, "Rui", *[None] * 9)
     assert len(records) == 3 and records[2][:2] == (None, "nm_cliente")
 
@@ -68,7 +69,8 @@ def database_of(spark, keys: str) -> DatabaseTable:
 
 def test_a_table_with_outlying_keys_is_read_in_even_parts(spark):
     outliers = f"array({-(2**63)}L, -7, {2**40}L, {2**63 - 1}L)"
-    source = database_of(spark, f"concat(sequence(1L, 3000L), sequence(900001L, 901000L), {outliers})")
+    runs = "sequence(1L, 3000L), sequence(900001L, 901000L)"
+    source = database_of(spark, f"concat({runs}, {outliers})")
     rows = source.read(spark, parts=4).select("K", F.spark_partition_id().alias("part")).collect()
     assert len(rows) == len({row.K for row in rows}) == 4004
     assert max(sum(row.part == part for row in rows) for part in range(4)) <= 1500
@@ -96,7 +98,8 @@ def test_appending_doubles_and_replacing_does_not(spark, partitioned):
     files = partitioned.read(day="20250101").inputFiles()
     for _ in range(2):
         partitioned.replace_partitions(on_day(spark, "20250102", 2))
-    assert dict(partitioned.read().groupBy("day").count().collect()) == {"20250101": 6, "20250102": 2}
+    sizes = dict(partitioned.read().groupBy("day").count().collect())
+    assert sizes == {"20250101": 6, "20250102": 2}
     assert set(files) < set(partitioned.read().inputFiles())
 
 
@@ -149,7 +152,7 @@ def latest_table(spark, path, **options) -> MergeTable:
 
 @pytest.mark.parametrize("base_rows", [20, 50_000], ids=["small base", "large base"])
 def test_merging_gives_the_same_rows_through_compactions(spark, tmp_path, monkeypatch, base_rows):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(versioned, "LARGE_BYTES", 20_000)
     table = latest_table(spark, tmp_path, max_folders=3)
     expected = {}
     for keys, version in [(range(base_rows), 5), *[(range(n, 3 * n + 2), n + 3) for n in range(6)]]:

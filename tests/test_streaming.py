@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,13 @@ from lakeline.jobs.replication import run_compaction
 from lakeline.plans import gold
 from lakeline.plans.changes import current_state, is_live
 from lakeline.plans.geography import with_region
-from lakeline.plans.layers import drop_malformed_phone, normalise, rename_phone, to_bronze, to_silver
+from lakeline.plans.layers import (
+    drop_malformed_phone,
+    normalise,
+    rename_phone,
+    to_bronze,
+    to_silver,
+)
 from lakeline.plans.quality import quality_metrics, quality_report
 from lakeline.queries import common
 from lakeline.queries.common import RUN_DATE
@@ -39,24 +46,25 @@ DISTINCT_CHANGES = list({row["change_id"]: row for row in CHANGES}.values())
 def feed(spark, tmp_path):
     """Run a stream after each of ``files`` arrives. The second run dies before Spark's commit."""
 
-    def run(start, table_path, files, layout=CUSTOMER_CHANGE):
+    def run(start, files, layout=CUSTOMER_CHANGE):
         for number, rows in enumerate(files):
             write_file(tmp_path / "inbox", rows, layout)
             start(file_stream(spark, str(tmp_path / "inbox"), layout)).awaitTermination()
             if number == 1:
-                forget_last_commit(table_path)
+                forget_last_commits(tmp_path)
         start(file_stream(spark, str(tmp_path / "inbox"), layout)).awaitTermination()
 
     return run
 
 
-def forget_last_commit(table_path: str) -> None:
-    """Leave the checkpoint as a crash between the sink's commit and Spark's own would."""
-    folder = f"{table_path}/_checkpoint/commits"
-    last = max(int(name) for name in os.listdir(folder) if name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(f"{folder}/{name}"):
-            os.remove(f"{folder}/{name}")
+def forget_last_commits(root: Path) -> None:
+    """Leave the checkpoints as a crash between a sink's commit and Spark's own would."""
+    folders = list(root.rglob("_checkpoint/commits"))
+    assert folders
+    for folder in folders:
+        last = max(int(path.name) for path in folder.iterdir() if path.name.isdigit())
+        (folder / str(last)).unlink()
+        (folder / f".{last}.crc").unlink(missing_ok=True)
 
 
 def in_three(rows: list) -> list[list]:
@@ -70,7 +78,7 @@ def source(spark, odd_dir):
 
 def test_landing_keeps_every_row_under_its_own_date(spark, tmp_path, feed):
     log, files = ChangeLog(spark, str(tmp_path / "bronze"), "customer"), in_three(CHANGES)
-    feed(lambda stream: land(stream, log), log.folder.path, files)
+    feed(lambda stream: land(stream, log), files)
     sent = rows_of(frame(spark, list(itertools.chain(*files)), CUSTOMER_CHANGE))
     assert_same_rows(rows_of(log.read()), [(*row, row[2].date()) for row in sent])
 
@@ -115,7 +123,7 @@ def test_compaction_drops_replays_and_never_a_change(spark, tmp_path, monkeypatc
 def test_incremental_silver_equals_the_batch_result(spark, tmp_path, odd_dir, feed):
     silver = IncrementalSilver(spark, str(tmp_path / "silver"))
     silver.load(common.full_load(spark, odd_dir))
-    feed(silver.start, silver.table.folder.path, in_three(CHANGES))
+    feed(silver.start, in_three(CHANGES))
     expected = drop_malformed_phone(normalise(current_state(*source(spark, odd_dir))))
     assert_same_rows(rows_of(silver.read()), rows_of(expected))
 
@@ -140,8 +148,7 @@ def test_csv_files_reach_both_layers_once(spark, tmp_path):
     for rows in files:
         write_csv(tmp_path / "csv", rows)
         etl.catch_up(str(tmp_path / "csv"), RUN_DATE)
-        forget_last_commit(etl.bronze.path)
-        forget_last_commit(etl.silver.folder.path)
+        forget_last_commits(tmp_path)
     etl.catch_up(str(tmp_path / "csv"), RUN_DATE)
     bronze = to_bronze(frame(spark, list(itertools.chain(*files)), CUSTOMER), RUN_DATE)
     assert_same_rows(rows_of(etl.bronze.read()), rows_of(bronze))
@@ -151,7 +158,7 @@ def test_csv_files_reach_both_layers_once(spark, tmp_path):
 
 def test_hourly_counts_take_each_change_once(spark, tmp_path, feed):
     counts = HourlyOperations(spark, str(tmp_path / "hourly"))
-    feed(lambda stream: counts.start({"customer": stream}), counts.table.folder.path, in_three(CHANGES))
+    feed(lambda stream: counts.start({"customer": stream}), in_three(CHANGES))
     hours = defaultdict(Counter)
     for row in DISTINCT_CHANGES:
         hours[row["change_ts"].replace(minute=0)][row["op"]] += 1
@@ -161,7 +168,7 @@ def test_hourly_counts_take_each_change_once(spark, tmp_path, feed):
 
 def test_daily_quality_equals_the_batch_metrics(spark, tmp_path, feed):
     metrics = DailyQuality(spark, str(tmp_path / "quality"))
-    feed(lambda stream: metrics.start(stream, RUN_DATE), metrics.table.folder.path, in_three(CHANGES))
+    feed(lambda stream: metrics.start(stream, RUN_DATE), in_three(CHANGES))
     tested = rename_phone(frame(spark, DISTINCT_CHANGES, CUSTOMER_CHANGE).where(is_live()))
     report = quality_report(tested.selectExpr("*", "date(change_ts) AS day"), RUN_DATE)
     assert_same_rows(rows_of(metrics.read()), rows_of(quality_metrics(report, ["day"])))
@@ -171,7 +178,7 @@ def test_a_customer_who_never_leads_a_batch_can_lead_the_ranking(spark, tmp_path
     ranking = RunningRanking(spark, str(tmp_path / "ranking"), n=2)
     batches = [[7, 7, *[key] * 3, *[key + 1] * 3] for key in (10, 20, 30)] + [[None] * 3]
     files = [[customer(key) for key in keys] for keys in batches]
-    feed(ranking.start, ranking.table.folder.path, files, CUSTOMER_VERSION)
+    feed(ranking.start, files, CUSTOMER_VERSION)
     assert_same_rows(rows_of(ranking.read().drop("last_update")), [(1, 7, 6), (2, 10, 3)])
 
 
@@ -179,7 +186,7 @@ def test_regional_totals_equal_a_recount(spark, tmp_path, odd_dir, feed):
     cities = common.cities(spark, odd_dir)
     totals = RegionalTotals(spark, str(tmp_path / "totals"), cities)
     totals.load(common.full_load(spark, odd_dir))
-    feed(totals.start, totals.shares.folder.path, in_three(CHANGES))
+    feed(totals.start, in_three(CHANGES))
     customers = with_region(current_state(*source(spark, odd_dir)), cities, with_state=True)
     drop_malformed_phone(rename_phone(customers)).createOrReplaceTempView("recount")
     expected = spark.sql(
@@ -190,7 +197,7 @@ def test_regional_totals_equal_a_recount(spark, tmp_path, odd_dir, feed):
     assert_same_rows(rows_of(totals.read()), rows_of(expected))
 
 
-def test_totals_survive_a_crash_between_their_two_tables_and_huge_incomes(spark, tmp_path, monkeypatch):
+def test_totals_survive_a_crash_midway_and_huge_incomes(spark, tmp_path, monkeypatch):
     totals = RegionalTotals(spark, str(tmp_path / "totals"), frame(spark, CITIES, CITY))
     elsewhere = customer(3, nm_cidade_cliente="Vila Alba")
     first_state = [customer(1, vl_renda=0.1), customer(2, vl_renda=1e300), elsewhere]
@@ -208,9 +215,9 @@ def test_bursts_are_united_by_late_changes(spark, tmp_path, feed):
     rng = random.Random(8)
     minutes = [(1, 0), (1, 60), (1, 30), (1, 90.02), (1, 90.02)]
     minutes += [(rng.randrange(2, 6), rng.randrange(-3000, 3000, 10)) for _ in range(500)]
-    changes = [change(i, key, rng.choice("UUUD"), minute) for i, (key, minute) in enumerate(minutes)]
+    changes = [change(i, key, rng.choice("UUUD"), at) for i, (key, at) in enumerate(minutes)]
     bursts = EditBursts(spark, str(tmp_path / "bursts"))
-    feed(bursts.start, bursts.table.folder.path, in_three(changes))
+    feed(bursts.start, in_three(changes))
     expected = []
     for key, time, op in sorted((c["cod_cliente"], c["change_ts"], c["op"]) for c in changes):
         if not expected or expected[-1][0] != key or time - expected[-1][2] > timedelta(minutes=30):
@@ -249,11 +256,30 @@ def test_gold_follows_silver_and_only_a_successful_one(spark, tmp_path, odd_dir,
         assert_same_rows(rows_of(table.read()), rows_of(rows))
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
-    write_file(tmp_path / "inbox", CHANGES[:5], CUSTOMER_CHANGE)
+def test_changes_count_once_after_a_crash_midway(spark, tmp_path, monkeypatch):
+    counts, inbox = HourlyOperations(spark, str(tmp_path / "hourly")), tmp_path / "inbox"
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+
+    def arrive_and_run(change_ids):
+        write_file(inbox, [change(number, 1) for number in change_ids], CUSTOMER_CHANGE)
+        stream = file_stream(spark, str(inbox), CUSTOMER_CHANGE)
+        contacts = stream.withColumnRenamed("cod_cliente", "cod_contato")
+        counts.start({"customer": stream, "contact": contacts}).awaitTermination()
+
+    arrive_and_run(ids[::2])
+    with monkeypatch.context() as crash, pytest.raises(StreamingQueryException):
+        crash.setattr(MergeTable, "merge", lambda *_: 1 / 0)
+        arrive_and_run(ids[:6])
+    arrive_and_run(ids)
+    arrive_and_run([])
+    assert [row.num_changes for row in counts.read().collect()] == [8, 8]
+
+
+def test_state_goes_to_disk_and_the_session_settings_stay(spark, tmp_path):
+    write_file(tmp_path / "inbox", [customer()], CUSTOMER_VERSION)
     before = spark.conf.getAll
-    stream = file_stream(spark, str(tmp_path / "inbox"), CUSTOMER_CHANGE)
-    query = EditBursts(spark, str(tmp_path / "bursts")).start(stream)
+    stream = file_stream(spark, str(tmp_path / "inbox"), CUSTOMER_VERSION)
+    query = RunningRanking(spark, str(tmp_path / "ranking")).start(stream)
     query.awaitTermination()
     assert spark.conf.getAll == before
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
