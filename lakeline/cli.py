@@ -4,7 +4,6 @@ import importlib
 import inspect
 import json
 import logging
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -188,8 +187,7 @@ JOBS = {
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``(spark, data_dir)`` in the modules of ``lakeline.queries``."""
-    names = [info.name for info in pkgutil.iter_modules(queries.__path__) if info.name != "common"]
-    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in names]
+    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in queries.SUBJECTS]
     return {
         name: function
         for module in modules

@@ -41,17 +41,14 @@ def canonical_email(text: Column) -> Column:
 
 
 def fold(text: Column) -> Column:
-    """A spelling that ignores case, accents and extra spaces.
+    """A spelling that ignores case, accents and extra spaces."""
+    lower, is_beyond_ascii = F.lower(text), F.octet_length(text) > F.length(text)
+    unaccented = F.regexp_replace(_decomposed(lower), r"\p{M}+", "")
+    plain = F.when(is_beyond_ascii, unaccented).otherwise(lower)
+    return F.trim(F.regexp_replace(plain, " {2,}", " "))
 
-    Spark has no Unicode normalisation, so that one step runs in Arrow's C++ kernel. The
-    function is nested so that it travels with the job and executors need not import this package.
-    """
 
-    @F.arrow_udf("string")
-    def decompose(values):
-        import pyarrow.compute
-
-        return pyarrow.compute.utf8_normalize(values, "NFD")
-
-    unaccented = F.regexp_replace(decompose(F.lower(text)), r"\p{M}+", "")
-    return F.trim(F.regexp_replace(unaccented, " {2,}", " "))
+def _decomposed(text: Column) -> Column:
+    """Non-null ``text`` in Unicode form NFD, for which Spark ships a library but no function."""
+    normaliser, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    return F.java_method(normaliser, F.lit("decompose"), text, compatibility)

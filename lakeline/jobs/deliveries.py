@@ -118,11 +118,10 @@ class UpsertedSilver:
         ``ignored`` if it is at least as new, so a late or repeated delivery changes nothing.
         Of the stored table only keys and positions are read.
         """
-        incoming = drop_malformed_phone(normalise(delivery))
-        self.table.create(incoming.schema)
+        self.table.create(normalise(delivery).schema)
         position = F.struct(*VERSION_ORDER)
         stored = self.table.candidates(delivery).select(KEY, position.alias("old"))
-        offered = incoming.select(KEY, position.alias("new"), F.struct("*").alias("row"))
+        offered = delivery.select(KEY, position.alias("new"), F.struct("*").alias("row"))
         customers = (
             offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(KEY)
@@ -136,7 +135,8 @@ class UpsertedSilver:
         old, new = F.col("old"), F.col("new")
         outcome = F.when(old.isNull(), "inserted").when(new > old, "updated").otherwise("ignored")
         judged = materialize(customers.select("row.*", outcome.alias("outcome")))
-        self.table.merge_combined(judged.where(F.col("outcome") != "ignored").drop("outcome"))
+        winners = judged.where(F.col("outcome") != "ignored").drop("outcome")
+        self.table.merge_combined(drop_malformed_phone(normalise(winners)))
         return judged.select(KEY, DELIVERY_DATE, "outcome")
 
     def backfill(self, versions: DataFrame) -> DataFrame:

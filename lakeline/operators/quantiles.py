@@ -25,7 +25,7 @@ def exact_quantiles(
     Spark's ``percentile`` holds every distinct value of a group in one task. So a first pass
     brackets each quantile with a sketch whose rank error is at most ``1 / accuracy``, and the
     second clamps values to the bracket. Clamping leaves the quantile as it is, but leaves only
-    the few distinct values close to it.
+    the few distinct values close to it. Materialise ``df`` if it is costly to compute twice.
     """
     # Wider than the sketch's error by over two ranks in every group that gets a bracket.
     margin = 4 / accuracy

@@ -51,32 +51,85 @@ def with_least_onward(
     piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """Add ``name``: the least value of ``column`` in this and all later rows of the key."""
+    return _with_extreme(df, keys, order_by, column, name, piece_rows, onward=True)
+
+
+def as_of_join(
+    events: DataFrame,
+    states: DataFrame,
+    key: str,
+    event_order: tuple[str, str],
+    state_order: tuple[str, str],
+    piece_rows: int = PIECE_ROWS,
+) -> DataFrame:
+    """Add the struct ``state`` to each event: its key's last row of ``states`` by then, if any.
+
+    Each order names a time and an id. A state counts from its own time on, or from the beginning
+    if that is null. The two tables are stacked rather than joined, so an event never meets more
+    than one state, however many its key has.
+    """
+
+    def stacked(rows: DataFrame, order: tuple[str, str], is_event: bool) -> DataFrame:
+        time, row_id = order
+        whole = F.struct(time, row_id, *rows.drop(key, *order).columns)
+        return rows.select(
+            key,
+            F.col(time).alias("_time"),
+            F.lit(is_event).alias("_is_event"),
+            F.col(row_id).alias("_id"),
+            whole.alias("_event" if is_event else "_state"),
+        )
+
+    both = stacked(events, event_order, is_event=True).unionByName(
+        stacked(states, state_order, is_event=False), allowMissingColumns=True
+    )
+    # A state's struct starts with its position, so the greatest so far is the latest.
+    in_turn = ["_time", "_is_event", "_id"]
+    filled = _with_extreme(both, [key], in_turn, "_state", "state", piece_rows, onward=False)
+    matched = filled.where("_is_event").select(key, "_event.*", "state")
+    return matched.select(*events.columns, "state")
+
+
+def _with_extreme(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    column: str,
+    name: str,
+    piece_rows: int,
+    onward: bool,
+) -> DataFrame:
+    """Add ``name``: the least ``column`` from each row onward, or else the greatest up to it."""
+    extreme, extreme_of = (F.min, F.least) if onward else (F.max, F.greatest)
     hot = find_hot_keys(df, keys, order_by, piece_rows)
     groups = list(keys) if hot is None else [*keys, "_slice"]
     rows = df if hot is None else _slice(df, keys, order_by, hot)
 
-    backwards = _window(groups, order_by, descending=True)
+    in_slice = _window(groups, order_by, descending=onward)
     position = F.struct(*order_by)
     result = rows.withColumns(
         {
-            name: F.min(column).over(backwards.rowsBetween(Window.unboundedPreceding, 0)),
-            "_first_copy": differs(F.lag(position).over(backwards), position),
+            name: extreme(column).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
+            "_first_copy": differs(F.lag(position).over(in_slice), position),
         }
     ).where("_first_copy")
 
     if hot is not None:
-        later_slices = _window(keys, ["_slice"], descending=True).rowsBetween(
+        numbers = F.sequence(F.lit(0), F.size("_cuts"))
+        every_slice = hot.table.select(*keys, F.explode(numbers).alias("_slice"))
+        values = rows.where(F.col("_hot") & F.col(column).isNotNull()).select(*groups, column)
+        slices_passed = _window(keys, ["_slice"], descending=onward).rowsBetween(
             Window.unboundedPreceding, -1
         )
         carried = (
-            rows.where("_hot")
+            values.unionByName(every_slice, allowMissingColumns=True)
             .groupBy(*groups)
-            .agg(F.min(column).alias("_least"))
-            .select(*groups, F.min("_least").over(later_slices).alias("_carried"))
+            .agg(extreme(column).alias("_extreme"))
+            .select(*groups, extreme("_extreme").over(slices_passed).alias("_carried"))
         )
         # One row per slice of a hot key, so no larger than the sample that chose the cuts.
         result = join_null_safe(result, F.broadcast(carried), groups, "left")
-        result = result.withColumn(name, F.least(name, "_carried"))
+        result = result.withColumn(name, extreme_of(name, "_carried"))
     return result.select(*df.columns, name)
 
 

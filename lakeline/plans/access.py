@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.joins import broadcast_if_small, look_up
 from lakeline.operators.ranking import count_per_key
+from lakeline.operators.sequences import as_of_join
 from lakeline.operators.totals import total_where
+from lakeline.plans.changes import is_live
 from lakeline.schema import (
     CHANGE_HEADER,
+    CHANGE_ORDER,
     CUSTOMER,
     EMAIL,
     KEY,
@@ -145,20 +148,36 @@ def visibility(tables: Mapping[str, DataFrame], held: DataFrame) -> DataFrame:
     )
 
 
-def request_decisions(requests: DataFrame, customers: DataFrame, held: DataFrame) -> DataFrame:
-    """Judge each read request: ``no_table``, ``no_row``, ``no_column`` or ``allowed``.
+def requests_placed_now(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each distinct request with the region that its customer has in ``customers``, if any."""
+    distinct = _asked(requests).drop("request_ts").distinct()
+    regions = customers.select(KEY, REGION)
+    return look_up(distinct, regions, KEY, spread_by="request_id", like=requests)
+
 
-    ``customers`` gives the region of each live customer. A request that names no customer is
-    covered by all of its user's grants on the table.
+def requests_placed_at_the_time(requests: DataFrame, located_log: DataFrame) -> DataFrame:
+    """Each distinct request with the region that its customer was in when it was made, if any.
+
+    ``located_log`` is the full load and the changes, each row with its region.
     """
-    asks_sensitive = F.arrays_overlap("column_names", F.lit(list(SENSITIVE_IN_LAKE)))
-    distinct = requests.select(
-        "request_id", *USER_TABLE, KEY, asks_sensitive.eqNullSafe(True).alias("asks_sensitive")
-    ).distinct()
-    regions = customers.select(KEY, REGION)
-    located = look_up(distinct, regions, KEY, spread_by="request_id", like=requests)
-    judged = located.join(broadcast_if_small(_table_rights(held)), USER_TABLE, "left")
+    stays = located_log.select(KEY, *CHANGE_ORDER, F.when(is_live(), F.col(REGION)).alias(REGION))
+    placed = as_of_join(_asked(requests), stays, KEY, ("request_ts", "request_id"), CHANGE_ORDER)
+    return placed.withColumn(REGION, F.col("state")[REGION]).drop("state")
+
+
+def _asked(requests: DataFrame) -> DataFrame:
+    """The requests, with their lists of columns reduced to whether one is sensitive."""
+    overlaps = F.arrays_overlap("column_names", F.lit(list(SENSITIVE_IN_LAKE)))
+    asks_sensitive = overlaps.eqNullSafe(True).alias("asks_sensitive")
+    return requests.select("request_id", "request_ts", *USER_TABLE, KEY, asks_sensitive)
+
+
+def with_decision(placed: DataFrame, held: DataFrame) -> DataFrame:
+    """Add ``decision`` to placed requests: ``no_table``, ``no_row``, ``no_column`` or ``allowed``.
 
+    A request that names no customer is covered by all of its user's grants on the table.
+    """
+    judged = placed.join(broadcast_if_small(_table_rights(held)), USER_TABLE, "left")
     whole_table = F.col(KEY).isNull()
     sees_sensitive = _covers("all_sensitive", "sensitive_regions") | (
         whole_table & (F.size("sensitive_regions") > 0)
@@ -169,4 +188,30 @@ def request_decisions(requests: DataFrame, customers: DataFrame, held: DataFrame
         .when(F.col("asks_sensitive") & ~sees_sensitive, "no_column")
         .otherwise("allowed")
     )
-    return judged.select("request_id", *USER_TABLE, decision.alias("decision"))
+    return judged.select(*placed.columns, decision.alias("decision"))
+
+
+def entitlement_usage(placed: DataFrame, held: DataFrame) -> DataFrame:
+    """Each entitlement with the placed requests that it covers, to find those that nobody needs.
+
+    Requests are counted per user, table and region before they meet the entitlements, so the
+    join is between two tables of the policy's size.
+    """
+    asked = placed.groupBy(
+        *USER_TABLE, F.col(KEY).isNull().alias("whole_table"), F.col(REGION).alias("asked_region")
+    ).agg(
+        F.count("*").alias("requests"),
+        F.count_if("asks_sensitive").alias("sensitive_requests"),
+        F.max("request_ts").alias("last_request"),
+    )
+    region = F.col(REGION)
+    covers = region.isNull() | F.col("whole_table") | (F.col("asked_region") == region)
+    return (
+        held.join(asked, USER_TABLE, "left")
+        .groupBy(*USER_TABLE, REGION, "sees_sensitive")
+        .agg(
+            total_where(covers, F.col("requests")).alias("num_requests"),
+            total_where(covers, F.col("sensitive_requests")).alias("num_sensitive_requests"),
+            F.max(F.when(covers, F.col("last_request"))).alias("last_request_ts"),
+        )
+    )

@@ -33,6 +33,7 @@ from lakeline.schema import (
     UPDATE,
     VERSION_DATE,
 )
+from lakeline.session import materialize
 
 
 def payload(changes: DataFrame) -> list[str]:
@@ -212,7 +213,7 @@ def capture_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
         (F.col("first_capture") < F.col("captured_ts")).alias("overtaken"),
     )
     daily = exact_quantiles(
-        lags,
+        materialize(lags),
         [SOURCE_TABLE, CHANGE_DATE],
         "lag",
         {"median_lag": 0.5, "p99_lag": 0.99},

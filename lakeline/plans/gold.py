@@ -15,9 +15,11 @@ from lakeline.plans.analytics import AGE, MEAN_AGE, UPDATES, with_age
 from lakeline.plans.changes import change_date, headers, is_live, operation_counts, timeline
 from lakeline.plans.geography import with_region
 from lakeline.plans.history import keyed
-from lakeline.plans.layers import drop_malformed_phone, normalise, version_order
+from lakeline.plans.layers import drop_malformed_phone, normalise, rename_phone, version_order
+from lakeline.plans.matching import GROUP_SIZE, MASTER_KEY, with_duplicate_group
 from lakeline.plans.quality import quality_score
 from lakeline.schema import (
+    ATTRIBUTES,
     BIRTH_DATE,
     CHANGE_DATE,
     CHANGE_ORDER,
@@ -117,7 +119,7 @@ def customer_contacts(customers: DataFrame, contacts: DataFrame) -> DataFrame:
             canonical_email(email).alias("email"),
         )
 
-    own = entries(customers, True, F.col(SOURCE_PHONE), F.col(EMAIL))
+    own = entries(rename_phone(customers), True, F.col(PHONE), F.col(EMAIL))
     further = entries(
         keyed(contacts), False, F.when(kind == "TELEFONE", value), F.when(kind == "EMAIL", value)
     )
@@ -167,10 +169,11 @@ def daily_customer_base(
     )
 
 
-def best_known_records(history: DataFrame, as_of: date) -> DataFrame:
+def best_known_records(history: DataFrame, as_of: date, *statistics: Column) -> DataFrame:
     """Each customer's newest usable value of every field, from whichever version has it.
 
     The address is taken whole from one version, so that a street never lands in another city.
+    ``statistics`` are further aggregates over the customer's rows.
     """
     order = version_order(history)
     address = [COUNTRY, CITY_NAME, STREET, HOUSE_NUMBER]
@@ -187,5 +190,19 @@ def best_known_records(history: DataFrame, as_of: date) -> DataFrame:
         newest(BIRTH_DATE, F.col(BIRTH_DATE) <= day(as_of)),
         newest(PERSON_TYPE, F.col(PERSON_TYPE).isin(INDIVIDUAL, COMPANY)),
         newest(INCOME),
+        *statistics,
     )
-    return normalise(records).select(KEY, NAME, "address.*", PHONE, BIRTH_DATE, PERSON_TYPE, INCOME)
+    after_address = records.columns[records.columns.index("address") + 1 :]
+    return normalise(records.select(KEY, NAME, "address.*", *after_address))
+
+
+def master_records(customers: DataFrame, as_of: date) -> DataFrame:
+    """One record for each group of duplicate registrations, under the group's smallest key.
+
+    The registrations are treated as versions of one customer, so every field gets the newest
+    usable value among them. Of those updated on the same day, the greatest key counts as newest.
+    """
+    versions = with_duplicate_group(customers).select(
+        F.col(MASTER_KEY).alias(KEY), VERSION_DATE, F.col(KEY).alias("seq"), *ATTRIBUTES
+    )
+    return best_known_records(versions, as_of, F.count("*").alias(GROUP_SIZE))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.values import as_rows, differs
+from lakeline.operators.ranking import count_per_key
 from lakeline.operators.sequences import with_previous
+from lakeline.operators.totals import total_where
 from lakeline.plans.geography import with_region
 from lakeline.plans.layers import latest_versions
-from lakeline.schema import ATTRIBUTES, KEY, REGION, VERSION_DATE, VERSION_ORDER
+from lakeline.schema import ATTRIBUTES, DELIVERY_DATE, KEY, REGION, VERSION_DATE, VERSION_ORDER
 
 
 def keyed(versions: DataFrame) -> DataFrame:
@@ -119,3 +121,28 @@ def region_moves(versions: DataFrame, cities: DataFrame) -> DataFrame:
         .groupBy(origin.alias("from_region"), F.col(REGION).alias("to_region"))
         .agg(F.count("*").alias("num_moves"), F.count_distinct(KEY).alias("num_customers"))
     )
+
+
+def delivery_timeliness(versions: DataFrame) -> DataFrame:
+    """Per delivery, how many days its versions took to arrive, and how many came too late.
+
+    A version is outdated on arrival if an earlier delivery held a newer date for its customer.
+    Rows are first counted per customer, delivery and date, so the calendar bounds what the window
+    sees of one customer, and the distinct delays that the exact percentiles keep.
+    """
+    counted = count_per_key(versions, [KEY, DELIVERY_DATE, VERSION_DATE], "rows")
+    in_turn = Window.partitionBy(KEY).orderBy(F.unix_date(DELIVERY_DATE))
+    known = F.max(VERSION_DATE).over(in_turn.rangeBetween(Window.unboundedPreceding, -1))
+    rows, delay = F.col("rows"), F.datediff(DELIVERY_DATE, VERSION_DATE)
+    return (
+        counted.withColumn("is_outdated", F.col(VERSION_DATE) < known)
+        .groupBy(DELIVERY_DATE)
+        .agg(
+            F.sum(rows).alias("num_versions"),
+            total_where(delay.isNull(), rows).alias("num_undated"),
+            total_where(delay < 0, rows).alias("num_future"),
+            total_where(F.col("is_outdated"), rows).alias("num_outdated"),
+            F.percentile(delay, 0.5, rows).alias("median_delay_days"),
+            F.percentile(delay, 0.95, rows).alias("p95_delay_days"),
+        )
+    )

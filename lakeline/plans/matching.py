@@ -16,6 +16,9 @@ from lakeline.plans.geography import places
 from lakeline.schema import BIRTH_DATE, CITY_NAME, COUNTRY, EMAIL, KEY, NAME, REGION, TAX_ID
 from lakeline.session import materialize
 
+MASTER_KEY = "master_cod_cliente"
+GROUP_SIZE = "group_size"
+
 MAX_EDITS = 2
 
 # Entered where the birth date is unknown.
@@ -98,8 +101,8 @@ def shared_identifier_links(customers: DataFrame, max_holders: int = MAX_HOLDERS
     )
 
 
-def duplicate_groups(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """Each customer with the smallest key and the size of the group it is linked to.
+def with_duplicate_group(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """Add the smallest key and the size of the group that each customer is linked to.
 
     Customers are linked by a shared tax id or e-mail, through chains of any length.
     """
@@ -109,8 +112,13 @@ def duplicate_groups(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> Da
         F.min(KEY).alias("master"), F.count("*").alias("size")
     )
     linked = look_up(members, groups, "component", spread_by=KEY)
-    return customers.select(KEY).join(linked, KEY, "left").select(
-        KEY,
-        F.coalesce("master", KEY).alias("master_cod_cliente"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    return customers.join(linked, KEY, "left").select(
+        *customers.columns,
+        F.coalesce("master", KEY).alias(MASTER_KEY),
+        F.coalesce("size", F.lit(1)).alias(GROUP_SIZE),
     )
+
+
+def duplicate_groups(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """The cross-reference from each customer's key to its group."""
+    return with_duplicate_group(customers, max_holders).select(KEY, MASTER_KEY, GROUP_SIZE)

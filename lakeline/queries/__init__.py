@@ -7,3 +7,17 @@ that stores tables does so in a new folder under ``spark.checkpoint.dir``.
 A constant ending in ``_SQL`` states the result of the query above it in DuckDB's SQL, over views
 named after the tables. The tests compare the two.
 """
+
+# The modules that hold queries.
+SUBJECTS = (
+    "access",
+    "analytics",
+    "changes",
+    "estimates",
+    "gold",
+    "layers",
+    "learning",
+    "matching",
+    "quality",
+    "steps",
+)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.jobs.views import RoleViews, lake_tables
 from lakeline.plans import access
-from lakeline.plans.changes import current_state
+from lakeline.plans.changes import current_state, timeline
 from lakeline.plans.geography import with_region
-from lakeline.queries.common import RUN_DATE, STATE, cities, customer_changes, full_load, located
+from lakeline.queries.inputs import RUN_DATE, cities, customer_changes, full_load
+from lakeline.queries.sql import STATE, TIMELINE, located
 from lakeline.sources.registry import load
 
 OPERATIONS_USER = "u0002"
@@ -19,6 +20,10 @@ HELD = """(
     JOIN group_members ON grantee_type = 'group' AND grantee = group_name
 )"""
 
+# Whether the grant ``g`` covers the request ``r``, and whether that asks for a sensitive column.
+COVERS = "r.cod_cliente IS NULL OR g.nm_regiao IS NULL OR g.nm_regiao = r.nm_regiao"
+ASKS_SENSITIVE = "list_has_any(column_names, ['num_telefone_cliente', 'nr_cpf', 'ds_email'])"
+
 
 def _policy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "group_members"), load(spark, data_dir, "access_grants")
@@ -51,7 +56,7 @@ OPEN_CHANGES_SQL = "SELECT * EXCLUDE (telefone_cliente, nr_cpf, ds_email) FROM c
 
 def access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One operations user's customers: their regions only, sensitive values where granted."""
-    held = access.entitlements(*_policy(spark, data_dir))
+    held = access_tables(spark, data_dir)
     regions = access.coverage(held, OPERATIONS_USER).get("gold_customers", {})
     return access.restrict(_located_customers(spark, data_dir), regions)
 
@@ -71,29 +76,78 @@ JOIN (
 
 
 def access_request_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every read request, judged against table, row and column permissions."""
+    """Every read request, judged against table, row and column permissions as things are now."""
     requests = load(spark, data_dir, "access_requests")
-    held = access.entitlements(*_policy(spark, data_dir))
-    return access.request_decisions(requests, _located_customers(spark, data_dir), held)
+    placed = access.requests_placed_now(requests, _located_customers(spark, data_dir))
+    judged = access.with_decision(placed, access_tables(spark, data_dir))
+    return judged.select("request_id", "user_name", "table_name", "decision")
 
 
-REQUEST_DECISIONS_SQL = f"""
-SELECT request_id, user_name, table_name,
+def _decisions_sql(placed: str, columns: str) -> str:
+    return f"""
+SELECT {columns},
        CASE WHEN count(grant_id) = 0 THEN 'no_table'
             WHEN count(*) FILTER (covers) = 0 THEN 'no_row'
             WHEN bool_or(asks_sensitive) AND count(*) FILTER (covers AND sees_sensitive) = 0
                 THEN 'no_column'
             ELSE 'allowed' END AS decision
 FROM (
-    SELECT request_id, r.user_name, r.table_name, grant_id, sees_sensitive,
-           r.cod_cliente IS NULL OR g.nm_regiao IS NULL OR g.nm_regiao = c.nm_regiao AS covers,
-           list_has_any(column_names, ['num_telefone_cliente', 'nr_cpf', 'ds_email'])
-               AS asks_sensitive
-    FROM access_requests r
-    LEFT JOIN {located(STATE)} c ON c.cod_cliente = r.cod_cliente
-    LEFT JOIN {HELD} g ON g.user_name = r.user_name AND g.table_name = r.table_name
+    SELECT r.*, grant_id, sees_sensitive, {COVERS} AS covers, {ASKS_SENSITIVE} AS asks_sensitive
+    FROM {placed} r LEFT JOIN {HELD} g USING (user_name, table_name)
 )
-GROUP BY 1, 2, 3
+GROUP BY {columns}
+"""
+
+
+PLACED_NOW = f"""(
+    SELECT r.*, nm_regiao FROM access_requests r LEFT JOIN {located(STATE)} USING (cod_cliente)
+)"""
+REQUEST_DECISIONS_SQL = _decisions_sql(PLACED_NOW, "request_id, user_name, table_name")
+
+
+def _placed_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = timeline(full_load(spark, data_dir), customer_changes(spark, data_dir))
+    requests = load(spark, data_dir, "access_requests")
+    return access.requests_placed_at_the_time(requests, with_region(log, cities(spark, data_dir)))
+
+
+def access_decisions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every read request, judged by the region that its customer was in when it was made.
+
+    An audit by today's regions accuses a user whose customer has since moved or been deleted.
+    """
+    placed = _placed_at_the_time(spark, data_dir)
+    judged = access.with_decision(placed, access_tables(spark, data_dir))
+    return judged.select("request_id", "user_name", "table_name", "nm_regiao", "decision")
+
+
+PLACED_AT_THE_TIME = f"""(
+    SELECT r.*, nm_regiao FROM (SELECT DISTINCT * FROM access_requests) r
+    ASOF LEFT JOIN (
+        SELECT cod_cliente, coalesce(change_ts, TIMESTAMP '0001-01-01') AS since,
+               CASE WHEN op <> 'D' THEN nm_regiao END AS nm_regiao
+        FROM {located(TIMELINE)}
+        QUALIFY row_number() OVER (PARTITION BY cod_cliente, change_ts ORDER BY n DESC) = 1
+    ) s ON r.cod_cliente = s.cod_cliente AND r.request_ts >= s.since
+)"""
+DECISIONS_AS_OF_SQL = _decisions_sql(
+    PLACED_AT_THE_TIME, "request_id, user_name, table_name, nm_regiao"
+)
+
+
+def access_entitlement_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each entitlement was called on, so that idle ones can be withdrawn."""
+    placed = _placed_at_the_time(spark, data_dir)
+    return access.entitlement_usage(placed, access_tables(spark, data_dir))
+
+
+ENTITLEMENT_USAGE_SQL = f"""
+SELECT g.user_name, g.table_name, g.nm_regiao, sees_sensitive, count(request_id) AS num_requests,
+       count(*) FILTER ({ASKS_SENSITIVE}) AS num_sensitive_requests,
+       max(request_ts) AS last_request_ts
+FROM ({ENTITLEMENTS_SQL}) g LEFT JOIN {PLACED_AT_THE_TIME} r
+  ON g.user_name = r.user_name AND g.table_name = r.table_name AND ({COVERS})
+GROUP BY 1, 2, 3, 4
 """
 
 

@@ -3,17 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.plans import analytics, history
-from lakeline.queries.common import (
-    AGE,
-    FINITE_INCOME,
-    LATEST,
-    RUN_DATE,
-    cities,
-    listed,
-    located,
-    newest,
-    versions,
-)
+from lakeline.queries.inputs import RUN_DATE, cities, versions
+from lakeline.queries.sql import AGE, FINITE_INCOME, LATEST, listed, located, newest
 from lakeline.schema import ATTRIBUTES
 
 UPDATE_COUNTS = """(

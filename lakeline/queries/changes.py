@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.jobs.replication import Replica, capture_batches
 from lakeline.plans import changes
-from lakeline.queries.common import (
+from lakeline.queries.inputs import contact_changes, customer_changes, feeds, full_load
+from lakeline.queries.sql import (
     BOTH_FEEDS,
     SOURCE_COLUMNS,
     STATE,
-    contact_changes,
-    customer_changes,
+    TIMELINE,
     differing,
-    feeds,
-    full_load,
     last_change,
     state,
 )
@@ -24,17 +22,6 @@ from lakeline.session import work_folder
 MERGE_BATCHES = 3
 WEEK_START, WEEK_END = datetime(2025, 6, 9), datetime(2025, 6, 16)
 
-# The full load and each distinct change, numbered in order per customer.
-TIMELINE = """(
-    SELECT *, row_number() OVER (
-        PARTITION BY cod_cliente ORDER BY change_ts NULLS FIRST, change_id) AS n
-    FROM (
-        SELECT DISTINCT * FROM customer_cdc
-        UNION ALL BY NAME
-        SELECT *, 'I' AS op FROM customer_full_load
-    )
-)"""
-
 
 def _state_at(time: datetime) -> str:
     return state(f"(SELECT * FROM customer_cdc WHERE change_ts <= TIMESTAMP '{time}')")

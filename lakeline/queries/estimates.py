@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.plans import estimates
 from lakeline.plans.layers import latest_versions
-from lakeline.queries.common import cities, versions
+from lakeline.queries.inputs import cities, versions
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

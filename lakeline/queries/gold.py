@@ -9,24 +9,26 @@ from lakeline.plans.analytics import with_age
 from lakeline.plans.changes import current_state, live_contacts
 from lakeline.plans.geography import with_region
 from lakeline.plans.layers import latest_versions
-from lakeline.queries.common import (
-    AGE,
-    BOTH_FEEDS,
-    FINITE_INCOME,
-    LATEST,
+from lakeline.queries.inputs import (
     RUN_DATE,
-    SILVER,
-    STATE,
     cities,
     contact_changes,
     customer_changes,
     feeds,
     full_load,
+    versions,
+)
+from lakeline.queries.sql import (
+    AGE,
+    BOTH_FEEDS,
+    FINITE_INCOME,
+    LATEST,
+    SILVER,
+    STATE,
     is_phone,
     judged,
     last_change,
     located,
-    versions,
 )
 from lakeline.session import work_folder
 from lakeline.sources.versioned import VersionedTable
@@ -164,3 +166,8 @@ SELECT cod_cliente, upper({_best('nm_cliente', 'nm_cliente IS NOT NULL')}) AS nm
        {_best('vl_renda', 'vl_renda IS NOT NULL')} AS vl_renda
 FROM customer_versions WHERE cod_cliente IS NOT NULL GROUP BY 1
 """
+
+
+def gold_master_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real customer, put together from all of its duplicate registrations."""
+    return gold.master_records(full_load(spark, data_dir), RUN_DATE)

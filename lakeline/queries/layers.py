@@ -8,17 +8,8 @@ from lakeline.jobs import deliveries
 from lakeline.jobs.etl import Layers, layer_table
 from lakeline.jobs.quality import quarantine_lines
 from lakeline.plans.layers import delivery_dates
-from lakeline.queries.common import (
-    CLEAN_PHONE,
-    CSV_RECORDS,
-    SILVER,
-    is_phone,
-    lake_columns,
-    newest,
-    silver,
-    unique_name,
-    versions,
-)
+from lakeline.queries.inputs import silver, unique_name, versions
+from lakeline.queries.sql import CLEAN_PHONE, CSV_RECORDS, SILVER, is_phone, lake_columns, newest
 from lakeline.schema import CUSTOMER, CUSTOMER_VERSION, PROCESSING_DATE
 from lakeline.session import work_folder
 from lakeline.sources.registry import load

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.learning import anomalies, duplicates, imputation, segments
 from lakeline.plans.layers import delivery_dates
-from lakeline.queries.common import RUN_DATE, full_load, versions
+from lakeline.queries.inputs import RUN_DATE, full_load, versions
 from lakeline.sources.registry import load
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.plans import matching
-from lakeline.queries.common import cities, full_load, versions
+from lakeline.queries.inputs import cities, full_load, versions
 
 
 def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.jobs.etl import layer_table
 from lakeline.jobs.quality import quarantine_customers, run_quality
-from lakeline.plans import profiling, quality
+from lakeline.plans import history, profiling, quality
 from lakeline.plans.layers import rename_phone
-from lakeline.queries.common import (
+from lakeline.queries.inputs import (
+    FULL_LOAD_DATE,
+    RUN_DATE,
+    RUN_TIME,
+    cities,
+    full_load,
+    silver,
+    versions,
+)
+from lakeline.queries.sql import (
     BRONZE,
     CLEAN_PHONE,
-    FULL_LOAD_DATE,
     LATEST,
     METRICS,
-    RUN_DATE,
-    RUN_TIME,
     SILVER,
-    cities,
     differing,
-    full_load,
     is_phone,
     judged,
     lake_columns,
@@ -25,8 +29,6 @@ from lakeline.queries.common import (
     located,
     newest,
     rule_tests,
-    silver,
-    versions,
 )
 from lakeline.schema import ATTRIBUTES, CUSTOMER, DELIVERY_DATE, KEY
 from lakeline.session import work_folder
@@ -240,3 +242,26 @@ SELECT coalesce(e.cod_cliente, s.cod_cliente) AS cod_cliente,
 FROM {newest('exported')} e FULL JOIN customer_full_load s ON e.cod_cliente = s.cod_cliente
 WHERE status <> 'different' OR len(differing_columns) > 0
 """
+
+
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each delivery's versions were on arrival, which the timeliness rule does not see."""
+    return history.delivery_timeliness(versions(spark, data_dir))
+
+
+DELIVERY_TIMELINESS_SQL = """
+WITH newest AS (
+    SELECT cod_cliente AS customer, dt_arquivo AS delivery, max(dt_atualizacao) AS newest_date
+    FROM customer_versions GROUP BY 1, 2
+),
+delayed AS (
+    SELECT *, dt_arquivo - dt_atualizacao AS delay, EXISTS (
+        SELECT 1 FROM newest WHERE customer IS NOT DISTINCT FROM cod_cliente
+           AND delivery < dt_arquivo AND newest_date > dt_atualizacao) AS is_outdated
+    FROM customer_versions
+)
+SELECT dt_arquivo, count(*) AS num_versions, count(*) - count(delay) AS num_undated,
+       count(*) FILTER (delay < 0) AS num_future, count(*) FILTER (is_outdated) AS num_outdated,
+       quantile_cont(delay, 0.5) AS median_delay_days, quantile_cont(delay, 0.95) AS p95_delay_days
+FROM delayed GROUP BY 1
+"""

@@ -1,53 +1,6 @@
-"""The run date of the queries, and the pieces of SQL that several of them share."""
-
-import uuid
-from datetime import UTC, date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+"""Pieces of DuckDB SQL that the statements of several queries share."""
 
 from lakeline import schema
-from lakeline.plans.layers import silver_from_versions
-from lakeline.sources.registry import load
-
-RUN_DATE = date(2025, 7, 1)
-RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
-FULL_LOAD_DATE = date(2025, 6, 1)
-
-
-def versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "customer_versions")
-
-
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_from_versions(versions(spark, data_dir), RUN_DATE)
-
-
-def cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "city_regions")
-
-
-def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "customer_full_load")
-
-
-def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "customer_cdc")
-
-
-def contact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "contact_cdc")
-
-
-def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "customer": customer_changes(spark, data_dir),
-        "contact": contact_changes(spark, data_dir),
-    }
-
-
-def unique_name(label: str) -> str:
-    """A name for catalog tables that no other run uses."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
 def listed(names) -> str:
@@ -157,6 +110,17 @@ METRICS = """count(*) AS total_registros,
     avg(is_endereco_minimo::INT) AS pct_endereco_completo,
     avg(has_contato::INT) AS pct_com_contato"""
 
+# The full load and each distinct change, numbered in order per customer.
+TIMELINE = """(
+    SELECT *, row_number() OVER (
+        PARTITION BY cod_cliente ORDER BY change_ts NULLS FIRST, change_id) AS n
+    FROM (
+        SELECT DISTINCT * FROM customer_cdc
+        UNION ALL BY NAME
+        SELECT *, 'I' AS op FROM customer_full_load
+    )
+)"""
+
 
 def _parsed(position: int, pattern: str, kind: str) -> str:
     text = f"fields[{position}]"

@@ -8,17 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.operators.rules import SCORE, VERDICT
 from lakeline.plans import analytics, layers, quality
-from lakeline.queries.common import (
-    AGE,
-    BRONZE,
-    CLEAN_PHONE,
-    LATEST,
-    METRICS,
-    RUN_DATE,
-    RUN_TIME,
-    judged,
-    versions,
-)
+from lakeline.queries.inputs import RUN_DATE, RUN_TIME, versions
+from lakeline.queries.sql import AGE, BRONZE, CLEAN_PHONE, LATEST, METRICS, judged
 from lakeline.schema import BIRTH_DATE, DELIVERY_DATE, KEY, NAME, PHONE, PROCESSING_DATE
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from lakeline.operators.ranking import latest_per_key
+from lakeline.operators.skew import find_hot_keys
 from lakeline.schema import CHANGE_DATE, CHANGE_SCHEMAS, record
 from lakeline.sources.folders import Folder, Journal
 from lakeline.sources.streams import file_stream
@@ -42,15 +44,19 @@ class ChangeLog:
         self.folder.create()
         return file_stream(self.spark, self.folder.path, self.schema, **options)
 
+    def landed(self) -> DataFrame:
+        """The changes exactly as the source sent them, with the replays that compaction drops."""
+        return self.spark.read.schema(self.schema).parquet(self.folder.path)
+
     def read(self, file_column: str | None = None) -> DataFrame:
         """The changes stored now. ``file_column`` adds the file that each row comes from."""
-        landed = self._landed()
+        landed = self.landed()
         copies = self._complete_copies(self._journal.newest()[1] or {}, landed)
         parts = [landed]
         if copies:
             folders = [f"{self._copies.path}/{run}/{CHANGE_DATE}={d}" for d, run in copies.items()]
             reader = self.spark.read.schema(self.schema).option("basePath", self._copies.path)
-            parts = [landed.where(~_on_days(copies)), reader.parquet(*folders)]
+            parts = [landed.where(~on_days(copies)), reader.parquet(*folders)]
         extra = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
         return reduce(DataFrame.unionByName, [p.select(*self.schema.names, *extra) for p in parts])
 
@@ -62,40 +68,46 @@ class ChangeLog:
         days that were rewritten.
         """
         number, known = self._journal.newest()
-        landed = self._landed()
+        landed = self.landed()
         complete = self._complete_copies(known or {}, landed)
-        stale = {d: files for d, files in _files_per_day(landed).items() if d not in complete}
+        stale = {d: files for d, files in files_per_day(landed).items() if d not in complete}
         if stale:
             run = f"run={uuid.uuid4().hex}"
-            changes = landed.where(_on_days(stale)).dropDuplicates([CHANGE_DATE, "change_id"])
-            files = self._in_files(changes, stale)
+            files = self._once_each_in_files(landed.where(on_days(stale)), stale)
             files.write.partitionBy(CHANGE_DATE).parquet(f"{self._copies.path}/{run}")
             fresh = {d: {"run": run, "landed_files": count} for d, count in stale.items()}
             self._journal.add(number + 1, {**(known or {}), **fresh})
         return sorted(map(date.fromisoformat, stale))
 
-    def _in_files(self, changes: DataFrame, landed_files: dict[str, int]) -> DataFrame:
-        """Divide each day by its size, but never into more files than it had."""
+    def _once_each_in_files(self, changes: DataFrame, landed_files: dict[str, int]) -> DataFrame:
+        """Divide each day by its size, but never into more files than it had, and drop replays.
+
+        Copies of a change go to the same file, so one shuffle does both.
+        """
+        if find_hot_keys(changes, ["change_id"], ["change_id"]) is not None:
+            # Too many copies of one change for a task, so those are combined map-side first.
+            changes = changes.dropDuplicates([CHANGE_DATE, "change_id"])
         sizes = {d: (self.folder / f"{CHANGE_DATE}={d}").size() for d in landed_files}
         files = {d: min(sizes[d] // FILE_BYTES + 1, count) for d, count in landed_files.items()}
         of_day = F.create_map(*[F.lit(part) for pair in files.items() for part in pair])
         file_no = F.pmod(F.xxhash64("change_id"), of_day[F.col(CHANGE_DATE).cast("string")])
-        return changes.repartition(sum(files.values()), CHANGE_DATE, file_no)
-
-    def _landed(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder.path)
+        file = [CHANGE_DATE, "_file_no"]
+        placed = changes.withColumn("_file_no", file_no).repartition(sum(files.values()), *file)
+        return latest_per_key(placed, [*file, "change_id"], ["captured_ts"]).drop("_file_no")
 
     @staticmethod
     def _complete_copies(known: dict, landed: DataFrame) -> dict[str, str]:
         """The run that holds each day's copy, for the days where no file has landed since."""
-        files = _files_per_day(landed) if known else {}
+        files = files_per_day(landed) if known else {}
         return {d: copy["run"] for d, copy in known.items() if copy["landed_files"] >= files[d]}
 
 
-def _files_per_day(landed: DataFrame) -> Counter:
+def files_per_day(landed: DataFrame) -> Counter:
+    """The number of files in each ``yyyy-MM-dd`` day, which grows whenever a change lands there."""
     partition = re.compile(rf"/{CHANGE_DATE}=([0-9-]+)/[^/]+$")
     return Counter(match[1] for path in landed.inputFiles() if (match := partition.search(path)))
 
 
-def _on_days(days: Iterable[str]) -> Column:
+def on_days(days: Iterable[str]) -> Column:
+    """Whether the day of change is among ``days``. In bronze this selects whole partitions."""
     return F.col(CHANGE_DATE).cast("string").isin(list(days))

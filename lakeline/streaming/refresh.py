@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeline.functions.dates import today
+from lakeline.jobs.operations import DailyOperations
 from lakeline.jobs.replication import full_load_table
 from lakeline.plans.geography import with_region
-from lakeline.plans.gold import aggregates, enriched, operations
-from lakeline.schema import CHANGE_SCHEMAS, SOURCE_CUSTOMER
+from lakeline.plans.gold import aggregates, customer_contacts, enriched
+from lakeline.schema import CHANGE_SCHEMAS, CONTACT_KEY, SOURCE_CUSTOMER
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.versioned import VersionedTable
-from lakeline.streaming.silver import IncrementalSilver
+from lakeline.streaming.silver import IncrementalSilver, StreamedReplica
 
 
 class Lake:
@@ -23,9 +24,11 @@ class Lake:
             name: ChangeLog(spark, f"{root}/bronze/changes", name) for name in CHANGE_SCHEMAS
         }
         self.silver = IncrementalSilver(spark, f"{root}/silver/customers")
+        self.silver_contacts = StreamedReplica(spark, f"{root}/silver/contacts", CONTACT_KEY)
         self.gold_customers = VersionedTable(spark, f"{root}/gold/customers")
         self.gold_aggregates = VersionedTable(spark, f"{root}/gold/aggregates")
-        self.gold_operations = VersionedTable(spark, f"{root}/gold/operations")
+        self.gold_contacts = VersionedTable(spark, f"{root}/gold/contacts")
+        self.gold_operations = DailyOperations(spark, f"{root}/gold/operations")
 
     def first_load(self) -> DataFrame:
         """The earliest full load of the customer table, from which the change log continues."""
@@ -41,16 +44,25 @@ class Lake:
         ``full_load`` is read on the first run only. If the silver step fails, its error ends the
         run and gold stays as it was.
         """
+        self.update_silver(full_load)
+        self.rebuild_gold(cities, as_of or today())
+
+    def update_silver(self, full_load: DataFrame) -> None:
+        """Bring the customers up to date, and the contacts too once they are being landed."""
         self.silver.load(full_load)
         self.silver.start(self.bronze["customer"].stream()).awaitTermination()
-        self.rebuild_gold(cities, as_of or today())
+        if self.bronze["contact"].folder.exists():
+            self.silver_contacts.start(self.bronze["contact"].stream()).awaitTermination()
 
     def rebuild_gold(self, cities: DataFrame, as_of: date) -> None:
+        """Replace each gold table. Silver's customers are read once, for the first of them."""
         self.gold_customers.replace(enriched(self.silver.read(), cities, as_of))
-        self.gold_aggregates.replace(aggregates(self.gold_customers.read()))
-        feeds = {name: log.read() for name, log in self.bronze.items() if log.folder.exists()}
-        if feeds:
-            self.gold_operations.replace(operations(feeds))
+        customers = self.gold_customers.read()
+        self.gold_aggregates.replace(aggregates(customers))
+        if self.silver_contacts.table.exists():
+            self.gold_contacts.replace(customer_contacts(customers, self.silver_contacts.read()))
+        logs = {name: log for name, log in self.bronze.items() if log.folder.exists()}
+        self.gold_operations.update({name: log.landed() for name, log in logs.items()})
 
     def granted_tables(self, cities: DataFrame) -> dict[str, DataFrame]:
         """The stored tables under the names that grants use, each with its region."""

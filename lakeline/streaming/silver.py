@@ -19,13 +19,17 @@ from lakeline.sources.versioned import MergeTable
 from lakeline.streaming.runner import write_batches, write_files
 
 
-class IncrementalSilver(Replica):
-    """The current customers, normalised and validated, kept up from bronze's change files."""
+class StreamedReplica(Replica):
+    """A mirror of a source table that is kept up from bronze's change files."""
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Merge the stream ``changes`` into the table, after :meth:`load` has given it a start."""
+        """Merge the stream ``changes`` into the table. A full load, if any, must go in first."""
         return write_batches(changes, self.table, self.merge, every)
 
+
+class IncrementalSilver(StreamedReplica):
+    """The current customers, normalised and without malformed phones."""
+
     def prepare(self, changes: DataFrame) -> DataFrame:
         return drop_malformed_phone(normalise(super().prepare(changes)))
 

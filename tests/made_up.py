@@ -215,7 +215,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             [
                 {
                     "request_id": i,
-                    "request_ts": JUNE_FIRST,
+                    "request_ts": JUNE_FIRST + timedelta(days=[-99, 0, 15, 20][i % 4], hours=i % 3),
                     "user_name": maybe([*users, "nobody"]),
                     "table_name": rng.choice(tables),
                     "cod_cliente": maybe([*_KEYS, 777]),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeline.jobs.views import RoleViews, lake_tables
 from lakeline.plans.access import SENSITIVE, only_columns
-from lakeline.queries import common
+from lakeline.queries import inputs
 from lakeline.schema import ACCESS_GRANT, CITY, CUSTOMER_CHANGE, GROUP_MEMBER, SOURCE_CUSTOMER
 from lakeline.sources.registry import load
 from tests.made_up import CITIES, GOOD_PHONE, change, customer, frame, named
@@ -34,7 +34,7 @@ def policy(spark, grants=GRANTS) -> RoleViews:
         frame(spark, customers, SOURCE_CUSTOMER),
         frame(spark, [change(1, 1)], CUSTOMER_CHANGE),
         frame(spark, CITIES, CITY),
-        common.RUN_DATE,
+        inputs.RUN_DATE,
     )
     members = frame(spark, [named(GROUP_MEMBER, *row) for row in MEMBERS], GROUP_MEMBER)
     rights = [named(ACCESS_GRANT, number, *row) for number, row in enumerate(grants)]
@@ -80,8 +80,8 @@ def test_a_column_added_later_stays_hidden(spark):
 
 
 def test_the_report_agrees_with_the_views(spark, odd_dir):
-    source = common.full_load(spark, odd_dir), common.customer_changes(spark, odd_dir)
-    tables = lake_tables(*source, common.cities(spark, odd_dir), common.RUN_DATE)
+    source = inputs.full_load(spark, odd_dir), inputs.customer_changes(spark, odd_dir)
+    tables = lake_tables(*source, inputs.cities(spark, odd_dir), inputs.RUN_DATE)
     members, grants = (load(spark, odd_dir, name) for name in ("group_members", "access_grants"))
     views = RoleViews(tables, members, grants)
     report = views.run().collect()

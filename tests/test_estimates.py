@@ -6,7 +6,8 @@ import pytest
 
 from lakeline.plans.estimates import hot_customers
 from lakeline.plans.quality import sample_by_score
-from lakeline.queries import common, estimates, quality
+from lakeline.queries import estimates, inputs, quality
+from lakeline.queries.sql import LATEST, SILVER, judged, located
 from tests.brute_force import table
 from tests.comparison import connect, rows_of
 
@@ -33,7 +34,7 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
 
 
 def test_income_percentiles_are_within_one_point(spark, data_dir):
-    sql = f"SELECT nm_regiao, list(vl_renda) FROM {common.located(common.LATEST)}"
+    sql = f"SELECT nm_regiao, list(vl_renda) FROM {located(LATEST)}"
     incomes = dict(connect(data_dir).sql(f"{sql} WHERE isfinite(vl_renda) GROUP BY 1").fetchall())
     found = rows_of(estimates.approx_income_percentiles(spark, data_dir))
     assert len({row[:2] for row in found}) == len(found) == 5 * len(incomes)
@@ -67,7 +68,7 @@ def test_hot_customers_when_the_keys_far_outnumber_the_sketch(spark):
 
 
 def test_the_sample_has_fifty_customers_of_each_score(spark, data_dir):
-    sql = f"SELECT quality_score, list(cod_cliente) FROM {common.judged(common.SILVER)} GROUP BY 1"
+    sql = f"SELECT quality_score, list(cod_cliente) FROM {judged(SILVER)} GROUP BY 1"
     strata = dict(connect(data_dir).sql(sql).fetchall())
     drawn = defaultdict(dict)
     for score, number, key, size in rows_of(quality.quality_review_sample(spark, data_dir)):
@@ -79,9 +80,9 @@ def test_the_sample_has_fifty_customers_of_each_score(spark, data_dir):
 
 
 def test_the_sample_depends_on_the_seed_alone(spark, sample_dir):
-    silver = common.silver(spark, sample_dir)
+    silver = inputs.silver(spark, sample_dir)
 
     def draw(rows, seed):
-        return set(rows_of(sample_by_score(rows, common.RUN_DATE, 50, seed)))
+        return set(rows_of(sample_by_score(rows, inputs.RUN_DATE, 50, seed)))
 
     assert draw(silver, 1) == draw(silver.repartition(5), 1) != draw(silver, 2)

@@ -14,7 +14,7 @@ from lakeline.learning.duplicates import score_pairs
 from lakeline.learning.imputation import estimate_income, propose_person_type
 from lakeline.learning.segments import segment_customers
 from lakeline.queries import learning
-from lakeline.queries.common import RUN_DATE, full_load
+from lakeline.queries.inputs import RUN_DATE, full_load
 from lakeline.schema import CUSTOMER, CUSTOMER_VERSION
 from lakeline.sources.registry import load
 from tests.brute_force import table

@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 from datetime import date
 
 from lakeline.plans.matching import duplicate_groups
-from lakeline.queries import matching
+from lakeline.queries import gold, matching
+from lakeline.queries.inputs import RUN_DATE
 from lakeline.schema import SOURCE_CUSTOMER
 from tests.brute_force import edit_distance, folded, groups_of, table
 from tests.comparison import assert_same_rows, rows_of
@@ -81,3 +82,32 @@ def test_a_long_chain_is_one_group_and_a_placeholder_links_nobody(spark):
     found = rows_of(duplicate_groups(frame(spark, chain + ten + eleven, SOURCE_CUSTOMER)))
     assert_same_rows(found, expected_groups(chain + ten + eleven))
     assert Counter(size for _, _, size in found) == {500: 500, 10: 10, 1: 11}
+
+
+def test_a_master_record_takes_the_newest_usable_values_of_its_group(spark, data_dir):
+    customers = {row["cod_cliente"]: row for row in table(data_dir, "customer_full_load")}
+    groups = defaultdict(list)
+    for key, master, _ in expected_groups(list(customers.values())):
+        groups[master].append(customers[key])
+
+    def newest(rows, names, usable):
+        ranked = sorted(rows, key=lambda r: (r["dt_atualizacao"] or date.min, r["cod_cliente"]))
+        best = [{}, *(row for row in ranked if usable(*[row[name] for name in names]))][-1]
+        return [best.get(name) for name in names]
+
+    address = ["nm_pais_cliente", "nm_cidade_cliente", "nm_rua_cliente", "num_casa_cliente"]
+    phone = re.compile(r"\([0-9]{2}\)[0-9]{5}-[0-9]{4}")
+    expected = [
+        (
+            master,
+            *[n and n.upper() for n in newest(rows, ["nm_cliente"], lambda n: n is not None)],
+            *newest(rows, address, lambda *parts: None not in parts[1:3]),
+            *newest(rows, ["telefone_cliente"], lambda text: phone.fullmatch(text or "")),
+            *newest(rows, ["dt_nascimento_cliente"], lambda born: born and born <= RUN_DATE),
+            *newest(rows, ["tp_pessoa"], lambda kind: kind in ("PF", "PJ")),
+            *newest(rows, ["vl_renda"], lambda income: income is not None),
+            len(rows),
+        )
+        for master, rows in groups.items()
+    ]
+    assert_same_rows(rows_of(gold.gold_master_customers(spark, data_dir)), expected)

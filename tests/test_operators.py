@@ -96,6 +96,30 @@ def test_previous_and_next_rows(spark, piece_rows, heavy_copies):
     )
 
 
+@SLICINGS
+def test_each_event_gets_the_state_of_its_time(spark, piece_rows, heavy_copies):
+    rows = events(heavy_copies)
+    is_event = lambda row: row["id"] % 3 == 0 and row["time"] is not None
+    expected = []
+    for sequence in in_order(rows):
+        states = [row for row in sequence if not is_event(row)]
+        for event in filter(is_event, sequence):
+            state = [{}, *(row for row in states if (row["time"] or 0) <= event["time"])][-1]
+            expected.append((*event.values(), state.get("id"), state.get("value")))
+    asked = frame(spark, [row for row in rows if is_event(row)], EVENT)
+    known = frame(spark, [row for row in rows if not is_event(row)], EVENT)
+    joined = sequences.as_of_join(asked, known, "key", ("time", "id"), ("time", "id"), piece_rows)
+    found = joined.selectExpr(*EVENT.names, "state.id AS state_id", "state.value AS state_value")
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_a_state_reaches_events_many_slices_later(spark):
+    asked = frame(spark, [{"key": 1, "time": n, "id": n} for n in range(200)], EVENT)
+    known = frame(spark, [{"key": 1, "time": 3, "id": 0, "value": 7}], EVENT)
+    joined = sequences.as_of_join(asked, known, "key", ("time", "id"), ("time", "id"), 10)
+    assert Counter(row.state and row.state.value for row in joined.collect()) == {None: 3, 7: 197}
+
+
 @SLICINGS
 def test_least_value_onward(spark, piece_rows, heavy_copies):
     df = frame(spark, events(heavy_copies), EVENT)

@@ -34,6 +34,7 @@ CASES = [
     (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.rejected_phone_shapes, quality.REJECTED_PHONE_SHAPES_SQL),
     (quality.export_source_reconciliation, quality.EXPORT_SOURCE_RECONCILIATION_SQL),
+    (quality.delivery_timeliness, quality.DELIVERY_TIMELINESS_SQL),
     (changes.current_customers, changes.CURRENT_STATE_SQL),
     (changes.cdc_merge_job, changes.CURRENT_STATE_SQL),
     (changes.cdc_last_change, changes.LAST_CHANGE_SQL),
@@ -54,6 +55,8 @@ CASES = [
     (access.access_columns, access.OPEN_CHANGES_SQL),
     (access.access_rows, access.OPERATIONS_VIEW_SQL),
     (access.access_request_decisions, access.REQUEST_DECISIONS_SQL),
+    (access.access_decisions_as_of, access.DECISIONS_AS_OF_SQL),
+    (access.access_entitlement_usage, access.ENTITLEMENT_USAGE_SQL),
     (access.role_views_job, access.VISIBILITY_SQL),
     (steps.upper_cased_names, steps.UPPER_CASED_NAMES_SQL),
     (steps.renamed_history, steps.RENAMED_HISTORY_SQL),

@@ -10,7 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lakeline.jobs.operations import DailyOperations
 from lakeline.jobs.replication import run_compaction
+from lakeline.operators.skew import find_hot_keys
 from lakeline.plans import gold
 from lakeline.plans.changes import current_state, is_live
 from lakeline.plans.geography import with_region
@@ -22,8 +24,9 @@ from lakeline.plans.layers import (
     to_silver,
 )
 from lakeline.plans.quality import quality_metrics, quality_report
-from lakeline.queries import common
-from lakeline.queries.common import RUN_DATE
+from lakeline.queries import inputs
+from lakeline.queries.gold import GOLD_CUSTOMER_CONTACTS_SQL, GOLD_OPERATIONS_SQL
+from lakeline.queries.inputs import RUN_DATE
 from lakeline.schema import CITY, CUSTOMER, CUSTOMER_CHANGE, CUSTOMER_VERSION, SOURCE_CUSTOMER
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.folders import Journal
@@ -35,7 +38,7 @@ from lakeline.streaming.metrics import DailyQuality, HourlyOperations, RunningRa
 from lakeline.streaming.refresh import Lake
 from lakeline.streaming.regional_totals import RegionalTotals
 from lakeline.streaming.silver import IncrementalSilver, StreamingEtl
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import CITIES, change, customer, frame, odd_tables, write_csv, write_file
 
 CHANGES = odd_tables()["customer_cdc"]
@@ -73,7 +76,7 @@ def in_three(rows: list) -> list[list]:
 
 
 def source(spark, odd_dir):
-    return common.full_load(spark, odd_dir), common.customer_changes(spark, odd_dir)
+    return inputs.full_load(spark, odd_dir), inputs.customer_changes(spark, odd_dir)
 
 
 def test_landing_keeps_every_row_under_its_own_date(spark, tmp_path, feed):
@@ -120,9 +123,18 @@ def test_compaction_drops_replays_and_never_a_change(spark, tmp_path, monkeypatc
     assert log.compact() == [date(2025, 6, 1)] and log.read().count() == len(distinct) + 1
 
 
+def test_compaction_copes_with_one_change_replayed_very_often(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "bronze"), "customer")
+    write_file(tmp_path / "inbox", [change(1, 1)] * 200_000 + [change(2, 1)], CUSTOMER_CHANGE)
+    land(file_stream(spark, str(tmp_path / "inbox"), CUSTOMER_CHANGE), log).awaitTermination()
+    assert find_hot_keys(log.landed(), ["change_id"], ["change_id"]) is not None
+    log.compact()
+    assert sorted(row.change_id for row in log.read().collect()) == [1, 2]
+
+
 def test_incremental_silver_equals_the_batch_result(spark, tmp_path, odd_dir, feed):
     silver = IncrementalSilver(spark, str(tmp_path / "silver"))
-    silver.load(common.full_load(spark, odd_dir))
+    silver.load(inputs.full_load(spark, odd_dir))
     feed(silver.start, in_three(CHANGES))
     expected = drop_malformed_phone(normalise(current_state(*source(spark, odd_dir))))
     assert_same_rows(rows_of(silver.read()), rows_of(expected))
@@ -183,9 +195,9 @@ def test_a_customer_who_never_leads_a_batch_can_lead_the_ranking(spark, tmp_path
 
 
 def test_regional_totals_equal_a_recount(spark, tmp_path, odd_dir, feed):
-    cities = common.cities(spark, odd_dir)
+    cities = inputs.cities(spark, odd_dir)
     totals = RegionalTotals(spark, str(tmp_path / "totals"), cities)
-    totals.load(common.full_load(spark, odd_dir))
+    totals.load(inputs.full_load(spark, odd_dir))
     feed(totals.start, in_three(CHANGES))
     customers = with_region(current_state(*source(spark, odd_dir)), cities, with_state=True)
     drop_malformed_phone(rename_phone(customers)).createOrReplaceTempView("recount")
@@ -229,7 +241,7 @@ def test_bursts_are_united_by_late_changes(spark, tmp_path, feed):
 
 
 def test_gold_follows_silver_and_only_a_successful_one(spark, tmp_path, odd_dir, monkeypatch):
-    lake, cities = Lake(spark, str(tmp_path / "lake")), common.cities(spark, odd_dir)
+    lake, cities = Lake(spark, str(tmp_path / "lake")), inputs.cities(spark, odd_dir)
     full_load, changes = source(spark, odd_dir)
 
     def arrive_and_refresh(rows):
@@ -256,6 +268,39 @@ def test_gold_follows_silver_and_only_a_successful_one(spark, tmp_path, odd_dir,
         assert_same_rows(rows_of(table.read()), rows_of(rows))
 
 
+def test_operations_are_recounted_only_where_files_landed(spark, tmp_path, monkeypatch):
+    log, inbox = ChangeLog(spark, str(tmp_path / "bronze"), "customer"), tmp_path / "inbox"
+    table, sent = DailyOperations(spark, str(tmp_path / "operations")), []
+
+    def arrive_and_count(rows) -> list[str]:
+        sent.extend(rows)
+        write_file(inbox, rows, CUSTOMER_CHANGE)
+        land(file_stream(spark, str(inbox), CUSTOMER_CHANGE), log).awaitTermination()
+        log.compact()
+        return table.update({"customer": log.landed()})
+
+    first, second = change(1, 1), change(2, 1, "D", minute=24 * 60)
+    assert arrive_and_count([first, first, second]) == ["2025-06-01", "2025-06-02"]
+    assert table.update({"customer": log.landed()}) == []
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table._counted, "add", lambda *_: None)
+        assert arrive_and_count([second, change(3, 2, minute=25 * 60)]) == ["2025-06-02"]
+    assert table.update({"customer": log.landed()}) == ["2025-06-02"]
+    recount = gold.operations({"customer": frame(spark, sent, CUSTOMER_CHANGE)})
+    assert_same_rows(rows_of(table.read()), rows_of(recount))
+    assert [row.num_replays for row in table.read().collect()] == [1, 1]
+
+
+def test_a_refresh_takes_in_the_contacts_once_they_land(spark, tmp_path, odd_dir):
+    lake, tables = Lake(spark, str(tmp_path / "lake")), odd_tables()
+    for name, log in lake.bronze.items():
+        write_file(tmp_path / name, tables[f"{name}_cdc"], log.change_schema)
+        land(file_stream(spark, str(tmp_path / name), log.change_schema), log).awaitTermination()
+    lake.refresh(inputs.full_load(spark, odd_dir), inputs.cities(spark, odd_dir), RUN_DATE)
+    assert_matches_sql(lake.gold_contacts.read(), GOLD_CUSTOMER_CONTACTS_SQL, odd_dir)
+    assert_matches_sql(lake.gold_operations.read(), GOLD_OPERATIONS_SQL, odd_dir)
+
+
 def test_changes_count_once_after_a_crash_midway(spark, tmp_path, monkeypatch):
     counts, inbox = HourlyOperations(spark, str(tmp_path / "hourly")), tmp_path / "inbox"
     ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
