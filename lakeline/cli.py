@@ -15,7 +15,7 @@ from lakeline import queries, schema
 from lakeline.functions.dates import today
 from lakeline.jobs.analysis import run_analysis
 from lakeline.jobs.etl import Layers, layer_table, run_etl
-from lakeline.jobs.quality import quarantine_lines, run_quality
+from lakeline.jobs.quality import quarantine_customers, quarantine_lines, run_quality
 from lakeline.jobs.replication import run_compaction, run_full_load
 from lakeline.jobs.views import RoleViews
 from lakeline.plans.analytics import RANKING_SIZE
@@ -26,7 +26,7 @@ from lakeline.sources.streams import file_stream
 from lakeline.sources.versioned import VersionedTable
 from lakeline.streaming.bursts import EditBursts
 from lakeline.streaming.landing import land
-from lakeline.streaming.metrics import DailyQuality, HourlyOperations
+from lakeline.streaming.metrics import DailyQuality, HourlyOperations, RunningRanking
 from lakeline.streaming.refresh import Lake
 from lakeline.streaming.regional_totals import RegionalTotals
 from lakeline.streaming.silver import StreamingEtl
@@ -47,10 +47,11 @@ OPTIONS = {
     "run-date": {**_DAY, "default": None, "help": "processing date; today in UTC by default"},
     "run-time": {"type": datetime.fromisoformat, "default": None, "help": "now by default"},
     "top": {"type": int, "default": RANKING_SIZE, "help": "length of the ranking"},
+    "ranking": {"help": "folder of the ranking table"},
     "metrics": {"help": "folder of the quality metrics table"},
     "all-dates": {"action": "store_true", "default": False, "help": "measure every snapshot"},
     "accepted": {"help": "folder of the table of accepted records"},
-    "quarantine": {"help": "folder of the table of rejected lines"},
+    "quarantine": {"help": "folder of the table of rejected lines or records"},
     "lake": {"help": "root folder of the lake"},
     "url": {"help": "JDBC URL of the source database"},
     "table": {"help": "the customer table in the source database"},
@@ -90,6 +91,14 @@ def quality(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_quality(layer_table(spark, args.silver), metrics, args.run_time, args.all_dates)
 
 
+def check_silver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split the newest silver snapshot into trusted customers and a quarantine."""
+    run_date, rejected = args.run_date or today(), VersionedTable(spark, args.quarantine)
+    customers = layer_table(spark, args.silver).read_as_of(run_date)
+    quarantine_customers(customers, run_date, VersionedTable(spark, args.accepted), rejected)
+    return rejected.read().groupBy("failed_rules").count()
+
+
 def check_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split CSV lines into typed records and a quarantine."""
     rejected = VersionedTable(spark, args.quarantine)
@@ -98,8 +107,21 @@ def check_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def stream_etl(spark: SparkSession, args: Namespace) -> None:
-    """Bring bronze and silver up to date with newly arrived CSV exports."""
-    StreamingEtl(spark, args.bronze, args.silver).catch_up(args.csv, args.run_date)
+    """Keep bronze and silver up to date with arriving CSV exports."""
+    job = StreamingEtl(spark, args.bronze, args.silver)
+    if args.every is None:
+        job.catch_up(args.csv, args.run_date)
+    else:
+        job.start_bronze(args.csv, args.run_date, args.every)
+        job.start_silver(args.every)
+        spark.streams.awaitAnyTermination()
+
+
+def stream_ranking(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the ranking of the most updated customers up to date from streamed bronze."""
+    ranking = RunningRanking(spark, args.ranking, args.top)
+    ranking.start(layer_table(spark, args.bronze).stream(), args.every).awaitTermination()
+    return ranking.read()
 
 
 def full_load(spark: SparkSession, args: Namespace) -> None:
@@ -173,8 +195,10 @@ JOBS = {
     etl: "csv bronze silver bronze-table silver-table run-date append",
     analysis: "csv run-date top",
     quality: "silver metrics run-time all-dates",
+    check_silver: "silver accepted quarantine run-date",
     check_csv: "csv accepted quarantine",
-    stream_etl: "csv bronze silver run-date",
+    stream_etl: "csv bronze silver run-date every",
+    stream_ranking: "bronze ranking top every",
     full_load: "lake url table key properties connections run-date",
     land_changes: "lake source-table changes every",
     compact: "lake source-table",
@@ -197,6 +221,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def parser() -> ArgumentParser:
+    """One subcommand per job, with the options that ``JOBS`` lists for it."""
     root = ArgumentParser(prog="lakeline", description="Jobs of the customer data lake.")
     commands = root.add_subparsers(dest="command", required=True, metavar="JOB")
     for job, options in JOBS.items():
@@ -212,6 +237,7 @@ def parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a job, and show or store its result if it has one."""
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lakeline").setLevel(logging.INFO)

@@ -109,6 +109,7 @@ class UpsertedSilver:
         self.table = MergeTable(spark, path, [KEY], latest_versions)
 
     def read(self) -> DataFrame:
+        """The latest version of each customer so far."""
         return self.table.read()
 
     def upsert(self, delivery: DataFrame) -> DataFrame:

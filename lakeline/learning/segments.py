@@ -22,6 +22,11 @@ AXES = ("age_z", "income_z")
 CELL_SIZE = 0.02
 CENTRE_TOLERANCE = 0.02
 
+# K good centres leave two standardised axes a mean squared distance of about this over k. A start
+# that ends worse has probably stuck in a poor optimum, and another is tried.
+EXPECTED_DISTORTION = 3.3
+MAX_STARTS = 5
+
 # A squared distance that is no more than rounding.
 _SAME_POINT = 1e-24
 
@@ -67,8 +72,14 @@ def _grid_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
         return [tuple(cell.mean) for cell in first_cells] or [(0.0, 0.0)]
     cells = cells.withColumn("features", array_to_vector(F.col("mean")))
     # The default start favours far cells whatever their weight, and spends centres on outliers.
-    means = KMeans(k=segments, initMode="random", weightCol="customers", seed=seed)
-    model = means.setMaxIter(100).setTol(CENTRE_TOLERANCE / 2).fit(cells)
+    means = KMeans(k=segments, initMode="random", weightCol="customers", maxIter=100)
+    expected_cost = cells.agg(F.sum("customers")).first()[0] * EXPECTED_DISTORTION / segments
+    models = []
+    for start in range(MAX_STARTS):
+        models.append(means.setSeed(seed + start).setTol(CENTRE_TOLERANCE / 2).fit(cells))
+        if models[-1].summary.trainingCost <= expected_cost:
+            break
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
 

@@ -11,6 +11,9 @@ from lakeline.operators.skew import PIECE_ROWS, find_hot_keys
 
 BROADCAST_BYTES = 8 * 2**20
 
+# A key filter has this many bits, 64 to a row, however many keys go into it.
+KEY_FILTER_BITS = 2**27
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate for ``df``, which starts from file sizes and runs no job."""
@@ -18,7 +21,11 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be small enough to send to every executor."""
+    """Whether ``df`` is small enough to send to every executor, going by its files' sizes.
+
+    That is a fair measure of a stored list or policy. It is none of what is derived from a large
+    table, which has to be counted instead.
+    """
     return estimated_bytes(df) <= BROADCAST_BYTES
 
 
@@ -34,6 +41,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def split_by_keys(
+    rows: DataFrame, keyed: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that may share a key with ``keyed``, and those that do not.
+
+    ``rows`` is not shuffled. Each key of ``keyed`` sets one bit of a filter of fixed size, which
+    is broadcast. A row whose key falls on another key's bit lands in the first part too, so the
+    parts are only as pure as the filter is empty. The keys must have the same types in both.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_FILTER_BITS))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    words = keyed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return tuple(rows.join(F.broadcast(words), is_set, how) for how in ("left_semi", "left_anti"))
+
+
 def look_up(
     facts: DataFrame,
     lookup: DataFrame,
@@ -44,14 +68,12 @@ def look_up(
 ) -> DataFrame:
     """Left join ``facts`` to ``lookup``, which has one row per ``key``, whatever the skew.
 
-    A small lookup is broadcast. Otherwise the facts of each hot key, null included, are spread
-    over tasks by the hash of ``spread_by``, and only the lookup rows of those keys are repeated.
-    Spark's own skew handling does not apply when a side comes straight from an aggregation.
+    The facts of each hot key, null included, are spread over tasks by the hash of ``spread_by``,
+    and only the lookup rows of those keys are repeated. Spark's own skew handling does not apply
+    when a side comes straight from an aggregation.
 
     Hot keys are sought in ``like``, if given: a cheaper table with the same spread of keys.
     """
-    if is_small(lookup):
-        return facts.join(F.broadcast(lookup), key, "left")
     hot = find_hot_keys(facts if like is None else like, [key], [key], piece_rows)
     if hot is None:
         return facts.join(lookup, key, "left")

@@ -4,10 +4,12 @@ from lakeline import schema
 
 
 def listed(names) -> str:
+    """``names`` separated by commas."""
     return ", ".join(names)
 
 
 def is_phone(value: str) -> str:
+    """Whether ``value`` is a well-formed phone."""
     return rf"regexp_full_match({value}, '\([0-9]{{2}}\)[0-9]{{5}}-[0-9]{{4}}')"
 
 
@@ -19,6 +21,7 @@ def lake_columns(phone: str) -> str:
 
 
 def rule_tests(as_of: str = "DATE '2025-07-01'") -> dict[str, str]:
+    """The eight quality rules by name."""
     return {
         "is_nome_preenchido": "nm_cliente IS NOT NULL",
         "is_endereco_minimo": "nm_cidade_cliente IS NOT NULL AND nm_rua_cliente IS NOT NULL",
@@ -62,6 +65,7 @@ def newest(rows: str, per: str = "cod_cliente") -> str:
 
 
 def last_change(rows: str, key: str = "cod_cliente") -> str:
+    """The last change of each ``key`` in ``rows``."""
     return f"""(
         SELECT * FROM {rows} QUALIFY row_number() OVER (
             PARTITION BY {key} ORDER BY change_ts DESC, change_id DESC) = 1

@@ -104,8 +104,10 @@ class ChangeLog:
 
 def files_per_day(landed: DataFrame) -> Counter:
     """The number of files in each ``yyyy-MM-dd`` day, which grows whenever a change lands there."""
-    partition = re.compile(rf"/{CHANGE_DATE}=([0-9-]+)/[^/]+$")
-    return Counter(match[1] for path in landed.inputFiles() if (match := partition.search(path)))
+    # All names in one call to the JVM, where DataFrame.inputFiles makes one for each file.
+    strings = getattr(landed.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    paths = strings.join("\n", landed._jdf.inputFiles())
+    return Counter(re.findall(rf"/{CHANGE_DATE}=([0-9-]+)/[^/\n]+$", paths, re.MULTILINE))
 
 
 def on_days(days: Iterable[str]) -> Column:

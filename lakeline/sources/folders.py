@@ -37,6 +37,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._files.open(self._location(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -68,7 +69,7 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON records, of which the newest says what a table consists of.
+    """JSON records numbered from 1 without gaps, of which the newest says what a table is made of.
 
     Data goes to a fresh folder first and becomes visible when a record names it. A job that stops
     before that has changed nothing. There is one writer at a time: a second one that started
@@ -82,15 +83,22 @@ class Journal:
     def newest(self) -> tuple[int, dict | None]:
         """The newest record and its number, or ``(0, None)`` while there is none.
 
-        The folder is listed only at first, and again when another job has added a record.
+        A stream adds a record for every batch, so the folder is probed in widening and narrowing
+        steps rather than listed.
         """
-        if self._number == 0 or self._folder.exists(_record_name(self._number + 1)):
-            for name in self._folder.names()[-1:]:
-                self._record = json.loads(self._folder.read_text(name))
-                self._number = int(name.removesuffix(".json"))
+        number, step = self._number, 1
+        while step:
+            if self._folder.exists(_record_name(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._number:
+            self._record = json.loads(self._folder.read_text(_record_name(number)))
+            self._number = number
         return self._number, self._record
 
     def add(self, number: int, record: dict) -> None:
+        """Store ``record`` as the one after the newest. Fails if ``number`` is taken."""
         self._folder.create_text(_record_name(number), json.dumps(record))
         self._number, self._record = number, record
 

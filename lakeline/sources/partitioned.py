@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakeline.functions.dates import stamp
 from lakeline.sources.folders import Folder
+from lakeline.sources.streams import file_stream
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class PartitionedTable:
         earlier = [value for value in self.stored_partitions() if value <= stamp(day)]
         return self.read(**{self.partition_by[0]: max(earlier, default=None)})
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream. That suits a table that is only ever appended to."""
+        return file_stream(self.spark, self.path, self.schema)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside what is stored. Doing so twice stores them twice."""
         self._writer(rows).mode("append").parquet(self.path)

@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeline.operators.joins import estimated_bytes, join_null_safe
+from lakeline.operators.joins import KEY_FILTER_BITS, estimated_bytes, split_by_keys
 from lakeline.sources.folders import Folder, Journal
 
-# A table larger than this is spared a shuffle where the keys that matter are few enough to send
-# to every executor. Counting them is not worth it for a smaller one.
+# Only a table larger than this is worth the extra pass that spares most of it a shuffle.
 LARGE_BYTES = 256 * 2**20
-BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +31,7 @@ class Version:
     batch: int | None
 
     def includes(self, batch: int | None) -> bool:
+        """Whether a stream batch is already in. A write outside a stream never is."""
         return batch is not None and self.batch is not None and batch <= self.batch
 
 
@@ -53,6 +52,7 @@ class VersionedTable:
         return Version(number, tuple(record["folders"]), schema, record["batch"])
 
     def exists(self) -> bool:
+        """Whether anything has been written."""
         return self.version().number > 0
 
     def has_batch(self, batch: int) -> bool:
@@ -65,6 +65,7 @@ class VersionedTable:
             self._commit(self.version(), (), schema, None)
 
     def read(self) -> DataFrame:
+        """The current rows. Later writes do not change what this DataFrame returns."""
         version = self._written_version()
         return self._scan(version.folders, version.schema)
 
@@ -144,6 +145,7 @@ class MergeTable(VersionedTable):
             self.compact()
 
     def read(self) -> DataFrame:
+        """The current rows, with the stored batches combined."""
         version = self._written_version()
         base = self._scan(version.folders[:1], version.schema)
         if len(version.folders) <= 1:
@@ -152,18 +154,14 @@ class MergeTable(VersionedTable):
         if not _can_spare(base, recent):
             return self.combine(base.unionByName(recent)).select(version.schema.names)
         # Most of a large table is untouched by a few recent batches, and need not be shuffled.
-        touched = F.broadcast(recent.select(self.keys))
-        contested = join_null_safe(base, touched, self.keys, "left_semi").unionByName(recent)
-        untouched = join_null_safe(base, touched, self.keys, "left_anti")
-        return untouched.unionByName(self.combine(contested))
+        contested, untouched = split_by_keys(base, recent, self.keys)
+        return untouched.unionByName(self.combine(contested.unionByName(recent)))
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """Stored rows, not yet combined, among which are all those of the keys of ``batch``."""
         version = self._written_version()
         stored = self._scan(version.folders, version.schema)
-        if not _can_spare(stored, batch):
-            return stored
-        return join_null_safe(stored, F.broadcast(batch.select(self.keys)), self.keys, "left_semi")
+        return split_by_keys(stored, batch, self.keys)[0] if _can_spare(stored, batch) else stored
 
     def compact(self) -> None:
         """Fold the stored batches into one, and into the base once they are a quarter its size."""
@@ -180,7 +178,10 @@ class MergeTable(VersionedTable):
 
 
 def _can_spare(stored: DataFrame, keyed: DataFrame) -> bool:
-    return estimated_bytes(stored) > LARGE_BYTES and keyed.count() <= BROADCAST_KEYS
+    """Whether ``stored`` is large, and ``keyed`` so small that a filter sets most of it aside."""
+    if estimated_bytes(stored) <= LARGE_BYTES:
+        return False
+    return 2 * keyed.count() <= min(KEY_FILTER_BITS, stored.count())
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

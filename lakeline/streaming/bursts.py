@@ -26,6 +26,7 @@ class EditBursts:
         self.table = MergeTable(spark, path, [KEY], lambda bursts: unite_bursts(bursts, gap))
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Add each new change of the stream ``changes`` as a burst of one, to be united."""
         singles = changes.select(
             "change_id",
             KEY,
@@ -36,6 +37,7 @@ class EditBursts:
         return write_new_changes(singles, self.table, self.table.merge, every)
 
     def read(self) -> DataFrame:
+        """Every burst so far, those that may still grow included."""
         return self.table.read()
 
 

@@ -39,6 +39,7 @@ class HourlyOperations:
         return write_new_changes(changes, self.table, self._absorb, every, [SOURCE_TABLE])
 
     def read(self) -> DataFrame:
+        """The counts so far, for each hour that has changes."""
         return self.table.read()
 
     def _absorb(self, changes: DataFrame, batch: int) -> None:
@@ -62,6 +63,7 @@ class DailyQuality:
         return write_new_changes(results, self.table, self._absorb, every)
 
     def read(self) -> DataFrame:
+        """The metrics so far, for each day that has tested rows."""
         return metrics_from_tally(self.table.read(), [CHANGE_DATE])
 
     def _absorb(self, results: DataFrame, batch: int) -> None:
@@ -80,12 +82,14 @@ class RunningRanking:
         self.n = n
 
     def start(self, versions: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Count the stream ``versions``, in which every row is an update."""
         counts = versions.groupBy(KEY).agg(
             F.count("*").alias(UPDATES), F.max(VERSION_DATE).alias("last_update")
         )
         return write_batches(counts, self.table, self._absorb, every)
 
     def read(self) -> DataFrame:
+        """The ranking as of the last batch."""
         return self.table.read()
 
     def _absorb(self, touched: DataFrame, batch: int) -> None:

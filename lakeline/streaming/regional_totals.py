@@ -50,10 +50,12 @@ class RegionalTotals:
             self.totals.merge(_amounts(self.shares.read().select("share", F.lit(1).alias("sign"))))
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Apply the stream ``changes``, after :meth:`load` has given the totals a start."""
         needed = [KEY, *CHANGE_ORDER, "op", COUNTRY, CITY_NAME, SOURCE_PHONE, INCOME]
         return write_batches(changes.select(needed), self.shares, self._absorb, every)
 
     def read(self) -> DataFrame:
+        """The totals so far, without the states that have no customers left."""
         outsized = F.when(F.col("outsized_incomes") > 0, F.col("outsized_total")).otherwise(0.0)
         income = F.col("exact_total").cast("double") + outsized
         groups = self.totals.read().where(F.col(CUSTOMERS) > 0)

@@ -14,7 +14,6 @@ from lakeline.plans.analytics import UPDATES
 from lakeline.plans.layers import drop_malformed_phone, normalise, to_bronze, version_order
 from lakeline.schema import CUSTOMER, KEY, PROCESSING_DATE, record
 from lakeline.sources.csv_files import stream_csv
-from lakeline.sources.streams import file_stream
 from lakeline.sources.versioned import MergeTable
 from lakeline.streaming.runner import write_batches, write_files
 
@@ -31,6 +30,7 @@ class IncrementalSilver(StreamedReplica):
     """The current customers, normalised and without malformed phones."""
 
     def prepare(self, changes: DataFrame) -> DataFrame:
+        """Each change in the spelling of the lake."""
         return drop_malformed_phone(normalise(super().prepare(changes)))
 
 
@@ -53,8 +53,7 @@ class StreamingEtl:
     def start_silver(self, every: str | None = None) -> StreamingQuery:
         """Upsert new bronze rows into silver."""
         self.silver.create(record(self.bronze.schema, num_atualizacoes=LongType()))
-        rows = file_stream(self.spark, self.bronze.path, self.bronze.schema)
-        counted = rows.withColumn(UPDATES, F.lit(1).cast("bigint"))
+        counted = self.bronze.stream().withColumn(UPDATES, F.lit(1).cast("bigint"))
         return write_batches(counted, self.silver, self.silver.merge, every)
 
     def catch_up(self, csv_path: str, run_date: date | None = None) -> None:

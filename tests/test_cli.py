@@ -1,12 +1,16 @@
 """The command line, from CSV files and a database through to a user's view."""
 
+import os
+import shlex
 import uuid
 
 import pytest
+from pyspark.sql.streaming import StreamingQueryManager
 
 from lakeline import cli
 from lakeline.schema import CUSTOMER_CHANGE, SOURCE_CUSTOMER
 from lakeline.sources.versioned import VersionedTable
+from lakeline.streaming.silver import StreamingEtl
 from tests.made_up import change, customer, frame, write_csv, write_file
 
 
@@ -16,7 +20,7 @@ def run(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "job_session", lambda name: spark)
 
     def command(line: str) -> str:
-        cli.main(line.replace("~", str(tmp_path)).split())
+        cli.main(shlex.split(line.replace("~", str(tmp_path))))
         return capsys.readouterr().out
 
     return command
@@ -35,6 +39,30 @@ def test_exports_are_loaded_analysed_and_measured(spark, tmp_path, run, caplog):
     assert "bad_key" in run("check-csv --csv ~/csv --accepted ~/accepted --quarantine ~/rejected")
     run("stream-etl --csv ~/csv --bronze ~/live_bronze --silver ~/live_silver")
     assert spark.read.parquet(str(tmp_path / "live_bronze")).count() == 3
+    run("stream-ranking --bronze ~/live_bronze --ranking ~/top --top 1")
+    assert VersionedTable(spark, str(tmp_path / "top")).read().first()[:3] == (1, 1, 2)
+    split = "--accepted ~/trusted --quarantine ~/held"
+    assert "[has_contato]" in run(f"check-silver --silver ~/silver {split} --run-date 2025-07-02")
+    assert VersionedTable(spark, str(tmp_path / "trusted")).read().first().cod_cliente == 1
+
+
+def test_exports_keep_being_loaded_at_an_interval(spark, tmp_path, run, monkeypatch):
+    def let_two_files_arrive(streams):
+        try:
+            for key in (1, 2):
+                write_csv(tmp_path / "staged", [customer(key)])
+                os.link(tmp_path / "staged" / f"{key - 1}.csv", tmp_path / "csv" / f"{key}.csv")
+                for query in 2 * streams.active:
+                    query.processAllAvailable()
+        finally:
+            for query in streams.active:
+                query.stop()
+
+    (tmp_path / "csv").mkdir()
+    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", let_two_files_arrive)
+    run("stream-etl --csv ~/csv --bronze ~/bronze --silver ~/silver --every '0 seconds'")
+    silver = StreamingEtl(spark, str(tmp_path / "bronze"), str(tmp_path / "silver")).read()
+    assert sorted(row.cod_cliente for row in silver.collect()) == [1, 2]
 
 
 def test_a_source_table_is_replicated_up_to_a_view(spark, tmp_path, run, odd_dir):
@@ -44,7 +72,7 @@ def test_a_source_table_is_replicated_up_to_a_view(spark, tmp_path, run, odd_dir
     lake = f"--lake ~/lake --cities {odd_dir}/city_regions.parquet"
     policy = f"--members {odd_dir}/group_members.parquet --grants {odd_dir}/access_grants.parquet"
 
-    run(f'full-load --lake ~/lake --url {url} --table customer --key "cod_cliente"')
+    run(f"""full-load --lake ~/lake --url {url} --table customer --key '"cod_cliente"'""")
     run("land-changes --lake ~/lake --changes ~/feed")
     assert "|4          |2 " in run("compact --lake ~/lake")
     run(f"refresh {lake} --run-date 2025-07-01")

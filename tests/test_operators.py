@@ -144,15 +144,25 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert sum(sizes) == 39_999 and max(sizes) < 10_000
 
 
-@pytest.mark.parametrize(("limit", "piece_rows"), [(2**30, 10), (0, 10_000), (0, 10)])
-def test_look_up_equals_a_left_join(spark, monkeypatch, limit, piece_rows):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+@pytest.mark.parametrize("piece_rows", [10_000, 10, 1])
+def test_look_up_equals_a_left_join(spark, piece_rows):
     facts = frame(spark, events(), EVENT)
     lookup = spark.range(1, 30).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
     found = joins.look_up(facts, lookup, "key", "id", piece_rows=piece_rows)
     assert_same_rows(rows_of(found), rows_of(facts.join(lookup, "key", "left")))
 
 
+@pytest.mark.parametrize(("bits", "most_strays"), [(2**27, 0), (2**10, 600), (64, 3000)])
+def test_a_key_filter_loses_no_row_however_full_it_is(spark, monkeypatch, bits, most_strays):
+    monkeypatch.setattr(joins, "KEY_FILTER_BITS", bits)
+    keys = [None, -(2**63), *range(3000)]
+    rows, wanted = (frame(spark, [{"key": k} for k in ks], EVENT) for ks in (keys, keys[:100]))
+    parts = joins.split_by_keys(rows, wanted, ["key"])
+    maybe, surely_not = ([row.key for row in part.collect()] for part in parts)
+    assert Counter(maybe + surely_not) == Counter(keys)
+    assert set(keys[:100]) <= set(maybe) and len(maybe) <= 100 + most_strays
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark):
     assert joins.is_small(spark.range(1000))
     assert not joins.is_small(spark.range(10**9))

@@ -140,6 +140,16 @@ def test_of_two_writers_the_second_fails(spark, tmp_path):
     assert journal.newest() == (1, {"by": "first"})
 
 
+def test_the_newest_record_is_found_by_new_and_old_readers(spark, tmp_path):
+    writer, follower = (Journal(Folder(spark, str(tmp_path))) for _ in range(2))
+    assert follower.newest() == (0, None)
+    for number in range(1, 20):
+        writer.add(number, {"number": number})
+        assert Journal(Folder(spark, str(tmp_path))).newest() == (number, {"number": number})
+        if number % 6 == 0:
+            assert follower.newest() == writer.newest()
+
+
 def versions_of(spark, keys: range, version: int):
     key = F.when(F.col("id") > 0, F.col("id")).alias("key")
     return spark.range(keys.start, keys.stop, 1, 1).select(key, F.lit(version).alias("version"))
@@ -166,6 +176,16 @@ def test_merging_gives_the_same_rows_through_compactions(spark, tmp_path, monkey
     assert_same_rows(rows_of(wanted), [(None, 9), (1, 9)])
 
 
+def test_the_untouched_rows_of_a_large_table_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "LARGE_BYTES", 20_000)
+    table, combined = latest_table(spark, tmp_path), []
+    table.merge(versions_of(spark, range(50_000), 1))
+    table.merge(versions_of(spark, range(10), 2))
+    table.combine = lambda rows: combined.append(rows.count()) or rows
+    table.read()
+    assert combined == [20]
+
+
 def test_a_batch_is_merged_once(spark, tmp_path):
     table = latest_table(spark, tmp_path)
     table.merge(versions_of(spark, range(1, 2), 1), batch=0)
