@@ -23,8 +23,8 @@ def estimated_bytes(df: DataFrame) -> int:
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor, going by its files' sizes.
 
-    That is a fair measure of a stored list or policy. It is none of what is derived from a large
-    table, which has to be counted instead.
+    That is a fair measure for a stored list or policy. What is derived from a large table can be
+    far larger than its estimate, and has to be counted instead.
     """
     return estimated_bytes(df) <= BROADCAST_BYTES
 
