@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.joins import is_small
 from lakeline.schema import CITY_NAME, COUNTRY, REGION, STATE
+from lakeline.session import materialize
 
 
 def places(cities: DataFrame) -> DataFrame:
     """The city list under the customers' column names, with one row per country and city.
 
     Should a city be listed twice, its first entry counts, so that no customer is doubled. A small
-    list is marked for broadcast, which keeps a populous city from skewing the join.
+    list is marked for broadcast, which keeps a populous city from skewing the join. A large one
+    is stored first, as Spark splits no skewed join whose side comes straight from an aggregation.
     """
     first = F.min_by(F.struct(REGION, STATE), "cod_cidade").alias("place")
     named = cities.withColumnsRenamed({"nm_pais": COUNTRY, "nm_cidade": CITY_NAME})
@@ -19,7 +21,9 @@ def places(cities: DataFrame) -> DataFrame:
     def once_each(rows: DataFrame) -> DataFrame:
         return rows.groupBy(COUNTRY, CITY_NAME).agg(first).select(COUNTRY, CITY_NAME, "place.*")
 
-    return F.broadcast(once_each(named.coalesce(1))) if is_small(cities) else once_each(named)
+    if is_small(cities):
+        return F.broadcast(once_each(named.coalesce(1)))
+    return materialize(once_each(named))
 
 
 def with_region(customers: DataFrame, cities: DataFrame, with_state: bool = False) -> DataFrame:

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.dates import day
 from lakeline.functions.text import PHONE_PATTERN, canonical_email, valid_phone
-from lakeline.functions.values import finite
+from lakeline.functions.values import as_rows, finite
+from lakeline.operators.joins import look_up
 from lakeline.operators.ranking import count_per_key, latest
 from lakeline.operators.sequences import with_next
 from lakeline.plans.analytics import AGE, MEAN_AGE, UPDATES, with_age
-from lakeline.plans.changes import change_date, headers, is_live, operation_counts, timeline
+from lakeline.plans.changes import (
+    change_date,
+    headers,
+    is_live,
+    live_contacts,
+    operation_counts,
+    timeline,
+)
 from lakeline.plans.geography import with_region
 from lakeline.plans.history import keyed
 from lakeline.plans.layers import drop_malformed_phone, normalise, rename_phone, version_order
@@ -25,6 +33,7 @@ from lakeline.schema import (
     CHANGE_ORDER,
     CITY_NAME,
     COMPANY,
+    CONTACT_KEY,
     COUNTRY,
     CUSTOMER,
     EMAIL,
@@ -103,12 +112,8 @@ def operations(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def customer_contacts(customers: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each live customer with all its usable phones and e-mails, from both replicated tables.
-
-    The two are stacked and aggregated rather than joined, so that repeated values of a customer
-    with very many contacts are combined map-side.
-    """
+def _contact_entries(customers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The rows of both tables stacked, each with its ``phone`` and ``email`` if they are usable."""
     kind, value = F.col("tp_contato"), F.col("ds_contato")
 
     def entries(rows: DataFrame, is_customer: bool, phone: Column, email: Column) -> DataFrame:
@@ -123,8 +128,18 @@ def customer_contacts(customers: DataFrame, contacts: DataFrame) -> DataFrame:
     further = entries(
         keyed(contacts), False, F.when(kind == "TELEFONE", value), F.when(kind == "EMAIL", value)
     )
+    return own.unionByName(further)
+
+
+def customer_contacts(customers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each live customer with all its usable phones and e-mails, from both replicated tables.
+
+    The two are stacked and aggregated rather than joined, so that repeated values of a customer
+    with very many contacts are combined map-side. The distinct ones still have to fit in one
+    row; :func:`contact_directory` has no such limit.
+    """
     return (
-        own.unionByName(further)
+        _contact_entries(customers, contacts)
         .groupBy(KEY)
         .agg(
             F.bool_or("is_customer").alias("is_live"),
@@ -137,6 +152,32 @@ def customer_contacts(customers: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def contact_directory(customers: DataFrame, contact_changes: DataFrame) -> DataFrame:
+    """One row for each usable phone or e-mail of a live customer, however many it has.
+
+    ``is_principal`` marks the values in the customer's own record, and ``num_contacts`` counts
+    the live contacts that hold the value.
+    """
+    owners = customers.select(KEY, F.lit(True).alias("has_owner"))
+    contacts = look_up(
+        live_contacts(contact_changes), owners, KEY, spread_by=CONTACT_KEY, like=contact_changes
+    )
+    values = [
+        {"tp_contato": F.lit(kind), "ds_contato": F.col(name)}
+        for kind, name in (("TELEFONE", "phone"), ("EMAIL", "email"))
+    ]
+    return (
+        _contact_entries(customers, contacts.where("has_owner"))
+        .select(KEY, "is_customer", as_rows(values))
+        .where(F.col("ds_contato").isNotNull())
+        .groupBy(KEY, "tp_contato", "ds_contato")
+        .agg(
+            F.bool_or("is_customer").alias("is_principal"),
+            F.count_if(~F.col("is_customer")).alias("num_contacts"),
+        )
+    )
+
+
 def daily_customer_base(
     full_load: DataFrame, changes: DataFrame, cities: DataFrame, first: date, last: date
 ) -> DataFrame:

@@ -120,6 +120,32 @@ LEFT JOIN (
 """
 
 
+def gold_contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable phone and e-mail of the live customers, one to a row."""
+    customers = current_state(full_load(spark, data_dir), customer_changes(spark, data_dir))
+    return gold.contact_directory(customers, contact_changes(spark, data_dir))
+
+
+GOLD_CONTACT_DIRECTORY_SQL = f"""
+WITH live AS (SELECT * FROM {STATE}),
+entries AS (
+    SELECT cod_cliente, true AS is_own, 'TELEFONE' AS tp_contato, telefone_cliente AS written
+    FROM live
+    UNION ALL SELECT cod_cliente, true, 'EMAIL', ds_email FROM live
+    UNION ALL SELECT cod_cliente, false, tp_contato, ds_contato
+    FROM {last_change('contact_cdc', 'cod_contato')}
+    WHERE op <> 'D' AND cod_cliente IN (SELECT cod_cliente FROM live)
+)
+SELECT cod_cliente, tp_contato,
+       if(tp_contato = 'EMAIL', lower(trim(written, ' ')), written) AS ds_contato,
+       bool_or(is_own) AS is_principal, count(*) FILTER (NOT is_own) AS num_contacts
+FROM entries
+WHERE (tp_contato = 'TELEFONE' AND {is_phone('written')})
+   OR (tp_contato = 'EMAIL' AND contains(written, '@'))
+GROUP BY 1, 2, 3
+"""
+
+
 def gold_daily_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live customers of each region at the end of each day of June 2025."""
     source = full_load(spark, data_dir), customer_changes(spark, data_dir)

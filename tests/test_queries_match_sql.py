@@ -49,6 +49,7 @@ CASES = [
     (gold.gold_aggregates, gold.GOLD_AGGREGATES_SQL),
     (gold.gold_operations, gold.GOLD_OPERATIONS_SQL),
     (gold.gold_customer_contacts, gold.GOLD_CUSTOMER_CONTACTS_SQL),
+    (gold.gold_contact_directory, gold.GOLD_CONTACT_DIRECTORY_SQL),
     (gold.gold_daily_customer_base, gold.GOLD_DAILY_CUSTOMER_BASE_SQL),
     (gold.gold_best_known_record, gold.GOLD_BEST_KNOWN_RECORD_SQL),
     (access.access_tables, access.ENTITLEMENTS_SQL),
