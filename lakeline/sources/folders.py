@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._location()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder exists, or the entry ``name`` in it."""
         return self._files.exists(self._location(name))
@@ -36,20 +40,20 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The whole of a small file."""
         stream = self._files.open(self._location(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Fails if ``name`` is taken."""
         draft, final = self._location(f"_{uuid.uuid4().hex}"), self._location(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
@@ -93,13 +97,13 @@ class Journal:
             else:
                 step //= 2
         if number > self._number:
-            self._record = json.loads(self._folder.read_text(_record_name(number)))
+            self._record = json.loads(self._folder.read_bytes(_record_name(number)))
             self._number = number
         return self._number, self._record
 
     def add(self, number: int, record: dict) -> None:
         """Store ``record`` as the one after the newest. Fails if ``number`` is taken."""
-        self._folder.create_text(_record_name(number), json.dumps(record))
+        self._folder.create_file(_record_name(number), json.dumps(record).encode())
         self._number, self._record = number, record
 
 
