@@ -4,7 +4,7 @@ The functions take ``(spark, data_dir)``, where ``data_dir`` holds ``documents``
 ``pages`` as ``<name>.parquet``. Tokenizers come from the folder in ``TOKENIZER_DIR``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.llm import quality_rules
@@ -12,13 +12,15 @@ from lakeline.llm.exact_dedup import exact_duplicates
 from lakeline.llm.html_text import extract_main_text
 from lakeline.llm.line_dedup import remove_repeated_chunks
 from lakeline.llm.packing import ID_BYTES, pack_documents, sequence_pieces
+from lakeline.llm.sentence_pieces import encode_pieces
 from lakeline.llm.simhash import simhash_groups
 from lakeline.llm.token_files import read_token_files, write_token_files
 from lakeline.llm.tokens import tokenizer_file
+from lakeline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from lakeline.llm.warc import read_archives, write_archives
 from lakeline.session import work_folder
 
-WORD_TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # The id that ends a document in packed sequences, and the one that ends it in token files.
 SEQUENCE_END_ID, FILE_END_ID = 1, 2
@@ -32,8 +34,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for the fifth of all ids whose labels are kept for measuring, never for learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The classifier that the labels which are not held out give."""
+    return fit_toxicity(docs, labels.where(~is_held_out()))
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, and its checksum."""
+    """Each piece of each document: where it lies in the sequences, its checksum and its ids."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     sequences = pack_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_LENGTH)
     return sequence_pieces(sequences).select(
@@ -44,12 +56,33 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in sequences of 2048 tokens."""
-    return pack_for_training(load(spark, data_dir, "documents"))
+    return pack_for_training(load(spark, data_dir, "documents")).drop("ids")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = load(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out."""
+    docs = load(spark, data_dir, "documents")
+    model = toxicity_model(docs, load(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
