@@ -19,7 +19,9 @@ from lakeline.llm.tables import whole_text
 from lakeline.llm.workers import map_values
 
 # Elements that have no content.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -49,6 +51,9 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
+# Classes such as "has-sidebar" say what goes with an element, not what it is.
+INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|show|tag|with)[-_]\S*")
+
 # Start tags that end an open element of these kinds, as long as no container lies between.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -69,8 +74,9 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
 CHARS_PER_POINT = 100
 ARTICLE_POINTS = 25
 
-# What a container's points are worth for each piece of furniture that it lies in.
-FURNITURE_SHARE = 0.02
+# What a container's points are worth inside furniture that may be the frame of the whole page: a
+# form, or something named like both furniture and an article. In other furniture they are void.
+FRAMED_SHARE = 0.02
 
 # A sibling is kept with this share of the best score. Text with more links than this is a menu.
 SIBLING_SHARE = 0.2
@@ -88,6 +94,7 @@ class Element:
     is_furniture: bool = False
     is_article: bool = False
     in_link: bool = False
+    weight: float = 1.0
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -105,9 +112,8 @@ class Element:
 
     @property
     def score(self) -> float:
-        furniture = sum(element.is_furniture for element in self.lineage())
         points = self.points + ARTICLE_POINTS * self.is_article
-        return points * (1 - self.link_density) * FURNITURE_SHARE**furniture
+        return points * (1 - self.link_density) * self.weight
 
 
 @dataclass(slots=True)
@@ -192,9 +198,9 @@ class PageParser(HTMLParser):
 def main_text(html: str) -> str:
     """The blocks of the page's article, each on one line, with an empty line between them."""
     blocks = PageParser().blocks_of(html)
-    candidates = _score(blocks)
+    candidates = [e for e in _score(blocks) if e.weight and not e.is_furniture]
     best = max(candidates, key=attrgetter("score"), default=None)
-    if best is None or best.link_density > MAX_LINK_DENSITY and not best.is_article:
+    if best is None or (best.link_density > MAX_LINK_DENSITY and not best.is_article):
         return ""
     kept = _with_siblings(_enclosing_article(best), blocks)
     return "\n\n".join(block.text for block in blocks if _is_content(block, kept))
@@ -217,17 +223,19 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def _element(tag: str, attributes: dict, parent: Element) -> Element:
     element = Element(tag, parent, attributes.get("class") or "")
-    names = f"{element.classes} {attributes.get('id') or ''}"
+    names = INCIDENTAL_CLASS.sub("", f"{element.classes} {attributes.get('id') or ''}")
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "")
     is_page = tag in ("html", "body", "main")
     is_named_furniture = not is_page and not words.isdisjoint(FURNITURE_WORDS)
+    is_named_article = not words.isdisjoint(ARTICLE_WORDS)
 
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     element.is_furniture = tag in ("form", "header") or is_named_furniture
-    element.is_article = not element.is_furniture and (
-        tag in ("article", "main") or role == "main" or not words.isdisjoint(ARTICLE_WORDS)
-    )
+    element.is_article = tag in ("article", "main") or role == "main" or is_named_article
+    element.weight = parent.weight
+    if element.is_furniture:
+        element.weight *= FRAMED_SHARE if tag == "form" or is_named_article else 0
     element.is_skipped = (
         parent.is_skipped
         or tag in SKIPPED_TAGS
