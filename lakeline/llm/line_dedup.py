@@ -3,13 +3,13 @@
 A text is cut into chunks of lines where a rolling hash of its line hashes has a local minimum.
 A cut depends on the few lines around it and on nothing else, so a passage is cut alike wherever
 it stands. Only chunk hashes are shuffled at first; the chunks whose hash repeats are then fetched
-and compared byte by byte.
+and compared byte by byte. The documents are shuffled once, for fetching and for cutting alike.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.llm.tables import (
@@ -62,52 +62,69 @@ def remove_repeated_chunks(
     empty. A text that loses nothing is unchanged, and so a null text stays null. Rows that are
     equal in id and text are one document and get the same result.
     """
-    texts = docs.select(document_key(), whole_text().alias("text"))
-    removed = _later_occurrences(texts, window, digest).groupBy("document")
-    removed = store(removed.agg(F.collect_set("number").alias("removed")), "removed-chunks")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
 
-    def remaining(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
+    # Both joins take each row as a whole. Were its fields picked outside ``let``, they would be
+    # pruned differently, and Spark could not serve both from one shuffle.
+    def suspected_chunks(row: Column) -> Column:
+        def pick(chunks: Column) -> Column:
+            return F.transform("suspects", lambda s: s.withField("chunk", chunks[s["number"]]))
 
-    text = F.col("row.text")
-    cleaned = F.when(F.col("removed").isNull(), text).otherwise(
-        let(line_chunks(text, window), remaining)
+        return let(line_chunks(row["text"], window), pick)
+
+    def cleaned(row: Column) -> Column:
+        def remaining(chunks: Column) -> Column:
+            kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "removed")
+            return F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
+
+        shortened = row.withField("text", let(line_chunks(row["text"], window), remaining))
+        return F.when(F.col("removed").isNull(), row).otherwise(shortened)
+
+    fetched = rows.join(_suspects(docs, window, digest), "document").select(
+        "document", F.inline_outer(let(F.col("row"), suspected_chunks))
     )
     return (
-        docs.select(document_key(), F.struct("*").alias("row"))
-        .join(removed, "document", "left")
-        .select(F.col("row").withField("text", cleaned).alias("row"))
+        rows.join(_later_occurrences(fetched), "document", "left")
+        .select(let(F.col("row"), cleaned).alias("row"))
         .select("row.*")
     )
 
 
-def _later_occurrences(texts: DataFrame, window: int, digest: Callable) -> DataFrame:
-    """``document`` and ``number`` of each chunk whose very bytes occur at an earlier place."""
-    chunks = line_chunks(F.col("text"), window)
+def _suspects(docs: DataFrame, window: int, digest: Callable) -> DataFrame:
+    """Per document, the ``number`` and a ``lane`` of each chunk whose digest occurs again.
+
+    The n chunks with one digest are dealt to about the square root of n lanes.
+    """
+    chunks = line_chunks(whole_text(), window)
     digests = F.transform(chunks, lambda chunk: F.when(_has_two_lines(chunk), digest(chunk)))
-    hashed = texts.select("document", F.posexplode_outer(digests).alias("number", "digest"))
+    hashed = docs.select(document_key(), F.posexplode_outer(digests).alias("number", "digest"))
     hashed = store(hashed.where(F.col("digest").isNotNull()), "chunk-digests")
-    suspects = (
+    lane = F.pmod(F.xxhash64("document", "number"), F.floor(F.sqrt("group_size")))
+    return (
         with_group_summary(hashed, ["digest"], ["document", "number"], min_size=2)
         .groupBy("document")
-        .agg(F.collect_set("number").alias("numbers"))
+        .agg(F.collect_set(F.struct("number", lane.alias("lane"))).alias("suspects"))
     )
 
-    def fetch(all_chunks: Column) -> Column:
-        return F.transform(
-            "numbers", lambda n: F.struct(n.alias("number"), all_chunks[n].alias("chunk"))
-        )
 
-    fetched = (
-        texts.join(suspects, "document")
-        .select("document", F.inline_outer(let(chunks, fetch)))
-        .select(F.struct("document", "number").alias("place"), "chunk")
-    )
-    compared = with_group_summary(
-        store(fetched, "repeated-chunks"), ["chunk"], ["place"], {"first": (F.min, "place")}, 2
+def _later_occurrences(chunks: DataFrame) -> DataFrame:
+    """Per document, the numbers of the ``chunks`` whose very bytes occur at an earlier place.
+
+    Equal chunks meet within their lanes first, and only the first of each lane goes on with its
+    text. So a task never gets more than about the square root of a chunk's occurrences.
+    """
+    place, chunk = F.struct("document", "number"), F.col("chunk")
+
+    def if_first(*among: Column) -> Column:
+        return F.when(place == F.min(place).over(Window.partitionBy(chunk, *among)), chunk)
+
+    return (
+        chunks.withColumn("chunk", if_first(F.col("lane")))
+        .withColumn("chunk", if_first(F.when(chunk.isNull(), place)))
+        .where(chunk.isNull())
+        .groupBy("document")
+        .agg(F.collect_set("number").alias("removed"))
     )
-    return compared.where(F.col("place") != F.col("first")).select("place.*")
 
 
 def _last_lines(rolling: Column) -> Column:

@@ -26,7 +26,9 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """``document``: a key that is never null and tells apart different texts with the same id."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("document")
+    # This is the type that the key has after being stored, so joins need not convert it.
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>").alias("document")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
