@@ -25,7 +25,7 @@ from lakeline.llm.workers import Batches, map_batches, sliced
 ID_BYTES = ID_TYPE.itemsize
 
 # The leftovers of this many partitions meet in one task, which bounds its memory.
-MERGED_PARTITIONS = 32
+MERGED_PARTITIONS = 4
 
 # A sequence id holds its partition above these bits. The highest of them marks merged leftovers.
 NUMBER_BITS = 32
