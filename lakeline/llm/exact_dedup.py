@@ -39,10 +39,12 @@ def exact_duplicates(
     ``group_size`` and gets the same answer each time. Other columns are ignored.
     """
     content = normalise(F.col("text"))
+    # Spark would test a digest that may be null before the join, and so compute it twice.
+    never_null = F.coalesce(digest(F.col("content")).cast("string"), F.lit(""))
     rows = (
         id_and_text(docs)
         .select("doc_id", F.length("text").alias("chars"), content.alias("content"))
-        .withColumns({"digest": digest(F.col("content")), "lane": salt("doc_id")})
+        .withColumns({"digest": never_null, "lane": salt("doc_id")})
     )
     combined = _combine(rows)
     groups, keys = store(combined.drop("content"), "copy-groups"), ["digest"]
