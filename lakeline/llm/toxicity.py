@@ -56,8 +56,8 @@ PADDING = bytes(24)
 class ToxicityModel:
     """The two dictionaries and their calibration.
 
-    ``gain_evidence`` is the log-likelihood ratio of each gain. ``weights`` turn a document's
-    evidence and length into the log-odds that it is toxic.
+    ``gain_evidence`` is the log-likelihood ratio of each gain. ``weights`` are the slope and the
+    intercept that turn a document's evidence into the log-odds that it is toxic.
     """
 
     toxic_dictionary: bytes
@@ -67,10 +67,15 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str]) -> np.ndarray:
         """How likely each whole text is to be toxic. A text without words scores zero."""
-        gains = window_gains(self.toxic_dictionary, self.ordinary_dictionary)
-        features = [_features(gains(words_of(text)), self.gain_evidence) for text in texts]
-        features = np.reshape(features, (-1, len(self.weights)))
-        return np.where(features[:, 1] > 0, _sigmoid(features @ self.weights), 0.0)
+        gains_of = window_gains(self.toxic_dictionary, self.ordinary_dictionary)
+        slope, intercept = self.weights
+
+        def log_odds(gains: np.ndarray) -> float:
+            if not len(gains):
+                return -np.inf
+            return slope * _evidence(gains, self.gain_evidence) + intercept
+
+        return _sigmoid(np.array([log_odds(gains_of(words_of(text))) for text in texts]))
 
 
 def fit_toxicity(
@@ -84,8 +89,8 @@ def fit_toxicity(
 
     At most ``max_per_class`` documents of each class are used, and none with more than
     ``max_chars`` characters; that bounds what is fetched. Null labels are ignored, a document with
-    both labels is toxic, and copies count once. Without examples of both classes, the model gives
-    every text a score of zero.
+    both labels is toxic, and copies count once. If no word sets the toxic examples apart, as when
+    a class has none, the model gives every text a score of zero.
     """
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -103,9 +108,9 @@ def fit_toxicity(
         .collect()
     )
     ordinary, toxic = (sorted({e.text for e in examples if e.toxic == label}) for label in (0, 1))
-    if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", np.zeros(MAX_GAIN + 1), np.array([0, 0, -np.inf]))
     dictionaries = _train_dictionaries(toxic, ordinary, dictionary_bytes)
+    if not dictionaries[0]:
+        return ToxicityModel(b"", b"", np.zeros(MAX_GAIN + 1), np.array([0, -np.inf]))
     return _calibrate(*dictionaries, toxic, ordinary, totals[1] / (totals[0] + totals[1]))
 
 
@@ -258,7 +263,7 @@ def _calibrate(
     toxic_rates, ordinary_rates = (n / max(n.sum(), 1) + unseen for n in (in_toxic, in_ordinary))
     evidence = np.maximum.accumulate(np.log(toxic_rates / ordinary_rates))
 
-    features = np.array([_features(document, evidence) for document in gains])
+    features = np.array([(_evidence(document, evidence), 1.0) for document in gains])
     is_toxic = np.arange(len(gains)) < len(toxic)
     # The classes were sampled apart, so they are weighted back to their shares of the labels.
     shares = np.where(is_toxic, toxic_share / len(toxic), (1 - toxic_share) / len(ordinary))
@@ -266,11 +271,14 @@ def _calibrate(
     return ToxicityModel(toxic_dictionary, ordinary_dictionary, evidence, weights)
 
 
-def _features(gains: np.ndarray, gain_evidence: np.ndarray) -> tuple[float, float, float]:
-    """The evidence of the most toxic stretch of windows, the number of windows, and a constant."""
+def _evidence(gains: np.ndarray, gain_evidence: np.ndarray) -> float:
+    """How far the most toxic stretch of windows exceeds chance, on a logarithmic scale.
+
+    Among n ordinary windows, chance alone gives some stretch a log-likelihood ratio of log n.
+    """
     running = np.concatenate([[0], gain_evidence[gains].cumsum()])
     best_stretch = (running - np.minimum.accumulate(running)).max()
-    return np.log1p(best_stretch), np.log1p(len(gains)), 1.0
+    return np.arcsinh(best_stretch - np.log1p(len(gains)))
 
 
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
