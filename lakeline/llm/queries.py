@@ -176,14 +176,18 @@ EXACT_COPIES_SQL = r"""
 
 DOCUMENT_QUALITY_SQL = rf"""
     WITH texts AS ({WORDS_SQL}),
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
+    ),
     windows AS (
-        SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-               unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)])
+        SELECT doc_id, start,
+               {" || ' ' || ".join(f"lead(word, {step}) OVER in_order" for step in range(8))}
                    AS passage
-        FROM texts
+        FROM placed WINDOW in_order AS (PARTITION BY doc_id ORDER BY start)
     ),
     repeated AS (
-        SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
+        SELECT doc_id, start FROM windows
+        QUALIFY count(passage) OVER (PARTITION BY doc_id, passage) > 1
     ),
     covered AS (
         SELECT doc_id, count(DISTINCT place) AS n
