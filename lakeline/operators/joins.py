@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeline.operators.skew import PIECE_ROWS, find_hot_keys
+from lakeline.operators.skew import find_hot_keys
 
 BROADCAST_BYTES = 8 * 2**20
 
@@ -64,7 +64,7 @@ def look_up(
     key: str,
     spread_by: str,
     like: DataFrame | None = None,
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``facts`` to ``lookup``, which has one row per ``key``, whatever the skew.
 
@@ -79,9 +79,10 @@ def look_up(
         return facts.join(lookup, key, "left")
 
     def with_pieces(df: DataFrame) -> DataFrame:
-        return join_null_safe(df, F.broadcast(hot.table.select(key, "_hits")), [key], "left")
+        return join_null_safe(df, F.broadcast(hot.table.select(key, "_pieces")), [key], "left")
 
-    pieces = F.coalesce("_hits", F.lit(1))
+    pieces = F.coalesce("_pieces", F.lit(1))
     spread = with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
     repeated = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.drop("_hits").join(repeated.drop("_hits"), [key, "_salt"], "left").drop("_salt")
+    joined = spread.drop("_pieces").join(repeated.drop("_pieces"), [key, "_salt"], "left")
+    return joined.drop("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.values import differs
 from lakeline.operators.joins import join_null_safe
-from lakeline.operators.skew import PIECE_ROWS, HotKeys, find_hot_keys
+from lakeline.operators.skew import HotKeys, find_hot_keys
 
 
 def with_previous(
@@ -25,7 +25,7 @@ def with_previous(
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str],
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: ``order_by`` and ``columns`` of the key's row before, if any."""
     return _with_neighbour(df, keys, order_by, columns, "previous", piece_rows)
@@ -36,7 +36,7 @@ def with_next(
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str],
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int | None = None,
 ) -> DataFrame:
     """Add the struct ``next``: ``order_by`` and ``columns`` of the key's row after, if any."""
     return _with_neighbour(df, keys, order_by, columns, "next", piece_rows)
@@ -48,7 +48,7 @@ def with_least_onward(
     order_by: Sequence[str],
     column: str,
     name: str,
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the least value of ``column`` in this and all later rows of the key."""
     return _with_extreme(df, keys, order_by, column, name, piece_rows, onward=True)
@@ -60,7 +60,7 @@ def as_of_join(
     key: str,
     event_order: tuple[str, str],
     state_order: tuple[str, str],
-    piece_rows: int = PIECE_ROWS,
+    piece_rows: int | None = None,
 ) -> DataFrame:
     """Add the struct ``state`` to each event: its key's last row of ``states`` by then, if any.
 
@@ -96,7 +96,7 @@ def _with_extreme(
     order_by: Sequence[str],
     column: str,
     name: str,
-    piece_rows: int,
+    piece_rows: int | None,
     onward: bool,
 ) -> DataFrame:
     """Add ``name``: the least ``column`` from each row onward, or else the greatest up to it."""
@@ -139,7 +139,7 @@ def _with_neighbour(
     order_by: Sequence[str],
     columns: Sequence[str],
     name: str,
-    piece_rows: int,
+    piece_rows: int | None,
 ) -> DataFrame:
     looks_ahead = name == "next"
     hot = find_hot_keys(df, keys, order_by, piece_rows)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.session import materialize
@@ -12,20 +12,23 @@ from lakeline.session import materialize
 # task, so that hashing them onto tasks evens out.
 PIECE_ROWS = 10_000
 
+# How many rows are sampled per piece. Several, so that finding a hot key is no matter of luck.
+HITS_PER_PIECE = 8
+
 # The sample never grows beyond twice this; on larger inputs the pieces grow instead.
-SAMPLE_ROWS = 50_000
+SAMPLE_ROWS = 400_000
 
-# A key is hot once the sample has hit it this often.
-HOT_HITS = 4
+# A key is hot once it has about this many pieces.
+HOT_PIECES = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hot keys of a table, as found in a sample.
 
-    ``table`` has one row per hot key, with ``_hits``, the number of its sampled rows, and
-    ``_cuts``, their distinct positions in order. It is fixed on storage, so every task and every
-    retry sees the same one, and is bounded by the sample size, so it can be broadcast.
+    ``table`` has one row per hot key, with ``_pieces``, how many it should be split into, and
+    ``_cuts``, the distinct positions between them in order. It is fixed on storage, so every task
+    and every retry sees the same one, and is bounded by the sample size, so it can be broadcast.
     """
 
     table: DataFrame
@@ -34,26 +37,38 @@ class HotKeys:
 
 
 def find_hot_keys(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], piece_rows: int = PIECE_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    piece_rows: int | None = None,
+    seed: int = 0,
 ) -> HotKeys | None:
-    """Sample about one row in ``piece_rows`` and report the keys hit repeatedly, if any.
+    """Report the keys that a sample shows to have several times ``piece_rows`` rows, if any.
 
-    This runs Spark jobs that read the named columns only. The sample decides how work is
-    divided, never what the result is.
+    This runs Spark jobs that read the named columns only. The sample is the same in every call,
+    and decides how work is divided, never what the result is.
     """
-    total = df.count()
-    if total < HOT_HITS * piece_rows:
+    piece_rows, total = piece_rows or PIECE_ROWS, df.count()
+    if total < HOT_PIECES * piece_rows:
         return None
+    hits = min(HITS_PER_PIECE, piece_rows)
+    cuts = F.filter("_positions", lambda _, number: number % hits == hits - 1)
     hot = materialize(
         df.select(*keys, F.struct(*order_by).alias("_position"))
-        .sample(min(1 / piece_rows, SAMPLE_ROWS / total), seed=0)
+        .sample(fraction=min(hits / piece_rows, SAMPLE_ROWS / total), seed=seed)
         .limit(2 * SAMPLE_ROWS)
         .groupBy(*keys)
-        .agg(F.count("*").alias("_hits"), F.sort_array(F.collect_set("_position")).alias("_cuts"))
-        .where(F.col("_hits") >= HOT_HITS)
+        .agg(F.sort_array(F.collect_list("_position")).alias("_positions"))
+        .select(*keys, cuts.alias("_cuts"))
+        .select(*keys, F.size("_cuts").alias("_pieces"), _without_repeats("_cuts").alias("_cuts"))
+        .where(F.col("_pieces") >= HOT_PIECES)
     )
-    cuts = F.size("_cuts")
-    most_cuts, most_repeats = hot.agg(F.max(cuts), F.max(F.col("_hits") - cuts)).first()
+    distinct = F.size("_cuts")
+    most_cuts, most_repeats = hot.agg(F.max(distinct), F.max(F.col("_pieces") - distinct)).first()
     if most_cuts is None:
         return None
-    return HotKeys(hot, most_cuts, has_heavy_copies=most_repeats >= HOT_HITS - 1)
+    return HotKeys(hot, most_cuts, has_heavy_copies=most_repeats >= HOT_PIECES - 1)
+
+
+def _without_repeats(ordered: str) -> Column:
+    return F.filter(ordered, lambda value, i: ~value.eqNullSafe(F.get(ordered, i - 1)))
