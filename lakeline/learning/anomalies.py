@@ -1,20 +1,20 @@
 """Flagging records that pass every quality rule and still look wrong.
 
 The rules accept a name of one space, an income of 9999999.99 or a birth in 1900. The model here
-knows no such cases. It learns from earlier deliveries how often each coarse trait occurs among
-sound records, such as an income band for a person type or the length of a street, and flags a new
-record that has a trait which is rare or unheard of.
+knows no such cases. It learns from earlier deliveries what sound records look like, in two ways.
+For amounts, such as the income of a person type or the length of a street, it learns where most
+values lie, and flags one that is far beyond them; a thin but smooth tail is not odd. For yes-or-no
+traits, such as having a digit in the name, it flags an answer that is rare.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.functions.dates import age_years, day
-from lakeline.functions.values import as_rows, finite
-from lakeline.learning.models import token
-from lakeline.operators.ranking import count_per_key
+from lakeline.functions.values import finite
 from lakeline.operators.rules import VERDICT
 from lakeline.plans.layers import latest_versions, rename_phone
 from lakeline.plans.quality import quality_report
@@ -33,66 +33,91 @@ from lakeline.schema import (
 )
 from lakeline.session import materialize
 
-# A trait is odd if a smaller share of the earlier customers than this has it.
-RARE_SHARE = 0.01
+# A yes-or-no trait is odd if a smaller share of the earlier customers than this has it.
+RARE_SHARE = 0.05
 
+# Most amounts lie between the quantiles this far from either end.
+TAIL_SHARE = 0.05
 
-def traits(as_of: date) -> dict[str, Column]:
-    """What the model looks at. Each trait has a small, fixed set of possible values."""
+# An amount is odd if it is this many times as far from the median as the quantile on its side. In
+# a normal distribution, that is 4.4 standard deviations.
+ODD_DISTANCE = 2.7
 
-    def magnitude(number: Column) -> Column:
-        """The sign and the power of four."""
-        power = F.floor(F.log(4.0, F.abs(number.cast("double")) + 1))
-        return (F.signum(number) * power).cast("int")
+# The least distance that is assumed between the median and those quantiles, for amounts that
+# hardly vary. Amounts are logarithms, or ages in decades.
+LEAST_SPREAD = 0.7
 
-    def text_size(name: str) -> Column:
-        return magnitude(F.length(F.trim(name)))
 
-    kind = F.col(PERSON_TYPE)
-    age_band = F.floor(age_years(F.col(BIRTH_DATE), as_of) / 20)
+def amounts(as_of: date) -> dict[str, Column]:
+    """The ordered traits, each on a scale on which ordinary values are spread evenly enough."""
+
+    def length(name: str) -> Column:
+        return F.log1p(F.length(F.trim(name)))
+
     return {
-        "income": token("income", kind, magnitude(finite(F.col(INCOME)))),
-        "age": token("age", kind, F.when(age_band > 7, 8).otherwise(age_band)),
-        "name length": token("name", text_size(NAME)),
-        "digits in name": token("digits", F.col(NAME).rlike(r"\p{Nd}")),
-        "country length": token("country", text_size(COUNTRY)),
-        "city length": token("city", text_size(CITY_NAME)),
-        "street length": token("street", text_size(STREET)),
-        "house number": token("house", magnitude(F.col(HOUSE_NUMBER))),
-        "repeated phone digit": token("phone", F.col(PHONE).rlike(r"([0-9])(?:\D?\1){6}")),
+        "income": F.log(finite(F.col(INCOME))),
+        "age": age_years(F.col(BIRTH_DATE), as_of) / 10,
+        "name length": length(NAME),
+        "country length": length(COUNTRY),
+        "city length": length(CITY_NAME),
+        "street length": length(STREET),
+        "house number": F.log(HOUSE_NUMBER),
+    }
+
+
+def marks() -> dict[str, Column]:
+    """The yes-or-no traits."""
+    return {
+        "negative income": F.col(INCOME) < 0,
+        "no income": F.col(INCOME) == 0,
+        "income is no number": F.col(INCOME).isNotNull() & finite(F.col(INCOME)).isNull(),
+        "house number below 1": F.col(HOUSE_NUMBER) < 1,
+        "digits in name": F.col(NAME).rlike(r"\p{Nd}"),
+        "repeated phone digit": F.col(PHONE).rlike(r"([0-9])(?:\D?\1){6}"),
     }
 
 
 def flag_anomalies(
     versions: DataFrame, delivery: date, as_of: date, rare_share: float = RARE_SHARE
 ) -> DataFrame:
-    """The sound records of ``delivery`` that have a trait which was rare before it.
+    """The sound records of ``delivery`` with a trait that is odd for their person type.
 
     Only each customer's latest earlier version is learned from, so that one busy customer does
-    not define what is normal. ``anomaly_score`` is the surprise of the rarest trait in bits, and
-    ``odd_traits`` names all the rare ones, rarest first. With no earlier customers nothing is
-    flagged.
+    not define what is normal. ``odd_traits`` names the odd ones, oddest first. ``anomaly_score``
+    says how odd that one is, where 1 is the limit. A person type without earlier customers is
+    never flagged.
     """
-    features = traits(as_of)
-    described = as_rows([{"trait": F.lit(name), "value": v} for name, v in features.items()])
+    measured, marked = amounts(as_of), {n: mark.eqNullSafe(True) for n, mark in marks().items()}
 
     def sound(rows: DataFrame) -> DataFrame:
         return quality_report(rename_phone(rows), as_of).where(VERDICT)
 
     earlier = sound(latest_versions(versions.where(F.col(DELIVERY_DATE) < day(delivery))))
-    # The traits can take a few thousand values in all, whatever the size of the table.
-    model = materialize(count_per_key(earlier.select(described), ["value"], "customers"))
-    population = model.agg(F.sum("customers") / len(features)).scalar()
-    share = (F.coalesce("customers", F.lit(0)) + 1) / (population + 1)
-
-    incoming = sound(versions.where(F.col(DELIVERY_DATE) == day(delivery)))
-    rare = (
-        incoming.select("seq", KEY, described)
-        .join(F.broadcast(model), "value", "left")
-        .withColumn("share", share)
-        .where(F.col("share") < rare_share)
-    )
-    rarest_first = F.sort_array(F.collect_set(F.struct("share", "trait")))
-    return rare.groupBy("seq", KEY).agg(
-        (-F.log2(F.min("share"))).alias("anomaly_score"), rarest_first["trait"].alias("odd_traits")
+    quantiles = [TAIL_SHARE, 0.5, 1 - TAIL_SHARE]
+    learned = [F.percentile_approx(value, quantiles).alias(n) for n, value in measured.items()]
+    learned += [((F.count_if(has) + 1) / (F.count("*") + 1)).alias(n) for n, has in marked.items()]
+    # Sound records are of one of two person types, so the model has at most two rows.
+    model = materialize(earlier.groupBy(PERSON_TYPE).agg(*learned))
+
+    def distance(name: str, value: Column) -> Column:
+        low, median, high = (F.col(name)[number] for number in range(3))
+        spread = F.when(value < median, median - low).otherwise(high - median)
+        return F.abs(value - median) / F.greatest(spread, F.lit(LEAST_SPREAD)) / ODD_DISTANCE
+
+    scores = {name: distance(name, value) for name, value in measured.items()}
+    scores |= {n: F.when(mark, F.log(n) / math.log(rare_share)) for n, mark in marked.items()}
+    traits = [F.struct(score.alias("score"), F.lit(n).alias("name")) for n, score in scores.items()]
+    oddest_first = F.sort_array(F.filter(F.array(*traits), lambda t: t["score"] > 1), asc=False)
+    return (
+        sound(versions.where(F.col(DELIVERY_DATE) == day(delivery)))
+        .join(F.broadcast(model), PERSON_TYPE)
+        .select("seq", KEY, oddest_first.alias("odd"))
+        .where(F.size("odd") > 0)
+        .select(
+            "seq",
+            KEY,
+            F.col("odd")[0]["score"].alias("anomaly_score"),
+            F.col("odd.name").alias("odd_traits"),
+        )
+        .dropDuplicates(["seq"])
     )

@@ -21,9 +21,13 @@ TRAIN, TEST = "train", "test"
 HOLD_OUT_EVERY = 5
 
 TOKEN_SLOTS = 2**14
-MAX_ITERATIONS = 15
+
+# A fit ends when its loss improves by less than this share.
 TOLERANCE = 1e-4
 
+# A fit that has not ended after this many steps is an error, never a result.
+ITERATION_LIMIT = 10_000
+
 
 def split_by_id(row_id: str, label: Column, unlabelled: str) -> Column:
     """``train`` or ``test`` by the row's id, or ``unlabelled`` where ``label`` is null."""
@@ -65,7 +69,7 @@ def _settings(rows: int) -> dict:
     return {
         "regParam": 1 / rows,
         "standardization": False,
-        "maxIter": MAX_ITERATIONS,
+        "maxIter": ITERATION_LIMIT,
         "tol": TOLERANCE,
     }
 
@@ -86,4 +90,6 @@ def _predict(examples: DataFrame, fit, estimate: Column, without_labels: float)
     assembler = VectorAssembler(inputCols=["_numbers", "_tokens"], outputCol="features")
     features = assembler.transform(vectors)
     model = fit(features.where(is_training), rows)
+    if model.summary.totalIterations >= ITERATION_LIMIT:
+        raise RuntimeError(f"the model has not converged after {ITERATION_LIMIT} iterations")
     return model.transform(features).select(*examples.columns, estimate.alias("estimate"))

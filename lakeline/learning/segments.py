@@ -1,5 +1,6 @@
 """Grouping customers into segments by age and income."""
 
+import logging
 import math
 from datetime import date
 
@@ -13,6 +14,8 @@ from lakeline.functions.values import usable_income
 from lakeline.schema import BIRTH_DATE, INCOME, KEY
 from lakeline.session import materialize
 
+log = logging.getLogger(__name__)
+
 Point = tuple[float, float]
 
 MAX_AGE = 110
@@ -38,7 +41,8 @@ def segment_customers(
 
     Age and log income are standardised. The many iterations of k-means run on a weighted grid,
     whose size does not grow with the number of customers. The centres are then checked, and if
-    need be corrected, against the customers themselves.
+    need be corrected, against the customers themselves. If no start gives segments as tight as
+    ``EXPECTED_DISTORTION`` asks, the best is used and a warning says how loose it is.
     """
     points = _standardised(customers, as_of)
     centres = _settle(points, _grid_centres(points, segments, seed), segments)
@@ -73,13 +77,21 @@ def _grid_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
     cells = cells.withColumn("features", array_to_vector(F.col("mean")))
     # The default start favours far cells whatever their weight, and spends centres on outliers.
     means = KMeans(k=segments, initMode="random", weightCol="customers", maxIter=100)
-    expected_cost = cells.agg(F.sum("customers")).first()[0] * EXPECTED_DISTORTION / segments
+    customers = cells.agg(F.sum("customers")).first()[0]
+    expected_cost = customers * EXPECTED_DISTORTION / segments
     models = []
     for start in range(MAX_STARTS):
         models.append(means.setSeed(seed + start).setTol(CENTRE_TOLERANCE / 2).fit(cells))
         if models[-1].summary.trainingCost <= expected_cost:
             break
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+    if model.summary.trainingCost > expected_cost:
+        log.warning(
+            "the best of %d starts leaves a mean squared distance of %.3f, above %.3f",
+            MAX_STARTS,
+            model.summary.trainingCost / customers,
+            EXPECTED_DISTORTION / segments,
+        )
     return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
 

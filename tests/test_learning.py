@@ -9,6 +9,7 @@ from statistics import fmean, pstdev
 import pytest
 from pyspark.sql import functions as F
 
+from lakeline.learning import models
 from lakeline.learning.anomalies import flag_anomalies
 from lakeline.learning.duplicates import score_pairs
 from lakeline.learning.imputation import estimate_income, propose_person_type
@@ -159,15 +160,38 @@ def test_planted_anomalies_are_flagged_and_ordinary_records_are_not(spark):
     rows = [version(seq, date(2025, 6, 1)) for seq in range(1000, 4000)]
     rows += [version(seq, RUN_DATE) for seq in range(100, 600)]
     rows += [version(seq, RUN_DATE, **values) for seq, values in enumerate(planted)]
+    rows += [version(90, RUN_DATE, dt_nascimento_cliente=date(1940, 5, 5), vl_renda=20_000.0)]
     rows += [version(99, RUN_DATE, vl_renda=9999999.99, tp_pessoa="pf")]
     flagged = flag_anomalies(frame(spark, rows, CUSTOMER_VERSION), RUN_DATE, RUN_DATE).collect()
     ids = {row.seq for row in flagged}
-    assert set(range(len(planted))) <= ids and 99 not in ids
-    assert len(ids) - len(planted) <= 15
+    assert set(range(len(planted))) <= ids and ids.isdisjoint([90, 99])
+    assert len(ids) - len(planted) <= 5
 
 
-def test_anomalies_are_a_small_share_of_a_real_delivery(spark, large_dir):
-    delivered = [r for r in table(large_dir, "customer_versions") if r["dt_arquivo"] == RUN_DATE]
+def test_anomalies_of_a_real_delivery_are_those_that_stewards_find(spark, large_dir):
+    versions = table(large_dir, "customer_versions")
+    delivered = {row["seq"]: row for row in versions if row["dt_arquivo"] == RUN_DATE}
     flagged = learning.learned_quality_anomalies(spark, large_dir).collect()
-    assert 0 < len(flagged) < 0.05 * len(delivered)
-    assert {row.seq for row in flagged} <= {row["seq"] for row in delivered}
+    assert 0 < len(flagged) < 0.06 * len(delivered)
+
+    def odd_values(trait: str, column: str) -> set:
+        return {delivered[row.seq][column] for row in flagged if trait in row.odd_traits}
+
+    assert odd_values("age", "dt_nascimento_cliente") == {date(1900, 1, 1)}
+    assert odd_values("income", "vl_renda") == {9999999.99}
+    verdicts = {row["seq"]: row["implausible"] for row in table(large_dir, "version_reviews")}
+    reviewed = [verdicts[row.seq] for row in flagged if verdicts.get(row.seq) is not None]
+    assert sum(reviewed) / len(reviewed) > 0.75
+
+
+def test_a_fit_that_ends_on_the_iteration_limit_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(models, "ITERATION_LIMIT", 15)
+    with pytest.raises(RuntimeError, match="not converged"):
+        learning.learned_person_type(spark, sample_dir)
+
+
+def test_segments_that_stay_loose_are_reported(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr("lakeline.learning.segments.EXPECTED_DISTORTION", 0.6)
+    monkeypatch.setattr("lakeline.learning.segments.MAX_STARTS", 2)
+    learning.customer_segments(spark, sample_dir)
+    assert "the best of 2 starts" in caplog.text
