@@ -1,15 +1,33 @@
 """Offering each user their own views of one lake."""
 
+import hashlib
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeline.plans.access import entitlements, user_views, visibility
+from lakeline.functions.values import as_rows
+from lakeline.operators.ranking import count_per_key
+from lakeline.plans.access import entitlements, region_sizes, user_views, visibility
 from lakeline.plans.changes import current_state
 from lakeline.plans.geography import with_region
 from lakeline.plans.gold import aggregates, enriched
 from lakeline.plans.layers import drop_malformed_phone, normalise
+from lakeline.schema import PERSON_TYPE, REGION
+from lakeline.sources.catalog import identifier
+
+
+def view_name(user: str, table: str) -> str:
+    """``<user>_<table>``, with a digest of the user's name unless that is plain lower case.
+
+    The catalog ignores case while grants do not, so ``ana`` and ``ANA`` must not share a view.
+    """
+    if re.fullmatch("[a-z0-9]+", user):
+        return f"{user}_{table}"
+    readable = re.sub("[^a-z0-9]", "", user.lower())
+    return f"{readable}_{hashlib.sha256(user.encode()).hexdigest()[:16]}_{table}"
 
 
 def lake_tables(
@@ -26,6 +44,17 @@ def lake_tables(
     }
 
 
+def lake_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows per region of :func:`lake_tables`, from one pass over the current customers."""
+    groups = count_per_key(tables["silver"], [REGION, PERSON_TYPE], "customers")
+    customers, one = F.col("customers"), F.lit(1).cast("bigint")
+    rows = {"silver": customers, "gold_customers": customers, "gold_aggregates": one}
+    derived = groups.select(
+        REGION, as_rows([{"table_name": F.lit(name), "rows": n} for name, n in rows.items()])
+    )
+    return derived.unionByName(region_sizes({"bronze": tables["bronze"]}))
+
+
 class RoleViews:
     """A lake's tables together with the policy that says who sees what of them."""
 
@@ -38,23 +67,25 @@ class RoleViews:
         return user_views(self.tables, self.held, user)
 
     def publish(self, user: str) -> list[str]:
-        """Register the user's views in the session as ``<user>_<table>``, and return the names.
+        """Register the user's views in the session under :func:`view_name`, and return the names.
 
         A view that was published earlier and is no longer granted is withdrawn.
         """
         views, published = self.views_of(user), []
         for table in self.tables:
-            name = f"{user}_{table}"
-            quoted = "`" + name.replace("`", "``") + "`"
+            name = view_name(user, table)
             if table in views:
-                views[table].createOrReplaceTempView(quoted)
+                views[table].createOrReplaceTempView(identifier(name))
                 published.append(name)
             else:
                 self.held.sparkSession.catalog.dropTempView(name)
         return published
 
-    def run(self, users: Iterable[str] = ()) -> DataFrame:
-        """Publish the views of ``users``, and report how much every user can see of each table."""
+    def run(self, users: Iterable[str] = (), sizes: DataFrame | None = None) -> DataFrame:
+        """Publish the views of ``users``, and report how much every user can see of each table.
+
+        ``sizes`` may give the tables' rows per region, where that is cheaper than counting each.
+        """
         for user in users:
             self.publish(user)
-        return visibility(self.tables, self.held)
+        return visibility(self.tables, self.held, sizes)

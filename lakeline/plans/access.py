@@ -123,25 +123,27 @@ def _covers(everything: str, regions: str) -> Column:
     return F.col(everything) | F.array_contains(regions, F.col(REGION)).eqNullSafe(True)
 
 
-def visibility(tables: Mapping[str, DataFrame], held: DataFrame) -> DataFrame:
+def region_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``rows`` of each table in each region."""
+    counts = [
+        count_per_key(table, [REGION], "rows").withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def visibility(
+    tables: Mapping[str, DataFrame], held: DataFrame, sizes: DataFrame | None = None
+) -> DataFrame:
     """For every user and granted table, the rows in their view and those with sensitive values.
 
-    Each table is counted once per region, so the cost does not grow with the number of users.
+    Only the :func:`region_sizes` are needed, so the cost does not grow with the number of users.
     """
-    sizes = reduce(
-        DataFrame.unionByName,
-        [
-            count_per_key(table, [REGION], "rows").withColumns(
-                {
-                    "table_name": F.lit(name),
-                    "has_sensitive": F.lit(any(c in SENSITIVE for c in table.columns)),
-                }
-            )
-            for name, table in tables.items()
-        ],
-    )
+    sizes = region_sizes(tables) if sizes is None else sizes
     rights = _table_rights(held.where(F.col("table_name").isin(list(tables))))
-    sees_sensitive = F.col("has_sensitive") & _covers("all_sensitive", "sensitive_regions")
+    sensitive = [name for name, table in tables.items() if set(table.columns) & set(SENSITIVE)]
+    has_sensitive = F.col("table_name").isin(sensitive)
+    sees_sensitive = has_sensitive & _covers("all_sensitive", "sensitive_regions")
     return rights.join(sizes, "table_name", "left").groupBy(*USER_TABLE).agg(
         total_where(_covers("all_rows", "regions"), F.col("rows")).alias("visible_rows"),
         total_where(sees_sensitive, F.col("rows")).alias("sensitive_rows"),

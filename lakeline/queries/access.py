@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeline.jobs.views import RoleViews, lake_tables
+from lakeline.jobs.views import RoleViews, lake_sizes, lake_tables
 from lakeline.plans import access
 from lakeline.plans.changes import current_state, timeline
 from lakeline.plans.geography import with_region
@@ -155,7 +155,7 @@ def role_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one user's views of the lake, and report how much every user can see."""
     source = full_load(spark, data_dir), customer_changes(spark, data_dir)
     tables = lake_tables(*source, cities(spark, data_dir), RUN_DATE)
-    return RoleViews(tables, *_policy(spark, data_dir)).run([OPERATIONS_USER])
+    return RoleViews(tables, *_policy(spark, data_dir)).run([OPERATIONS_USER], lake_sizes(tables))
 
 
 VISIBILITY_SQL = f"""

@@ -71,6 +71,19 @@ def test_a_withdrawn_grant_withdraws_the_published_view(spark):
     assert spark.catalog.tableExists("tess_bronze") and not spark.catalog.tableExists("tess_silver")
 
 
+@pytest.mark.parametrize("users", [["ana", "ANA", "Ana", "a`na"], ["Ana", "a`na", "ANA", "ana"]])
+def test_users_who_differ_only_in_case_keep_their_own_views(spark, users):
+    grants = [("user", "ana", "silver", "Serra", False), ("user", "ANA", "silver", None, True)]
+    views = policy(spark, grants)
+    names = {user: views.publish(user) for user in users}
+    assert (names["ana"], names["Ana"], names["a`na"]) == (["ana_silver"], [], [])
+    seen = {
+        user: spark.table(*names[user]).agg(F.count("*"), F.count("num_telefone_cliente")).first()
+        for user in ("ana", "ANA")
+    }
+    assert seen == {"ana": (1, 0), "ANA": (3, 3)}
+
+
 def test_a_column_added_later_stays_hidden(spark):
     changes = frame(spark, [change(1, 1)], CUSTOMER_CHANGE).withColumn("passport", F.lit("X"))
     assert "passport" not in only_columns(changes).columns
