@@ -28,7 +28,14 @@ from lakeline.operators.rules import (
 from lakeline.operators.totals import add_up, total_where
 from lakeline.plans.geography import with_region
 from lakeline.plans.history import keyed
-from lakeline.plans.layers import days_within, delivery_dates, silver_spans
+from lakeline.plans.layers import (
+    days_within,
+    delivery_dates,
+    drop_malformed_phone,
+    latest_versions,
+    rename_phone,
+    silver_spans,
+)
 from lakeline.schema import (
     BIRTH_DATE,
     CITY_NAME,
@@ -126,11 +133,18 @@ def with_run_time(metrics: DataFrame, run_time: datetime) -> DataFrame:
     return metrics.withColumn("dt_referencia", instant(run_time))
 
 
-def metrics_by_layer(layers: dict[str, DataFrame], as_of: date) -> DataFrame:
-    """One row of metrics for each named layer that has rows."""
+def metrics_by_layer(versions: DataFrame, as_of: date) -> DataFrame:
+    """One row of metrics for the bronze and one for the silver of ``versions``, if there are any.
+
+    Silver's rows are reduced to their results before they are ranked, so no text is shuffled.
+    """
+    bronze = rename_phone(versions)
+    cleaned = quality_report(drop_malformed_phone(bronze), as_of)
+    results = cleaned.select(KEY, *VERSION_ORDER, VERDICT, SCORE, *PASS_RATES.values())
+    reports = {"bronze": quality_report(bronze, as_of), "silver": latest_versions(results)}
     metrics = [
-        quality_metrics(quality_report(rows, as_of)).select(F.lit(name).alias("layer"), "*")
-        for name, rows in layers.items()
+        quality_metrics(report).select(F.lit(name).alias("layer"), "*")
+        for name, report in reports.items()
     ]
     return reduce(DataFrame.unionByName, metrics).where(F.col("total_registros") > 0)
 

@@ -64,8 +64,7 @@ QUALITY_REPORT_SQL = f"SELECT * EXCLUDE (seq) FROM {judged(SILVER)}"
 
 def quality_metrics_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of bronze beside those of silver: what cleaning fixes and what it hides."""
-    layers = {"bronze": rename_phone(versions(spark, data_dir)), "silver": silver(spark, data_dir)}
-    return quality.metrics_by_layer(layers, RUN_DATE)
+    return quality.metrics_by_layer(versions(spark, data_dir), RUN_DATE)
 
 
 QUALITY_METRICS_BY_LAYER_SQL = f"""
