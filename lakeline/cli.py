@@ -16,21 +16,23 @@ from lakeline.functions.dates import today
 from lakeline.jobs.analysis import run_analysis
 from lakeline.jobs.etl import Layers, layer_table, run_etl
 from lakeline.jobs.quality import quarantine_customers, quarantine_lines, run_quality
+from lakeline.jobs.repair import run_repair
 from lakeline.jobs.replication import run_compaction, run_full_load
 from lakeline.jobs.views import RoleViews
 from lakeline.plans.analytics import RANKING_SIZE
 from lakeline.session import job_session
+from lakeline.sources.catalog import publish
 from lakeline.sources.csv_files import read_lines
 from lakeline.sources.database import DatabaseTable
-from lakeline.sources.streams import file_stream
 from lakeline.sources.versioned import VersionedTable
 from lakeline.streaming.bursts import EditBursts
-from lakeline.streaming.landing import land
+from lakeline.streaming.landing import land_files
 from lakeline.streaming.metrics import DailyQuality, HourlyOperations, RunningRanking
 from lakeline.streaming.refresh import Lake
 from lakeline.streaming.regional_totals import RegionalTotals
 from lakeline.streaming.silver import StreamingEtl
 
+# How much of a result is shown. ``--output`` stores all of it.
 SHOWN_ROWS = 50
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -49,10 +51,13 @@ OPTIONS = {
     "top": {"type": int, "default": RANKING_SIZE, "help": "length of the ranking"},
     "ranking": {"help": "folder of the ranking table"},
     "metrics": {"help": "folder of the quality metrics table"},
+    "metrics-table": {"default": None, "help": "catalog name under which to publish the metrics"},
     "all-dates": {"action": "store_true", "default": False, "help": "measure every snapshot"},
     "accepted": {"help": "folder of the table of accepted records"},
     "quarantine": {"help": "folder of the table of rejected lines or records"},
     "lake": {"help": "root folder of the lake"},
+    "catalog": {"default": None, "help": "prefix of the lake's catalog names, such as 'lake.'"},
+    "findings": {"help": "folder of the table of findings"},
     "url": {"help": "JDBC URL of the source database"},
     "table": {"help": "the customer table in the source database"},
     "key": {"default": schema.KEY, "help": "its integer primary key, quoted if need be"},
@@ -80,15 +85,18 @@ def etl(spark: SparkSession, args: Namespace) -> None:
     run_etl(spark, args.csv, Layers(bronze, silver), args.run_date, args.append)
 
 
-def analysis(spark: SparkSession, args: Namespace) -> None:
+def analysis(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the most updated customers and the mean age."""
-    run_analysis(spark, args.csv, args.run_date, args.top)
+    return run_analysis(spark, args.csv, args.run_date, args.top)
 
 
 def quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure silver and publish its quality metrics."""
     metrics = VersionedTable(spark, args.metrics)
-    return run_quality(layer_table(spark, args.silver), metrics, args.run_time, args.all_dates)
+    result = run_quality(layer_table(spark, args.silver), metrics, args.run_time, args.all_dates)
+    if args.metrics_table:
+        publish({args.metrics_table: metrics})
+    return result
 
 
 def check_silver(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -134,21 +142,27 @@ def full_load(spark: SparkSession, args: Namespace) -> None:
 
 def land_changes(spark: SparkSession, args: Namespace) -> None:
     """Land a source table's captured changes in the lake."""
-    log = Lake(spark, args.lake).bronze[args.source_table]
-    land(file_stream(spark, args.changes, log.change_schema), log, args.every).awaitTermination()
+    log = Lake(spark, args.lake, args.catalog).bronze[args.source_table]
+    land_files(args.changes, log, args.every).awaitTermination()
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite a source table's landed changes into fewer files."""
-    return run_compaction(Lake(spark, args.lake).bronze[args.source_table])
+    return run_compaction(Lake(spark, args.lake, args.catalog).bronze[args.source_table])
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge new changes into silver, then rebuild gold."""
-    lake = Lake(spark, args.lake)
+    """Merge new changes into silver, rebuild gold and publish both."""
+    lake = Lake(spark, args.lake, args.catalog)
     lake.refresh(lake.first_load(), spark.read.parquet(args.cities), args.run_date)
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare silver with all of bronze, and mend the customers that differ."""
+    lake, findings = Lake(spark, args.lake), VersionedTable(spark, args.findings)
+    return run_repair(lake.silver, lake.first_load(), lake.bronze["customer"].read(), findings)
+
+
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one running figure up to date from the landed changes."""
     lake, path = Lake(spark, args.lake), f"{args.lake}/gold/{args.figure}"
@@ -194,18 +208,19 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 JOBS = {
     etl: "csv bronze silver bronze-table silver-table run-date append",
     analysis: "csv run-date top",
-    quality: "silver metrics run-time all-dates",
+    quality: "silver metrics metrics-table run-time all-dates",
     check_silver: "silver accepted quarantine run-date",
     check_csv: "csv accepted quarantine",
     stream_etl: "csv bronze silver run-date every",
     stream_ranking: "bronze ranking top every",
     full_load: "lake url table key properties connections run-date",
-    land_changes: "lake source-table changes every",
-    compact: "lake source-table",
-    refresh: "lake cities run-date",
+    land_changes: "lake catalog source-table changes every",
+    compact: "lake catalog source-table",
+    refresh: "lake catalog cities run-date",
+    repair: "lake findings",
     monitor: "lake figure cities run-date every",
-    views: "lake cities members grants user view output",
-    query: "name data output",
+    views: "lake cities members grants user view",
+    query: "name data",
 }
 
 
@@ -221,7 +236,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def parser() -> ArgumentParser:
-    """One subcommand per job, with the options that ``JOBS`` lists for it."""
+    """One subcommand per job, with its options in ``JOBS`` and ``--output`` for a result."""
     root = ArgumentParser(prog="lakeline", description="Jobs of the customer data lake.")
     commands = root.add_subparsers(dest="command", required=True, metavar="JOB")
     for job, options in JOBS.items():
@@ -229,7 +244,8 @@ def parser() -> ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job, output=None)
         command.add_argument("--job-name", default=f"lakeline-{name}", help="name of the Spark job")
-        for option in options.split():
+        has_result = inspect.signature(job).return_annotation is DataFrame
+        for option in options.split() + ["output"] * has_result:
             command.add_argument(
                 f"--{option}", required="default" not in OPTIONS[option], **OPTIONS[option]
             )

@@ -29,7 +29,7 @@ from lakeline.schema import (
     VERSION_ORDER,
     record,
 )
-from lakeline.session import materialize
+from lakeline.session import materialize, work_folder
 from lakeline.sources.partitioned import PartitionedTable
 from lakeline.sources.versioned import MergeTable
 
@@ -106,7 +106,7 @@ class UpsertedSilver:
     """A single silver table that deliveries are merged into, instead of a snapshot per date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, [KEY], latest_versions)
+        self.table = MergeTable(spark, path, [KEY], latest_versions, sorted_by_key=True)
 
     def read(self) -> DataFrame:
         """The latest version of each customer so far."""
@@ -144,7 +144,13 @@ class UpsertedSilver:
         """Merge all deliveries in order into the empty table, and report what each changed."""
         if self.table.exists():
             raise FileExistsError(f"{self.table.folder.path} already holds a table")
-        deliveries = [delivered_on(versions, [value]) for value in delivery_dates(versions)]
+        # Split by delivery once, so that each merge reads only its own files.
+        spark = versions.sparkSession
+        split = PartitionedTable(
+            spark, work_folder(spark, "deliveries"), versions.schema, [DELIVERY_DATE]
+        )
+        split.append(versions)
+        deliveries = [split.read(dt_arquivo=value) for value in split.stored_partitions()]
         outcomes = reduce(DataFrame.unionByName, map(self.upsert, deliveries or [versions]))
         counts = [F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES]
         size = F.sum("inserted").over(Window.orderBy(DELIVERY_DATE))

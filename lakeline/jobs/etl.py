@@ -61,12 +61,17 @@ def run_etl(
     the date's bronze rows instead, for feeds that deliver several times a day. Either way silver
     is built from the stored bronze partition: the CSV is parsed once, and silver keeps one row
     per customer and date.
+
+    Files without any record are taken for a failed export: rather than empty a date that has
+    rows, the load fails.
     """
     run_date = run_date or today()
     bronze = to_bronze(read_csv(spark, csv_path, CUSTOMER), run_date)
     if append:
         layers.bronze.append(bronze)
     else:
+        if stamp(run_date) in layers.bronze.stored_partitions() and bronze.isEmpty():
+            raise ValueError(f"{csv_path} has no records to replace those of {run_date} with")
         layers.bronze.replace_partitions(bronze)
     layers.silver.replace_partitions(to_silver(layers.bronze.read(anomesdia=stamp(run_date))))
     layers.register([stamp(run_date)])

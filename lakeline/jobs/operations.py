@@ -1,12 +1,11 @@
 """Keeping gold's operational metrics up to date without reading all of bronze again."""
 
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lakeline.plans.gold import operations
-from lakeline.sources.change_log import files_per_day, on_days
+from lakeline.sources.change_log import ChangeLog, on_days
 from lakeline.sources.folders import Journal
 from lakeline.sources.versioned import VersionedTable
 
@@ -14,24 +13,27 @@ from lakeline.sources.versioned import VersionedTable
 class DailyOperations(VersionedTable):
     """Inserts, updates, deletes, keys touched and replays per source table and day.
 
-    Distinct counts cannot be added to, so a day is counted as a whole. But bronze only grows, so
-    a day needs counting again only if it has more files than it had then.
+    Distinct counts cannot be added to, so a day is counted as a whole. But only the days that
+    new landings have touched are counted again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._counted = Journal(self.folder / "_counted")
 
-    def update(self, landed: Mapping[str, DataFrame]) -> list[str]:
-        """Count the days on which the ``landed`` changes of any table grew, and return them."""
+    def update(self, logs: Sequence[ChangeLog]) -> list[str]:
+        """Count the days on which changes of any of ``logs`` have landed, and return them."""
         number, counted = self._counted.newest()
-        files = sum(map(files_per_day, landed.values()), Counter())
-        days = sorted(files - Counter(counted))
-        if landed and (days or not self.exists()):
-            rows = operations({name: log.where(on_days(days)) for name, log in landed.items()})
+        counted, days = dict(counted or {}), set()
+        for log in logs:
+            landings = log.days_landed(first := counted.get(log.source_table, 0))
+            counted[log.source_table] = first + len(landings)
+            days.update(*landings)
+        if logs and (days or not self.exists()):
+            rows = operations({log.source_table: log.read_days(days) for log in logs})
             if self.exists():
                 rows = rows.unionByName(self.read().where(~on_days(days)))
             # A stop between these two only means that the same days are counted once more.
             self.replace(rows)
-            self._counted.add(number + 1, files)
-        return days
+            self._counted.add(number + 1, counted)
+        return sorted(days)

@@ -69,11 +69,6 @@ class Replica:
         return changes.select(*CHANGE_ORDER, "op", *payload(changes))
 
 
-def read_evolving(spark: SparkSession, path: str) -> DataFrame:
-    """Change files whose layouts may differ. A column is null in the files that lack it."""
-    return spark.read.option("mergeSchema", True).parquet(path)
-
-
 def capture_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:
     """``changes`` as ``count`` batches in capture order, each covering an equal stretch of time."""
     captured = F.col("captured_ts")
@@ -93,9 +88,7 @@ def run_compaction(log: ChangeLog) -> DataFrame:
     """Compact ``log`` and report each day's rows and files before and after."""
 
     def contents(when: str) -> DataFrame:
-        return log.read(file_column="file").groupBy(CHANGE_DATE).agg(
-            F.count("*").alias(f"rows_{when}"), F.count_distinct("file").alias(f"files_{when}")
-        )
+        return log.rows_and_files().toDF(CHANGE_DATE, f"rows_{when}", f"files_{when}")
 
     before = contents("before")
     log.compact()

@@ -184,13 +184,14 @@ def sequence_anomalies(full_load: DataFrame, changes: DataFrame, key: str = KEY)
     )
 
 
-def headers(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def headers(feeds: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     """Several tables' changes as one log of headers, with ``source_table`` and ``primary_key``."""
     parts = [
         changes.select(
             F.lit(table).alias(SOURCE_TABLE),
             F.col(PRIMARY_KEYS[table]).alias("primary_key"),
             *CHANGE_HEADER.names,
+            *extra,
         )
         for table, changes in feeds.items()
     ]

@@ -10,7 +10,7 @@ from lakeline.functions.dates import day
 from lakeline.functions.text import PHONE_PATTERN, canonical_email, valid_phone
 from lakeline.functions.values import as_rows, finite
 from lakeline.operators.joins import look_up
-from lakeline.operators.ranking import count_per_key, latest
+from lakeline.operators.ranking import latest
 from lakeline.operators.sequences import with_next
 from lakeline.plans.analytics import AGE, MEAN_AGE, UPDATES, with_age
 from lakeline.plans.changes import (
@@ -36,6 +36,7 @@ from lakeline.schema import (
     CONTACT_KEY,
     COUNTRY,
     CUSTOMER,
+    DELIVERIES,
     EMAIL,
     HOUSE_NUMBER,
     INCOME,
@@ -102,9 +103,19 @@ def aggregates_with_subtotals(customers: DataFrame) -> DataFrame:
 
 
 def operations(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Inserts, updates, deletes, keys touched and replays per source table and day of change."""
-    log = headers(feeds).withColumn(CHANGE_DATE, change_date())
-    changes = count_per_key(log, [SOURCE_TABLE, CHANGE_DATE, "primary_key", "change_id", "op"], "n")
+    """Inserts, updates, deletes, keys touched and replays per source table and day of change.
+
+    A row counts as one delivery, unless its feed says otherwise in ``num_deliveries``.
+    """
+    counted = {
+        table: log if DELIVERIES in log.columns else log.withColumn(DELIVERIES, F.lit(1))
+        for table, log in feeds.items()
+    }
+    changes = (
+        headers(counted, DELIVERIES)
+        .groupBy(SOURCE_TABLE, change_date(), "primary_key", "change_id", "op")
+        .agg(F.sum(DELIVERIES).alias("n"))
+    )
     return changes.groupBy(SOURCE_TABLE, CHANGE_DATE).agg(
         *operation_counts(F.lit(1)),
         F.count_distinct("primary_key").alias("keys_touched"),
@@ -158,10 +169,15 @@ def contact_directory(customers: DataFrame, contact_changes: DataFrame) -> DataF
     ``is_principal`` marks the values in the customer's own record, and ``num_contacts`` counts
     the live contacts that hold the value.
     """
+    return directory_of_live_contacts(customers, live_contacts(contact_changes), contact_changes)
+
+
+def directory_of_live_contacts(
+    customers: DataFrame, contacts: DataFrame, like: DataFrame
+) -> DataFrame:
+    """:func:`contact_directory` of live ``contacts``, whose hot owners are sought in ``like``."""
     owners = customers.select(KEY, F.lit(True).alias("has_owner"))
-    contacts = look_up(
-        live_contacts(contact_changes), owners, KEY, spread_by=CONTACT_KEY, like=contact_changes
-    )
+    contacts = look_up(contacts, owners, KEY, spread_by=CONTACT_KEY, like=like)
     values = [
         {"tp_contato": F.lit(kind), "ds_contato": F.col(name)}
         for kind, name in (("TELEFONE", "phone"), ("EMAIL", "email"))

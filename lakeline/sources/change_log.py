@@ -1,115 +1,243 @@
-"""The bronze history of one replicated table: every change, partitioned by table and date."""
+"""The bronze history of one replicated table: every change, partitioned by table and date.
 
-import re
+Under ``source_table=<name>``, arrivals are kept apart from what compaction makes of them:
+
+- ``arrivals/part=<number>/change_date=<day>`` is what one landing brought. Streams read these
+  folders, which appear whole and never change.
+- ``compacted/part=<id>/change_date=<day>`` is a day in few files, with one row per change.
+
+The table consists of the newest compacted folder of each day and of the landings since. Its
+catalog entry has exactly those folders as partitions, so any reader gets the same files.
+"""
+
+import itertools
 import uuid
 from collections import Counter
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Collection, Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from lakeline.operators.ranking import latest_per_key
 from lakeline.operators.skew import find_hot_keys
-from lakeline.schema import CHANGE_DATE, CHANGE_SCHEMAS, record
+from lakeline.plans.changes import change_date
+from lakeline.schema import CHANGE_DATE, CHANGE_SCHEMAS, DELIVERIES, record, widened
+from lakeline.sources.catalog import identifier, literal
 from lakeline.sources.folders import Folder, Journal
 from lakeline.sources.streams import file_stream
 
 # The size that compaction aims at.
 FILE_BYTES = 128 * 2**20
 
+ARRIVALS, COMPACTED, PART = "arrivals", "compacted", "part"
+
+# How Spark names the folder of the changes without a time.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Part(NamedTuple):
+    """The folder of one day in one landing or compaction."""
+
+    area: str
+    name: str
+    day: str
+
+    def folder(self, log: Folder) -> Folder:
+        return log / self.area / f"{PART}={self.name}" / f"{CHANGE_DATE}={self.day}"
+
 
 class ChangeLog:
-    """The folder ``source_table=<name>`` of bronze, with one partition per day of change.
+    """One source table's folder in bronze. ``name`` is its table in the catalog, if it has one.
 
-    Landed files are never altered, because downstream streams track them by name. Compaction
-    writes a copy of a day beside them, which :meth:`read` prefers for as long as it is complete.
+    One job may land while one other compacts. The file system must rename folders atomically.
     """
 
     def __init__(
-        self, spark: SparkSession, bronze: str, source_table: str, schema: StructType | None = None
+        self, spark: SparkSession, bronze: str, source_table: str, name: str | None = None
     ):
         self.spark = spark
         self.source_table = source_table
-        self.change_schema = schema or CHANGE_SCHEMAS[source_table]
-        self.schema = record(self.change_schema, change_date=DateType())
+        self.name = name
         self.folder = Folder(spark, bronze) / f"source_table={source_table}"
-        self._copies = self.folder / "_compacted"
-        self._journal = Journal(self._copies / "_journal")
+        self._arrivals = self.folder / ARRIVALS
+        self._layouts = Journal(self.folder / "_layouts")
+        self._compactions = Journal(self.folder / "_compactions")
+
+    @property
+    def change_schema(self) -> StructType:
+        """The source's declared columns, and those that have arrived since."""
+        layout = self._layouts.newest()[1]
+        return StructType.fromJson(layout) if layout else CHANGE_SCHEMAS[self.source_table]
+
+    def append(self, changes: DataFrame, landing: int) -> None:
+        """Store ``changes`` unchanged as the next landing, counted from 0, unless it is stored."""
+        target = self._arrivals / f"{PART}={landing}"
+        if landing >= self._compacted()[0] and not target.exists():
+            number, known = self._layouts.newest()[0], self.change_schema
+            # The layout is recorded first, so no reader meets a column that it cannot know of.
+            if (layout := widened(known, changes.schema)) != known:
+                self._layouts.add(number + 1, layout.jsonValue())
+            draft = self._arrivals / f"_{uuid.uuid4().hex}"
+            changes.select("*", change_date()).write.partitionBy(CHANGE_DATE).parquet(draft.path)
+            draft.rename_to(target)
+        self.publish()
 
     def stream(self, **options: object) -> DataFrame:
-        """The landed changes as a stream, which may be started before any has landed."""
-        self.folder.create()
-        return file_stream(self.spark, self.folder.path, self.schema, **options)
-
-    def landed(self) -> DataFrame:
-        """The changes exactly as the source sent them, with the replays that compaction drops."""
-        return self.spark.read.schema(self.schema).parquet(self.folder.path)
-
-    def read(self, file_column: str | None = None) -> DataFrame:
-        """The changes stored now. ``file_column`` adds the file that each row comes from."""
-        landed = self.landed()
-        copies = self._complete_copies(self._journal.newest()[1] or {}, landed)
-        parts = [landed]
-        if copies:
-            folders = [f"{self._copies.path}/{run}/{CHANGE_DATE}={d}" for d, run in copies.items()]
-            reader = self.spark.read.schema(self.schema).option("basePath", self._copies.path)
-            parts = [landed.where(~on_days(copies)), reader.parquet(*folders)]
-        extra = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
-        return reduce(DataFrame.unionByName, [p.select(*self.schema.names, *extra) for p in parts])
-
-    def compact(self) -> list[date]:
-        """Rewrite the days that gained files into few large ones, without replayed changes.
-
-        The copies take effect together, once all are written. A day on which a late change lands
-        afterwards is read from its landed files again until the next compaction. Returns the
-        days that were rewritten.
+        """The arrivals as a stream, with today's columns. It may start before any has landed."""
+        self._arrivals.create()
+        schema = record(self.change_schema, part=StringType(), change_date=DateType())
+        return file_stream(self.spark, self._arrivals.path, schema, **options).drop(PART)
+
+    def read(self) -> DataFrame:
+        """The changes stored now, with the replays that have not been compacted away."""
+        return self._scan(self.parts()).drop(DELIVERIES, "_file")
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The changes of ``days``, each row with the number of deliveries that it stands for."""
+        return self._scan([part for part in self.parts() if part.day in days]).drop("_file")
+
+    def rows_and_files(self) -> DataFrame:
+        """How many rows and files each day consists of now."""
+        days = self._scan(self.parts()).groupBy(CHANGE_DATE)
+        return days.agg(F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
+
+    def days_landed(self, first: int) -> list[list[str]]:
+        """The days that each landing from number ``first`` on has touched."""
+        folders = (self._arrivals / f"{PART}={number}" for number in itertools.count(first))
+        landings = itertools.takewhile(Folder.exists, folders)
+        return [[name.partition("=")[2] for name in folder.names()] for folder in landings]
+
+    def parts(self) -> list[Part]:
+        """The folders that make up the table."""
+        return self._contents()[1]
+
+    def compact(self) -> list[str]:
+        """Rewrite the days touched since the last compaction into few files, without replays.
+
+        The new files take effect together, once all are written. Returns the days.
+        """
+        number = self._compactions.newest()[0]
+        landings, parts = self._contents()
+        days = sorted({part.day for part in parts if part.area == ARRIVALS})
+        if landings > self._compacted()[0]:
+            runs = self._compacted()[1] | dict.fromkeys(days, run := uuid.uuid4().hex)
+            if days:
+                files = self._once_each_in_files([part for part in parts if part.day in days])
+                target = self.folder / COMPACTED / f"{PART}={run}"
+                files.write.partitionBy(CHANGE_DATE).parquet(target.path)
+            self._compactions.add(number + 1, {"landings": landings, "runs": runs})
+        self.publish()
+        return days
+
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may remove, once every stream and refresh has taken it."""
+        landings, runs = self._compacted()
+        arrived = (name.partition("=")[2] for name in self._arrivals.names())
+        folders = [self._arrivals / f"{PART}={n}" for n in arrived if int(n) < landings]
+        for run in (compacted := self.folder / COMPACTED).names():
+            for day in (compacted / run).names():
+                if runs.get(day.partition("=")[2]) != run.partition("=")[2]:
+                    folders.append(compacted / run / day)
+        return [folder.path for folder in folders]
+
+    def publish(self) -> None:
+        """Give the catalog table the columns and the partitions that the table has now.
+
+        Partitions are added before others are dropped, so in between a reader may meet replays
+        but never misses a change.
         """
-        number, known = self._journal.newest()
-        landed = self.landed()
-        complete = self._complete_copies(known or {}, landed)
-        stale = {d: files for d, files in files_per_day(landed).items() if d not in complete}
-        if stale:
-            run = f"run={uuid.uuid4().hex}"
-            files = self._once_each_in_files(landed.where(on_days(stale)), stale)
-            files.write.partitionBy(CHANGE_DATE).parquet(f"{self._copies.path}/{run}")
-            fresh = {d: {"run": run, "landed_files": count} for d, count in stale.items()}
-            self._journal.add(number + 1, {**(known or {}), **fresh})
-        return sorted(map(date.fromisoformat, stale))
-
-    def _once_each_in_files(self, changes: DataFrame, landed_files: dict[str, int]) -> DataFrame:
+        if self.name is None:
+            return
+        self._declare_columns()
+        shown = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        # Listed after the catalog, so that a landing made meanwhile is not taken for an old one.
+        parts = {f"{CHANGE_DATE}={part.day}/{PART}={part.name}": part for part in self.parts()}
+        if added := [key for key in parts if key not in shown]:
+            folders = (literal(parts[key].folder(self.folder).path) for key in added)
+            clauses = (f"{_partition(key)} LOCATION {at}" for key, at in zip(added, folders))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        if dropped := [_partition(key) for key in shown if key not in parts]:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(dropped)}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _declare_columns(self) -> None:
+        layout = self.change_schema
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} "
+            f"({layout.toDDL()}, {CHANGE_DATE} DATE, {PART} STRING) USING parquet "
+            f"PARTITIONED BY ({CHANGE_DATE}, {PART}) LOCATION {literal(self.folder.path)}"
+        )
+        declared = self.spark.table(self.name).columns
+        for field in layout:
+            if field.name not in declared:
+                column = f"{identifier(field.name)} {field.dataType.simpleString()}"
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {column}")
+
+    def _compacted(self) -> tuple[int, dict[str, str]]:
+        """How many landings have been compacted, and which run holds each day."""
+        state = self._compactions.newest()[1]
+        return (state["landings"], state["runs"]) if state else (0, {})
+
+    def _contents(self) -> tuple[int, list[Part]]:
+        """The number of landings so far, and the parts of the table after the last of them."""
+        first, runs = self._compacted()
+        landed = self.days_landed(first)
+        parts = [Part(COMPACTED, run, day) for day, run in runs.items()]
+        parts += [Part(ARRIVALS, str(first + n), d) for n, days in enumerate(landed) for d in days]
+        return first + len(landed), parts
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        schema = record(self.change_schema, change_date=DateType(), **{DELIVERIES: LongType()})
+        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        scans = [self.spark.range(0).select(*nothing, F.lit("").alias("_file"))]
+        for area, members in itertools.groupby(parts, lambda part: part.area):
+            reader = self.spark.read.schema(schema).option("basePath", (self.folder / area).path)
+            rows = reader.parquet(*(part.folder(self.folder).path for part in members))
+            scans.append(rows.select(*schema.names, F.col("_metadata.file_path").alias("_file")))
+        return reduce(DataFrame.unionByName, scans[1:] or scans).fillna({DELIVERIES: 1})
+
+    def _once_each_in_files(self, parts: list[Part]) -> DataFrame:
         """Divide each day by its size, but never into more files than it had, and drop replays.
 
         Copies of a change go to the same file, so one shuffle does both.
         """
+        sizes, counts = Counter(), Counter()
+        for part in parts:
+            size, count = part.folder(self.folder).usage()
+            sizes[part.day] += size
+            counts[part.day] += count
+        files = {day: min(size // FILE_BYTES + 1, counts[day]) for day, size in sizes.items()}
+
+        def once_each(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows.groupBy(*keys, "change_id").agg(
+                F.max_by("row", F.struct("row.captured_ts")).alias("row"),
+                F.sum(DELIVERIES).alias(DELIVERIES),
+            )
+
+        row = F.struct(*self.change_schema.names).alias("row")
+        changes = self._scan(parts).select(CHANGE_DATE, "change_id", row, DELIVERIES)
         if find_hot_keys(changes, ["change_id"], ["change_id"]) is not None:
             # Too many copies of one change for a task, so those are combined map-side first.
-            changes = changes.dropDuplicates([CHANGE_DATE, "change_id"])
-        sizes = {d: (self.folder / f"{CHANGE_DATE}={d}").size() for d in landed_files}
-        files = {d: min(sizes[d] // FILE_BYTES + 1, count) for d, count in landed_files.items()}
+            changes = once_each(changes, CHANGE_DATE)
         of_day = F.create_map(*[F.lit(part) for pair in files.items() for part in pair])
-        file_no = F.pmod(F.xxhash64("change_id"), of_day[F.col(CHANGE_DATE).cast("string")])
-        file = [CHANGE_DATE, "_file_no"]
-        placed = changes.withColumn("_file_no", file_no).repartition(sum(files.values()), *file)
-        return latest_per_key(placed, [*file, "change_id"], ["captured_ts"]).drop("_file_no")
+        placed = changes.withColumn("file", F.pmod(F.xxhash64("change_id"), of_day[_day_name()]))
+        placed = placed.repartition(sum(files.values()), CHANGE_DATE, "file")
+        return once_each(placed, CHANGE_DATE, "file").select("row.*", DELIVERIES, CHANGE_DATE)
 
-    @staticmethod
-    def _complete_copies(known: dict, landed: DataFrame) -> dict[str, str]:
-        """The run that holds each day's copy, for the days where no file has landed since."""
-        files = files_per_day(landed) if known else {}
-        return {d: copy["run"] for d, copy in known.items() if copy["landed_files"] >= files[d]}
 
+def on_days(days: Iterable[str]) -> Column:
+    """Whether the day of change is among ``days``."""
+    return _day_name().isin(list(days))
 
-def files_per_day(landed: DataFrame) -> Counter:
-    """The number of files in each ``yyyy-MM-dd`` day, which grows whenever a change lands there."""
-    # All names in one call to the JVM, where DataFrame.inputFiles makes one for each file.
-    strings = getattr(landed.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    paths = strings.join("\n", landed._jdf.inputFiles())
-    return Counter(re.findall(rf"/{CHANGE_DATE}=([0-9-]+)/[^/\n]+$", paths, re.MULTILINE))
 
+def _day_name() -> Column:
+    return F.coalesce(F.col(CHANGE_DATE).cast("string"), F.lit(NO_DAY))
 
-def on_days(days: Iterable[str]) -> Column:
-    """Whether the day of change is among ``days``. In bronze this selects whole partitions."""
-    return F.col(CHANGE_DATE).cast("string").isin(list(days))
+
+def _partition(path: str) -> str:
+    """``column=value/column=value`` as a partition in SQL."""
+    pairs = (step.split("=") for step in path.split("/"))
+    values = (f"{name} = {'NULL' if value == NO_DAY else literal(value)}" for name, value in pairs)
+    return f"PARTITION ({', '.join(values)})"

@@ -25,14 +25,20 @@ class Folder:
         """Whether the folder exists, or the entry ``name`` in it."""
         return self._files.exists(self._location(name))
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._location()).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The bytes and the number of all files in and below the folder."""
+        summary = self._files.getContentSummary(self._location())
+        return summary.getLength(), summary.getFileCount()
 
     def create(self) -> None:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._location())
 
+    def rename_to(self, target: "Folder") -> None:
+        """Give the folder another path, which must be free."""
+        if target.exists() or not self._files.rename(self._location(), target._location()):
+            raise FileExistsError(f"{target.path} was written by another job")
+
     def names(self) -> list[str]:
         """The visible entries, sorted. A folder that does not exist has none."""
         if not self.exists():

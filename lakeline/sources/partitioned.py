@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeline.functions.dates import stamp
+from lakeline.sources.catalog import literal
 from lakeline.sources.folders import Folder
 from lakeline.sources.streams import file_stream
 
@@ -75,14 +76,14 @@ class PartitionedTable:
         """Declare the catalog table, unless it exists. It starts with no partitions."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_quoted(self.path)}"
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {literal(self.path)}"
         )
 
     def register(self, partitions: Iterable[Sequence[object]]) -> None:
         """Make partitions, each a tuple of values, visible to readers of the catalog table."""
         clauses = [
             "PARTITION ({})".format(
-                ", ".join(f"{c} = {_quoted(v)}" for c, v in zip(self.partition_by, values))
+                ", ".join(f"{c} = {literal(v)}" for c, v in zip(self.partition_by, values))
             )
             for values in partitions
         ]
@@ -101,7 +102,3 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(self.schema.names).write.partitionBy(*self.partition_by)
-
-
-def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

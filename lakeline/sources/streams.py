@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of this much input, which bounds the cost of redoing one.
 BATCH_BYTES = 256 * 2**30
 
+# Where only names are streamed, a batch has at most this many, which bounds the list of them.
+BATCH_FILES = 10_000
+
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
 
@@ -18,3 +21,16 @@ def file_stream(
     if "maxFilesPerTrigger" not in settings:
         settings.setdefault("maxBytesPerTrigger", BATCH_BYTES)
     return spark.readStream.format(format).schema(schema).options(**settings).load(path)
+
+
+def file_name_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file that arrives under ``path``, once. The files are not opened."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    schema = StructType.fromDDL(listing)
+    options = {"maxFilesPerTrigger": BATCH_FILES, "recursiveFileLookup": True}
+    return file_stream(spark, path, schema, "binaryFile", **options).select("path")
+
+
+def read_evolving(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files whose layouts may differ. A column is null in the files that lack it."""
+    return spark.read.option("mergeSchema", True).parquet(*paths)

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeline.operators.joins import KEY_FILTER_BITS, estimated_bytes, split_by_keys
+from lakeline.operators.ranges import covering_ranges
+from lakeline.schema import widened
 from lakeline.sources.folders import Folder, Journal
 
 # Only a table larger than this is worth the extra pass that spares most of it a shuffle.
 LARGE_BYTES = 256 * 2**20
 
+# And that pass pays only while the stored batches are at most this share of the base.
+BATCH_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Version:
@@ -42,6 +47,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._journal = Journal(self.folder / "_journal")
+        self._published = Journal(self.folder / "_published")
 
     def version(self) -> Version:
         """The current version. Its number is 0 until something has been written."""
@@ -76,10 +82,25 @@ class VersionedTable:
             self._commit(version, (self._write(rows),), rows.schema, batch)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes."""
-        used = self.version().folders
+        """Folders of earlier versions and of unfinished writes, unless the catalog shows them."""
+        used = {*self.version().folders, (self.published_folder() or "").rpartition("/")[2]}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
+    def current_folder(self) -> str:
+        """The plain Parquet folder that holds exactly the current rows."""
+        folders = self._written_version().folders
+        if len(folders) != 1:
+            raise ValueError(f"{self.folder.path} is not stored as one folder")
+        return (self.folder / folders[0]).qualified()
+
+    def published_folder(self) -> str | None:
+        """The folder that catalog readers were last pointed to, if any."""
+        return (self._published.newest()[1] or {}).get("folder")
+
+    def mark_published(self, folder: str) -> None:
+        """Record that catalog readers are now pointed to ``folder``."""
+        self._published.add(self._published.newest()[0] + 1, {"folder": folder})
+
     def _written_version(self) -> Version:
         version = self.version()
         if version.number == 0:
@@ -108,13 +129,17 @@ class VersionedTable:
 
 
 class MergeTable(VersionedTable):
-    """A table that absorbs batches at a cost that depends on the batch, not on the table.
+    """A table into which a batch is merged by writing that batch alone.
 
     ``combine`` reduces rows to what should be kept for each of ``keys``, for example the latest
     row or a sum. It must return the columns it is given, and give the same result when applied
     to parts and then to their results. A merge stores only the combined batch; reading combines
     the stored batches with the first, large folder, and they are folded together from time to
     time.
+
+    With ``sorted_by_key`` every folder is written in the order of the keys, of which the last must
+    be an integer and the others have few values. That costs a shuffle per write, and lets
+    :meth:`candidates` read only the stretches in which a batch has keys.
     """
 
     def __init__(
@@ -124,11 +149,13 @@ class MergeTable(VersionedTable):
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         max_folders: int = 16,
+        sorted_by_key: bool = False,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.combine = combine
         self.max_folders = max_folders
+        self.sorted_by_key = sorted_by_key
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Absorb ``rows``. Columns that are new to the table are added, null in older rows."""
@@ -139,7 +166,7 @@ class MergeTable(VersionedTable):
         version = self.version()
         if version.includes(batch):
             return
-        schema = _widened(version.schema, combined.schema)
+        schema = widened(version.schema, combined.schema)
         version = self._commit(version, (*version.folders, self._write(combined)), schema, batch)
         if len(version.folders) > self.max_folders:
             self.compact()
@@ -151,17 +178,30 @@ class MergeTable(VersionedTable):
         if len(version.folders) <= 1:
             return base
         recent = self._scan(version.folders[1:], version.schema)
-        if not _can_spare(base, recent):
+        is_mostly_base = estimated_bytes(recent) <= BATCH_SHARE * estimated_bytes(base)
+        if not (_is_large(base) and is_mostly_base and _fits_key_filter(recent)):
             return self.combine(base.unionByName(recent)).select(version.schema.names)
         # Most of a large table is untouched by a few recent batches, and need not be shuffled.
         contested, untouched = split_by_keys(base, recent, self.keys)
         return untouched.unionByName(self.combine(contested.unionByName(recent)))
 
-    def candidates(self, batch: DataFrame) -> DataFrame:
-        """Stored rows, not yet combined, among which are all those of the keys of ``batch``."""
+    def stored(self) -> DataFrame:
+        """The rows of all folders, not yet combined."""
         version = self._written_version()
-        stored = self._scan(version.folders, version.schema)
-        return split_by_keys(stored, batch, self.keys)[0] if _can_spare(stored, batch) else stored
+        return self._scan(version.folders, version.schema)
+
+    def candidates(self, batch: DataFrame) -> DataFrame:
+        """Stored rows, not yet combined, among which are all those of the keys of ``batch``.
+
+        A batch whose keys are spread over the whole of a large table still has it all scanned,
+        but not shuffled.
+        """
+        stored = self.stored()
+        if not _is_large(stored):
+            return stored
+        if self.sorted_by_key:
+            stored = stored.where(covering_ranges(batch, self.keys[-1], self.keys[:-1]))
+        return split_by_keys(stored, batch, self.keys)[0] if _fits_key_filter(batch) else stored
 
     def compact(self) -> None:
         """Fold the stored batches into one, and into the base once they are a quarter its size."""
@@ -176,21 +216,16 @@ class MergeTable(VersionedTable):
             folders = (self._write(self.read()),)
         self._commit(version, folders, version.schema, None)
 
+    def _write(self, rows: DataFrame) -> str:
+        if self.sorted_by_key:
+            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        return super()._write(rows)
+
 
-def _can_spare(stored: DataFrame, keyed: DataFrame) -> bool:
-    """Whether ``stored`` is large, and ``keyed`` so small that a filter sets most of it aside."""
-    if estimated_bytes(stored) <= LARGE_BYTES:
-        return False
-    return 2 * keyed.count() <= min(KEY_FILTER_BITS, stored.count())
+def _is_large(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) > LARGE_BYTES
 
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """``stored`` with the columns that only ``incoming`` has. A column may not change type."""
-    known = {field.name: field.dataType.simpleString() for field in stored}
-    for field in incoming:
-        if known.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
-            raise TypeError(
-                f"column {field.name} is stored as {known[field.name]}, "
-                f"but arrives as {field.dataType.simpleString()}"
-            )
-    return StructType([*stored, *(field for field in incoming if field.name not in known)])
+def _fits_key_filter(keyed: DataFrame) -> bool:
+    """Whether a key filter of ``keyed`` stays at least half empty."""
+    return 2 * keyed.count() <= KEY_FILTER_BITS

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeline.plans.changes import change_date
-from lakeline.schema import CHANGE_DATE
 from lakeline.sources.change_log import ChangeLog
-from lakeline.streaming.runner import write_files
+from lakeline.sources.streams import file_name_stream, read_evolving
+from lakeline.streaming.runner import for_each_batch
 
 
 def land(changes: DataFrame, log: ChangeLog, every: str | None = None) -> StreamingQuery:
@@ -14,5 +13,18 @@ def land(changes: DataFrame, log: ChangeLog, every: str | None = None) -> Stream
 
     Nothing is shuffled, dropped or deduplicated: bronze is the record of what the source sent.
     """
-    rows = changes.select(*log.change_schema.names, change_date())
-    return write_files(rows, log.folder.path, CHANGE_DATE, every)
+    return for_each_batch(changes, log.append, log.folder.path, every)
+
+
+def land_files(inbox: str, log: ChangeLog, every: str | None = None) -> StreamingQuery:
+    """:func:`land` the Parquet files that arrive in ``inbox``, whatever columns they have.
+
+    A stream's columns are fixed when it starts. So only the names of the files are streamed, and
+    each batch takes its layout from its own files: a column that the source adds is never lost.
+    """
+
+    def land_batch(files: DataFrame, batch: int) -> None:
+        paths = [file.path for file in files.collect()]
+        log.append(read_evolving(log.spark, *paths), batch)
+
+    return for_each_batch(file_name_stream(log.spark, inbox), land_batch, log.folder.path, every)

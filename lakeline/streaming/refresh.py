@@ -1,4 +1,4 @@
-"""One run of the whole lake: silver from the new bronze files, then gold from silver."""
+"""One run of the whole lake: silver from the new bronze files, gold from silver, then readers."""
 
 from datetime import date
 
@@ -8,27 +8,39 @@ from lakeline.functions.dates import today
 from lakeline.jobs.operations import DailyOperations
 from lakeline.jobs.replication import full_load_table
 from lakeline.plans.geography import with_region
-from lakeline.plans.gold import aggregates, customer_contacts, enriched
-from lakeline.schema import CHANGE_SCHEMAS, CONTACT_KEY, SOURCE_CUSTOMER
+from lakeline.plans.gold import aggregates, directory_of_live_contacts, enriched
+from lakeline.plans.quality import quality_metrics, quality_report
+from lakeline.schema import CHANGE_SCHEMAS, CONTACT_KEY, KEY, SOURCE_CUSTOMER
+from lakeline.sources import catalog
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.versioned import VersionedTable
+from lakeline.streaming.history import UpdateHistory
 from lakeline.streaming.silver import IncrementalSilver, StreamedReplica
 
 
 class Lake:
-    """The ``bronze``, ``silver`` and ``gold`` folders under one root."""
+    """The ``bronze``, ``silver`` and ``gold`` folders under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``prefix``, such as ``lake.`` for a database, the tables are also in the catalog: as
+    ``<prefix>bronze_customer``, ``<prefix>gold_customers`` and so on.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
+        self.prefix = prefix
         self.full_loads = full_load_table(spark, f"{root}/bronze/full_loads")
         self.bronze = {
-            name: ChangeLog(spark, f"{root}/bronze/changes", name) for name in CHANGE_SCHEMAS
+            name: ChangeLog(spark, f"{root}/bronze/changes", name, self._name(f"bronze_{name}"))
+            for name in CHANGE_SCHEMAS
         }
         self.silver = IncrementalSilver(spark, f"{root}/silver/customers")
+        self.silver_history = UpdateHistory(spark, f"{root}/silver/history")
         self.silver_contacts = StreamedReplica(spark, f"{root}/silver/contacts", CONTACT_KEY)
+        self.silver_snapshot = VersionedTable(spark, f"{root}/silver/snapshot")
         self.gold_customers = VersionedTable(spark, f"{root}/gold/customers")
         self.gold_aggregates = VersionedTable(spark, f"{root}/gold/aggregates")
         self.gold_contacts = VersionedTable(spark, f"{root}/gold/contacts")
         self.gold_operations = DailyOperations(spark, f"{root}/gold/operations")
+        self.quality_metrics = VersionedTable(spark, f"{root}/gold/quality")
 
     def first_load(self) -> DataFrame:
         """The earliest full load of the customer table, from which the change log continues."""
@@ -39,36 +51,65 @@ class Lake:
         return rows.select(SOURCE_CUSTOMER.names)
 
     def refresh(self, full_load: DataFrame, cities: DataFrame, as_of: date | None = None) -> None:
-        """Merge the change files that silver has not seen, and only then rebuild gold.
+        """Merge the change files that silver has not seen, rebuild gold, and publish both.
 
-        ``full_load`` is read on the first run only. If the silver step fails, its error ends the
-        run and gold stays as it was.
+        ``full_load`` is read on the first run only. An error in a step ends the run: the later
+        steps' tables, and what catalog readers see, stay as they were.
         """
         self.update_silver(full_load)
         self.rebuild_gold(cities, as_of or today())
+        self.publish()
 
     def update_silver(self, full_load: DataFrame) -> None:
         """Bring the customers up to date, and the contacts too once they are being landed."""
         self.silver.load(full_load)
-        self.silver.start(self.bronze["customer"].stream()).awaitTermination()
-        if self.bronze["contact"].folder.exists():
-            self.silver_contacts.start(self.bronze["contact"].stream()).awaitTermination()
+        self.silver_history.load(full_load)
+        customers, contacts, streams = self.bronze["customer"], self.bronze["contact"], []
+        try:
+            streams.append(self.silver.follow(customers))
+            streams.append(self.silver_history.start(customers.stream()))
+            if contacts.folder.exists():
+                streams.append(self.silver_contacts.follow(contacts))
+            for stream in streams:
+                stream.awaitTermination()
+        finally:
+            for stream in streams:
+                stream.stop()
 
     def rebuild_gold(self, cities: DataFrame, as_of: date) -> None:
-        """Replace each gold table. Silver's customers are read once, for the first of them."""
-        self.gold_customers.replace(enriched(self.silver.read(), cities, as_of))
-        customers = self.gold_customers.read()
-        self.gold_aggregates.replace(aggregates(customers))
+        """Replace each gold table. Silver's batches are combined once, into a plain snapshot."""
+        self.silver_snapshot.replace(self.silver.read())
+        silver = self.silver_snapshot.read()
+        view = enriched(silver, cities, as_of).join(self.silver_history.table.read(), KEY, "left")
+        self.gold_customers.replace(view)
+        self.gold_aggregates.replace(aggregates(self.gold_customers.read()))
+        self.quality_metrics.replace(quality_metrics(quality_report(silver, as_of)))
         if self.silver_contacts.table.exists():
-            self.gold_contacts.replace(customer_contacts(customers, self.silver_contacts.read()))
-        logs = {name: log for name, log in self.bronze.items() if log.folder.exists()}
-        self.gold_operations.update({name: log.landed() for name, log in logs.items()})
+            contacts, stored = self.silver_contacts.read(), self.silver_contacts.table.stored()
+            self.gold_contacts.replace(directory_of_live_contacts(silver, contacts, like=stored))
+        self.gold_operations.update([log for log in self.bronze.values() if log.folder.exists()])
+
+    def publish(self) -> None:
+        """Show catalog readers the tables as they are now, if the lake has a prefix."""
+        tables = {
+            "silver_customers": self.silver_snapshot,
+            "gold_customers": self.gold_customers,
+            "gold_aggregates": self.gold_aggregates,
+            "gold_contacts": self.gold_contacts,
+            "gold_operations": self.gold_operations,
+            "quality_metrics": self.quality_metrics,
+        }
+        if self.prefix is not None:
+            catalog.publish({self._name(name): t for name, t in tables.items() if t.exists()})
 
     def granted_tables(self, cities: DataFrame) -> dict[str, DataFrame]:
         """The stored tables under the names that grants use, each with its region."""
         return {
             "bronze": with_region(self.bronze["customer"].read(), cities),
-            "silver": with_region(self.silver.read(), cities),
+            "silver": with_region(self.silver_snapshot.read(), cities),
             "gold_customers": self.gold_customers.read(),
             "gold_aggregates": self.gold_aggregates.read(),
         }
+
+    def _name(self, table: str) -> str | None:
+        return None if self.prefix is None else self.prefix + table

@@ -40,7 +40,7 @@ class RegionalTotals:
     def __init__(self, spark: SparkSession, path: str, cities: DataFrame):
         self.cities = cities
         self.totals = totals_table(spark, f"{path}/totals", [REGION, STATE])
-        self.shares = MergeTable(spark, f"{path}/shares", [KEY], last_changes)
+        self.shares = MergeTable(spark, f"{path}/shares", [KEY], last_changes, sorted_by_key=True)
 
     def load(self, full_load: DataFrame) -> None:
         """Start from ``full_load``, unless that has been done."""

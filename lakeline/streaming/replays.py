@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeline.operators.joins import broadcast_if_small
 from lakeline.sources.versioned import MergeTable, VersionedTable
 from lakeline.streaming.runner import write_batches
 
@@ -35,10 +34,9 @@ def write_new_changes(
     keys = [*numbered_per, "_word"]
 
     def by_word(bits: DataFrame) -> DataFrame:
-        words = bits.groupBy(*keys).agg(F.bit_or("_bits").alias("_bits"))
-        return words.sortWithinPartitions("_word")
+        return bits.groupBy(*keys).agg(F.bit_or("_bits").alias("_bits"))
 
-    seen = MergeTable(table.spark, f"{table.folder.path}/_seen", keys, by_word)
+    seen = MergeTable(table.spark, f"{table.folder.path}/_seen", keys, by_word, sorted_by_key=True)
 
     def take(changes: DataFrame, batch: int) -> None:
         bits = _as_bits(changes).persist()
@@ -64,10 +62,7 @@ def _as_bits(changes: DataFrame) -> DataFrame:
 def _unseen(bits: DataFrame, seen: MergeTable) -> DataFrame:
     new = F.col("_bits")
     if seen.exists():
-        # The stored rows are sorted, so the scan skips what lies outside the batch's ids.
-        first, last = bits.agg(F.min("_word"), F.max("_word")).first()
-        nearby = seen.read().where(F.col("_word").between(first, last))
-        known = broadcast_if_small(nearby.withColumnRenamed("_bits", "_known"))
+        known = seen.combine(seen.candidates(bits)).withColumnRenamed("_bits", "_known")
         bits = bits.join(known, seen.keys, "left")
         new = new.bitwiseAND(F.bitwise_not(F.coalesce("_known", F.lit(0))))
     counted = bits.withColumn(CHANGES, F.bit_count(new).cast("bigint"))

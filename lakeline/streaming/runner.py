@@ -26,6 +26,13 @@ def write_files(
     return _scheduled(writer, path, every).start(path)
 
 
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], path: str, every: str | None = None
+) -> StreamingQuery:
+    """Call ``handle`` with each batch and its number. After a stop, the last one may come again."""
+    return _scheduled(stream.writeStream.foreachBatch(handle), path, every).start()
+
+
 def write_batches(
     stream: DataFrame,
     table: VersionedTable,

@@ -13,6 +13,7 @@ from lakeline.operators.ranking import latest
 from lakeline.plans.analytics import UPDATES
 from lakeline.plans.layers import drop_malformed_phone, normalise, to_bronze, version_order
 from lakeline.schema import CUSTOMER, KEY, PROCESSING_DATE, record
+from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.csv_files import stream_csv
 from lakeline.sources.versioned import MergeTable
 from lakeline.streaming.runner import write_batches, write_files
@@ -25,6 +26,21 @@ class StreamedReplica(Replica):
         """Merge the stream ``changes`` into the table. A full load, if any, must go in first."""
         return write_batches(changes, self.table, self.merge, every)
 
+    def follow(self, log: ChangeLog, every: str | None = None) -> StreamingQuery:
+        """:meth:`start` on the arrivals of ``log``, with every column that has landed so far.
+
+        Should another column land while this runs, it stops rather than lose that column's
+        values. The next run takes the same files with the new layout.
+        """
+        changes = log.stream()
+
+        def merge_whole(rows: DataFrame, batch: int) -> None:
+            if added := set(log.change_schema.names) - set(changes.columns):
+                raise RuntimeError(f"{', '.join(sorted(added))} landed meanwhile; run again")
+            self.merge(rows, batch)
+
+        return write_batches(changes, self.table, merge_whole, every)
+
 
 class IncrementalSilver(StreamedReplica):
     """The current customers, normalised and without malformed phones."""

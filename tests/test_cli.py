@@ -6,10 +6,12 @@ import uuid
 
 import pytest
 from pyspark.sql.streaming import StreamingQueryManager
+from pyspark.sql.types import StringType
 
 from lakeline import cli
-from lakeline.schema import CUSTOMER_CHANGE, SOURCE_CUSTOMER
+from lakeline.schema import CUSTOMER_CHANGE, SOURCE_CUSTOMER, record
 from lakeline.sources.versioned import VersionedTable
+from lakeline.streaming.refresh import Lake
 from lakeline.streaming.silver import StreamingEtl
 from tests.made_up import change, customer, frame, write_csv, write_file
 
@@ -33,8 +35,9 @@ def test_exports_are_loaded_analysed_and_measured(spark, tmp_path, run, caplog):
     assert spark.read.parquet(str(tmp_path / "silver")).count() == 2
     run("analysis --csv ~/csv --run-date 2025-07-01 --top 1")
     assert "customer 1: 2 updates" in caplog.text
-    shown = run("quality --silver ~/silver --metrics ~/dq --run-time 2025-07-01T03:00Z")
-    assert "pct_com_contato" in shown
+    metrics = "--metrics ~/dq --metrics-table measured"
+    shown = run(f"quality --silver ~/silver {metrics} --run-time 2025-07-01T03:00Z")
+    assert "pct_com_contato" in shown and spark.table("measured").first()[:3] == (2, 1, 1)
     assert VersionedTable(spark, str(tmp_path / "dq")).read().first()[:3] == (2, 1, 1)
     assert "bad_key" in run("check-csv --csv ~/csv --accepted ~/accepted --quarantine ~/rejected")
     run("stream-etl --csv ~/csv --bronze ~/live_bronze --silver ~/live_silver")
@@ -76,6 +79,8 @@ def test_a_source_table_is_replicated_up_to_a_view(spark, tmp_path, run, odd_dir
     run("land-changes --lake ~/lake --changes ~/feed")
     assert "|4          |2 " in run("compact --lake ~/lake")
     run(f"refresh {lake} --run-date 2025-07-01")
+    run("repair --lake ~/lake --findings ~/findings --output ~/found")
+    assert spark.read.parquet(str(tmp_path / "found")).count() == 0
     for figure in cli.OPTIONS["figure"]["choices"]:
         assert run(f"monitor {lake} --figure {figure}").count("\n|") > 1
     run(f"views {lake} {policy} --user u0002 --output ~/view")
@@ -85,6 +90,39 @@ def test_a_source_table_is_replicated_up_to_a_view(spark, tmp_path, run, odd_dir
         run(f"views {lake} {policy} --user nobody")
 
 
+def test_a_column_that_the_source_adds_is_stored_but_not_shown(spark, tmp_path, run, odd_dir):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    loaded = frame(spark, [customer(1), customer(2)], SOURCE_CUSTOMER)
+    partition = "'customer' AS source_table", "DATE '2025-06-01' AS load_date"
+    lake.full_loads.append(loaded.selectExpr("*", *partition))
+    options = f"--lake ~/lake --cities {odd_dir}/city_regions.parquet"
+    policy = f"--members {odd_dir}/group_members.parquet --grants {odd_dir}/access_grants.parquet"
+
+    wider = record(CUSTOMER_CHANGE, passport=StringType())
+    arrivals = [
+        [([change(1, 1)], CUSTOMER_CHANGE)],
+        [([change(2, 3)], CUSTOMER_CHANGE), ([change(3, 2, passport="made up")], wider)],
+    ]
+    for files in arrivals:
+        for rows, layout in files:
+            write_file(tmp_path / "feed", rows, layout)
+        run("land-changes --lake ~/lake --catalog wider_ --changes ~/feed")
+        run("compact --lake ~/lake --catalog wider_")
+        run(f"refresh {options} --catalog wider_")
+
+    for table in ("wider_bronze_customer", "wider_silver_customers"):
+        passports = dict(spark.table(table).select("cod_cliente", "passport").collect())
+        assert passports == {1: None, 2: "made up", 3: None}
+    shown = run(f"views {options} {policy} --user u0002")
+    assert "cod_cliente" in shown and "passport" not in shown
+
+
+def test_every_result_can_be_stored_whole():
+    commands = cli.parser()._subparsers._group_actions[0].choices
+    without = {name for name, job in commands.items() if "--output" not in job.format_help()}
+    assert without == {"etl", "stream-etl", "full-load", "land-changes", "refresh"}
+
+
 def test_a_query_is_run_by_name(run, sample_dir):
     assert "num_atualizacoes" in run(f"query --name most_updated_customers --data {sample_dir}")
     with pytest.raises(SystemExit, match="choose from"):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline import session
+from lakeline.operators.ranges import covering_ranges
 from lakeline.operators.ranking import latest_per_key
 from lakeline.schema import CUSTOMER
 from lakeline.sources import versioned
@@ -186,6 +187,27 @@ def test_the_untouched_rows_of_a_large_table_are_not_shuffled(spark, tmp_path, m
     assert combined == [20]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_sorted_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "LARGE_BYTES", 20_000)
+    monkeypatch.setattr(versioned, "KEY_FILTER_BITS", 0)
+    table = latest_table(spark, tmp_path, sorted_by_key=True)
+    table.merge(versions_of(spark, range(2_000_000), 1).orderBy(F.hash("key")))
+    keys = [None, 7, 600_000, 600_001, 1_999_999]
+    found = table.candidates(spark.createDataFrame([(key,) for key in keys], "key bigint"))
+    assert sorted((row.key for row in found.collect()), key=str) == sorted(keys, key=str)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_ranges_cover_every_key_of_each_group_and_leave_out_wide_gaps(spark):
+    keys = [("a", n * 10**15 + k) for n in range(-100, 100) for k in (0, 3)]
+    keys += [("b", 5), ("b", None), (None, -(2**63)), (None, 2**63 - 1)]
+    batch = spark.createDataFrame(keys, "source string, key bigint")
+    others = spark.createDataFrame([("a", 10**18), ("b", 0), ("c", 5), ("a", None)], batch.schema)
+    covered = batch.union(others).where(covering_ranges(batch, "key", per=["source"]))
+    assert_same_rows(rows_of(covered), keys)
+
+
 def test_a_batch_is_merged_once(spark, tmp_path):
     table = latest_table(spark, tmp_path)
     table.merge(versions_of(spark, range(1, 2), 1), batch=0)

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeline.jobs.operations import DailyOperations
+from lakeline.jobs.repair import run_repair
 from lakeline.jobs.replication import run_compaction
 from lakeline.operators.skew import find_hot_keys
 from lakeline.plans import gold
@@ -25,18 +27,20 @@ from lakeline.plans.layers import (
 )
 from lakeline.plans.quality import quality_metrics, quality_report
 from lakeline.queries import inputs
-from lakeline.queries.gold import GOLD_CUSTOMER_CONTACTS_SQL, GOLD_OPERATIONS_SQL
+from lakeline.queries.gold import GOLD_CONTACT_DIRECTORY_SQL, GOLD_OPERATIONS_SQL
 from lakeline.queries.inputs import RUN_DATE
 from lakeline.schema import CITY, CUSTOMER, CUSTOMER_CHANGE, CUSTOMER_VERSION, SOURCE_CUSTOMER
+from lakeline.sources import catalog
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.folders import Journal
 from lakeline.sources.streams import file_stream
-from lakeline.sources.versioned import MergeTable
+from lakeline.sources.versioned import MergeTable, VersionedTable
 from lakeline.streaming.bursts import EditBursts
-from lakeline.streaming.landing import land
+from lakeline.streaming.landing import land, land_files
 from lakeline.streaming.metrics import DailyQuality, HourlyOperations, RunningRanking
 from lakeline.streaming.refresh import Lake
 from lakeline.streaming.regional_totals import RegionalTotals
+from lakeline.streaming.runner import for_each_batch
 from lakeline.streaming.silver import IncrementalSilver, StreamingEtl
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import CITIES, change, customer, frame, odd_tables, write_csv, write_file
@@ -97,37 +101,60 @@ def test_a_file_that_is_years_old_is_still_taken(spark, tmp_path):
 
 
 def test_compaction_drops_replays_and_never_a_change(spark, tmp_path, monkeypatch):
-    log, inbox = ChangeLog(spark, str(tmp_path / "bronze"), "customer"), tmp_path / "inbox"
+    name, inbox = inputs.unique_name("bronze"), tmp_path / "inbox"
+    log = ChangeLog(spark, str(tmp_path / "bronze"), "customer", name)
 
     def arrive(rows):
         write_file(inbox, rows, CUSTOMER_CHANGE)
-        land(file_stream(spark, str(inbox), CUSTOMER_CHANGE), log).awaitTermination()
+        land_files(str(inbox), log).awaitTermination()
+
+    def seen_by_name() -> tuple[int, int]:
+        return spark.table(name).count(), len(spark.table(name).inputFiles())
 
     for rows in in_three(CHANGES):
         arrive(rows)
-    landed = log.read().count()
-    with monkeypatch.context() as stopped:
-        stopped.setattr(Journal, "add", lambda *_: None)
+    landed = seen_by_name()
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(Journal, "add", lambda *_: 1 / 0)
         log.compact()
-    assert log.read().count() == landed
+    assert seen_by_name() == landed and log.read().count() == landed[0]
 
-    report = run_compaction(log).collect()
-    assert sum(day.rows_before for day in report) == landed
-    assert all(day.files_after == 1 < day.files_before for day in report)
+    report = run_compaction(log).toPandas()
+    assert landed == (report.rows_before.sum(), report.files_before.sum())
+    assert seen_by_name() == (report.rows_after.sum(), report.files_after.sum())
+    assert (report.files_after == 1).all() and (report.files_before > 1).all()
     distinct = rows_of(frame(spark, DISTINCT_CHANGES, CUSTOMER_CHANGE))
     assert_same_rows(rows_of(log.read().drop("change_date")), distinct)
+    assert_same_rows(rows_of(spark.table(name).drop("change_date", "part")), distinct)
     assert log.compact() == []
 
-    arrive([change(5000, 1)])
-    assert log.read().select("change_id").distinct().count() == len(distinct) + 1
-    assert log.compact() == [date(2025, 6, 1)] and log.read().count() == len(distinct) + 1
+    # What a retention job would remove is not needed any more, even after a late change.
+    for folder in log.superseded_folders():
+        shutil.rmtree(folder)
+    arrive([change(5000, 1), {**change(5001, 1), "change_ts": None}])
+    assert seen_by_name() == (len(distinct) + 2, len(report) + 2)
+    assert log.compact()[0] == "2025-06-01"
+    assert seen_by_name() == (len(distinct) + 2, len(report) + 1)
+
+
+def test_a_stream_neither_misses_nor_repeats_a_compacted_change(spark, tmp_path):
+    log, taken = ChangeLog(spark, str(tmp_path / "bronze"), "customer"), []
+
+    def take(batch, _):
+        taken.extend(row.change_id for row in batch.collect())
+
+    for number, rows in enumerate(files := in_three(CHANGES)):
+        log.append(frame(spark, rows, CUSTOMER_CHANGE), number)
+        log.compact()
+        for_each_batch(log.stream(), take, str(tmp_path / "reader")).awaitTermination()
+    assert sorted(taken) == sorted(row["change_id"] for rows in files for row in rows)
 
 
 def test_compaction_copes_with_one_change_replayed_very_often(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path / "bronze"), "customer")
     write_file(tmp_path / "inbox", [change(1, 1)] * 200_000 + [change(2, 1)], CUSTOMER_CHANGE)
     land(file_stream(spark, str(tmp_path / "inbox"), CUSTOMER_CHANGE), log).awaitTermination()
-    assert find_hot_keys(log.landed(), ["change_id"], ["change_id"]) is not None
+    assert find_hot_keys(log.read(), ["change_id"], ["change_id"]) is not None
     log.compact()
     assert sorted(row.change_id for row in log.read().collect()) == [1, 2]
 
@@ -265,7 +292,84 @@ def test_gold_follows_silver_and_only_a_successful_one(spark, tmp_path, odd_dir,
     customers = gold.enriched(silver, cities, RUN_DATE)
     expected = (customers, gold.aggregates(customers), gold.operations({"customer": changes}))
     for table, rows in zip(tables, expected):
-        assert_same_rows(rows_of(table.read()), rows_of(rows))
+        assert_same_rows(rows_of(table.read().select(rows.columns)), rows_of(rows))
+
+
+def test_the_customer_view_counts_each_version_once(spark, tmp_path):
+    lake, cities = Lake(spark, str(tmp_path / "lake")), frame(spark, CITIES, CITY)
+    old, new = date(2020, 1, 1), date(2025, 6, 2)
+    first = [change(1, 1, dt_atualizacao=new), change(2, 2, "D"), change(3, 3, dt_atualizacao=None)]
+    second = [*first, change(4, 2, "I", 5, dt_atualizacao=new), change(0, 1, dt_atualizacao=None)]
+    loaded = frame(spark, [customer(key, dt_atualizacao=old) for key in (1, 2, 4)], SOURCE_CUSTOMER)
+    for number, rows in enumerate([first, second, []]):
+        lake.bronze["customer"].append(frame(spark, rows, CUSTOMER_CHANGE), number)
+        lake.refresh(loaded, cities, RUN_DATE)
+        forget_last_commits(tmp_path)
+    history = ["cod_cliente", "num_atualizacoes", "first_update", "last_update"]
+    assert_same_rows(
+        rows_of(lake.gold_customers.read().select(history)),
+        [(1, 3, old, new), (2, 2, old, new), (3, 1, None, None), (4, 1, old, old)],
+    )
+
+
+def test_catalog_readers_get_exactly_the_published_rows(spark, tmp_path, monkeypatch):
+    prefix = f"{inputs.unique_name('lake')}_"
+    lake, cities = Lake(spark, str(tmp_path / "lake"), prefix), frame(spark, CITIES, CITY)
+    loaded = frame(spark, [customer(1), customer(2)], SOURCE_CUSTOMER)
+
+    def refresh_with(number: int, *changes) -> None:
+        lake.bronze["customer"].append(frame(spark, list(changes), CUSTOMER_CHANGE), number)
+        lake.refresh(loaded, cities, RUN_DATE)
+
+    def published() -> list:
+        keys = [
+            sorted(row.cod_cliente for row in spark.table(prefix + name).collect())
+            for name in ("silver_customers", "gold_customers")
+        ]
+        return [*keys, spark.table(f"{prefix}quality_metrics").first().total_registros]
+
+    refresh_with(0, change(1, 3, "I"))
+    assert published() == [[1, 2, 3], [1, 2, 3], 3]
+    refresh_with(1, change(2, 1, "D"), change(3, 3))
+    assert published() == [[2, 3], [2, 3], 2]
+
+    def fails_on_the_last_view(session, name, folder, point=catalog._point_view):
+        point(session, name, 1 / 0 if name.endswith("quality_metrics") else folder)
+
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(catalog, "_point_view", fails_on_the_last_view)
+        refresh_with(2, change(4, 2, "D"))
+    for folder in lake.silver_snapshot.unused_folders() + lake.gold_customers.unused_folders():
+        shutil.rmtree(folder)
+    assert published() == [[2, 3], [2, 3], 2]
+    lake.publish()
+    assert published() == [[3], [3], 1]
+
+
+def test_a_column_that_lands_during_a_merge_is_not_lost(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    log, old_layout = lake.bronze["customer"], lake.bronze["customer"].stream()
+    log.append(frame(spark, [change(1, 1)], CUSTOMER_CHANGE).selectExpr("*", "'x' AS added"), 0)
+    with monkeypatch.context() as early, pytest.raises(StreamingQueryException, match="added"):
+        early.setattr(log, "stream", lambda: old_layout)
+        lake.silver.follow(log).awaitTermination()
+    lake.silver.follow(log).awaitTermination()
+    assert lake.silver.read().first().added == "x"
+    with pytest.raises(TypeError, match="added"):
+        log.append(frame(spark, [change(2, 1)], CUSTOMER_CHANGE).selectExpr("*", "1 AS added"), 1)
+
+
+def test_a_repair_mends_what_a_lost_batch_left_wrong(spark, tmp_path, odd_dir):
+    silver = IncrementalSilver(spark, str(tmp_path / "silver"))
+    findings = VersionedTable(spark, str(tmp_path / "audit"))
+    full_load, changes = source(spark, odd_dir)
+    silver.load(full_load)
+    silver.merge(changes.where("change_id % 2 = 0"))
+    found = {row.finding for row in run_repair(silver, full_load, changes, findings).collect()}
+    assert found == {"missing", "stale", "undeleted"}
+    expected = drop_malformed_phone(normalise(current_state(full_load, changes)))
+    assert_same_rows(rows_of(silver.read()), rows_of(expected))
+    assert run_repair(silver, full_load, changes, findings).count() == 0
 
 
 def test_operations_are_recounted_only_where_files_landed(spark, tmp_path, monkeypatch):
@@ -277,15 +381,15 @@ def test_operations_are_recounted_only_where_files_landed(spark, tmp_path, monke
         write_file(inbox, rows, CUSTOMER_CHANGE)
         land(file_stream(spark, str(inbox), CUSTOMER_CHANGE), log).awaitTermination()
         log.compact()
-        return table.update({"customer": log.landed()})
+        return table.update([log])
 
     first, second = change(1, 1), change(2, 1, "D", minute=24 * 60)
     assert arrive_and_count([first, first, second]) == ["2025-06-01", "2025-06-02"]
-    assert table.update({"customer": log.landed()}) == []
+    assert table.update([log]) == []
     with monkeypatch.context() as stopped:
         stopped.setattr(table._counted, "add", lambda *_: None)
         assert arrive_and_count([second, change(3, 2, minute=25 * 60)]) == ["2025-06-02"]
-    assert table.update({"customer": log.landed()}) == ["2025-06-02"]
+    assert table.update([log]) == ["2025-06-02"]
     recount = gold.operations({"customer": frame(spark, sent, CUSTOMER_CHANGE)})
     assert_same_rows(rows_of(table.read()), rows_of(recount))
     assert [row.num_replays for row in table.read().collect()] == [1, 1]
@@ -297,7 +401,7 @@ def test_a_refresh_takes_in_the_contacts_once_they_land(spark, tmp_path, odd_dir
         write_file(tmp_path / name, tables[f"{name}_cdc"], log.change_schema)
         land(file_stream(spark, str(tmp_path / name), log.change_schema), log).awaitTermination()
     lake.refresh(inputs.full_load(spark, odd_dir), inputs.cities(spark, odd_dir), RUN_DATE)
-    assert_matches_sql(lake.gold_contacts.read(), GOLD_CUSTOMER_CONTACTS_SQL, odd_dir)
+    assert_matches_sql(lake.gold_contacts.read(), GOLD_CONTACT_DIRECTORY_SQL, odd_dir)
     assert_matches_sql(lake.gold_operations.read(), GOLD_OPERATIONS_SQL, odd_dir)
 
 
