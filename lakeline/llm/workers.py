@@ -1,6 +1,5 @@
 """Running this package's Python code in Spark tasks, on slices of bounded size."""
 
-import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -11,12 +10,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.session import work_folder
-from lakeline.sources.folders import Folder
-
 # How much text is worked on at once. Working memory is a small multiple of this.
 SLICE_BYTES = 4 << 20
 
@@ -66,11 +63,10 @@ def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed on them."""
     if not PACKAGE.is_dir():
         return  # It came from an archive, which Spark has distributed.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+    # The archive goes where Spark keeps the files that it serves, and lasts as long as they do.
+    path = Path(SparkFiles.getRootDirectory(), "packages", f"{PACKAGE.name}-{uuid.uuid4().hex}.zip")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(PACKAGE.parent))
-    folder = Folder(spark, work_folder(spark, "code"))
-    name = f"{PACKAGE.name}-{uuid.uuid4().hex}.zip"
-    folder.create_file(name, content.getvalue())
-    spark.sparkContext.addPyFile((folder / name).qualified())
+    spark.sparkContext.addPyFile(str(path))
