@@ -6,8 +6,8 @@ id arrays. A folder holds:
 - ``dictionary.zstd``;
 - ``shard-NNNNNN.bin``: a header with the dictionary's SHA-256, then one frame per document;
 - ``index``: a Parquet table that gives each document's shard, byte range and first token;
-- ``manifest.json``: the type of an id and the dictionary's SHA-256. It is written last, so a
-  folder without it is incomplete.
+- ``manifest.json``: the type of an id, the dictionary's SHA-256 and the number of shards. It is
+  written last, so a folder without it is incomplete.
 """
 
 import hashlib
@@ -104,7 +104,11 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     frames = store(map_batches(ordered, write_shard, INDEX_COLUMNS), "token-frames")
     _with_global_starts(frames).write.parquet((folder / INDEX).path)
-    manifest = {"id_type": id_type, "dictionary_sha256": hashlib.sha256(dictionary).hexdigest()}
+    manifest = {
+        "id_type": id_type,
+        "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
+        "shards": frames.select("shard").distinct().count(),
+    }
     folder.create_file(MANIFEST, json.dumps(manifest).encode())
 
 
@@ -130,6 +134,9 @@ def read_token_files(spark: SparkSession, path: str, where: Column | None = None
 
     index = spark.read.schema(INDEX_COLUMNS).parquet((folder / INDEX).path)
     index = index if where is None else index.where(where)
+    # The index is tiny beside the shards, so its own files would make far too few tasks.
+    index = index.repartitionByRange(max(manifest["shards"], 1), "start")
+    index = index.sortWithinPartitions("start")
     return map_batches(index, read_frames, "doc_id bigint, start bigint, ids binary")
 
 
