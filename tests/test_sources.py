@@ -191,7 +191,7 @@ def test_a_small_batch_reads_a_small_part_of_a_large_sorted_table(spark, tmp_pat
     monkeypatch.setattr(versioned, "LARGE_BYTES", 20_000)
     monkeypatch.setattr(versioned, "KEY_FILTER_BITS", 0)
     table = latest_table(spark, tmp_path, sorted_by_key=True)
-    table.merge(versions_of(spark, range(2_000_000), 1).orderBy(F.hash("key")))
+    table.merge_combined(versions_of(spark, range(2_000_000), 1).repartition(4, "key"))
     keys = [None, 7, 600_000, 600_001, 1_999_999]
     found = table.candidates(spark.createDataFrame([(key,) for key in keys], "key bigint"))
     assert sorted((row.key for row in found.collect()), key=str) == sorted(keys, key=str)
