@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.operators.joins import join_null_safe
+from lakeline.session import materialize
 
 # Only this many groups, the largest, are narrowed, which bounds what is broadcast. Each of the
 # others holds less than that share of the rows.
 NARROWED_GROUPS = 10_000
 
+# A bracket is narrowed again while it may hold more values than this.
+BRACKET_VALUES = 100_000
+
+# Into how many equal steps a bracket is divided to narrow it.
+STEPS = 1_000
+
+# A bracket reaches this many sketch errors to either side: over two ranks more than it must.
+MARGIN_ERRORS = 4
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -19,18 +29,45 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     *aggregates: Column,
     accuracy: int = 10_000,
+    bracket_values: int = BRACKET_VALUES,
 ) -> DataFrame:
     """Per group, the named ``quantiles`` of ``value``, linearly interpolated, and ``aggregates``.
 
     Spark's ``percentile`` holds every distinct value of a group in one task. So a first pass
-    brackets each quantile with a sketch whose rank error is at most ``1 / accuracy``, and the
-    second clamps values to the bracket. Clamping leaves the quantile as it is, but leaves only
-    the few distinct values close to it. Materialise ``df`` if it is costly to compute twice.
+    brackets each quantile with a sketch whose rank error is at most ``1 / accuracy``, further
+    passes narrow the brackets down to about ``bracket_values`` values, and the last one clamps
+    values to them. Clamping leaves the quantile as it is, but leaves only the few distinct values
+    close to it. Materialise ``df`` if it is costly to compute several times.
     """
-    # Wider than the sketch's error by over two ranks in every group that gets a bracket.
-    margin = 4 / accuracy
-    edges = [min(max(p + side, 0.0), 1.0) for p in quantiles.values() for side in (-margin, margin)]
-    brackets = (
+    shares = list(quantiles.values())
+    brackets = materialize(_first_brackets(df, keys, value, shares, accuracy))
+    shrinkage = 2 * (MARGIN_ERRORS + 1) / accuracy + 2 / STEPS
+    widest = (brackets.agg(F.max("_values")).first()[0] or 0) * shrinkage
+    while widest > bracket_values and shrinkage < 1:
+        brackets = materialize(_narrower_brackets(df, brackets, keys, value, shares, accuracy))
+        widest *= shrinkage
+
+    def quantile(index: int, share: float) -> Column:
+        number, (low, high) = F.col(value), _bracket(index)
+        clamped = F.when(number < low, low).when(number > high, high).otherwise(number)
+        return F.percentile(clamped, share)
+
+    measures = [quantile(i, p).alias(name) for i, (name, p) in enumerate(quantiles.items())]
+    narrowed = join_null_safe(df, F.broadcast(brackets), keys, "left")
+    return narrowed.groupBy(*keys).agg(*aggregates, *measures)
+
+
+def _bracket(index: int) -> tuple[Column, Column]:
+    return F.col("_edges")[2 * index], F.col("_edges")[2 * index + 1]
+
+
+def _first_brackets(
+    df: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float], accuracy: int
+) -> DataFrame:
+    """The largest groups, with their ``_values`` and two ``_edges`` around each quantile."""
+    margin = MARGIN_ERRORS / accuracy
+    edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)]
+    return (
         df.groupBy(*keys)
         .agg(
             F.count(value).alias("_values"),
@@ -41,12 +78,42 @@ def exact_quantiles(
         .limit(NARROWED_GROUPS)
     )
 
-    def quantile(index: int, p: float) -> Column:
-        number = F.col(value)
-        low, high = (F.col("_edges")[2 * index + side] for side in (0, 1))
-        clamped = F.when(number < low, low).when(number > high, high).otherwise(number)
-        return F.percentile(clamped, p)
 
-    measures = [quantile(i, p).alias(name) for i, (name, p) in enumerate(quantiles.items())]
-    narrowed = join_null_safe(df, F.broadcast(brackets), keys, "left")
-    return narrowed.groupBy(*keys).agg(*aggregates, *measures)
+def _narrower_brackets(
+    df: DataFrame,
+    brackets: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Sequence[float],
+    accuracy: int,
+) -> DataFrame:
+    """``brackets`` with each edge moved in to a step of a sketch of just the values inside."""
+    number, margin = F.col(value), MARGIN_ERRORS / accuracy
+    step_shares = F.lit([step / STEPS for step in range(STEPS + 1)])
+
+    def contents(index: int) -> Column:
+        low, high = _bracket(index)
+        inside = F.when((number > low) & (number < high), number)
+        return F.struct(
+            F.count_if(number <= low).alias("below"),
+            F.count(inside).alias("inside"),
+            F.percentile_approx(inside, step_shares, accuracy).alias("steps"),
+        )
+
+    def edges(index: int, share: float) -> tuple[Column, Column]:
+        (low, high), found = _bracket(index), F.col("_contents")[index]
+        place = F.try_divide(share * (F.col("_values") - 1) - found["below"], found["inside"])
+        first, last = F.floor((place - margin) * STEPS), F.ceil((place + margin) * STEPS)
+        is_wide, steps = found["inside"] >= accuracy, found["steps"]
+        return (
+            F.when(is_wide & (first >= 0), steps[F.least(first, F.lit(STEPS))]).otherwise(low),
+            F.when(is_wide & (last <= STEPS), steps[F.greatest(last, F.lit(0))]).otherwise(high),
+        )
+
+    moved = [edge for index, share in enumerate(shares) for edge in edges(index, share)]
+    return (
+        join_null_safe(df, F.broadcast(brackets), keys, "inner")
+        .groupBy(*keys, "_values", "_edges")
+        .agg(F.array(*map(contents, range(len(shares)))).alias("_contents"))
+        .select(*keys, "_values", F.array(*moved).alias("_edges"))
+    )

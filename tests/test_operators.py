@@ -15,6 +15,7 @@ from lakeline.operators.ranking import latest, latest_per_key, top_n
 from lakeline.operators.similarity import near_texts
 from lakeline.operators.skew import find_hot_keys
 from lakeline.schema import record
+from lakeline.session import materialize
 from tests.brute_force import edit_distance, groups_of
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import frame, named
@@ -189,6 +190,31 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert_same_rows(rows_of(result), [*expected, ("nothing", 0, None, None, None, None)])
 
 
+def test_brackets_are_narrowed_until_a_task_holds_few_values(spark, monkeypatch):
+    spread = F.pmod(F.xxhash64("id"), F.lit(10**9))
+    df = spark.range(200_000).select(
+        F.when(F.col("id") % 4 > 0, F.col("id") % 4 == 1).alias("key"),
+        F.when(F.col("id") % 4 == 1, spread % 3).when(F.col("id") % 50 > 0, spread).alias("value"),
+    )
+    wanted = {"least": 0.0, "third": 1 / 3, "median": 0.5, "high": 0.999, "most": 1.0}
+    passes = []
+
+    def recorded(brackets):
+        passes.append(materialize(brackets))
+        return passes[-1]
+
+    monkeypatch.setattr("lakeline.operators.quantiles.materialize", recorded)
+    result = exact_quantiles(df, ["key"], "value", wanted, accuracy=100, bracket_values=300)
+    expected = df.groupBy("key").agg(*(F.percentile("value", p) for p in wanted.values()))
+    assert {row[0]: row[1:] for row in result.collect()} == {
+        row[0]: pytest.approx(row[1:], rel=1e-12) for row in expected.collect()
+    }
+
+    edges = passes[-1].where(~F.col("key")).first()["_edges"]
+    held = [F.count_if(F.col("value").between(*edges[i : i + 2])) for i in range(0, len(edges), 2)]
+    assert len(passes) == 3 and max(df.where(~F.col("key")).agg(*held).first()) <= 300
+
+
 def test_components_of_chains_stars_and_cycles(spark, monkeypatch):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1001 + i) for i in range(200)]
