@@ -1,13 +1,13 @@
 """Removing runs of lines that repeat anywhere in a corpus.
 
-A text is cut into chunks of lines where a rolling hash of its line hashes has a local minimum.
-A cut depends on the few lines around it and on nothing else, so a passage is cut alike wherever
-it stands. Only chunk hashes are shuffled at first; the chunks whose hash repeats are then fetched
-and compared byte by byte. The documents are shuffled once, for fetching and for cutting alike.
+A window rolls over the lines of a text, and each line that is not blank starts a chunk. Chunks
+overlap and depend on their own lines alone, so a repeated passage is covered by repeated chunks
+from its first line to its last, wherever it stands. Only chunk hashes are shuffled at first; the
+chunks whose hash repeats are then fetched and compared byte by byte. The documents are shuffled
+once, for fetching and for cutting alike.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,29 +23,13 @@ from lakeline.llm.tables import (
 
 
 def line_chunks(text: Column, window: int = 2) -> Column:
-    """The chunks of ``text``, which give it back when joined by line feeds.
+    """Every run of ``window`` lines of ``text`` that are not blank, in order.
 
-    The rolling hash covers ``window`` lines. A chunk has three lines on average and at least two,
-    unless the whole text is one line.
+    A chunk has at least two such lines, and includes the blank lines between them.
     """
 
     def chunks(lines: Column) -> Column:
-        def between(ends: Column) -> Column:
-            def chunk(end: Column, number: Column) -> Column:
-                first = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
-                return F.array_join(F.transform(F.sequence(first, end), lambda i: lines[i]), "\n")
-
-            return F.transform(ends, chunk)
-
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
-        return let(let(rolling, _last_lines), between)
-
-    def roll(hashes: Column) -> Column:
-        def at(newest: Column, i: Column) -> Column:
-            older = (_rotated(F.get(hashes, i - age), age) for age in range(1, window))
-            return reduce(lambda a, b: a.bitwiseXOR(F.coalesce(b, F.lit(0))), older, newest)
-
-        return F.transform(hashes, at)
+        return F.transform(_spans(lines, window), lambda span: _joined(lines, span))
 
     return let(F.split(text, "\n"), chunks)
 
@@ -53,14 +37,16 @@ def line_chunks(text: Column, window: int = 2) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, window: int = 2, digest: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
-    """``docs`` with only the first occurrence of each multi-line chunk left in ``text``.
+    """``docs`` without the runs of ``window`` or more lines that occur earlier, byte for byte.
 
-    The first is the one with the smallest ``doc_id`` (null first), and the earliest in that
-    document. A chunk with fewer than two lines that are not blank is never removed.
+    Earlier is in a document with a smaller ``doc_id`` (null first), or wholly before the run in its
+    own document. Blank lines do not count towards a run, and go only from inside one. A line that
+    repeats without a neighbour is never removed, and the first occurrence of every line stays.
 
-    Every row is returned, with its other columns untouched; a copy of another document comes back
-    empty. A text that loses nothing is unchanged, and so a null text stays null. Rows that are
-    equal in id and text are one document and get the same result.
+    Every row is returned, with its other columns untouched; a text that loses all but blank lines,
+    such as a copy of another, comes back empty. A text that loses nothing is unchanged, and so a
+    null text stays null. Rows that are equal in id and text are one document and get the same
+    result.
     """
     rows = docs.select(document_key(), F.struct("*").alias("row"))
 
@@ -73,11 +59,16 @@ def remove_repeated_chunks(
         return let(line_chunks(row["text"], window), pick)
 
     def cleaned(row: Column) -> Column:
-        def remaining(chunks: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "removed")
-            return F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
+        def remaining(lines: Column) -> Column:
+            def outside(spans: Column) -> Column:
+                repeats = _clear_of_their_first(F.col("removed"), lines, spans)
+                covered = F.flatten(F.transform(repeats, lambda number: spans[number]))
+                return _joined(lines, F.array_except(_positions(lines), covered))
 
-        shortened = row.withField("text", let(line_chunks(row["text"], window), remaining))
+            rest = let(_spans(lines, window), outside)
+            return let(rest, lambda text: F.when(_is_blank(text), "").otherwise(text))
+
+        shortened = row.withField("text", let(F.split(row["text"], "\n"), remaining))
         return F.when(F.col("removed").isNull(), row).otherwise(shortened)
 
     fetched = rows.join(_suspects(docs, window, digest), "document").select(
@@ -95,8 +86,7 @@ def _suspects(docs: DataFrame, window: int, digest: Callable) -> DataFrame:
 
     The n chunks with one digest are dealt to about the square root of n lanes.
     """
-    chunks = line_chunks(whole_text(), window)
-    digests = F.transform(chunks, lambda chunk: F.when(_has_two_lines(chunk), digest(chunk)))
+    digests = F.transform(line_chunks(whole_text(), window), lambda chunk: digest(chunk))
     hashed = docs.select(document_key(), F.posexplode_outer(digests).alias("number", "digest"))
     hashed = store(hashed.where(F.col("digest").isNotNull()), "chunk-digests")
     lane = F.pmod(F.xxhash64("document", "number"), F.floor(F.sqrt("group_size")))
@@ -127,23 +117,41 @@ def _later_occurrences(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _last_lines(rolling: Column) -> Column:
-    """The numbers of the lines that end a chunk."""
-    last = F.size(rolling) - 1
+def _spans(lines: Column, window: int) -> Column:
+    """For each chunk, the numbers of its lines."""
+
+    def spans(filled: Column) -> Column:
+        ends = F.slice(filled, max(window, 2), F.size(filled))
+        return F.transform(ends, lambda end, number: F.sequence(filled[number], end))
+
+    return let(F.filter(_positions(lines), lambda i: ~_is_blank(lines[i])), spans)
+
+
+def _clear_of_their_first(later: Column, lines: Column, spans: Column) -> Column:
+    """The chunks in ``later`` that share no line with their own first occurrence.
+
+    In a row of equal lines, the second chunk would otherwise take a part of the first with it.
+    """
+
+    def overlapping_copies(first: Column) -> Column:
+        def is_copy(number: Column) -> Column:
+            span, own = F.get(spans, number), spans[first]
+            overlaps = span[0] <= F.element_at(own, -1)
+            return overlaps & (_joined(lines, span) == _joined(lines, own))
+
+        return F.filter(F.sequence(first + 1, first + F.size(spans[first]) - 1), is_copy)
+
+    firsts = F.array_except(_positions(spans), later)
+    return F.array_except(later, F.flatten(F.transform(firsts, overlapping_copies)))
 
-    def ends_chunk(i: Column) -> Column:
-        before, here, after = (F.get(rolling, i + step) for step in (-1, 0, 1))
-        lowest = (here < before) & (here < after)
-        # A run of equal lines has no minimum, and gives the same pairs wherever it is cut.
-        in_run = (here == before) & (here == after) & (i % 2 == 1)
-        return (i == last) | ((i < last - 1) & (lowest | in_run))
 
-    return F.filter(F.sequence(F.lit(0), last), ends_chunk)
+def _positions(items: Column) -> Column:
+    return F.transform(items, lambda _, position: position)
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda i: lines[i]), "\n")
 
 
-def _has_two_lines(chunk: Column) -> Column:
-    return F.btrim(chunk, F.lit(WHITE_SPACE)).contains("\n")
+def _is_blank(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE)) == ""

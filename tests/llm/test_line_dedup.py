@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,17 +17,22 @@ def chunked(docs, window: int = 2) -> list:
     return docs.select("doc_id", "text", chunks).orderBy("doc_id").collect()
 
 
-def brute_force(docs) -> dict:
-    """Read the chunks in order, and leave out those that have been read before."""
-    seen, cleaned = set(), {}
-    for row in chunked(docs):
-        kept = []
-        for chunk in row.chunks:
-            has_two_lines = sum(bool(line.encode().strip()) for line in chunk.split("\n")) >= 2
-            if not has_two_lines or chunk not in seen:
-                kept.append(chunk)
-            seen.add(chunk)
-        cleaned[row.doc_id] = row.text and "\n".join(kept)
+def filled(own: list[str]) -> list[int]:
+    return [i for i, line in enumerate(own) if line.encode().strip()]
+
+
+def brute_force(docs, window: int = 2) -> dict:
+    """Read the lines in order, and leave out each run of them that has been read before."""
+    first_end, cleaned = {}, {}
+    for row in docs.orderBy("doc_id").collect():
+        own, gone = (row.text or "").split("\n"), set()
+        numbers = filled(own)
+        for start, end in zip(numbers, numbers[window - 1 :]):
+            run = tuple(own[start : end + 1])
+            if first_end.setdefault(run, (row.doc_id, end)) < (row.doc_id, start):
+                gone.update(range(start, end + 1))
+        rest = "\n".join(line for i, line in enumerate(own) if i not in gone)
+        cleaned[row.doc_id] = row.text if not gone else rest if rest.encode().strip() else ""
     return cleaned
 
 
@@ -46,9 +53,15 @@ TEXTS = [
 
 @pytest.mark.parametrize("window", [1, 2, 4])
 def test_chunks_give_the_text_back_and_have_several_lines(spark, window):
+    size = max(window, 2)
     for row in chunked(documents(spark, TEXTS), window):
-        assert "\n".join(row.chunks) == (row.text or "")
-        assert len(row.chunks) == 1 or all("\n" in chunk for chunk in row.chunks)
+        own = (row.text or "").split("\n")
+        numbers, chunks = filled(own), [chunk.split("\n") for chunk in row.chunks]
+        assert len(chunks) == max(len(numbers) - size + 1, 0)
+        assert all(len(filled(chunk)) == size for chunk in chunks)
+        if chunks:
+            heads = [line for chunk in chunks[:-1] for line in chunk[: filled(chunk)[1]]]
+            assert heads + chunks[-1] == own[numbers[0] : numbers[-1] + 1]
 
 
 def test_lines_put_in_front_move_no_later_cut(spark):
@@ -68,6 +81,33 @@ def test_only_later_occurrences_of_several_lines_go(spark):
     assert cleaned[7].count("again") < 10
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_short_passages_go_whole_wherever_they_stand(spark, gap):
+    texts, expected = [], []
+    for size in range(2, 7):
+        passage = [prose(10 * size + n, 30) for n in range(size)]
+        for copy, (before, after) in enumerate([(2, 2), (1, 1), (0, 3), (3, 0), (4, 1), (2, 5)]):
+            own = lines(1_000 + 10 * len(texts), before + after)
+            texts.append("\n".join([*own[:before], gap.join(passage), *own[before:]]))
+            expected.append("\n".join(own) if copy else texts[-1])
+    cleaned = dict(remove_repeated_chunks(documents(spark, texts)).collect())
+    assert cleaned == dict(enumerate(expected))
+
+
+def test_the_first_pair_in_a_row_of_equal_lines_stays(spark):
+    texts = ["a\na\na", "b\nb\nb\nb\nb", "x\na\na\na\ny", "\nc\nd\n\n", "\nc\nd\n\n"]
+    cleaned = dict(remove_repeated_chunks(documents(spark, texts)).collect())
+    assert cleaned == dict(enumerate([texts[0], "b\nb", "x\ny", texts[3], ""]))
+
+
+@pytest.mark.parametrize("window", [2, 3])
+def test_tangled_repeats_are_cleaned_as_by_brute_force(spark, window):
+    draw = random.Random(window)
+    choices = [["", " ", *(f"{n // 3}{c}" for c in "abc")] for n in range(300)]
+    docs = documents(spark, ["\n".join(draw.choices(c, k=draw.randint(1, 14))) for c in choices])
+    assert dict(remove_repeated_chunks(docs, window).collect()) == brute_force(docs, window)
+
+
 def test_chunks_that_only_share_a_hash_stay(spark):
     docs = documents(spark, TEXTS[:7])
     cleaned = remove_repeated_chunks(docs, digest=lambda chunk: F.length(chunk) % 2)
