@@ -6,10 +6,10 @@ The best container is kept, along with the siblings that look like more of the s
 """
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import groupby
 from operator import attrgetter
 
 import pyarrow as pa
@@ -66,8 +66,13 @@ IMPLIED_ENDS = {
     "a": {"a"},
 }
 
-# Deeper elements are read as part of their ancestor, which bounds the work per tag.
-MAX_DEPTH = 256
+# Open elements are listed by tag and by these kinds, so that finding one takes no search.
+BLOCK, CONTAINER, HEADING = "<block>", "<container>", "<heading>"
+KINDS = (
+    {tag: (tag, BLOCK) for tag in PARAGRAPH_TAGS}
+    | {tag: (tag, BLOCK, CONTAINER) for tag in CONTAINER_TAGS}
+    | {tag: (HEADING, BLOCK) for tag in HEADINGS}
+)
 
 # The share of a paragraph's points that its parent gets, then its grandparent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
@@ -90,6 +95,8 @@ class Element:
     tag: str
     parent: "Element | None" = None
     classes: str = ""
+    # The nearest container above, unless the way there leads out of furniture.
+    container: "Element | None" = None
     is_skipped: bool = False
     is_furniture: bool = False
     is_article: bool = False
@@ -106,6 +113,10 @@ class Element:
             yield element
             element = element.parent
 
+    @property
+    def is_container(self) -> bool:
+        return self.tag in CONTAINER_TAGS or self.parent is None
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
@@ -131,7 +142,9 @@ class PageParser(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self._open = [Element("document")]
+        self.elements = [Element("document")]
+        self._open = self.elements[:]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._blocks: list[Block] = []
         self._block: Block | None = None
 
@@ -150,33 +163,32 @@ class PageParser(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag in BLOCK_TAGS:
-            self._end_nearest({"p"} | HEADINGS)
+            self._end_nearest(("p", HEADING))
             self._end_block()
         if tag in IMPLIED_ENDS:
             self._end_nearest(IMPLIED_ENDS[tag])
-        if tag not in VOID_TAGS and (len(self._open) < MAX_DEPTH or tag in ("script", "style")):
-            self._open.append(_element(tag, dict(attrs), self._open[-1]))
+        if tag not in VOID_TAGS:
+            for kind in KINDS.get(tag, (tag,)):
+                self._depths[kind].append(len(self._open))
+            self.elements.append(_element(tag, dict(attrs), self._open[-1]))
+            self._open.append(self.elements[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_data(" ")
         elif tag in BLOCK_TAGS:
             self._end_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            found = self._open[depth].tag
-            if found == tag or (found in HEADINGS and tag in HEADINGS):
-                del self._open[depth:]
-                return
-            if found in CONTAINER_TAGS and tag not in CONTAINER_TAGS and tag not in SKIPPED_TAGS:
-                return
+        depth = self._innermost(HEADING if tag in HEADINGS else tag)
+        ends_containers = tag in CONTAINER_TAGS or tag in SKIPPED_TAGS
+        if depth and (ends_containers or depth > self._innermost(CONTAINER)):
+            self._end_from(depth)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if element.is_skipped or (self._block is None and data.isspace()):
             return
         if self._block is None:
-            holders = (e for e in element.lineage() if e.tag in BLOCK_TAGS or e.parent is None)
-            self._block = Block(next(holders))
+            self._block = Block(self._open[self._innermost(BLOCK)])
             self._blocks.append(self._block)
         self._block.parts.append(data)
         if element.in_link:
@@ -186,24 +198,34 @@ class PageParser(HTMLParser):
         if not self._open[-1].is_skipped:
             self._block = None
 
-    def _end_nearest(self, tags: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            found = self._open[depth].tag
-            if found in tags:
-                del self._open[depth:]
-            elif found in CONTAINER_TAGS:
-                return
+    def _end_nearest(self, kinds: Iterable[str]) -> None:
+        while (depth := max(map(self._innermost, kinds))) and depth >= self._innermost(CONTAINER):
+            self._end_from(depth)
+
+    def _end_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag = self._open.pop().tag
+            for kind in KINDS.get(tag, (tag,)):
+                self._depths[kind].pop()
+
+    def _innermost(self, kind: str) -> int:
+        """The depth of the last open element of ``kind``, or else 0, that of the document."""
+        depths = self._depths.get(kind)
+        return depths[-1] if depths else 0
 
 
 def main_text(html: str) -> str:
     """The blocks of the page's article, each on one line, with an empty line between them."""
-    blocks = PageParser().blocks_of(html)
+    parser = PageParser()
+    blocks, elements = parser.blocks_of(html), parser.elements
+    _measure(blocks, elements)
     candidates = [e for e in _score(blocks) if e.weight and not e.is_furniture]
     best = max(candidates, key=attrgetter("score"), default=None)
     if best is None or (best.link_density > MAX_LINK_DENSITY and not best.is_article):
         return ""
-    kept = _with_siblings(_enclosing_article(best), blocks)
-    return "\n\n".join(block.text for block in blocks if _is_content(block, kept))
+    kept = _with_siblings(_enclosing_article(best), blocks, elements)
+    content = _content_holders(kept, elements)
+    return "\n\n".join(block.text for block in blocks if block.holder in content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -211,7 +233,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out; the article's own headings stay. A null page, or one without an article, gives an
-    empty text. Each row is treated alone, and its other columns are untouched.
+    empty text. Elements may nest to any depth. Each row is treated alone, and its other columns are
+    untouched.
     """
     extract = map_values(pages.sparkSession, _main_texts, "string")
     return pages.withColumn("text", extract(whole_text("html")))
@@ -236,6 +259,8 @@ def _element(tag: str, attributes: dict, parent: Element) -> Element:
     element.weight = parent.weight
     if element.is_furniture:
         element.weight *= FRAMED_SHARE if tag == "form" or is_named_article else 0
+    else:
+        element.container = parent if parent.is_container else parent.container
     element.is_skipped = (
         parent.is_skipped
         or tag in SKIPPED_TAGS
@@ -247,22 +272,30 @@ def _element(tag: str, attributes: dict, parent: Element) -> Element:
     return element
 
 
+def _measure(blocks: list[Block], elements: list[Element]) -> None:
+    """Add each block's length to its ancestors, up to the first that is furniture."""
+    for block in blocks:
+        block.holder.chars += len(block.text)
+        block.holder.link_chars += block.link_chars
+    for element in reversed(elements):
+        if element.parent and not element.is_furniture:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+
+
 def _score(blocks: list[Block]) -> list[Element]:
-    """Add each block's length and points to its ancestors, and return those that got points."""
+    """Add each block's points to the containers around it, and return those that got points."""
     candidates = {}
     for block in blocks:
         points = 1 + block.text.count(",") + len(block.text) / CHARS_PER_POINT
         points *= 1 - min(block.link_chars / len(block.text), 1)
-        shares = iter(ANCESTOR_SHARES)
-        for element in block.holder.lineage():
-            element.chars += len(block.text)
-            element.link_chars += block.link_chars
-            if element.tag in CONTAINER_TAGS or element.parent is None:
-                if share := next(shares, 0):
-                    element.points += share * points
-                    candidates[element] = None
-            if element.is_furniture:
+        element = block.holder if block.holder.is_container else block.holder.container
+        for share in ANCESTOR_SHARES:
+            if element is None:
                 break
+            element.points += share * points
+            candidates[element] = None
+            element = element.container
     return list(candidates)
 
 
@@ -278,16 +311,16 @@ def _enclosing_article(best: Element) -> Element:
     return best
 
 
-def _with_siblings(best: Element, blocks: list[Block]) -> set[Element]:
+def _with_siblings(best: Element, blocks: list[Block], elements: list[Element]) -> set[Element]:
     """``best`` and the other children of its parent that belong to the article."""
     if best.parent is None:
         return {best}
-    children = (
-        next((e for e in block.holder.lineage() if e.parent is best.parent), None)
-        for block in blocks
-    )
-    siblings = [child for child, _ in groupby(children) if child]
-    before = siblings[: siblings.index(best)]
+    child_above = {}
+    for element in elements:
+        is_child = element.parent is best.parent
+        child_above[element] = element if is_child else child_above.get(element.parent)
+    siblings = [child for block in blocks if (child := child_above[block.holder])]
+    before = set(siblings[: siblings.index(best)])
     enough = SIBLING_SHARE * max(best.score, best.points)
 
     def belongs(sibling: Element) -> bool:
@@ -304,18 +337,22 @@ def _with_siblings(best: Element, blocks: list[Block]) -> set[Element]:
     return {best, *filter(belongs, siblings)}
 
 
-def _is_content(block: Block, kept: set[Element]) -> bool:
-    """Whether ``block`` lies in a kept element, and in no furniture or list of links inside it."""
-    is_heading = block.holder.tag in HEADINGS
-    for element in block.holder.lineage():
-        if element in kept:
-            return True
-        if element.is_furniture and not (is_heading and _is_header(element)):
-            return False
+def _content_holders(kept: set[Element], elements: list[Element]) -> set[Element]:
+    """The elements that lie in a kept one, and in no furniture or list of links inside it.
+
+    A heading may also lie in a header.
+    """
+    for_text, for_headings = set(kept), set(kept)
+    for element in elements:
+        if element.parent not in for_headings:
+            continue
         is_group = element.tag in CONTAINER_TAGS and element.tag not in ("td", "th", "tr")
-        if is_group and element.link_density > MAX_LINK_DENSITY and not _is_header(element):
-            return False
-    return False
+        is_menu = is_group and element.link_density > MAX_LINK_DENSITY
+        if not (element.is_furniture or is_menu) or _is_header(element):
+            for_headings.add(element)
+            if element.parent in for_text and not element.is_furniture:
+                for_text.add(element)
+    return for_text | {element for element in for_headings if element.tag in HEADINGS}
 
 
 def _is_header(element: Element) -> bool:

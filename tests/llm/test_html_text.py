@@ -70,6 +70,23 @@ def test_very_long_and_very_deep_pages_lose_nothing():
     assert main_text(f"{'<div><span>' * 20_000}{BODY}") == ARTICLE
 
 
+@pytest.mark.parametrize("furniture", FURNITURE, ids=range(len(FURNITURE)))
+@pytest.mark.parametrize("depth", [254, 5_000])
+def test_furniture_goes_at_any_depth(depth, furniture):
+    page = f"{'<div>' * depth}{furniture}<article>{BODY}{furniture}</article>{furniture}"
+    assert main_text(page) == ARTICLE
+
+
+def test_deep_end_tags_close_only_their_own_elements():
+    comments = f'<div class="comments">{"<div>" * 300}{"</div>" * 300}{OTHER * 9}</div>'
+    assert main_text(f"<article>{BODY}{comments}</article>") == ARTICLE
+
+
+def test_many_blocks_and_stray_end_tags_deep_down_lose_nothing():
+    page = f"<article>{'<span>' * 30_000}{'<p>A, b.</i></p></table>' * 30_000}"
+    assert main_text(page).count("A, b.") == 30_000
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([*'<>/&;![-"= x,', *MARKUP])))
 def test_any_tag_soup_gives_tidy_blocks(parts):
