@@ -35,9 +35,6 @@ INDEX_COLUMNS = (
     "doc_id bigint, shard int, offset bigint, size bigint, n_tokens bigint, start bigint"
 )
 
-# A dictionary helps the beginning of a frame, so it is trained on this many characters of a text.
-TRAINING_CHARS = 2_000
-
 
 def write_token_files(
     docs: DataFrame,
@@ -47,13 +44,16 @@ def write_token_files(
     dictionary_bytes: int = 112_640,
     training_documents: int = 2_000,
     level: int = 3,
+    training_bytes: int = 16 << 20,
 ) -> None:
     """Tokenise ``docs``, end each with ``end_id`` and write them to ``path`` by ascending id.
 
-    The dictionary is trained on at most ``training_documents``; it affects the size of the files
-    and never their content. A null or empty text is just ``end_id``. Every row is written: null
-    ids come first, and rows with the same id follow each other. Other columns are ignored.
-    ``path`` must be new or empty.
+    The dictionary is trained on the whole id arrays of at most ``training_documents``, which take
+    at most ``training_bytes`` together; a sampled document that does not fit is passed over. The
+    dictionary affects the size of the files and never their content.
+
+    A null or empty text is just ``end_id``. Every row is written: null ids come first, and rows
+    with the same id follow each other. Other columns are ignored. ``path`` must be new or empty.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, path)
@@ -66,10 +66,20 @@ def write_token_files(
         documents = text_encoder(definition.value).documents(column, end_id)
         return [ids.astype(id_type) for ids in documents]
 
-    sample = bounded_sample(texts, "doc_id", training_documents)
-    sample = sample.select(F.left("text", F.lit(TRAINING_CHARS)).alias("text")).collect()
-    arrays = serialised(pa.array([row.text for row in sample], pa.string()))
-    dictionary = _train_dictionary([ids.tobytes() for ids in arrays], dictionary_bytes, level)
+    def training_arrays(batches: Batches) -> Batches:
+        room = training_bytes
+        for batch in sliced(batches, "text"):
+            fitting = []
+            for ids in serialised(batch["text"]):
+                if ids.nbytes <= room:
+                    fitting.append(ids.tobytes())
+                    room -= ids.nbytes
+            yield pa.record_batch({"ids": pa.array(fitting, pa.binary())})
+
+    # One task sees the whole sample, so the bound holds for all of it.
+    sample = bounded_sample(texts, "doc_id", training_documents).coalesce(1)
+    arrays = map_batches(sample, training_arrays, "ids binary").collect()
+    dictionary = _train_dictionary([bytes(row.ids) for row in arrays], dictionary_bytes, level)
     folder.create_file(DICTIONARY, dictionary)
     shared_dictionary, location = spark.sparkContext.broadcast(dictionary), folder.path
 

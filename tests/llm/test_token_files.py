@@ -6,7 +6,7 @@ import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from lakeline.llm import queries
+from lakeline.llm import queries, token_files
 from lakeline.llm.token_files import read_token_files, write_token_files
 from lakeline.llm.tokens import tokenizer_file
 from tests.llm.corpus import (
@@ -59,6 +59,25 @@ def test_the_dictionary_shrinks_short_documents(spark, folder):
     assert stored < 0.85 * sum(len(alone(array)) for array in arrays)
 
 
+@pytest.mark.parametrize("bound", [{}, {"training_bytes": 20_000}], ids=["default", "tight"])
+def test_the_dictionary_is_trained_on_whole_documents(spark, tmp_path, monkeypatch, bound):
+    trained_on, train = [], token_files._train_dictionary
+
+    def recording(samples, *settings):
+        trained_on.extend(samples)
+        return train(samples, *settings)
+
+    monkeypatch.setattr(token_files, "_train_dictionary", recording)
+    texts = [prose(0, 20_000), *(prose(seed, 800) for seed in range(1, 12))]
+    write_token_files(documents(spark, texts), str(tmp_path), TOKENIZER, end_id=2, **bound)
+    whole = {b"".join(i.to_bytes(2, "little") for i in ids) for ids in library_ids(texts, 2)}
+    if bound:
+        room = bound["training_bytes"] - sum(map(len, trained_on))
+        assert set(trained_on) < whole and 0 <= room < min(map(len, whole - set(trained_on)))
+    else:
+        assert sorted(trained_on) == sorted(whole)
+
+
 def test_large_ids_null_ids_and_repeated_rows_are_kept(spark, tmp_path):
     docs = documents(spark, [(5, "b"), (5, "b"), (None, "a"), (-1, None)])
     write_token_files(docs, str(tmp_path), TOKENIZER, end_id=70_000)
