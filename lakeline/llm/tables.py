@@ -43,9 +43,14 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def uniform_draw(*keys: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on ``keys`` alone, and so is the same in every run."""
+    return F.pmod(F.xxhash64(*keys, F.lit("sample")), F.lit(1 << 53)) / (1 << 53)
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, chosen by a hash of ``key`` and so the same in every run."""
-    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 53)) / (1 << 53)
+    draw = uniform_draw(key)
     # Few more rows than are wanted take part in the sort.
     share = (1.1 * rows + 50) / max(df.count(), 1)
     return df.where(draw < share).orderBy(draw).limit(rows)

@@ -4,7 +4,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +13,37 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # How much text is worked on at once. Working memory is a small multiple of this.
 SLICE_BYTES = 4 << 20
 
+# How many rows that were made one by one go into a batch.
+BATCH_ROWS = 4096
+
 PACKAGE = Path(__file__).resolve().parents[1]
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    df: DataFrame, function: Callable[[Batches], Batches], schema: str | pa.Schema
+) -> DataFrame:
     """``df.mapInArrow``, for a function that uses this package."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
+
+
+def rows_of(batches: Batches) -> Iterator[tuple]:
+    """The rows of ``batches`` as tuples."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Tuples as batches of ``schema``."""
+    for some in batched(rows, BATCH_ROWS):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema)
 
 
 def map_values(
