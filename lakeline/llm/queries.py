@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeline.llm import quality_rules
 from lakeline.llm.exact_dedup import exact_duplicates
 from lakeline.llm.html_text import extract_main_text
+from lakeline.llm.language_id import fit_languages, identify_languages
 from lakeline.llm.line_dedup import remove_repeated_chunks
 from lakeline.llm.packing import ID_BYTES, pack_documents, sequence_pieces
 from lakeline.llm.sentence_pieces import encode_pieces
@@ -153,6 +154,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, its probability, and whether its label was held out."""
+    docs = load(spark, data_dir, "documents")
+    identified = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 # The documents with a text that is never null, and its words.
 WORDS_SQL = r"""
     SELECT doc_id, coalesce(text, '') AS text,
