@@ -20,11 +20,14 @@ def day(value: date | Column | None) -> Column:
     return F.lit((value or today()).isoformat()).cast("date")
 
 
+def in_utc(value: datetime) -> datetime:
+    """A point in time in UTC, without a zone. A value without one is taken as UTC."""
+    return value if value.tzinfo is None else value.astimezone(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A point in time as a zoneless UTC timestamp, the type of the change logs' times."""
-    if value.tzinfo is not None:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def instant(value: datetime) -> Column:

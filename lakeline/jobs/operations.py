@@ -1,39 +1,82 @@
-"""Keeping gold's operational metrics up to date without reading all of bronze again."""
+"""Keeping gold's operational metrics exact while reading each bronze file once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeline.plans.gold import operations
-from lakeline.sources.change_log import ChangeLog, on_days
-from lakeline.sources.folders import Journal
-from lakeline.sources.versioned import VersionedTable
+from lakeline.functions.values import as_rows
+from lakeline.operators.joins import join_null_safe
+from lakeline.operators.totals import total_where
+from lakeline.plans.changes import change_date, headers, operation_counts
+from lakeline.schema import CHANGE_DATE, DELIVERIES, SOURCE_TABLE
+from lakeline.sources.bucketed import BucketedTable
+from lakeline.sources.change_log import ChangeLog, frontier
+from lakeline.sources.versioned import MergeTable
 
+DAY = [SOURCE_TABLE, CHANGE_DATE]
 
-class DailyOperations(VersionedTable):
+# A bitmap marks the ids of one operation's changes, or the keys of all, in a block of 32,768.
+_BITMAP = [*DAY, "of_keys", "op", "block"]
+
+
+class DailyOperations(BucketedTable):
     """Inserts, updates, deletes, keys touched and replays per source table and day.
 
-    Distinct counts cannot be added to, so a day is counted as a whole. But only the days that
-    new landings have touched are counted again.
+    Distinct counts cannot be added to, but sets can be united. So the ids and keys of each day are
+    kept as bitmaps. A landing, however late, adds its own, and the days that it touched are
+    counted again from their bitmaps rather than from bronze.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._counted = Journal(self.folder / "_counted")
-
-    def update(self, logs: Sequence[ChangeLog]) -> list[str]:
-        """Count the days on which changes of any of ``logs`` have landed, and return them."""
-        number, counted = self._counted.newest()
-        counted, days = dict(counted or {}), set()
-        for log in logs:
-            landings = log.days_landed(first := counted.get(log.source_table, 0))
-            counted[log.source_table] = first + len(landings)
-            days.update(*landings)
-        if logs and (days or not self.exists()):
-            rows = operations({log.source_table: log.read_days(days) for log in logs})
-            if self.exists():
-                rows = rows.unionByName(self.read().where(~on_days(days)))
-            # A stop between these two only means that the same days are counted once more.
-            self.replace(rows)
-            self._counted.add(number + 1, counted)
-        return sorted(days)
+        self.bitmaps = MergeTable(spark, f"{path}/_bitmaps", _BITMAP, _united)
+
+    def update(self, logs: Sequence[ChangeLog], until: Mapping[str, int] | None = None) -> None:
+        """Count the landings of ``logs`` that are new, or those before the frontier ``until``."""
+        named, since = {log.source_table: log for log in logs}, self.bitmaps.note.get("until", {})
+        until = {**since, **(frontier(named, since) if until is None else until)}
+        if until != since:
+            landed = {n: log.read_landings(since.get(n, 0), until[n]) for n, log in named.items()}
+            self.bitmaps.merge_combined(_as_bitmaps(landed), since=since, until=until)
+        counted, marked = self.note.get("until"), self.bitmaps.note
+        if counted == marked["since"]:
+            days = self.bitmaps.newest_batch().select(DAY).distinct()
+            recounted = _counted(join_null_safe(self.bitmaps.stored(), days, DAY, "left_semi"))
+            others = join_null_safe(self.read(), days, DAY, "left_anti")
+            self.replace(recounted.unionByName(others).repartition(1), until=until)
+        elif counted != until:
+            self.replace(_counted(self.bitmaps.stored()), until=until)
+
+
+def _as_bitmaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    marks = [
+        {"of_keys": F.lit(False), "op": F.col("op"), "number": F.col("change_id")},
+        {"of_keys": F.lit(True), "op": F.lit(None).cast("string"), "number": F.col("primary_key")},
+    ]
+    return (
+        headers(feeds)
+        .select(SOURCE_TABLE, change_date(), as_rows(marks))
+        .where(F.col("number").isNotNull())
+        .withColumn("block", F.bitmap_bucket_number("number"))
+        .groupBy(_BITMAP)
+        .agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"),
+            F.count("*").alias(DELIVERIES),
+        )
+    )
+
+
+def _united(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(_BITMAP).agg(
+        F.bitmap_or_agg("bitmap").alias("bitmap"), F.sum(DELIVERIES).alias(DELIVERIES)
+    )
+
+
+def _counted(bitmaps: DataFrame) -> DataFrame:
+    distinct, of_keys = F.bitmap_count("bitmap"), F.col("of_keys")
+    return _united(bitmaps).groupBy(DAY).agg(
+        *operation_counts(distinct),
+        total_where(of_keys, distinct).alias("keys_touched"),
+        total_where(~of_keys, F.col(DELIVERIES) - distinct).alias("num_replays"),
+    )

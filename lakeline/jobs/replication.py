@@ -1,19 +1,33 @@
 """Mirroring a source table: one full load, then batches of captured changes."""
 
-from collections.abc import Iterator
-from datetime import date
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from lakeline.functions.dates import day, moment
-from lakeline.plans.changes import as_changes, last_changes, live_rows, payload
-from lakeline.schema import CHANGE_DATE, CHANGE_ORDER, KEY, SOURCE_CUSTOMER, SOURCE_TABLE, record
+from lakeline.functions.dates import day, in_utc, moment
+from lakeline.plans.changes import as_changes, last_changes, payload
+from lakeline.schema import (
+    CHANGE_DATE,
+    CHANGE_ORDER,
+    DELETE,
+    KEY,
+    SOURCE_CUSTOMER,
+    SOURCE_TABLE,
+    record,
+)
+from lakeline.sources.bucketed import BucketedTable, latest_rows
+from lakeline.sources.catalog import identifiers
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.database import DatabaseTable
+from lakeline.sources.folders import Folder
+from lakeline.sources.layouts import conformed
 from lakeline.sources.partitioned import PartitionedTable
-from lakeline.sources.versioned import MergeTable
+
+# What a mirror keeps of a change besides the row.
+HEADER = (*CHANGE_ORDER, "op")
 
 
 def full_load_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -33,11 +47,19 @@ def run_full_load(
 
     ``connections`` is how many parts are read in parallel, and so the load on the database.
     """
-    rows = source.read(bronze.spark, connections).withColumns(
-        {SOURCE_TABLE: F.lit(source_table), "load_date": day(load_date)}
-    )
+    land_full_load(source.read(bronze.spark, connections), bronze, load_date, source_table)
+
+
+def land_full_load(
+    rows: DataFrame, bronze: PartitionedTable, load_date: date, source_table: str = "customer"
+) -> None:
+    """Store ``rows`` as the full load of ``load_date``, beside those of other dates."""
+    rows = rows.withColumns({SOURCE_TABLE: F.lit(source_table), "load_date": day(load_date)})
     typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in bronze.schema]
     bronze.replace_partitions(rows.select(typed))
+    # Spark writes no folder for an empty table, which would then pass for one never loaded.
+    folder = Folder(bronze.spark, bronze.path) / f"{SOURCE_TABLE}={source_table}"
+    (folder / f"load_date={load_date}").create()
 
 
 class Replica:
@@ -45,28 +67,77 @@ class Replica:
 
     It keeps the last change of every key with its time and id. Deletes are kept too, and hidden
     on reading, so that an older change that arrives later cannot bring a row back. Batches can
-    therefore come in any order and any number of times, and may bring new columns.
+    therefore come in any order and any number of times, and may add columns or change their types.
+    The table is bucketed by its key, so that neither merging nor reading shuffles a stored row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = KEY):
-        self.table = MergeTable(spark, path, [key], lambda changes: last_changes(changes, key))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str = KEY,
+        buckets: int | BucketedTable | None = None,
+    ):
+        self.key = key
+        self.table = BucketedTable(
+            spark, path, [key], lambda rows: last_changes(rows, key), self._live_rows, buckets
+        )
 
     def load(self, full_load: DataFrame) -> None:
         """Take ``full_load``, with one row per key, as the first state, unless there is one."""
         if not self.table.exists():
             self.table.replace(self.prepare(as_changes(full_load)))
 
+    def reload(self, full_load: DataFrame, taken_at: datetime) -> None:
+        """Take a later ``full_load``, which reflects all changes made before ``taken_at``.
+
+        That mends a gap in the change log. Rows that the load lacks are deleted, and changes made
+        before it are ignored from now on, however late they come. Those made since outrank it,
+        even if they are merged already. A load that is not newer than the last changes nothing.
+        """
+        taken_at, last = in_utc(taken_at), self.reloaded_at()
+        if last is not None and taken_at <= last:
+            return
+        loaded = self._fitted(as_changes(full_load)).repartition(self.table.buckets, self.key)
+        rows = loaded.join(self.table.stored().select(self.key).distinct(), self.key, "full")
+        # With a time but no id, a row ranks above all earlier changes and below all others.
+        position = {"change_ts": moment(taken_at), "op": F.coalesce("op", F.lit(DELETE))}
+        self.table.merge_combined(rows.withColumns(position), reloaded_at=taken_at.isoformat())
+        self.table.compact()
+
+    def reloaded_at(self) -> datetime | None:
+        """The moment of the last :meth:`reload`, in UTC."""
+        noted = self.table.note.get("reloaded_at")
+        return noted and datetime.fromisoformat(noted)
+
+    def since_reload(self, changes: DataFrame) -> DataFrame:
+        """``changes`` without those that a reload has superseded."""
+        last = self.reloaded_at()
+        return changes.where(F.col("change_ts") >= moment(last)) if last else changes
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a numbered batch has been merged."""
+        return self.table.has_batch(batch)
+
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply a batch of inserts, updates and deletes, all together or not at all."""
-        self.table.merge(self.prepare(changes), batch)
+        self.table.merge(self._fitted(self.since_reload(changes)), batch)
 
     def read(self) -> DataFrame:
         """The live rows, with ``last_change_id``."""
-        return live_rows(self.table.read())
+        return self.table.read()
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         """What is stored of each change."""
-        return changes.select(*CHANGE_ORDER, "op", *payload(changes))
+        return changes.select(*HEADER, *payload(changes))
+
+    def _fitted(self, changes: DataFrame) -> DataFrame:
+        return conformed(self.prepare(changes), self.table.version().schema, [*HEADER, self.key])
+
+    def _live_rows(self, stored: str, columns: Sequence[str]) -> str:
+        own = identifiers(name for name in columns if name not in HEADER)
+        last = latest_rows([self.key], CHANGE_ORDER)(stored, columns)
+        return f"SELECT {own}, change_id AS last_change_id FROM ({last}) WHERE op <> '{DELETE}'"
 
 
 def capture_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -19,3 +19,14 @@ def add_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         if field.name not in keys
     ]
     return df.groupBy(*keys).agg(*sums)
+
+
+def in_binary_units(value: Column) -> tuple[Column, Column]:
+    """A finite double as a whole number of units and their scale: ``units * 2 ** scale``, exactly.
+
+    Units of one scale add up without rounding, so a value that is taken back leaves no trace. One
+    scale serves a range of 1 to 256, so a column has few of them.
+    """
+    # A double has 52 bits behind its leading one. The spare bit allows for a rounded logarithm.
+    scale = F.greatest(8 * F.floor(F.log2(F.abs(value)) / 8) - 53, F.lit(-1074)).cast("int")
+    return (value / F.pow(F.lit(2.0), scale)).cast("bigint").cast("decimal(38, 0)"), scale

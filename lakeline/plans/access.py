@@ -5,11 +5,13 @@ whoever can open the underlying files can go around them.
 """
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeline.functions.dates import moment
 from lakeline.operators.joins import broadcast_if_small, look_up
 from lakeline.operators.ranking import count_per_key
 from lakeline.operators.sequences import as_of_join
@@ -44,6 +46,7 @@ OPEN_COLUMNS = (
     "num_atualizacoes",
     "first_update",
     "last_update",
+    "num_contacts",
     "quality_score",
     "level",
     "num_clientes",
@@ -54,6 +57,12 @@ OPEN_COLUMNS = (
 USER_TABLE = ["user_name", "table_name"]
 
 
+def in_force(periods: DataFrame, time: datetime) -> DataFrame:
+    """The periods of memberships or grants that have begun and not yet ended at ``time``."""
+    has_ended = (F.col("valid_to") <= moment(time)).eqNullSafe(True)
+    return periods.where((F.col("valid_from") <= moment(time)) & ~has_ended)
+
+
 def entitlements(members: DataFrame, grants: DataFrame) -> DataFrame:
     """What each user holds per table and region, directly or through groups.
 
@@ -62,7 +71,8 @@ def entitlements(members: DataFrame, grants: DataFrame) -> DataFrame:
     kind = F.col("grantee_type")
     direct = grants.where(kind == "user").withColumnRenamed("grantee", "user_name")
     to_groups = grants.where(kind == "group").withColumnRenamed("grantee", "group_name")
-    inherited = members.distinct().join(broadcast_if_small(to_groups), "group_name")
+    members = members.select("user_name", "group_name").distinct()
+    inherited = members.join(broadcast_if_small(to_groups), "group_name")
     return (
         direct.unionByName(inherited.drop("group_name"))
         .groupBy(*USER_TABLE, REGION)
@@ -108,7 +118,7 @@ def restrict(table: DataFrame, regions: Mapping[str | None, bool]) -> DataFrame:
     )
 
 
-def _table_rights(held: DataFrame) -> DataFrame:
+def table_rights(held: DataFrame) -> DataFrame:
     """One row per user and table: whether a grant covers all rows, and what is sensitive."""
     everywhere, sensitive = F.col(REGION).isNull(), F.col("sees_sensitive")
     return held.groupBy(*USER_TABLE).agg(
@@ -140,7 +150,7 @@ def visibility(
     Only the :func:`region_sizes` are needed, so the cost does not grow with the number of users.
     """
     sizes = region_sizes(tables) if sizes is None else sizes
-    rights = _table_rights(held.where(F.col("table_name").isin(list(tables))))
+    rights = table_rights(held.where(F.col("table_name").isin(list(tables))))
     sensitive = [name for name, table in tables.items() if set(table.columns) & set(SENSITIVE)]
     has_sensitive = F.col("table_name").isin(sensitive)
     sees_sensitive = has_sensitive & _covers("all_sensitive", "sensitive_regions")
@@ -179,7 +189,7 @@ def with_decision(placed: DataFrame, held: DataFrame) -> DataFrame:
 
     A request that names no customer is covered by all of its user's grants on the table.
     """
-    judged = placed.join(broadcast_if_small(_table_rights(held)), USER_TABLE, "left")
+    judged = placed.join(broadcast_if_small(table_rights(held)), USER_TABLE, "left")
     whole_table = F.col(KEY).isNull()
     sees_sensitive = _covers("all_sensitive", "sensitive_regions") | (
         whole_table & (F.size("sensitive_regions") > 0)

@@ -1,10 +1,11 @@
 """The customer quality rules, and the reports and metrics built on them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.dates import date_stamp, day, instant
@@ -24,6 +25,7 @@ from lakeline.operators.rules import (
     present,
     required_when,
     score,
+    verdict,
 )
 from lakeline.operators.totals import add_up, total_where
 from lakeline.plans.geography import with_region
@@ -106,6 +108,31 @@ def tally(report: DataFrame, by: Sequence[str] = (), weight: Column | None = Non
     )
 
 
+def tally_terms(as_of: date) -> dict[str, Column]:
+    """What a customer record adds to each count of :func:`tally`, to be summed during a write."""
+    tests = {rule.name: rule.test for rule in customer_rules(as_of)}
+    points = score(list(tests.values()))
+    terms = {
+        "rows": F.lit(1),
+        "valid_rows": verdict(list(tests.values())),
+        "scored_rows": points.isNotNull(),
+        "points": points,
+        **{rule: tests[rule] for rule in PASS_RATES.values()},
+    }
+    return {name: F.coalesce(term.cast("int"), F.lit(0)) for name, term in terms.items()}
+
+
+def metrics_from_counts(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """The row of metrics for the sums of :func:`tally_terms`."""
+    columns = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+    return metrics_from_tally(spark.range(1, numPartitions=1).select(columns))
+
+
+def is_valid_enough(counts: Mapping[str, int], share: float) -> bool:
+    """Whether at least ``share`` of the counted records are valid. No records are enough."""
+    return counts["valid_rows"] >= Fraction(str(share)) * counts["rows"]
+
+
 def metrics_from_tally(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The published metrics. Of no rows, the total is 0 and everything else is null.
 

@@ -24,19 +24,6 @@ def record(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
-def widened(stored: StructType, incoming: StructType) -> StructType:
-    """``stored`` with the columns that only ``incoming`` has. A column may not change type."""
-    known = {field.name: field.dataType.simpleString() for field in stored}
-    for field in incoming:
-        if known.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
-            raise TypeError(
-                f"column {field.name} is stored as {known[field.name]}, "
-                f"but arrives as {field.dataType.simpleString()}"
-            )
-    added = {field.name: field.dataType for field in incoming if field.name not in known}
-    return record(stored, **added)
-
-
 # The eleven fields of a customer, in the order in which the registry exports them.
 CUSTOMER = record(
     cod_cliente=_BIGINT,
@@ -77,6 +64,12 @@ ACCESS_GRANT = record(
     nm_regiao=_TEXT,
     sees_sensitive=_BOOLEAN,
 )
+
+# The history of both: a period includes its start but not its end, which is null while it lasts.
+_PERIOD = {"valid_from": _MOMENT, "valid_to": _MOMENT}
+MEMBERSHIP_PERIOD = record(record(period_id=_BIGINT), GROUP_MEMBER, **_PERIOD)
+GRANT_PERIOD = record(record(period_id=_BIGINT), ACCESS_GRANT[1:], **_PERIOD)
+
 ACCESS_REQUEST = record(
     request_id=_BIGINT,
     request_ts=_MOMENT,

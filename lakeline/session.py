@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,3 +51,11 @@ def materialize(df: DataFrame) -> DataFrame:
     if current is None or urlparse(folder).path.rstrip("/") not in current:
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at the same time. Once all have ended, the first error is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

@@ -1,29 +1,26 @@
 """Showing stored tables under stable catalog names, to readers that have none of this code."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from lakeline.sources.versioned import VersionedTable
 
 
-def publish(tables: Mapping[str, VersionedTable]) -> None:
-    """Make each name a view of its table's current rows, and of nothing written later.
+def publish(name: str, table: VersionedTable) -> None:
+    """Make ``name`` a view of the table's current rows, and of nothing written later."""
+    version = table.version()
+    if len(version.folders) != 1:
+        raise ValueError(f"{table.folder.path} is not stored as one folder")
+    folder = (table.folder / version.folders[0]).qualified()
+    define_view(table.spark, name, f"SELECT * FROM parquet.{identifier(folder)}")
+    table.mark_published(version)
 
-    Each view switches in one step. If one cannot be switched, the others are switched back.
-    """
-    folders = {name: table.current_folder() for name, table in tables.items()}
-    switched = []
-    try:
-        for name, table in tables.items():
-            _point_view(table.spark, name, folders[name])
-            switched.append(name)
-    except Exception:
-        for name in switched:
-            _point_view(tables[name].spark, name, tables[name].published_folder())
-        raise
-    for name, table in tables.items():
-        table.mark_published(folders[name])
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a lasting view, or switch it in one step, so that readers never miss it."""
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS {query}")
 
 
 def literal(value: object) -> str:
@@ -36,9 +33,6 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _point_view(spark: SparkSession, name: str, folder: str | None) -> None:
-    if folder is None:
-        spark.sql(f"DROP VIEW IF EXISTS {name}")
-    else:
-        verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-        spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.{identifier(folder)}")
+def identifiers(names: Iterable[str]) -> str:
+    """``names`` as a list of identifiers in Spark SQL."""
+    return ", ".join(map(identifier, names))

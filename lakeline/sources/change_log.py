@@ -13,7 +13,7 @@ catalog entry has exactly those folders as partitions, so any reader gets the sa
 import itertools
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,9 +23,17 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from lakeline.operators.skew import find_hot_keys
 from lakeline.plans.changes import change_date
-from lakeline.schema import CHANGE_DATE, CHANGE_SCHEMAS, DELIVERIES, record, widened
+from lakeline.schema import (
+    CHANGE_DATE,
+    CHANGE_HEADER,
+    CHANGE_SCHEMAS,
+    DELIVERIES,
+    PRIMARY_KEYS,
+    record,
+)
 from lakeline.sources.catalog import identifier, literal
 from lakeline.sources.folders import Folder, Journal
+from lakeline.sources.layouts import stacked, widened
 from lakeline.sources.streams import file_stream
 
 # The size that compaction aims at.
@@ -33,6 +41,9 @@ FILE_BYTES = 128 * 2**20
 
 ARRIVALS, COMPACTED, PART = "arrivals", "compacted", "part"
 
+# The file in a landing that names the other tables whose landings of that number belong to it.
+COMPANIONS = "_companions"
+
 # How Spark names the folder of the changes without a time.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,6 +55,11 @@ class Part(NamedTuple):
     name: str
     day: str
 
+    @property
+    def partition(self) -> str:
+        """Its name among the partitions of the catalog table."""
+        return f"{CHANGE_DATE}={self.day}/{PART}={self.name}"
+
     def folder(self, log: Folder) -> Folder:
         return log / self.area / f"{PART}={self.name}" / f"{CHANGE_DATE}={self.day}"
 
@@ -71,18 +87,34 @@ class ChangeLog:
         layout = self._layouts.newest()[1]
         return StructType.fromJson(layout) if layout else CHANGE_SCHEMAS[self.source_table]
 
-    def append(self, changes: DataFrame, landing: int) -> None:
-        """Store ``changes`` unchanged as the next landing, counted from 0, unless it is stored."""
-        target = self._arrivals / f"{PART}={landing}"
-        if landing >= self._compacted()[0] and not target.exists():
+    def append(self, changes: DataFrame, landing: int, companions: Collection[str] = ()) -> None:
+        """Store ``changes`` as the next landing, counted from 0, unless it is stored.
+
+        Every value is kept, whatever its type; see :mod:`lakeline.sources.layouts`. A
+        :func:`frontier` takes the landing only together with that of each of ``companions``.
+        """
+        target = self._landing(landing)
+        if landing < self._compacted()[0]:
+            return self.publish()
+        if not target.exists():
             number, known = self._layouts.newest()[0], self.change_schema
+            changes = self.fitted(changes)
             # The layout is recorded first, so no reader meets a column that it cannot know of.
             if (layout := widened(known, changes.schema)) != known:
                 self._layouts.add(number + 1, layout.jsonValue())
-            draft = self._arrivals / f"_{uuid.uuid4().hex}"
+            draft = self._arrivals.hidden_draft()
             changes.select("*", change_date()).write.partitionBy(CHANGE_DATE).parquet(draft.path)
+            if companions:
+                draft.create_file(COMPANIONS, " ".join(companions).encode())
             draft.rename_to(target)
-        self.publish()
+        if self.name is not None:
+            is_new = self._declare_columns()
+            self._add_partitions(self.parts() if is_new else self._landed(landing, landing + 1))
+
+    def fitted(self, *layouts: DataFrame) -> DataFrame:
+        """Changes of any ``layouts`` as one table, whose types agree with those stored."""
+        fixed = [*CHANGE_HEADER.names, PRIMARY_KEYS[self.source_table]]
+        return stacked(layouts, self.change_schema, fixed)
 
     def stream(self, **options: object) -> DataFrame:
         """The arrivals as a stream, with today's columns. It may start before any has landed."""
@@ -94,20 +126,29 @@ class ChangeLog:
         """The changes stored now, with the replays that have not been compacted away."""
         return self._scan(self.parts()).drop(DELIVERIES, "_file")
 
-    def read_days(self, days: Collection[str]) -> DataFrame:
-        """The changes of ``days``, each row with the number of deliveries that it stands for."""
-        return self._scan([part for part in self.parts() if part.day in days]).drop("_file")
+    def read_landings(self, first: int, end: int) -> DataFrame:
+        """What the landings from number ``first`` up to ``end`` brought, replays included."""
+        return self._scan(self._landed(first, end)).drop(DELIVERIES, "_file")
+
+    def read_until(self, end: int) -> DataFrame:
+        """:meth:`read` without the landings from number ``end`` on, unless they are compacted."""
+        parts = [part for part in self.parts() if part.area != ARRIVALS or int(part.name) < end]
+        return self._scan(parts).drop(DELIVERIES, "_file")
 
     def rows_and_files(self) -> DataFrame:
         """How many rows and files each day consists of now."""
         days = self._scan(self.parts()).groupBy(CHANGE_DATE)
         return days.agg(F.count("*").alias("rows"), F.count_distinct("_file").alias("files"))
 
-    def days_landed(self, first: int) -> list[list[str]]:
-        """The days that each landing from number ``first`` on has touched."""
-        folders = (self._arrivals / f"{PART}={number}" for number in itertools.count(first))
-        landings = itertools.takewhile(Folder.exists, folders)
-        return [[name.partition("=")[2] for name in folder.names()] for folder in landings]
+    def landings(self, at_least: int = 0) -> int:
+        """How many landings are complete. The first ``at_least`` are not looked at again."""
+        numbers = itertools.count(max(at_least, self._compacted()[0]))
+        return next(number for number in numbers if not self._landing(number).exists())
+
+    def companions(self, landing: int) -> list[str]:
+        """The other tables that took part in a landing."""
+        folder = self._landing(landing)
+        return folder.read_bytes(COMPANIONS).decode().split() if folder.exists(COMPANIONS) else []
 
     def parts(self) -> list[Part]:
         """The folders that make up the table."""
@@ -153,27 +194,51 @@ class ChangeLog:
         self._declare_columns()
         shown = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         # Listed after the catalog, so that a landing made meanwhile is not taken for an old one.
-        parts = {f"{CHANGE_DATE}={part.day}/{PART}={part.name}": part for part in self.parts()}
-        if added := [key for key in parts if key not in shown]:
-            folders = (literal(parts[key].folder(self.folder).path) for key in added)
-            clauses = (f"{_partition(key)} LOCATION {at}" for key, at in zip(added, folders))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        parts = {part.partition: part for part in self.parts()}
+        self._add_partitions([part for key, part in parts.items() if key not in shown])
         if dropped := [_partition(key) for key in shown if key not in parts]:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(dropped)}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _declare_columns(self) -> None:
+    def _add_partitions(self, parts: list[Part]) -> None:
+        clauses = [
+            f"{_partition(part.partition)} LOCATION {literal(part.folder(self.folder).path)}"
+            for part in parts
+        ]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _declare_columns(self) -> bool:
+        """Give the catalog table today's layout. Returns whether it had to be made anew."""
         layout = self.change_schema
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+            declared = dict(self.spark.table(self.name).dtypes)
+            types = {field.name: field.dataType.simpleString() for field in layout}
+            if all(declared.get(name, kind) == kind for name, kind in types.items()):
+                for name in (name for name in types if name not in declared):
+                    column = f"{identifier(name)} {types[name]}"
+                    self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {column}")
+                return False
+            # Spark cannot retype a Parquet table's column. The table is external: its files stay.
+            self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
             f"({layout.toDDL()}, {CHANGE_DATE} DATE, {PART} STRING) USING parquet "
             f"PARTITIONED BY ({CHANGE_DATE}, {PART}) LOCATION {literal(self.folder.path)}"
         )
-        declared = self.spark.table(self.name).columns
-        for field in layout:
-            if field.name not in declared:
-                column = f"{identifier(field.name)} {field.dataType.simpleString()}"
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {column}")
+        return True
+
+    def _landing(self, number: int) -> Folder:
+        return self._arrivals / f"{PART}={number}"
+
+    def _landed(self, first: int, end: int) -> list[Part]:
+        parts = []
+        for number in range(first, end):
+            if not (folder := self._landing(number)).exists():
+                raise FileNotFoundError(f"{folder.path} was removed before it had been taken")
+            parts += [Part(ARRIVALS, str(number), n.partition("=")[2]) for n in folder.names()]
+        return parts
 
     def _compacted(self) -> tuple[int, dict[str, str]]:
         """How many landings have been compacted, and which run holds each day."""
@@ -183,10 +248,9 @@ class ChangeLog:
     def _contents(self) -> tuple[int, list[Part]]:
         """The number of landings so far, and the parts of the table after the last of them."""
         first, runs = self._compacted()
-        landed = self.days_landed(first)
+        end = self.landings(first)
         parts = [Part(COMPACTED, run, day) for day, run in runs.items()]
-        parts += [Part(ARRIVALS, str(first + n), d) for n, days in enumerate(landed) for d in days]
-        return first + len(landed), parts
+        return end, parts + self._landed(first, end)
 
     def _scan(self, parts: Iterable[Part]) -> DataFrame:
         schema = record(self.change_schema, change_date=DateType(), **{DELIVERIES: LongType()})
@@ -227,9 +291,20 @@ class ChangeLog:
         return once_each(placed, CHANGE_DATE, "file").select("row.*", DELIVERIES, CHANGE_DATE)
 
 
-def on_days(days: Iterable[str]) -> Column:
-    """Whether the day of change is among ``days``."""
-    return _day_name().isin(list(days))
+def frontier(logs: Mapping[str, ChangeLog], since: Mapping[str, int]) -> dict[str, int]:
+    """How many landings of each log can be taken now, without splitting one that spans tables.
+
+    ``since`` is an earlier frontier, or empty. Landing may go on meanwhile.
+    """
+    ends = {name: log.landings(since.get(name, 0)) for name, log in logs.items()}
+
+    def is_ahead(name: str) -> bool:
+        others = logs[name].companions(ends[name] - 1) if ends[name] > since.get(name, 0) else []
+        return any(ends.get(other, ends[name]) < ends[name] for other in others)
+
+    while ahead := next(filter(is_ahead, logs), None):
+        ends[ahead] -= 1
+    return ends
 
 
 def _day_name() -> Column:

@@ -34,6 +34,10 @@ class Folder:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._location())
 
+    def hidden_draft(self) -> "Folder":
+        """An unused subfolder that readers ignore, to be written and then renamed."""
+        return self / f"_{uuid.uuid4().hex}"
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder another path, which must be free."""
         if target.exists() or not self._files.rename(self._location(), target._location()):
@@ -88,7 +92,7 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._number, self._record = 0, None
+        self._newest = 0, None
 
     def newest(self) -> tuple[int, dict | None]:
         """The newest record and its number, or ``(0, None)`` while there is none.
@@ -96,21 +100,25 @@ class Journal:
         A stream adds a record for every batch, so the folder is probed in widening and narrowing
         steps rather than listed.
         """
-        number, step = self._number, 1
+        newest = self._newest
+        number, step = newest[0], 1
         while step:
             if self._folder.exists(_record_name(number + step)):
                 number, step = number + step, 2 * step
             else:
                 step //= 2
-        if number > self._number:
-            self._record = json.loads(self._folder.read_bytes(_record_name(number)))
-            self._number = number
-        return self._number, self._record
+        if number > newest[0]:
+            self._newest = newest = number, self.record(number)
+        return newest
+
+    def record(self, number: int) -> dict:
+        """The record with that number."""
+        return json.loads(self._folder.read_bytes(_record_name(number)))
 
     def add(self, number: int, record: dict) -> None:
         """Store ``record`` as the one after the newest. Fails if ``number`` is taken."""
         self._folder.create_file(_record_name(number), json.dumps(record).encode())
-        self._number, self._record = number, record
+        self._newest = number, record
 
 
 def _record_name(number: int) -> str:

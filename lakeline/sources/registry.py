@@ -13,6 +13,8 @@ TABLES = {
     "city_regions": schema.CITY,
     "group_members": schema.GROUP_MEMBER,
     "access_grants": schema.ACCESS_GRANT,
+    "membership_periods": schema.MEMBERSHIP_PERIOD,
+    "grant_periods": schema.GRANT_PERIOD,
     "access_requests": schema.ACCESS_REQUEST,
     "match_reviews": schema.MATCH_VERDICT,
 }

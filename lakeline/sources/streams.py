@@ -1,5 +1,9 @@
 """Folders of arriving files as streams."""
 
+from collections.abc import Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,13 +28,28 @@ def file_stream(
 
 
 def file_name_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of each file that arrives under ``path``, once. The files are not opened."""
+    """The ``path`` and ``modificationTime`` of each arriving file, once. No file is opened."""
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     schema = StructType.fromDDL(listing)
     options = {"maxFilesPerTrigger": BATCH_FILES, "recursiveFileLookup": True}
-    return file_stream(spark, path, schema, "binaryFile", **options).select("path")
+    return file_stream(spark, path, schema, "binaryFile", **options).drop("length", "content")
 
 
 def read_evolving(spark: SparkSession, *paths: str) -> DataFrame:
     """Parquet files whose layouts may differ. A column is null in the files that lack it."""
     return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
+def read_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Parquet files in groups within which no column has two types.
+
+    A group whose footers disagree is halved. Layouts change rarely, so if ``paths`` are in the
+    order of their arrival, few groups are tried.
+    """
+    try:
+        return [read_evolving(spark, *paths)]
+    except (Py4JJavaError, PySparkException) as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    middle = len(paths) // 2
+    return read_by_layout(spark, paths[:middle]) + read_by_layout(spark, paths[middle:])

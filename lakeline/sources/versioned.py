@@ -7,17 +7,17 @@ job may remove what :meth:`VersionedTable.unused_folders` lists.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeline.operators.joins import KEY_FILTER_BITS, estimated_bytes, split_by_keys
 from lakeline.operators.ranges import covering_ranges
-from lakeline.schema import widened
 from lakeline.sources.folders import Folder, Journal
+from lakeline.sources.layouts import widened
 
 # Only a table larger than this is worth the extra pass that spares most of it a shuffle.
 LARGE_BYTES = 256 * 2**20
@@ -26,36 +26,59 @@ LARGE_BYTES = 256 * 2**20
 BATCH_SHARE = 0.5
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. ``batch`` is the last stream batch that it includes."""
+class Version(NamedTuple):
+    """One state of a table. ``batch`` is the last stream batch that it includes.
+
+    ``note`` is what the table's job has recorded along with the rows, such as how far it has read.
+    """
 
     number: int
     folders: tuple[str, ...]
     schema: StructType
     batch: int | None
+    note: Mapping[str, object]
+
+    @classmethod
+    def of(cls, number: int, record: dict | None) -> "Version":
+        """The version that a journal record describes."""
+        if record is None:
+            return cls(0, (), StructType(), None, {})
+        schema = StructType.fromJson(record["schema"])
+        return cls(number, tuple(record["folders"]), schema, record["batch"], record["note"])
 
     def includes(self, batch: int | None) -> bool:
         """Whether a stream batch is already in. A write outside a stream never is."""
         return batch is not None and self.batch is not None and batch <= self.batch
 
 
+class Draft(NamedTuple):
+    """Rows that are written but not yet part of their table, and the ``totals`` taken of them."""
+
+    folder: str
+    schema: StructType
+    totals: dict[str, int]
+
+
 class VersionedTable:
-    """A table whose content is replaced as a whole."""
+    """A table whose content is replaced as a whole. ``options`` go to the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    folder_prefix = "data-"
+
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, object] | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.options = options or {}
         self._journal = Journal(self.folder / "_journal")
         self._published = Journal(self.folder / "_published")
 
     def version(self) -> Version:
         """The current version. Its number is 0 until something has been written."""
-        number, record = self._journal.newest()
-        if record is None:
-            return Version(0, (), StructType(), None)
-        schema = StructType.fromJson(record["schema"])
-        return Version(number, tuple(record["folders"]), schema, record["batch"])
+        return Version.of(*self._journal.newest())
+
+    @property
+    def note(self) -> Mapping[str, object]:
+        """The note of the current version. An entry stays until a later write sets it anew."""
+        return self.version().note
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -68,38 +91,52 @@ class VersionedTable:
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self._commit(self.version(), (), schema, None)
+            self._commit(self.version(), schema=schema)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what this DataFrame returns."""
         version = self._written_version()
         return self._scan(version.folders, version.schema)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def stage(self, rows: DataFrame, totals: Mapping[str, Column] | None = None) -> Draft:
+        """Write ``rows`` where no reader sees them, and sum the integers ``totals`` on the way.
+
+        The sums are taken by the writing tasks themselves, whose results Spark counts once even if
+        executors are lost. The rows are not read a second time.
+        """
+        return self._stage(rows, self.version().number + 1, totals)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows that were staged as ``draft``."""
+        return self._scan([draft.folder], draft.schema)
+
+    def replace(self, rows: DataFrame | Draft, batch: int | None = None, **note: object) -> None:
         """Make ``rows``, which may derive from this very table, its whole content."""
         version = self.version()
         if not version.includes(batch):
-            self._commit(version, (self._write(rows),), rows.schema, batch)
+            draft = rows if isinstance(rows, Draft) else self.stage(rows)
+            folders = (draft.folder,)
+            self._commit(version, folders=folders, schema=draft.schema, batch=batch, note=note)
+
+    def annotate(self, **note: object) -> None:
+        """Set entries of the note and leave the rows as they are."""
+        self._commit(self._written_version(), note=note)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, unless the catalog shows them."""
-        used = {*self.version().folders, (self.published_folder() or "").rpartition("/")[2]}
+        used = {*self.version().folders, *self.published().folders}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
-    def current_folder(self) -> str:
-        """The plain Parquet folder that holds exactly the current rows."""
-        folders = self._written_version().folders
-        if len(folders) != 1:
-            raise ValueError(f"{self.folder.path} is not stored as one folder")
-        return (self.folder / folders[0]).qualified()
-
-    def published_folder(self) -> str | None:
-        """The folder that catalog readers were last pointed to, if any."""
-        return (self._published.newest()[1] or {}).get("folder")
+    def published(self) -> Version:
+        """The version that readers were last pointed to. Its number is 0 if there is none."""
+        number = (self._published.newest()[1] or {}).get("version", 0)
+        return Version.of(number, self._journal.record(number) if number else None)
 
-    def mark_published(self, folder: str) -> None:
-        """Record that catalog readers are now pointed to ``folder``."""
-        self._published.add(self._published.newest()[0] + 1, {"folder": folder})
+    def mark_published(self, version: Version) -> None:
+        """Record that readers are now pointed to ``version``."""
+        number, record = self._published.newest()
+        if record != {"version": version.number}:
+            self._published.add(number + 1, {"version": version.number})
 
     def _written_version(self) -> Version:
         version = self.version()
@@ -109,23 +146,39 @@ class VersionedTable:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls)
+            return no_rows(self.spark, schema)
         paths = [f"{self.folder.path}/{name}" for name in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{name}")
-        return name
+    def _stage(
+        self, rows: DataFrame, revision: int, totals: Mapping[str, Column] | None = None
+    ) -> Draft:
+        folder, rows = f"{self.folder_prefix}{uuid.uuid4().hex}-{revision}", self._arranged(rows)
+        if not totals:
+            self._write(rows, folder)
+            return Draft(folder, rows.schema, {})
+        seen, sums = Observation(), [F.sum(term).alias(name) for name, term in totals.items()]
+        self._write(rows.observe(seen, *sums), folder)
+        return Draft(folder, rows.schema, {name: total or 0 for name, total in seen.get.items()})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**self.options).parquet(f"{self.folder.path}/{folder}")
 
     def _commit(
-        self, after: Version, folders: tuple[str, ...], schema: StructType, batch: int | None
+        self, after: Version, batch: int | None = None, note: Mapping | None = None, **content
     ) -> Version:
-        batch = after.batch if batch is None else batch
-        record = {"folders": folders, "schema": schema.jsonValue(), "batch": batch}
-        self._journal.add(after.number + 1, record)
-        return Version(after.number + 1, folders, schema, batch)
+        version = after._replace(
+            number=after.number + 1,
+            batch=after.batch if batch is None else batch,
+            note={**after.note, **(note or {})},
+            **content,
+        )
+        record = version._asdict() | {"schema": version.schema.jsonValue()}
+        self._journal.add(version.number, record)
+        return version
 
 
 class MergeTable(VersionedTable):
@@ -157,22 +210,31 @@ class MergeTable(VersionedTable):
         self.max_folders = max_folders
         self.sorted_by_key = sorted_by_key
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Absorb ``rows``. Columns that are new to the table are added, null in older rows."""
-        self.merge_combined(self.combine(rows), batch)
+    def merge(self, rows: DataFrame, batch: int | None = None, **note: object) -> None:
+        """Absorb ``rows``. New columns are added, null in older rows, and wider ones promoted."""
+        self.merge_combined(self.combine(rows), batch, **note)
 
-    def merge_combined(self, combined: DataFrame, batch: int | None = None) -> None:
+    def merge_combined(
+        self, combined: DataFrame | Draft, batch: int | None = None, **note: object
+    ) -> None:
         """:meth:`merge` for rows that ``combine`` would leave as they are."""
-        version = self.version()
-        if version.includes(batch):
+        if self.has_batch(batch):
             return
-        schema = widened(version.schema, combined.schema)
-        version = self._commit(version, (*version.folders, self._write(combined)), schema, batch)
-        if len(version.folders) > self.max_folders:
+        # Folding comes first, so that the last folder is always the newest batch alone.
+        if len(self.version().folders) >= self.max_folders:
             self.compact()
+        version = self.version()
+        schema = widened(version.schema, combined.schema)
+        draft = combined if isinstance(combined, Draft) else self.stage(combined)
+        folders = (*version.folders, draft.folder)
+        self._commit(version, folders=folders, schema=schema, batch=batch, note=note)
 
     def read(self) -> DataFrame:
-        """The current rows, with the stored batches combined."""
+        """The current rows."""
+        return self.combined()
+
+    def combined(self) -> DataFrame:
+        """The rows of all folders, combined."""
         version = self._written_version()
         base = self._scan(version.folders[:1], version.schema)
         if len(version.folders) <= 1:
@@ -190,6 +252,11 @@ class MergeTable(VersionedTable):
         version = self._written_version()
         return self._scan(version.folders, version.schema)
 
+    def newest_batch(self) -> DataFrame:
+        """The rows that the last merge stored, unless :meth:`compact` has been called since."""
+        version = self._written_version()
+        return self._scan(version.folders[-1:], version.schema)
+
     def candidates(self, batch: DataFrame) -> DataFrame:
         """Stored rows, not yet combined, among which are all those of the keys of ``batch``.
 
@@ -211,15 +278,26 @@ class MergeTable(VersionedTable):
         base = self._scan(version.folders[:1], version.schema)
         recent = self._scan(version.folders[1:], version.schema)
         if 4 * estimated_bytes(recent) < estimated_bytes(base):
-            folders = (version.folders[0], self._write(self.combine(recent)))
+            kept, folded = version.folders[:1], self.combine(recent)
         else:
-            folders = (self._write(self.read()),)
-        self._commit(version, folders, version.schema, None)
+            kept, folded = (), self.combined()
+        draft = self._stage(folded, revision_of(version.folders[-1]))
+        self._commit(version, folders=(*kept, draft.folder))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.sorted_by_key:
-            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        return super()._write(rows)
+            return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        return rows
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table of ``schema``."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def revision_of(folder: str) -> int:
+    """The number of the version that brought the newest rows of ``folder``."""
+    return int(folder.rpartition("-")[2])
 
 
 def _is_large(stored: DataFrame) -> bool:

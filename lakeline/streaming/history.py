@@ -1,14 +1,13 @@
-"""How often and since when each customer has been updated, kept up from the change stream."""
+"""How often and since when each customer has been updated, kept up from arriving changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.plans.analytics import UPDATES
 from lakeline.plans.changes import is_live
 from lakeline.schema import KEY, VERSION_DATE
-from lakeline.sources.versioned import MergeTable
-from lakeline.streaming.replays import CHANGES, write_new_changes
+from lakeline.sources.bucketed import BucketedTable
+from lakeline.streaming.replays import CHANGES, SeenChanges
 
 
 class UpdateHistory:
@@ -18,18 +17,28 @@ class UpdateHistory:
     it is delivered, and also if it comes late or changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, [KEY], _summed)
+    def __init__(self, spark: SparkSession, path: str, buckets: BucketedTable | None = None):
+        self.table = BucketedTable(spark, path, [KEY], _summed, buckets=buckets)
+        self._seen = SeenChanges(spark, f"{path}/_seen")
 
     def load(self, full_load: DataFrame) -> None:
         """Start from ``full_load``, which has one row per customer, unless that has been done."""
         if not self.table.exists():
             self.table.replace(_as_history(full_load.withColumn(CHANGES, F.lit(1))))
 
-    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Count the versions in the stream ``changes``. The full load must go in first."""
+    def reload(self, full_load: DataFrame) -> None:
+        """Count the row of a later ``full_load`` for each customer that has no version yet."""
+        unknown = full_load.join(self.table.stored(), KEY, "left_anti")
+        self.table.merge_combined(_as_history(unknown.withColumn(CHANGES, F.lit(1))))
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch has been counted to its end."""
+        return self._seen.has_batch(batch)
+
+    def merge(self, changes: DataFrame, batch: int) -> None:
+        """Count the versions among ``changes``. The full load must go in first."""
         versions = changes.where(is_live()).select("change_id", KEY, VERSION_DATE)
-        return write_new_changes(versions, self.table, self._absorb, every)
+        self._seen.take(self._absorb, versions, batch)
 
     def _absorb(self, versions: DataFrame, batch: int) -> None:
         self.table.merge(_as_history(versions), batch)

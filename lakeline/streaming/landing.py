@@ -1,10 +1,13 @@
 """Landing captured changes in bronze."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.sources.change_log import ChangeLog
-from lakeline.sources.streams import file_name_stream, read_evolving
+from lakeline.sources.folders import Folder
+from lakeline.sources.streams import file_name_stream, read_by_layout
 from lakeline.streaming.runner import for_each_batch
 
 
@@ -20,11 +23,53 @@ def land_files(inbox: str, log: ChangeLog, every: str | None = None) -> Streamin
     """:func:`land` the Parquet files that arrive in ``inbox``, whatever columns they have.
 
     A stream's columns are fixed when it starts. So only the names of the files are streamed, and
-    each batch takes its layout from its own files: a column that the source adds is never lost.
+    each batch takes its layouts from its own files: no value is lost when the source adds a column
+    or changes its type.
     """
 
     def land_batch(files: DataFrame, batch: int) -> None:
-        paths = [file.path for file in files.collect()]
-        log.append(read_evolving(log.spark, *paths), batch)
+        log.append(_read(log, _oldest_first(files)), batch)
 
     return for_each_batch(file_name_stream(log.spark, inbox), land_batch, log.folder.path, every)
+
+
+def land_together(
+    changes: Mapping[str, DataFrame], logs: Mapping[str, ChangeLog], landing: int
+) -> None:
+    """Store the ``changes`` of several tables as one landing, which a refresh takes only whole.
+
+    Repeating a landing that was stopped completes it.
+    """
+    for table, rows in changes.items():
+        logs[table].append(rows, landing, companions=[name for name in changes if name != table])
+
+
+def land_database(
+    inbox: str, logs: Mapping[str, ChangeLog], every: str | None = None
+) -> StreamingQuery:
+    """:func:`land_files` for an ``inbox`` with a folder per table, landing each batch together.
+
+    The logs must get all their landings in this way.
+    """
+    first = next(iter(logs.values()))
+    folders = {table: (Folder(first.spark, inbox) / table).qualified() for table in logs}
+
+    def land_batch(files: DataFrame, batch: int) -> None:
+        paths = _oldest_first(files)
+        own = {t: [path for path in paths if path.startswith(f"{folders[t]}/")] for t in logs}
+        if strays := set(paths).difference(*own.values()):
+            raise ValueError(f"{min(strays)} lies in the folder of no replicated table")
+        land_together({table: _read(logs[table], own[table]) for table in logs}, logs, batch)
+
+    bronze = first.folder.path.rpartition("/")[0]
+    return for_each_batch(file_name_stream(first.spark, inbox), land_batch, bronze, every)
+
+
+def _oldest_first(files: DataFrame) -> list[str]:
+    return [file.path for file in sorted(files.select("modificationTime", "path").collect())]
+
+
+def _read(log: ChangeLog, paths: list[str]) -> DataFrame:
+    if not paths:
+        return log.read_landings(0, 0).select(log.change_schema.names)
+    return log.fitted(*read_by_layout(log.spark, paths))

@@ -1,21 +1,44 @@
-"""One run of the whole lake: silver from the new bronze files, gold from silver, then readers."""
+"""One run of the whole lake: silver from the new landings, gold from silver, then readers.
 
-from datetime import date
+A run first fixes its cut, the landings of every source table that it takes, and records it. All
+tables then work from that cut, whatever lands meanwhile, and are published in one step. Every table
+notes how far it has got along with its rows, so a run that was stopped is finished by the next, and
+a run that finds nothing new writes no data.
+"""
+
+from datetime import date, datetime, time
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeline.functions.dates import today
+from lakeline.functions.dates import in_utc, today
+from lakeline.jobs.contacts import ContactDirectory, ContactReplica
+from lakeline.jobs.customer_view import CustomerView, RunningAggregates
 from lakeline.jobs.operations import DailyOperations
 from lakeline.jobs.replication import full_load_table
-from lakeline.plans.geography import with_region
-from lakeline.plans.gold import aggregates, directory_of_live_contacts, enriched
-from lakeline.plans.quality import quality_metrics, quality_report
-from lakeline.schema import CHANGE_SCHEMAS, CONTACT_KEY, KEY, SOURCE_CUSTOMER
-from lakeline.sources import catalog
-from lakeline.sources.change_log import ChangeLog
-from lakeline.sources.versioned import VersionedTable
+from lakeline.jobs.user_catalog import UserCatalog
+from lakeline.plans.geography import places, with_region
+from lakeline.plans.quality import is_valid_enough, metrics_from_counts
+from lakeline.schema import CHANGE_SCHEMAS, CITY, CITY_NAME, COUNTRY, REGION, SOURCE_CUSTOMER
+from lakeline.session import side_by_side
+from lakeline.sources.bucketed import BucketedTable, publish_together
+from lakeline.sources.change_log import PART, ChangeLog, frontier
 from lakeline.streaming.history import UpdateHistory
-from lakeline.streaming.silver import IncrementalSilver, StreamedReplica
+from lakeline.streaming.silver import IncrementalSilver
+
+
+class QualityTooLow(RuntimeError):
+    """Too few customers pass the quality rules for a run to be published."""
+
+
+class Cut(NamedTuple):
+    """The landings that one run takes of each source table: from ``since`` up to ``until``."""
+
+    number: int
+    since: dict[str, int]
+    until: dict[str, int]
 
 
 class Lake:
@@ -26,90 +49,190 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
-        self.prefix = prefix
+        self.spark, self.root, self.prefix = spark, root, prefix
         self.full_loads = full_load_table(spark, f"{root}/bronze/full_loads")
         self.bronze = {
             name: ChangeLog(spark, f"{root}/bronze/changes", name, self._name(f"bronze_{name}"))
             for name in CHANGE_SCHEMAS
         }
         self.silver = IncrementalSilver(spark, f"{root}/silver/customers")
-        self.silver_history = UpdateHistory(spark, f"{root}/silver/history")
-        self.silver_contacts = StreamedReplica(spark, f"{root}/silver/contacts", CONTACT_KEY)
-        self.silver_snapshot = VersionedTable(spark, f"{root}/silver/snapshot")
-        self.gold_customers = VersionedTable(spark, f"{root}/gold/customers")
-        self.gold_aggregates = VersionedTable(spark, f"{root}/gold/aggregates")
-        self.gold_contacts = VersionedTable(spark, f"{root}/gold/contacts")
-        self.gold_operations = DailyOperations(spark, f"{root}/gold/operations")
-        self.quality_metrics = VersionedTable(spark, f"{root}/gold/quality")
-
-    def first_load(self) -> DataFrame:
-        """The earliest full load of the customer table, from which the change log continues."""
-        load_dates = self.full_loads.stored_partitions(source_table="customer")
-        if not load_dates:
-            raise FileNotFoundError(f"{self.full_loads.path} holds no full load of the customers")
-        rows = self.full_loads.read(source_table="customer", load_date=load_dates[0])
-        return rows.select(SOURCE_CUSTOMER.names)
+        self.silver_history = UpdateHistory(spark, f"{root}/silver/history", self.silver.table)
+        self.silver_contacts = ContactReplica(spark, f"{root}/silver/contacts", self.silver.table)
 
-    def refresh(self, full_load: DataFrame, cities: DataFrame, as_of: date | None = None) -> None:
-        """Merge the change files that silver has not seen, rebuild gold, and publish both.
+        gold = f"{root}/gold"
+        sources = self.silver.table, self.silver_history.table, self.silver_contacts.counts
+        self.gold_customers = CustomerView(spark, f"{gold}/customers", f"{gold}/feed", *sources)
+        self.gold_aggregates = RunningAggregates(spark, f"{gold}/aggregates", self.gold_customers)
+        self.gold_contacts = ContactDirectory(
+            spark, f"{gold}/contacts", self.silver, self.silver_contacts
+        )
+        self.gold_operations = DailyOperations(spark, f"{gold}/operations")
+        self.quality_metrics = BucketedTable(spark, f"{gold}/quality")
+        self.places = BucketedTable(spark, f"{gold}/places")
 
-        ``full_load`` is read on the first run only. An error in a step ends the run: the later
-        steps' tables, and what catalog readers see, stay as they were.
+    def refresh(
+        self,
+        full_load: DataFrame,
+        cities: DataFrame,
+        as_of: date | None = None,
+        min_valid_share: float = 0.0,
+    ) -> None:
+        """Merge the landings that silver has not seen, carry them into gold, and publish both.
+
+        ``full_load`` is read on the first run only. An error in a step ends the run, and so does a
+        share of valid customers below ``min_valid_share``. Readers then keep the last good run.
         """
         self.update_silver(full_load)
-        self.rebuild_gold(cities, as_of or today())
+        self.update_gold(cities, as_of or today())
+        counts = self.gold_customers.quality_counts()
+        if not is_valid_enough(counts, min_valid_share):
+            raise QualityTooLow(f"only {counts['valid_rows']} of {counts['rows']} are valid")
         self.publish()
 
     def update_silver(self, full_load: DataFrame) -> None:
-        """Bring the customers up to date, and the contacts too once they are being landed."""
+        """Finish the last cut, should that be needed, and then take a new one."""
         self.silver.load(full_load)
         self.silver_history.load(full_load)
-        customers, contacts, streams = self.bronze["customer"], self.bronze["contact"], []
-        try:
-            streams.append(self.silver.follow(customers))
-            streams.append(self.silver_history.start(customers.stream()))
-            if contacts.folder.exists():
-                streams.append(self.silver_contacts.follow(contacts))
-            for stream in streams:
-                stream.awaitTermination()
-        finally:
-            for stream in streams:
-                stream.stop()
-
-    def rebuild_gold(self, cities: DataFrame, as_of: date) -> None:
-        """Replace each gold table. Silver's batches are combined once, into a plain snapshot."""
-        self.silver_snapshot.replace(self.silver.read())
-        silver = self.silver_snapshot.read()
-        view = enriched(silver, cities, as_of).join(self.silver_history.table.read(), KEY, "left")
-        self.gold_customers.replace(view)
-        self.gold_aggregates.replace(aggregates(self.gold_customers.read()))
-        self.quality_metrics.replace(quality_metrics(quality_report(silver, as_of)))
-        if self.silver_contacts.table.exists():
-            contacts, stored = self.silver_contacts.read(), self.silver_contacts.table.stored()
-            self.gold_contacts.replace(directory_of_live_contacts(silver, contacts, like=stored))
-        self.gold_operations.update([log for log in self.bronze.values() if log.folder.exists()])
+        side_by_side(self.spark, *self._outstanding_merges())
+        self.take_cut()
+        side_by_side(self.spark, *self._outstanding_merges())
 
-    def publish(self) -> None:
-        """Show catalog readers the tables as they are now, if the lake has a prefix."""
-        tables = {
-            "silver_customers": self.silver_snapshot,
+    def cut(self) -> Cut:
+        """The last cut that was taken."""
+        nothing = dict.fromkeys(self.bronze, 0)
+        return Cut(*self.silver.table.note.get("cut", (0, nothing, nothing)))
+
+    def take_cut(self) -> None:
+        """Record the complete landings since the last cut as the next one, if there are any."""
+        last = self.cut()
+        if (until := frontier(self.bronze, last.until)) != last.until:
+            self.silver.table.annotate(cut=Cut(last.number + 1, last.until, until))
+
+    def update_gold(self, cities: DataFrame, as_of: date) -> None:
+        """Carry into gold what silver has changed. Other ``cities`` or ``as_of`` restate it all."""
+        if self._outstanding_merges():
+            raise RuntimeError("silver has not taken all of its cut; update it first")
+        listed = _fingerprint(cities)
+
+        def update_customers() -> None:
+            self.gold_customers.update(cities, as_of, basis=f"{as_of} {listed}")
+            side_by_side(self.spark, self.gold_aggregates.update, update_quality)
+
+        def update_quality() -> None:
+            counts = self.gold_customers.quality_counts()
+            if counts != self.quality_metrics.note.get("counts"):
+                self.quality_metrics.replace(metrics_from_counts(self.spark, counts), counts=counts)
+
+        def update_places() -> None:
+            if listed != self.places.note.get("listed"):
+                self.places.replace(places(cities), listed=listed)
+
+        count = partial(self.gold_operations.update, list(self.bronze.values()), self.cut().until)
+        side_by_side(self.spark, update_customers, self.gold_contacts.update, count, update_places)
+
+    def tables(self) -> dict[str, BucketedTable]:
+        """The tables that are published, by their names behind the prefix."""
+        return {
+            "silver_customers": self.silver.table,
+            "silver_contacts": self.silver_contacts.table,
             "gold_customers": self.gold_customers,
             "gold_aggregates": self.gold_aggregates,
             "gold_contacts": self.gold_contacts,
             "gold_operations": self.gold_operations,
             "quality_metrics": self.quality_metrics,
+            "places": self.places,
         }
-        if self.prefix is not None:
-            catalog.publish({self._name(name): t for name, t in tables.items() if t.exists()})
+
+    def publish(self) -> None:
+        """Show readers the tables as they are now. The view ``published`` names the run."""
+        tables = {name: table for name, table in self.tables().items() if table.exists()}
+        if self.prefix is None:
+            for table in tables.values():
+                table.mark_published(table.version())
+        else:
+            named = {self._name(name): table for name, table in tables.items()}
+            landings = {f"{name}_landings": end for name, end in self.cut().until.items()}
+            run = self.gold_customers.note["run"]
+            publish_together(named, self._name("published"), run_no=run, **landings)
+
+    def base_load(self) -> DataFrame:
+        """The full load from which the change log continues: the earliest, or the last reload."""
+        if reloaded_at := self.silver.reloaded_at():
+            return self._full_load(reloaded_at.date())
+        load_dates = self.full_loads.stored_partitions(source_table="customer")
+        if not load_dates:
+            raise FileNotFoundError(f"{self.full_loads.path} holds no full load of the customers")
+        return self._full_load(date.fromisoformat(load_dates[0]))
+
+    def reload(self, taken_at: date | datetime) -> None:
+        """Take bronze's full load of that day, in UTC, into silver, to mend a gap in the log.
+
+        A date stands for its midnight. The next refresh carries the differences into gold.
+        """
+        if not isinstance(taken_at, datetime):
+            taken_at = datetime.combine(taken_at, time())
+        last = self.silver.reloaded_at()
+        if last is None or last < in_utc(taken_at):
+            full_load = self._full_load(in_utc(taken_at).date())
+            self.silver_history.reload(full_load)
+            self.silver.reload(full_load, taken_at)
 
     def granted_tables(self, cities: DataFrame) -> dict[str, DataFrame]:
-        """The stored tables under the names that grants use, each with its region."""
+        """The published tables under the names that grants use, each with its region."""
+        silver = self.silver.table.read_published()
+        landings = self.gold_operations.published().note["until"]["customer"]
         return {
-            "bronze": with_region(self.bronze["customer"].read(), cities),
-            "silver": with_region(self.silver_snapshot.read(), cities),
-            "gold_customers": self.gold_customers.read(),
-            "gold_aggregates": self.gold_aggregates.read(),
+            "bronze": with_region(self.bronze["customer"].read_until(landings), cities),
+            "silver": with_region(silver, cities),
+            "gold_customers": self.gold_customers.read_published(),
+            "gold_aggregates": self.gold_aggregates.read_published(),
         }
 
+    def user_catalog(self) -> UserCatalog:
+        """:meth:`granted_tables` for SQL readers. The lake must have been published by name."""
+        if self.prefix is None:
+            raise ValueError("only a lake with a catalog prefix can have lasting user views")
+
+        def located(table: str) -> str:
+            return (
+                f"SELECT own.*, place.{REGION} FROM {self._name(table)} own "
+                f"LEFT JOIN {self._name('places')} place "
+                f"ON own.{COUNTRY} = place.{COUNTRY} AND own.{CITY_NAME} = place.{CITY_NAME}"
+            )
+
+        self.bronze["customer"].publish()
+        landings = f"(SELECT customer_landings FROM {self._name('published')})"
+        is_published = f"(try_cast({PART} AS BIGINT) >= {landings}) IS NOT TRUE"
+        queries = {
+            "bronze": f"{located('bronze_customer')} WHERE {is_published}",
+            "silver": located("silver_customers"),
+            "gold_customers": f"SELECT * FROM {self._name('gold_customers')}",
+            "gold_aggregates": f"SELECT * FROM {self._name('gold_aggregates')}",
+        }
+        return UserCatalog(self.spark, f"{self.root}/policy", self.prefix, queries)
+
+    def _outstanding_merges(self) -> list[partial]:
+        """A step for each silver table that has yet to take its landings of the last cut."""
+        cut = self.cut()
+        fed_by = [("customer", self.silver), ("customer", self.silver_history)]
+        steps = []
+        for source, table in [*fed_by, ("contact", self.silver_contacts)]:
+            first, end = cut.since[source], cut.until[source]
+            if first < end and not table.has_batch(cut.number):
+                changes = self.bronze[source].read_landings(first, end)
+                steps.append(partial(table.merge, changes, cut.number))
+        return steps
+
+    def _full_load(self, load_date: date) -> DataFrame:
+        if str(load_date) not in self.full_loads.stored_partitions(source_table="customer"):
+            raise FileNotFoundError(f"{self.full_loads.path} holds no full load of {load_date}")
+        rows = self.full_loads.read(source_table="customer", load_date=str(load_date))
+        return rows.select(SOURCE_CUSTOMER.names)
+
     def _name(self, table: str) -> str | None:
         return None if self.prefix is None else self.prefix + table
+
+
+def _fingerprint(cities: DataFrame) -> str:
+    """A digest of the list's rows, whatever their order."""
+    return str(cities.agg(F.sum(F.xxhash64(*CITY.names).cast("decimal(20, 0)"))).first()[0])

@@ -7,8 +7,9 @@ map tasks combine changes, copies included, before anything is shuffled.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +19,30 @@ from lakeline.streaming.runner import write_batches
 CHANGES = "num_changes"
 
 
+class SeenChanges(MergeTable):
+    """The ids of all changes that have been taken, which are unique within ``numbered_per``."""
+
+    def __init__(self, spark: SparkSession, path: str, numbered_per: Sequence[str] = ()):
+        keys = [*numbered_per, "_word"]
+
+        def by_word(bits: DataFrame) -> DataFrame:
+            return bits.groupBy(*keys).agg(F.bit_or("_bits").alias("_bits"))
+
+        super().__init__(spark, path, keys, by_word, sorted_by_key=True)
+
+    def take(
+        self, absorb: Callable[[DataFrame, int], None], changes: DataFrame, batch: int
+    ) -> None:
+        """Call ``absorb`` with the ``changes`` not seen yet, as :func:`write_new_changes` does."""
+        bits = _as_bits(changes).persist()
+        try:
+            # The ids go in last: until then, a repeat of this batch finds the same new changes.
+            absorb(_unseen(bits, self), batch)
+            self.merge(bits, batch)
+        finally:
+            bits.unpersist()
+
+
 def write_new_changes(
     stream: DataFrame,
     table: VersionedTable,
@@ -31,23 +56,8 @@ def write_new_changes(
     that ``absorb`` needs. It gets those columns and ``num_changes``, the number of new changes that
     a row stands for. It must commit to ``table`` under the batch's id.
     """
-    keys = [*numbered_per, "_word"]
-
-    def by_word(bits: DataFrame) -> DataFrame:
-        return bits.groupBy(*keys).agg(F.bit_or("_bits").alias("_bits"))
-
-    seen = MergeTable(table.spark, f"{table.folder.path}/_seen", keys, by_word, sorted_by_key=True)
-
-    def take(changes: DataFrame, batch: int) -> None:
-        bits = _as_bits(changes).persist()
-        try:
-            # The ids go in last: until then, a repeat of this batch finds the same new changes.
-            absorb(_unseen(bits, seen), batch)
-            seen.merge(bits, batch)
-        finally:
-            bits.unpersist()
-
-    return write_batches(stream, seen, take, every)
+    seen = SeenChanges(table.spark, f"{table.folder.path}/_seen", numbered_per)
+    return write_batches(stream, seen, partial(seen.take, absorb), every)
 
 
 def _as_bits(changes: DataFrame) -> DataFrame:

@@ -29,13 +29,14 @@ class StreamedReplica(Replica):
     def follow(self, log: ChangeLog, every: str | None = None) -> StreamingQuery:
         """:meth:`start` on the arrivals of ``log``, with every column that has landed so far.
 
-        Should another column land while this runs, it stops rather than lose that column's
+        Should a column be added or widened while this runs, it stops rather than lose that column's
         values. The next run takes the same files with the new layout.
         """
         changes = log.stream()
 
         def merge_whole(rows: DataFrame, batch: int) -> None:
-            if added := set(log.change_schema.names) - set(changes.columns):
+            layout = {(field.name, field.dataType.simpleString()) for field in log.change_schema}
+            if added := dict(layout - set(changes.dtypes)):
                 raise RuntimeError(f"{', '.join(sorted(added))} landed meanwhile; run again")
             self.merge(rows, batch)
 

@@ -182,6 +182,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         contact["ds_contato"] = maybe(_PHONES + _EMAILS)
         return {**header(change_id), "cod_contato": rng.randrange(120), **contact}
 
+    def period():
+        times = [JUNE_FIRST + timedelta(days=days) for days in (-3, 0, 10, 15, 20, 30)]
+        return rng.choice(times[:4]), maybe(times)
+
     users, groups = ["u0001", "u0002", "u0003", "u0004", "ops"], ["ops", "marketing", "guests"]
     tables = ["bronze", "silver", "gold_customers", "gold_aggregates", "payroll"]
     columns = [[], ["nm_cliente"], [None], [None, "nr_cpf"], ["num_telefone_cliente"], ["NR_CPF"]]
@@ -228,4 +232,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             named(schema.MATCH_VERDICT, i, *rng.choices(_KEYS, k=2), maybe([True, False]))
             for i in range(-5, 40)
         ],
+        "membership_periods": [
+            named(schema.MEMBERSHIP_PERIOD, i, rng.choice(users), rng.choice(groups), *period())
+            for i in range(25)
+        ],
+        "grant_periods": [
+            named(schema.GRANT_PERIOD, i, *grant, *period()) for i, grant in enumerate(2 * grants)
+        ],
     }

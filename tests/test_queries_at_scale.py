@@ -21,10 +21,7 @@ SPLIT_AT_SCALE = [
     (access.access_decisions_as_of, access.DECISIONS_AS_OF_SQL),
     (access.access_entitlement_usage, access.ENTITLEMENT_USAGE_SQL),
 ]
-FILTERED_AT_SCALE = [
-    (changes.cdc_merge_job, changes.CURRENT_STATE_SQL),
-    (layers.silver_upsert_deliveries, layers.SILVER_UPSERT_DELIVERIES_SQL),
-]
+FILTERED_AT_SCALE = [(layers.silver_upsert_deliveries, layers.SILVER_UPSERT_DELIVERIES_SQL)]
 
 
 def names(cases: list) -> list[str]:

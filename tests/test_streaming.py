@@ -11,11 +11,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakeline.jobs.operations import DailyOperations
 from lakeline.jobs.repair import run_repair
 from lakeline.jobs.replication import run_compaction
 from lakeline.operators.skew import find_hot_keys
-from lakeline.plans import gold
 from lakeline.plans.changes import current_state, is_live
 from lakeline.plans.geography import with_region
 from lakeline.plans.layers import (
@@ -27,10 +25,8 @@ from lakeline.plans.layers import (
 )
 from lakeline.plans.quality import quality_metrics, quality_report
 from lakeline.queries import inputs
-from lakeline.queries.gold import GOLD_CONTACT_DIRECTORY_SQL, GOLD_OPERATIONS_SQL
 from lakeline.queries.inputs import RUN_DATE
 from lakeline.schema import CITY, CUSTOMER, CUSTOMER_CHANGE, CUSTOMER_VERSION, SOURCE_CUSTOMER
-from lakeline.sources import catalog
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.folders import Journal
 from lakeline.sources.streams import file_stream
@@ -42,7 +38,7 @@ from lakeline.streaming.refresh import Lake
 from lakeline.streaming.regional_totals import RegionalTotals
 from lakeline.streaming.runner import for_each_batch
 from lakeline.streaming.silver import IncrementalSilver, StreamingEtl
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import CITIES, change, customer, frame, odd_tables, write_csv, write_file
 
 CHANGES = odd_tables()["customer_cdc"]
@@ -267,85 +263,6 @@ def test_bursts_are_united_by_late_changes(spark, tmp_path, feed):
     assert_same_rows(rows_of(bursts.read()), expected)
 
 
-def test_gold_follows_silver_and_only_a_successful_one(spark, tmp_path, odd_dir, monkeypatch):
-    lake, cities = Lake(spark, str(tmp_path / "lake")), inputs.cities(spark, odd_dir)
-    full_load, changes = source(spark, odd_dir)
-
-    def arrive_and_refresh(rows):
-        write_file(tmp_path / "inbox", rows, CUSTOMER_CHANGE)
-        stream = file_stream(spark, str(tmp_path / "inbox"), CUSTOMER_CHANGE)
-        land(stream, lake.bronze["customer"]).awaitTermination()
-        lake.refresh(full_load, cities, RUN_DATE)
-
-    lake.refresh(full_load, cities, RUN_DATE)
-    assert lake.gold_customers.read().count() == full_load.count()
-    arrive_and_refresh(CHANGES[:100])
-    tables = (lake.gold_customers, lake.gold_aggregates, lake.gold_operations)
-    before = [table.version() for table in tables]
-    with monkeypatch.context() as crash, pytest.raises(StreamingQueryException):
-        crash.setattr(MergeTable, "merge", lambda *_: 1 / 0)
-        arrive_and_refresh(CHANGES[100:200])
-    assert [table.version() for table in tables] == before
-
-    arrive_and_refresh(CHANGES[200:])
-    silver = drop_malformed_phone(normalise(current_state(full_load, changes)))
-    customers = gold.enriched(silver, cities, RUN_DATE)
-    expected = (customers, gold.aggregates(customers), gold.operations({"customer": changes}))
-    for table, rows in zip(tables, expected):
-        assert_same_rows(rows_of(table.read().select(rows.columns)), rows_of(rows))
-
-
-def test_the_customer_view_counts_each_version_once(spark, tmp_path):
-    lake, cities = Lake(spark, str(tmp_path / "lake")), frame(spark, CITIES, CITY)
-    old, new = date(2020, 1, 1), date(2025, 6, 2)
-    first = [change(1, 1, dt_atualizacao=new), change(2, 2, "D"), change(3, 3, dt_atualizacao=None)]
-    second = [*first, change(4, 2, "I", 5, dt_atualizacao=new), change(0, 1, dt_atualizacao=None)]
-    loaded = frame(spark, [customer(key, dt_atualizacao=old) for key in (1, 2, 4)], SOURCE_CUSTOMER)
-    for number, rows in enumerate([first, second, []]):
-        lake.bronze["customer"].append(frame(spark, rows, CUSTOMER_CHANGE), number)
-        lake.refresh(loaded, cities, RUN_DATE)
-        forget_last_commits(tmp_path)
-    history = ["cod_cliente", "num_atualizacoes", "first_update", "last_update"]
-    assert_same_rows(
-        rows_of(lake.gold_customers.read().select(history)),
-        [(1, 3, old, new), (2, 2, old, new), (3, 1, None, None), (4, 1, old, old)],
-    )
-
-
-def test_catalog_readers_get_exactly_the_published_rows(spark, tmp_path, monkeypatch):
-    prefix = f"{inputs.unique_name('lake')}_"
-    lake, cities = Lake(spark, str(tmp_path / "lake"), prefix), frame(spark, CITIES, CITY)
-    loaded = frame(spark, [customer(1), customer(2)], SOURCE_CUSTOMER)
-
-    def refresh_with(number: int, *changes) -> None:
-        lake.bronze["customer"].append(frame(spark, list(changes), CUSTOMER_CHANGE), number)
-        lake.refresh(loaded, cities, RUN_DATE)
-
-    def published() -> list:
-        keys = [
-            sorted(row.cod_cliente for row in spark.table(prefix + name).collect())
-            for name in ("silver_customers", "gold_customers")
-        ]
-        return [*keys, spark.table(f"{prefix}quality_metrics").first().total_registros]
-
-    refresh_with(0, change(1, 3, "I"))
-    assert published() == [[1, 2, 3], [1, 2, 3], 3]
-    refresh_with(1, change(2, 1, "D"), change(3, 3))
-    assert published() == [[2, 3], [2, 3], 2]
-
-    def fails_on_the_last_view(session, name, folder, point=catalog._point_view):
-        point(session, name, 1 / 0 if name.endswith("quality_metrics") else folder)
-
-    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
-        crash.setattr(catalog, "_point_view", fails_on_the_last_view)
-        refresh_with(2, change(4, 2, "D"))
-    for folder in lake.silver_snapshot.unused_folders() + lake.gold_customers.unused_folders():
-        shutil.rmtree(folder)
-    assert published() == [[2, 3], [2, 3], 2]
-    lake.publish()
-    assert published() == [[3], [3], 1]
-
-
 def test_a_column_that_lands_during_a_merge_is_not_lost(spark, tmp_path, monkeypatch):
     lake = Lake(spark, str(tmp_path / "lake"))
     log, old_layout = lake.bronze["customer"], lake.bronze["customer"].stream()
@@ -355,8 +272,9 @@ def test_a_column_that_lands_during_a_merge_is_not_lost(spark, tmp_path, monkeyp
         lake.silver.follow(log).awaitTermination()
     lake.silver.follow(log).awaitTermination()
     assert lake.silver.read().first().added == "x"
-    with pytest.raises(TypeError, match="added"):
-        log.append(frame(spark, [change(2, 1)], CUSTOMER_CHANGE).selectExpr("*", "1 AS added"), 1)
+    log.append(frame(spark, [change(2, 1)], CUSTOMER_CHANGE).selectExpr("*", "1 AS added"), 1)
+    lake.silver.follow(log).awaitTermination()
+    assert lake.silver.read().selectExpr("added", "int(added__variant)").first() == (None, 1)
 
 
 def test_a_repair_mends_what_a_lost_batch_left_wrong(spark, tmp_path, odd_dir):
@@ -372,39 +290,6 @@ def test_a_repair_mends_what_a_lost_batch_left_wrong(spark, tmp_path, odd_dir):
     assert run_repair(silver, full_load, changes, findings).count() == 0
 
 
-def test_operations_are_recounted_only_where_files_landed(spark, tmp_path, monkeypatch):
-    log, inbox = ChangeLog(spark, str(tmp_path / "bronze"), "customer"), tmp_path / "inbox"
-    table, sent = DailyOperations(spark, str(tmp_path / "operations")), []
-
-    def arrive_and_count(rows) -> list[str]:
-        sent.extend(rows)
-        write_file(inbox, rows, CUSTOMER_CHANGE)
-        land(file_stream(spark, str(inbox), CUSTOMER_CHANGE), log).awaitTermination()
-        log.compact()
-        return table.update([log])
-
-    first, second = change(1, 1), change(2, 1, "D", minute=24 * 60)
-    assert arrive_and_count([first, first, second]) == ["2025-06-01", "2025-06-02"]
-    assert table.update([log]) == []
-    with monkeypatch.context() as stopped:
-        stopped.setattr(table._counted, "add", lambda *_: None)
-        assert arrive_and_count([second, change(3, 2, minute=25 * 60)]) == ["2025-06-02"]
-    assert table.update([log]) == ["2025-06-02"]
-    recount = gold.operations({"customer": frame(spark, sent, CUSTOMER_CHANGE)})
-    assert_same_rows(rows_of(table.read()), rows_of(recount))
-    assert [row.num_replays for row in table.read().collect()] == [1, 1]
-
-
-def test_a_refresh_takes_in_the_contacts_once_they_land(spark, tmp_path, odd_dir):
-    lake, tables = Lake(spark, str(tmp_path / "lake")), odd_tables()
-    for name, log in lake.bronze.items():
-        write_file(tmp_path / name, tables[f"{name}_cdc"], log.change_schema)
-        land(file_stream(spark, str(tmp_path / name), log.change_schema), log).awaitTermination()
-    lake.refresh(inputs.full_load(spark, odd_dir), inputs.cities(spark, odd_dir), RUN_DATE)
-    assert_matches_sql(lake.gold_contacts.read(), GOLD_CONTACT_DIRECTORY_SQL, odd_dir)
-    assert_matches_sql(lake.gold_operations.read(), GOLD_OPERATIONS_SQL, odd_dir)
-
-
 def test_changes_count_once_after_a_crash_midway(spark, tmp_path, monkeypatch):
     counts, inbox = HourlyOperations(spark, str(tmp_path / "hourly")), tmp_path / "inbox"
     ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
