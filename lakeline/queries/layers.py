@@ -3,14 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeline.jobs import deliveries
+from lakeline.jobs.audit_history import AuditHistory
 from lakeline.jobs.etl import Layers, layer_table
 from lakeline.jobs.quality import quarantine_lines
+from lakeline.plans.analytics import most_updated
+from lakeline.plans.history import keyed
 from lakeline.plans.layers import delivery_dates
 from lakeline.queries.inputs import silver, unique_name, versions
 from lakeline.queries.sql import CLEAN_PHONE, CSV_RECORDS, SILVER, is_phone, lake_columns, newest
-from lakeline.schema import CUSTOMER, CUSTOMER_VERSION, PROCESSING_DATE
+from lakeline.schema import CUSTOMER, CUSTOMER_VERSION, KEY, PROCESSING_DATE
 from lakeline.session import work_folder
 from lakeline.sources.registry import load
 from lakeline.sources.versioned import VersionedTable
@@ -18,6 +22,7 @@ from lakeline.sources.versioned import VersionedTable
 REPROCESSED_DATE = date(2025, 6, 1)
 SNAPSHOT_DAY = date(2025, 3, 15)
 EXTRACTED_PERIOD = (date(2025, 1, 15), date(2025, 3, 14))
+AUDITED_RANK, AUDITED_MONTH = 5, (2025, 3)
 
 
 def _with_seq_last(rows: DataFrame) -> DataFrame:
@@ -138,3 +143,28 @@ HISTORY_BY_UPDATE_DATE_SQL = """
 SELECT *, strftime(dt_atualizacao, '%Y%m') AS update_month FROM customer_versions
 WHERE dt_atualizacao BETWEEN DATE '2025-01-15' AND DATE '2025-03-14'
 """
+
+
+def history_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history once, then fetch the fifth busiest customer's versions and one month's."""
+    history = AuditHistory(spark, work_folder(spark, "audit-history"))
+    history.store(versions(spark, data_dir))
+    busiest = most_updated(keyed(history.table.read()), AUDITED_RANK).collect()
+    of_customer = history.of_customer(busiest[-1][KEY] if busiest else None)
+    of_month = history.of_month(*AUDITED_MONTH)
+    return of_customer.select(F.lit("customer").alias("lookup"), "*").unionByName(
+        of_month.select(F.lit("month").alias("lookup"), "*")
+    )
+
+
+HISTORY_LOOKUPS_SQL = """
+WITH busiest AS (
+    SELECT cod_cliente, count(*) AS n FROM customer_versions WHERE cod_cliente IS NOT NULL
+    GROUP BY 1 ORDER BY n DESC, cod_cliente LIMIT 5
+)
+SELECT 'customer' AS lookup, * FROM customer_versions
+WHERE cod_cliente = (SELECT cod_cliente FROM busiest ORDER BY n, cod_cliente DESC LIMIT 1)
+UNION ALL
+SELECT 'month', * FROM customer_versions
+WHERE dt_atualizacao BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+"""

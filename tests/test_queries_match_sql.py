@@ -13,6 +13,7 @@ CASES = [
     (layers.silver_snapshot_read, layers.SILVER_SNAPSHOT_READ_SQL),
     (layers.silver_upsert_deliveries, layers.SILVER_UPSERT_DELIVERIES_SQL),
     (layers.history_by_update_date, layers.HISTORY_BY_UPDATE_DATE_SQL),
+    (layers.history_lookup_job, layers.HISTORY_LOOKUPS_SQL),
     (analytics.most_updated_customers, analytics.MOST_UPDATED_CUSTOMERS_SQL),
     (analytics.average_customer_age, analytics.AVERAGE_CUSTOMER_AGE_SQL),
     (analytics.update_count_distribution, analytics.UPDATE_COUNT_DISTRIBUTION_SQL),
