@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeline import queries, schema
 from lakeline.functions.dates import today
 from lakeline.jobs.analysis import run_analysis
+from lakeline.jobs.audit_history import AuditHistory
 from lakeline.jobs.etl import Layers, layer_table, run_etl
+from lakeline.jobs.gate import GatedSilver
 from lakeline.jobs.quality import quarantine_customers, quarantine_lines, run_quality
 from lakeline.jobs.repair import run_repair
 from lakeline.jobs.replication import run_compaction, run_full_load
@@ -26,7 +28,7 @@ from lakeline.sources.csv_files import read_lines
 from lakeline.sources.database import DatabaseTable
 from lakeline.sources.versioned import VersionedTable
 from lakeline.streaming.bursts import EditBursts
-from lakeline.streaming.landing import land_files
+from lakeline.streaming.landing import land_database, land_files
 from lakeline.streaming.metrics import DailyQuality, HourlyOperations, RunningRanking
 from lakeline.streaming.refresh import Lake
 from lakeline.streaming.regional_totals import RegionalTotals
@@ -72,6 +74,15 @@ OPTIONS = {
     "grants": {"help": "Parquet list of grants"},
     "user": {"default": None, "help": "whose view to give; without it, report on all users"},
     "view": {"default": "gold_customers", "help": "the table of which to give the view"},
+    "logins": {"default": None, "help": "Parquet list of logins and the users they stand for"},
+    "inbox": {"help": "folder in which change files arrive, in a subfolder per source table"},
+    "min-valid": {"type": float, "default": None, "help": "share of records that must be valid"},
+    "taken-at": {"type": datetime.fromisoformat, "help": "the moment that the full load reflects"},
+    "after-run": {"type": int, "default": 0, "help": "the last run that has been consumed"},
+    "versions": {"help": "Parquet file or folder of numbered customer versions"},
+    "history": {"help": "folder of the audit history"},
+    "customer": {"type": int, "default": None, "help": "the customer to look up"},
+    "month": {"default": None, "metavar": "YYYY-MM", "help": "the month to look up"},
     "name": {"help": "one of the functions in lakeline.queries"},
     "data": {"help": "folder of the registry's tables"},
     "output": {"default": None, "help": "new folder for the result, which is otherwise shown"},
@@ -95,7 +106,7 @@ def quality(spark: SparkSession, args: Namespace) -> DataFrame:
     metrics = VersionedTable(spark, args.metrics)
     result = run_quality(layer_table(spark, args.silver), metrics, args.run_time, args.all_dates)
     if args.metrics_table:
-        publish({args.metrics_table: metrics})
+        publish(args.metrics_table, metrics)
     return result
 
 
@@ -146,21 +157,38 @@ def land_changes(spark: SparkSession, args: Namespace) -> None:
     land_files(args.changes, log, args.every).awaitTermination()
 
 
+def land_all(spark: SparkSession, args: Namespace) -> None:
+    """Land the captured changes of all source tables together, so that no refresh splits them."""
+    logs = Lake(spark, args.lake, args.catalog).bronze
+    land_database(args.inbox, logs, args.every).awaitTermination()
+
+
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite a source table's landed changes into fewer files."""
     return run_compaction(Lake(spark, args.lake, args.catalog).bronze[args.source_table])
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge new changes into silver, rebuild gold and publish both."""
-    lake = Lake(spark, args.lake, args.catalog)
-    lake.refresh(lake.first_load(), spark.read.parquet(args.cities), args.run_date)
+    """Merge new changes into silver, carry them into gold and publish both."""
+    lake, cities = Lake(spark, args.lake, args.catalog), spark.read.parquet(args.cities)
+    lake.refresh(lake.base_load(), cities, args.run_date, args.min_valid or 0.0)
+
+
+def feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the customers that each refresh inserted, updated or deleted."""
+    changed = Lake(spark, args.lake).gold_customers.feed()
+    return changed.where(changed.run_no > args.after_run)
+
+
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Take a new full load into silver, after a gap in change capture."""
+    Lake(spark, args.lake).reload(args.taken_at)
 
 
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare silver with all of bronze, and mend the customers that differ."""
     lake, findings = Lake(spark, args.lake), VersionedTable(spark, args.findings)
-    return run_repair(lake.silver, lake.first_load(), lake.bronze["customer"].read(), findings)
+    return run_repair(lake.silver, lake.base_load(), lake.bronze["customer"].read(), findings)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,8 +204,8 @@ def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
             query = job.start(changes, args.run_date or today(), args.every)
         case "regional-totals":
             job = RegionalTotals(spark, path, spark.read.parquet(args.cities))
-            job.load(lake.first_load())
-            query = job.start(changes, args.every)
+            job.load(lake.base_load())
+            query = job.start(lake.silver.since_reload(changes), args.every)
         case _:
             job = EditBursts(spark, path)
             query = job.start(changes, args.every)
@@ -197,6 +225,41 @@ def views(spark: SparkSession, args: Namespace) -> DataFrame:
     return granted[args.view]
 
 
+def publish_views(spark: SparkSession, args: Namespace) -> None:
+    """Publish the catalog views that show each reader what their grants allow."""
+    Lake(spark, args.lake, args.catalog).user_catalog().publish()
+
+
+def set_policy(spark: SparkSession, args: Namespace) -> None:
+    """Replace the memberships and grants that those views follow."""
+    members, grants = spark.read.parquet(args.members), spark.read.parquet(args.grants)
+    logins = spark.read.parquet(args.logins) if args.logins else None
+    Lake(spark, args.lake, args.catalog).user_catalog().set_policy(members, grants, logins)
+
+
+def gate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a delivery into silver if enough of it is valid, and report all runs so far."""
+    share = {} if args.min_valid is None else {"min_valid_share": args.min_valid}
+    silver = GatedSilver(spark, args.silver, args.silver_table, **share)
+    silver.offer(spark.read.parquet(args.versions), args.run_date or today())
+    return silver.runs.read()
+
+
+def store_history(spark: SparkSession, args: Namespace) -> None:
+    """Store all versions so that a customer's or a month's can be fetched cheaply."""
+    AuditHistory(spark, args.history).store(spark.read.parquet(args.versions))
+
+
+def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the versions of one customer or of one month."""
+    history = AuditHistory(spark, args.history)
+    if (args.customer is None) == (args.month is None):
+        raise SystemExit("give either --customer or --month")
+    if args.month is None:
+        return history.of_customer(args.customer)
+    return history.of_month(*map(int, args.month.split("-")))
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries."""
     known = named_queries()
@@ -215,11 +278,19 @@ JOBS = {
     stream_ranking: "bronze ranking top every",
     full_load: "lake url table key properties connections run-date",
     land_changes: "lake catalog source-table changes every",
+    land_all: "lake catalog inbox every",
     compact: "lake catalog source-table",
-    refresh: "lake catalog cities run-date",
+    refresh: "lake catalog cities run-date min-valid",
+    feed: "lake after-run",
+    reload: "lake taken-at",
     repair: "lake findings",
     monitor: "lake figure cities run-date every",
     views: "lake cities members grants user view",
+    publish_views: "lake catalog",
+    set_policy: "lake catalog members grants logins",
+    gate: "versions silver silver-table run-date min-valid",
+    store_history: "versions history",
+    look_up: "history customer month",
     query: "name data",
 }
 

@@ -3,13 +3,15 @@
 import os
 import shlex
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql.streaming import StreamingQueryManager
 from pyspark.sql.types import StringType
 
 from lakeline import cli
-from lakeline.schema import CUSTOMER_CHANGE, SOURCE_CUSTOMER, record
+from lakeline.jobs.replication import land_full_load
+from lakeline.schema import CUSTOMER_CHANGE, CUSTOMER_VERSION, SOURCE_CUSTOMER, record
 from lakeline.sources.versioned import VersionedTable
 from lakeline.streaming.refresh import Lake
 from lakeline.streaming.silver import StreamingEtl
@@ -117,10 +119,44 @@ def test_a_column_that_the_source_adds_is_stored_but_not_shown(spark, tmp_path,
     assert "cod_cliente" in shown and "passport" not in shown
 
 
+def test_a_lake_is_landed_reloaded_and_opened_to_its_readers(spark, tmp_path, run, odd_dir):
+    lake, loads = Lake(spark, str(tmp_path / "lake")), {1: [1, 2], 2: [1, 3]}
+    for day, keys in loads.items():
+        rows = frame(spark, list(map(customer, keys)), SOURCE_CUSTOMER)
+        land_full_load(rows, lake.full_loads, date(2025, 6, day))
+    write_file(tmp_path / "inbox" / "customer", [change(1, 3, "I")], CUSTOMER_CHANGE)
+    spark.sql("SELECT current_user() login, 'u0002' user_name").write.parquet(f"{tmp_path}/logins")
+    named = "--lake ~/lake --catalog opened_"
+    refresh = f"refresh {named} --cities {odd_dir}/city_regions.parquet --min-valid 0.9"
+    policy = f"--members {odd_dir}/group_members.parquet --grants {odd_dir}/access_grants.parquet"
+
+    run(f"land-all {named} --inbox ~/inbox")
+    run(refresh)
+    run(f"publish-views {named}")
+    run(f"set-policy {named} {policy} --logins ~/logins")
+    run("reload --lake ~/lake --taken-at 2025-06-02T00:00Z")
+    run(refresh)
+    assert sorted(row[0] for row in spark.table("opened_my_gold_customers").collect()) == [1, 3]
+    run("feed --lake ~/lake --output ~/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed").select("cod_cliente", "net_op")
+    assert sorted(feed.collect()) == [(2, "D"), (3, "U")]
+    run("repair --lake ~/lake --findings ~/findings --output ~/found")
+    assert spark.read.parquet(str(tmp_path / "found")).count() == 0
+
+
+def test_a_delivery_is_gated_and_audited(tmp_path, run):
+    write_file(tmp_path / "versions", [customer(4711, seq=1)], CUSTOMER_VERSION)
+    assert "|true" in run("gate --versions ~/versions --silver ~/silver --run-date 2025-07-01")
+    run("store-history --versions ~/versions --history ~/history")
+    for wanted in ("--customer 4711", "--month 2025-01"):
+        assert "|4711" in run(f"look-up --history ~/history {wanted}")
+
+
 def test_every_result_can_be_stored_whole():
     commands = cli.parser()._subparsers._group_actions[0].choices
     without = {name for name, job in commands.items() if "--output" not in job.format_help()}
-    assert without == {"etl", "stream-etl", "full-load", "land-changes", "refresh"}
+    loading = {"etl", "stream-etl", "full-load", "land-changes", "land-all", "store-history"}
+    assert without == loading | {"refresh", "reload", "publish-views", "set-policy"}
 
 
 def test_a_query_is_run_by_name(run, sample_dir):
