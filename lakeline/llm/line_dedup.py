@@ -1,13 +1,16 @@
 """Removing runs of lines that repeat anywhere in a corpus.
 
-A window rolls over the lines of a text, and each line that is not blank starts a chunk. Chunks
-overlap and depend on their own lines alone, so a repeated passage is covered by repeated chunks
-from its first line to its last, wherever it stands. Only chunk hashes are shuffled at first; the
-chunks whose hash repeats are then fetched and compared byte by byte. The documents are shuffled
-once, for fetching and for cutting alike.
+A hash rolls over the hashes of a text's lines, and its value chooses where chunks end. So a passage
+is cut alike wherever it stands, and its copies are found as repeated chunks. Only hashes are
+shuffled at first; the chunks whose hash repeats are then fetched and compared byte by byte.
+
+Chunks miss the edges of a passage, and passages between two boundaries. So the seams, neighbouring
+lines that no removed chunk covers, are then compared in the same way. That extends each match over
+the equal lines around it. The documents are shuffled once, for fetching and for cutting alike.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,136 +24,224 @@ from lakeline.llm.tables import (
     with_group_summary,
 )
 
+# The rolling hash covers this many lines, and ends a chunk after one line in this many.
+ROLLING_LINES, MEAN_CHUNK_LINES = 2, 4
 
-def line_chunks(text: Column, window: int = 2) -> Column:
-    """Every run of ``window`` lines of ``text`` that are not blank, in order.
 
-    A chunk has at least two such lines, and includes the blank lines between them.
-    """
+def line_chunks(text: Column) -> Column:
+    """The content-defined chunks of ``text``, in order, each with the blank lines inside it."""
 
-    def chunks(lines: Column) -> Column:
-        return F.transform(_spans(lines, window), lambda span: _joined(lines, span))
+    def chunks(lines: Column, filled: Column) -> Column:
+        return F.transform(_chunks(lines, filled), lambda run: _text_of(run, lines, filled))
 
-    return let(F.split(text, "\n"), chunks)
+    return _with_lines(text, chunks)
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, digest: Callable[[Column], Column] = F.xxhash64
+    docs: DataFrame,
+    window: int = 2,
+    digest: Callable[[Column], Column] = F.xxhash64,
+    seams: bool = True,
+    min_words: int = 0,
 ) -> DataFrame:
     """``docs`` without the runs of ``window`` or more lines that occur earlier, byte for byte.
 
     Earlier is in a document with a smaller ``doc_id`` (null first), or wholly before the run in its
     own document. Blank lines do not count towards a run, and go only from inside one. A line that
     repeats without a neighbour is never removed, and the first occurrence of every line stays.
+    Without ``seams``, only whole chunks are removed.
 
-    Every row is returned, with its other columns untouched; a text that loses all but blank lines,
-    such as a copy of another, comes back empty. A text that loses nothing is unchanged, and so a
-    null text stays null. Rows that are equal in id and text are one document and get the same
-    result.
+    A text that loses all but blank lines, such as a copy of another, comes back empty. A row goes
+    only if its text is shortened to fewer than ``min_words`` words. A text that loses nothing is
+    unchanged, and so a null text stays null. Texts of any length are searched whole. Rows that are
+    equal in id and text are one document and get the same result. Other columns are untouched, and
+    an empty table gives no rows.
     """
+    window = max(window, 2)
     rows = docs.select(document_key(), F.struct("*").alias("row"))
+    suspects = store(_suspects(docs, window, digest), "suspected-runs")
 
-    # Both joins take each row as a whole. Were its fields picked outside ``let``, they would be
-    # pruned differently, and Spark could not serve both from one shuffle.
-    def suspected_chunks(row: Column) -> Column:
-        def pick(chunks: Column) -> Column:
-            return F.transform("suspects", lambda s: s.withField("chunk", chunks[s["number"]]))
-
-        return let(line_chunks(row["text"], window), pick)
-
-    def cleaned(row: Column) -> Column:
-        def remaining(lines: Column) -> Column:
-            def outside(spans: Column) -> Column:
-                repeats = _clear_of_their_first(F.col("removed"), lines, spans)
-                covered = F.flatten(F.transform(repeats, lambda number: spans[number]))
-                return _joined(lines, F.array_except(_positions(lines), covered))
-
-            rest = let(_spans(lines, window), outside)
-            return let(rest, lambda text: F.when(_is_blank(text), "").otherwise(text))
+    def repeated(suspected: DataFrame) -> DataFrame:
+        # Every join takes the row as a whole. Were its fields picked outside ``let``, they would
+        # be pruned differently, and Spark could not serve all joins from one shuffle.
+        fetch = let(F.col("row"), lambda row: _with_lines(row["text"], _fetched))
+        joined = rows.join(suspected.where(F.size("suspects") > 0), "document")
+        return _later_occurrences(joined.select("document", F.inline_outer(fetch)))
 
-        shortened = row.withField("text", let(F.split(row["text"], "\n"), remaining))
-        return F.when(F.col("removed").isNull(), row).otherwise(shortened)
+    removed = repeated(suspects.select("document", F.col("chunks").alias("suspects")))
+    removed = store(removed.withColumn("removed", _seams_in(F.col("removed"), window)), "chunks")
+    if seams:
+        open_seams = suspects.join(removed, "document", "left").select("document", _uncovered())
+        at_seams = repeated(open_seams).withColumn("removed", F.col("removed.first"))
+        both = removed.unionByName(at_seams).groupBy("document")
+        removed = both.agg(F.flatten(F.collect_list("removed")).alias("removed"))
 
-    fetched = rows.join(_suspects(docs, window, digest), "document").select(
-        "document", F.inline_outer(let(F.col("row"), suspected_chunks))
-    )
-    return (
-        rows.join(_later_occurrences(fetched), "document", "left")
-        .select(let(F.col("row"), cleaned).alias("row"))
-        .select("row.*")
-    )
+    cleaned = let(F.col("row"), lambda row: _cleaned(row, window, min_words))
+    return rows.join(removed, "document", "left").select(F.inline(cleaned))
 
 
 def _suspects(docs: DataFrame, window: int, digest: Callable) -> DataFrame:
-    """Per document, the ``number`` and a ``lane`` of each chunk whose digest occurs again.
+    """Per document, the ``chunks`` and the ``seams`` whose digest occurs again, each with a lane.
 
-    The n chunks with one digest are dealt to about the square root of n lanes.
+    The n runs with one digest are dealt to about the square root of n lanes.
     """
-    digests = F.transform(line_chunks(whole_text(), window), lambda chunk: digest(chunk))
-    hashed = docs.select(document_key(), F.posexplode_outer(digests).alias("number", "digest"))
-    hashed = store(hashed.where(F.col("digest").isNotNull()), "chunk-digests")
-    lane = F.pmod(F.xxhash64("document", "number"), F.floor(F.sqrt("group_size")))
+
+    def digests(lines: Column, filled: Column) -> Column:
+        def hashed(is_chunk: bool, run: Column) -> Column:
+            value = digest(_text_of(run, lines, filled)).alias("digest")
+            return F.struct(F.lit(is_chunk).alias("is_chunk"), run.alias("run"), value)
+
+        chunks = F.filter(_chunks(lines, filled), lambda r: r["last"] - r["first"] + 1 >= window)
+        return F.concat(
+            F.transform(chunks, lambda run: hashed(True, run)),
+            F.transform(_seams(filled, window), lambda run: hashed(False, run)),
+        )
+
+    runs = docs.select(document_key(), F.inline_outer(_with_lines(whole_text(), digests)))
+    runs = store(runs.where(F.col("digest").isNotNull()), "chunk-digests")
+    lane = F.pmod(F.xxhash64("document", "run"), F.floor(F.sqrt("group_size")))
+    suspect, is_chunk = F.col("run").withField("lane", lane), F.col("is_chunk")
     return (
-        with_group_summary(hashed, ["digest"], ["document", "number"], min_size=2)
+        with_group_summary(runs, ["is_chunk", "digest"], ["document", "run"], min_size=2)
         .groupBy("document")
-        .agg(F.collect_set(F.struct("number", lane.alias("lane"))).alias("suspects"))
+        .agg(
+            F.collect_set(F.when(is_chunk, suspect)).alias("chunks"),
+            F.collect_set(F.when(~is_chunk, suspect)).alias("seams"),
+        )
     )
 
 
-def _later_occurrences(chunks: DataFrame) -> DataFrame:
-    """Per document, the numbers of the ``chunks`` whose very bytes occur at an earlier place.
+def _uncovered() -> Column:
+    """``suspects``: the ``seams`` that are not among those ``removed``, found by sorting both."""
+
+    def mark(first: Column) -> Column:
+        return _run(first, F.lit(-1)).withField("lane", F.lit(0).cast("bigint"))
 
-    Equal chunks meet within their lanes first, and only the first of each lane goes on with its
-    text. So a task never gets more than about the square root of a chunk's occurrences.
+    def unmarked(runs: Column) -> Column:
+        def is_open(run: Column, number: Column) -> Column:
+            return (run["last"] >= 0) & ~run["first"].eqNullSafe(F.get(runs, number - 1)["first"])
+
+        return F.filter(runs, is_open)
+
+    marked = F.sort_array(F.concat(F.transform("removed", mark), "seams"))
+    return F.coalesce(let(marked, unmarked), "seams").alias("suspects")
+
+
+def _fetched(lines: Column, filled: Column) -> Column:
+    return F.transform("suspects", lambda run: run.withField("text", _text_of(run, lines, filled)))
+
+
+def _later_occurrences(runs: DataFrame) -> DataFrame:
+    """Per document, as ``removed``, the ``runs`` whose very bytes occur at an earlier place.
+
+    Equal runs meet within their lanes first, and only the first of each lane goes on with its
+    text. So a task never gets more than about the square root of a run's occurrences.
     """
-    place, chunk = F.struct("document", "number"), F.col("chunk")
+    place, text = F.struct("document", "first"), F.col("text")
 
     def if_first(*among: Column) -> Column:
-        return F.when(place == F.min(place).over(Window.partitionBy(chunk, *among)), chunk)
+        return F.when(place == F.min(place).over(Window.partitionBy(text, *among)), text)
 
     return (
-        chunks.withColumn("chunk", if_first(F.col("lane")))
-        .withColumn("chunk", if_first(F.when(chunk.isNull(), place)))
-        .where(chunk.isNull())
+        runs.withColumn("text", if_first(F.col("lane")))
+        .withColumn("text", if_first(F.when(text.isNull(), place)))
+        .where(text.isNull())
         .groupBy("document")
-        .agg(F.collect_set("number").alias("removed"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("removed"))
     )
 
 
-def _spans(lines: Column, window: int) -> Column:
-    """For each chunk, the numbers of its lines."""
+def _cleaned(row: Column, window: int, min_words: int) -> Column:
+    """``row`` without the lines of the ``removed`` seams, as a list that is empty if it goes."""
+
+    def remaining(lines: Column, filled: Column) -> Column:
+        def outside(seams: Column) -> Column:
+            text_of = partial(_text_of, lines=lines, filled=filled)
+            repeats = _clear_of_their_first(F.col("removed"), seams, window, text_of)
+            covered = F.transform(repeats, lambda n: F.sequence(filled[n], filled[n + window - 1]))
+            kept = F.array_except(_positions(lines), F.flatten(covered))
+            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    def spans(filled: Column) -> Column:
-        ends = F.slice(filled, max(window, 2), F.size(filled))
-        return F.transform(ends, lambda end, number: F.sequence(filled[number], end))
+        return let(_seams(filled, window), outside)
 
-    return let(F.filter(_positions(lines), lambda i: ~_is_blank(lines[i])), spans)
+    def shortened(text: Column) -> Column:
+        is_long_enough = text.rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
+        changed = row.withField("text", F.when(_is_blank(text), "").otherwise(text))
+        return F.array_repeat(changed, is_long_enough.cast("int"))
 
+    rest = _with_lines(row["text"], remaining)
+    return F.when(F.col("removed").isNull(), F.array(row)).otherwise(let(rest, shortened))
 
-def _clear_of_their_first(later: Column, lines: Column, spans: Column) -> Column:
-    """The chunks in ``later`` that share no line with their own first occurrence.
 
-    In a row of equal lines, the second chunk would otherwise take a part of the first with it.
+def _clear_of_their_first(later: Column, seams: Column, window: int, text_of: Callable) -> Column:
+    """The seams in ``later`` that share no line with their own first occurrence.
+
+    In a row of equal lines, the second seam would otherwise take a part of the first with it.
     """
 
     def overlapping_copies(first: Column) -> Column:
         def is_copy(number: Column) -> Column:
-            span, own = F.get(spans, number), spans[first]
-            overlaps = span[0] <= F.element_at(own, -1)
-            return overlaps & (_joined(lines, span) == _joined(lines, own))
+            return text_of(F.get(seams, number)) == text_of(seams[first])
 
-        return F.filter(F.sequence(first + 1, first + F.size(spans[first]) - 1), is_copy)
+        return F.filter(F.sequence(first + 1, first + window - 1), is_copy)
 
-    firsts = F.array_except(_positions(spans), later)
+    firsts = F.array_except(_positions(seams), later)
     return F.array_except(later, F.flatten(F.transform(firsts, overlapping_copies)))
 
 
-def _positions(items: Column) -> Column:
-    return F.transform(items, lambda _, position: position)
+def _with_lines(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of the lines of ``text``, and of the numbers of those that are not blank."""
+
+    def with_filled(lines: Column) -> Column:
+        filled = F.filter(_positions(lines), lambda number: ~_is_blank(lines[number]))
+        return let(filled, lambda numbers: body(lines, numbers))
+
+    return let(F.split(text, "\n"), with_filled)
+
+
+def _chunks(lines: Column, filled: Column) -> Column:
+    """The runs that end where the rolling hash is divisible, or with the text."""
+
+    def ends_of(hashes: Column) -> Column:
+        def is_end(number: Column) -> Column:
+            # Each line's hash is shifted out a little further with every line that follows.
+            rolled = hashes[number]
+            for age in range(1, ROLLING_LINES):
+                earlier = F.coalesce(F.get(hashes, number - age), F.lit(0))
+                rolled = rolled.bitwiseXOR(F.shiftright(earlier, 8 * age))
+            return (rolled % MEAN_CHUNK_LINES == 0) | (number == F.size(hashes) - 1)
+
+        return F.filter(_positions(hashes), is_end)
+
+    def between(ends: Column) -> Column:
+        return F.transform(ends, lambda end, n: _run(F.coalesce(F.get(ends, n - 1) + 1, n), end))
+
+    hashes = F.transform(filled, lambda number: F.xxhash64(lines[number]))
+    return let(let(hashes, ends_of), between)
+
 
+def _seams(filled: Column, window: int) -> Column:
+    """Every run of ``window`` lines. A seam's number is that of its first line."""
+    lasts = F.slice(filled, window, F.size(filled))
+    return F.transform(lasts, lambda _, number: _run(number, number + window - 1))
 
-def _joined(lines: Column, numbers: Column) -> Column:
-    return F.array_join(F.transform(numbers, lambda i: lines[i]), "\n")
+
+def _seams_in(runs: Column, window: int) -> Column:
+    return F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"] - window + 1)))
+
+
+def _run(first: Column, last: Column) -> Column:
+    """A run of lines, which are numbered without the blank ones."""
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def _text_of(run: Column, lines: Column, filled: Column) -> Column:
+    first, last = filled[run["first"]], filled[run["last"]]
+    return F.array_join(F.transform(F.sequence(first, last), lambda number: lines[number]), "\n")
+
+
+def _positions(items: Column) -> Column:
+    return F.transform(items, lambda _, position: position)
 
 
 def _is_blank(text: Column) -> Column:

@@ -12,8 +12,8 @@ def lines(first: int, count: int) -> list[str]:
     return [prose(seed, 6) for seed in range(first, first + count)]
 
 
-def chunked(docs, window: int = 2) -> list:
-    chunks = line_chunks(F.coalesce("text", F.lit("")), window).alias("chunks")
+def chunked(docs) -> list:
+    chunks = line_chunks(F.coalesce("text", F.lit(""))).alias("chunks")
     return docs.select("doc_id", "text", chunks).orderBy("doc_id").collect()
 
 
@@ -51,24 +51,42 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("window", [1, 2, 4])
-def test_chunks_give_the_text_back_and_have_several_lines(spark, window):
-    size = max(window, 2)
-    for row in chunked(documents(spark, TEXTS), window):
-        own = (row.text or "").split("\n")
-        numbers, chunks = filled(own), [chunk.split("\n") for chunk in row.chunks]
-        assert len(chunks) == max(len(numbers) - size + 1, 0)
-        assert all(len(filled(chunk)) == size for chunk in chunks)
-        if chunks:
-            heads = [line for chunk in chunks[:-1] for line in chunk[: filled(chunk)[1]]]
-            assert heads + chunks[-1] == own[numbers[0] : numbers[-1] + 1]
-
-
-def test_lines_put_in_front_move_no_later_cut(spark):
-    texts = ["\n".join(lines(500, shift) + PASSAGE) for shift in range(6)]
-    plain, *shifted = (row.chunks for row in chunked(documents(spark, texts)))
-    assert len(plain) > 8
-    assert all(chunks[-len(plain[2:]) :] == plain[2:] for chunks in shifted)
+def test_chunks_give_the_lines_of_the_text_back(spark):
+    for row in chunked(documents(spark, TEXTS)):
+        own, joined = (row.text or "").split("\n"), "\n".join(row.chunks).split("\n")
+        assert [joined[i] for i in filled(joined)] == [own[i] for i in filled(own)]
+
+
+def test_boundaries_depend_on_the_content(spark):
+    rows = chunked(documents(spark, ["\n".join(lines(first, 400)) for first in (0, 400)]))
+    one, other = ([chunk.count("\n") + 1 for chunk in row.chunks] for row in rows)
+    assert one != other and len(set(one)) > 5 and 70 < len(one) < 130
+
+
+def test_inserted_lines_move_only_the_boundaries_next_to_them(spark):
+    own = lines(0, 200)
+    texts = [own[:at] + lines(500, count) + own[at:] for count in range(6) for at in (0, 77)]
+    plain, *shifted = (row.chunks for row in chunked(documents(spark, map("\n".join, texts))))
+    assert len(plain) > 30
+    assert all(len(set(plain) - set(chunks)) <= 2 for chunks in shifted)
+
+
+def test_chunks_remove_the_bulk_of_a_passage_and_seams_its_edges(spark):
+    passage = lines(0, 200)
+    texts = ["\n".join(lines(n, 3) + passage + lines(n + 5, 3)) for n in (300, 400)]
+    docs = documents(spark, texts)
+    by_chunks, by_both = (
+        dict(remove_repeated_chunks(docs, seams=seams).collect())[1].split("\n")
+        for seams in (False, True)
+    )
+    assert by_both == lines(400, 3) + lines(405, 3)
+    assert set(by_both) < set(by_chunks) and len(by_chunks) < 40
+
+
+def test_a_row_goes_only_if_it_is_shortened_too_much(spark):
+    texts = ["a\nb", "a\nb", "one two\na\nb", "one two three\na\nb", None]
+    cleaned = remove_repeated_chunks(documents(spark, texts), min_words=3)
+    assert dict(cleaned.collect()) == {0: "a\nb", 3: "one two three", 4: None}
 
 
 def test_only_later_occurrences_of_several_lines_go(spark):
