@@ -3,12 +3,17 @@
 Each paragraph earns points for its length and its commas, and passes them up to its ancestors,
 less with each level. A container's points are discounted by the share of its text that is links.
 The best container is kept, along with the siblings that look like more of the same article.
+
+Classes and ids hint at what is furniture, but a name such as "sidebar-right" may as well belong to
+the frame of the whole page. So a name only discounts the text under it. If that text still
+outweighs all that lies in the open, the element is a frame, and is treated like any other.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from operator import attrgetter
 
@@ -42,17 +47,32 @@ SKIPPED_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 
-# Words in a class or id that mark the furniture of a page, and words that mark its article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies disclaimer discussion foot footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+# Words in a class or id that mark what others have put on a page, and the parts of its layout.
+FOREIGN_WORDS = frozenset(
+    """ad ads adv advert advertisement advertising adverts comment comments cookie cookies gdpr
+    newsletter popup promo replies signup sponsor sponsored subscribe""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """aside banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation
+    pager pagination sidebar toolbar widget""".split()
+)
+
+# Words that are also an article's subject, and so mark furniture only beside those that follow.
+AMBIGUOUS_WORDS = frozenset(
+    "alert consent disclaimer discussion foot notice related reply share sharing social".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+FILLER_WORDS = ARTICLE_WORDS | set(
+    """area articles bar block bottom box buttons container icons item left links list media page
+    posts right section site stories this thread tools top wrap wrapper""".split()
+)
+FURNITURE_WORDS = FOREIGN_WORDS | LAYOUT_WORDS | AMBIGUOUS_WORDS
+
+# A furniture word and a filler written as one, such as "commentlist".
+COMPOUND = re.compile(f"({'|'.join(sorted(FURNITURE_WORDS))})(?:{'|'.join(sorted(FILLER_WORDS))})")
 
 # Classes such as "has-sidebar" say what goes with an element, not what it is.
-INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|show|tag|with)[-_]\S*")
+INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|no|show|tag|topic|with)[-_]\S*")
 
 # Start tags that end an open element of these kinds, as long as no container lies between.
 IMPLIED_ENDS = {
@@ -79,9 +99,9 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
 CHARS_PER_POINT = 100
 ARTICLE_POINTS = 25
 
-# What a container's points are worth inside furniture that may be the frame of the whole page: a
-# form, or something named like both furniture and an article. In other furniture they are void.
-FRAMED_SHARE = 0.02
+# What text is worth under a name that is plainly furniture's, under one that is partly so, and
+# inside an element that calls itself the article.
+PLAIN_CREDIT, MIXED_CREDIT, LANDMARK_CREDIT = 0.1, 0.5, 10
 
 # A sibling is kept with this share of the best score. Text with more links than this is a menu.
 SIBLING_SHARE = 0.2
@@ -99,9 +119,16 @@ class Element:
     container: "Element | None" = None
     is_skipped: bool = False
     is_furniture: bool = False
+    in_furniture: bool = False
     is_article: bool = False
+    is_landmark: bool = False
+    in_landmark: bool = False
     in_link: bool = False
-    weight: float = 1.0
+    # Whether it is or lies in furniture that has begun within the current block.
+    in_inset: bool = False
+    # Of furniture: the worth of its text, and what that amounts to.
+    credit: float = 1.0
+    claim: float = 0.0
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -124,7 +151,7 @@ class Element:
     @property
     def score(self) -> float:
         points = self.points + ARTICLE_POINTS * self.is_article
-        return points * (1 - self.link_density) * self.weight
+        return points * (1 - self.link_density)
 
 
 @dataclass(slots=True)
@@ -134,6 +161,7 @@ class Block:
     holder: Element
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
+    is_inset: bool = True
     text: str = ""
 
 
@@ -149,12 +177,12 @@ class PageParser(HTMLParser):
         self._block: Block | None = None
 
     def blocks_of(self, html: str) -> list[Block]:
-        """The blocks that have any text, in page order."""
+        """The blocks that have any text besides inline furniture, in page order."""
         self.feed(html)
         self.close()
         for block in self._blocks:
             block.text = " ".join("".join(block.parts).split())
-        return [block for block in self._blocks if block.text]
+        return [block for block in self._blocks if block.text and not block.is_inset]
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         return self.parse_bogus_comment(i, report)
@@ -191,6 +219,7 @@ class PageParser(HTMLParser):
             self._block = Block(self._open[self._innermost(BLOCK)])
             self._blocks.append(self._block)
         self._block.parts.append(data)
+        self._block.is_inset &= element.in_inset or data.isspace()
         if element.in_link:
             self._block.link_chars += len(" ".join(data.split()))
 
@@ -218,9 +247,7 @@ def main_text(html: str) -> str:
     """The blocks of the page's article, each on one line, with an empty line between them."""
     parser = PageParser()
     blocks, elements = parser.blocks_of(html), parser.elements
-    _measure(blocks, elements)
-    candidates = [e for e in _score(blocks) if e.weight and not e.is_furniture]
-    best = max(candidates, key=attrgetter("score"), default=None)
+    best = best_container(blocks, elements)
     if best is None or (best.link_density > MAX_LINK_DENSITY and not best.is_article):
         return ""
     kept = _with_siblings(_enclosing_article(best), blocks, elements)
@@ -228,13 +255,22 @@ def main_text(html: str) -> str:
     return "\n\n".join(block.text for block in blocks if block.holder in content)
 
 
+def best_container(blocks: list[Block], elements: list[Element]) -> Element | None:
+    """Score the page and return its best container: of equals, the first to get any points."""
+    _open_frames(blocks, elements)
+    _measure(blocks, elements)
+    candidates = (element for element in _score(blocks) if not element.in_furniture)
+    return max(candidates, key=attrgetter("score"), default=None)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the ``main_text`` of ``html`` in ``text``, in place of any such column.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out; the article's own headings stay. A null page, or one without an article, gives an
-    empty text. Elements may nest to any depth. Each row is treated alone, and its other columns are
-    untouched.
+    empty text. Of containers that score alike, the one whose text starts first wins. Pages may have
+    any length and nest to any depth. Each row is treated alone, repeated ones too, and its other
+    columns are untouched; an empty table gives no rows.
     """
     extract = map_values(pages.sparkSession, _main_texts, "string")
     return pages.withColumn("text", extract(whole_text("html")))
@@ -246,34 +282,88 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def _element(tag: str, attributes: dict, parent: Element) -> Element:
     element = Element(tag, parent, attributes.get("class") or "")
-    names = INCIDENTAL_CLASS.sub("", f"{element.classes} {attributes.get('id') or ''}")
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "")
-    is_page = tag in ("html", "body", "main")
-    is_named_furniture = not is_page and not words.isdisjoint(FURNITURE_WORDS)
-    is_named_article = not words.isdisjoint(ARTICLE_WORDS)
-
+    is_named_article, element.credit = _read_names(tag, element.classes, attributes.get("id") or "")
+    if tag in ("html", "body", "main") or role == "main":
+        element.credit = 1.0
+
+    element.is_furniture = element.credit < 1
+    element.is_landmark = tag in ("article", "main") or role == "main"
+    element.is_article = element.is_landmark or is_named_article
+    element.in_landmark = element.is_landmark or (parent.in_landmark and not element.is_furniture)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    element.is_furniture = tag in ("form", "header") or is_named_furniture
-    element.is_article = tag in ("article", "main") or role == "main" or is_named_article
-    element.weight = parent.weight
-    if element.is_furniture:
-        element.weight *= FRAMED_SHARE if tag == "form" or is_named_article else 0
-    else:
-        element.container = parent if parent.is_container else parent.container
+    element.in_inset = tag not in BLOCK_TAGS and (parent.in_inset or element.is_furniture)
     element.is_skipped = (
         parent.is_skipped
         or tag in SKIPPED_TAGS
         or role in SKIPPED_ROLES
         or "hidden" in attributes
         or "display:none" in style
-        or (is_named_furniture and tag not in BLOCK_TAGS and tag not in ("a", "code"))
     )
     return element
 
 
+@lru_cache(maxsize=4096)
+def _read_names(tag: str, classes: str, anchor: str) -> tuple[bool, float]:
+    """Whether an element is named like an article, and what its tag and names leave of its text."""
+    credit = {"form": MIXED_CREDIT, "header": 0.0}.get(tag, 1.0)
+    is_named_article = is_foreign = False
+    for name in INCIDENTAL_CLASS.sub("", f"{classes} {anchor}").split():
+        spelt = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
+        words = {compound[1] if (compound := COMPOUND.fullmatch(w)) else w for w in spelt}
+        is_plain = not words - FURNITURE_WORDS - FILLER_WORDS
+        is_clear = not FURNITURE_WORDS.isdisjoint(words - AMBIGUOUS_WORDS)
+        # The id of a heading or a section is mostly its title.
+        is_title = name == anchor and (tag in HEADINGS or tag == "section")
+        if words.isdisjoint(FURNITURE_WORDS) or (is_title and not (is_plain and is_clear)):
+            is_named_article |= not words.isdisjoint(ARTICLE_WORDS)
+        elif is_plain:
+            credit = min(credit, PLAIN_CREDIT)
+            is_foreign |= words.isdisjoint(LAYOUT_WORDS) or not words.isdisjoint(FOREIGN_WORDS)
+        elif is_clear:
+            credit = min(credit, MIXED_CREDIT)
+    return is_named_article, 0.0 if is_foreign and not is_named_article else credit
+
+
+def _open_frames(blocks: list[Block], elements: list[Element]) -> None:
+    """Clear the furniture around ``main``, and that whose text outweighs all in the open."""
+    around_main = set()
+    for element in reversed(elements):
+        if element.tag == "main" or element in around_main:
+            element.is_furniture, element.credit = False, 1.0
+            around_main.add(element.parent)
+
+    # A region is the document or a piece of furniture, without the furniture inside it.
+    region_of, inner, own_text = {}, defaultdict(list), defaultdict(float)
+    for element in elements:
+        region_of[element] = element if element.is_furniture else region_of.get(element.parent)
+        if element.is_furniture:
+            inner[region_of[element.parent]].append(element)
+    for block in blocks:
+        if block.holder.tag not in HEADINGS:
+            worth = LANDMARK_CREDIT if block.holder.in_landmark else 1
+            own_text[region_of[block.holder]] += worth * max(len(block.text) - block.link_chars, 0)
+    for element in reversed(elements):
+        if element.is_furniture:
+            strongest = max((piece.claim for piece in inner[element]), default=0)
+            element.claim = element.credit * (own_text[element] + strongest)
+
+    region, in_the_open = None, own_text[None]
+    while inner[region]:
+        region = max(inner[region], key=attrgetter("claim"))
+        if region.claim <= in_the_open:
+            break
+        region.is_furniture = False
+        in_the_open += own_text[region]
+
+
 def _measure(blocks: list[Block], elements: list[Element]) -> None:
-    """Add each block's length to its ancestors, up to the first that is furniture."""
+    """Link elements to their containers, and sum lengths up to the first that is furniture."""
+    for element in elements[1:]:
+        parent = element.parent
+        element.in_furniture = element.is_furniture or parent.in_furniture
+        if not element.is_furniture:
+            element.container = parent if parent.is_container else parent.container
     for block in blocks:
         block.holder.chars += len(block.text)
         block.holder.link_chars += block.link_chars
@@ -300,9 +390,9 @@ def _score(blocks: list[Block]) -> list[Element]:
 
 
 def _enclosing_article(best: Element) -> Element:
-    """The ``article`` element around ``best`` if there is one, or else its outermost wrapper."""
+    """The nearest ``article`` or ``main`` around ``best``, or else its outermost wrapper."""
     for element in best.lineage():
-        if element.tag == "article":
+        if element.is_landmark:
             return element
         if element.is_furniture:
             break
@@ -328,7 +418,7 @@ def _with_siblings(best: Element, blocks: list[Block], elements: list[Element])
             return False
         if sibling.tag == best.tag and sibling.classes == best.classes != "":
             return True
-        if best.tag in ("article", "main"):
+        if best.is_landmark:
             return False
         if sibling.tag in HEADINGS:
             return sibling in before

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeline.llm import queries
-from lakeline.llm.html_text import extract_main_text, main_text
+from lakeline.llm.html_text import PageParser, best_container, extract_main_text, main_text
 from tests.llm.corpus import ODD_TEXTS, prose, read_table, with_clashing_columns
 
 FIRST, SECOND, THIRD = (f"{prose(seed, 25)}, {prose(seed + 9, 25)}." for seed in range(3))
@@ -29,6 +30,10 @@ FURNITURE = [
     f'<div style="display: none">{OTHER}</div>',
     f'<script>var s = "</p>{OTHER}";</script><style>p {{ margin: 0 }}</style><!-- {OTHER} -->',
     f"<div>{LINKS}</div>",
+    f'<ol class="commentlist">{f"<li>{OTHER}" * 20}</ol>',
+    f'<div class="ad-leaderboard col-4">{OTHER}</div>',
+    f'<div class="sidebar wide">{f"<article>{OTHER}</article>" * 3}</div>',
+    '<div><span class="advert">Advertisement</span></div>',
 ]
 
 
@@ -65,6 +70,74 @@ def test_layouts_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="layout sidebar-right"><article>',
+        '<div class="layout sidebar-right"><div>',
+        '<div class="site header-fixed"><main><article>',
+        '<div class="ads"><main>',
+        '<article class="post comments-open">',
+        '<article class="post sponsored">',
+        '<article class="post topic-social-media">',
+    ],
+)
+def test_no_name_voids_the_article_or_its_frame(opening):
+    others = "".join(f'<div class="{name}">{OTHER * 5}</div>' for name in ("sidebar", "comments"))
+    assert main_text(f"{opening}{BODY}") == ARTICLE
+    assert main_text(f"<div><div>Est. 1999</div></div>{opening}{BODY}{others}") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<section id="discussion"><h2>Discussion</h2>So.</section>', "Discussion\n\nSo."),
+        ('<section id="related-work"><p>Others.</section>', "Others."),
+        ('<section id="cookie-recipes"><p>Flour.</section>', "Flour."),
+        ('<h2 id="social-impact">Impact</h2>', "Impact"),
+        ('<p>closed at <span class="share-price">42</span> today', "closed at 42 today"),
+        ('<p>the <span class="menu">File</span> menu', "the File menu"),
+    ],
+)
+def test_names_that_are_an_articles_subject_cost_no_text(part, text):
+    assert main_text(f"<article>{BODY}{part}</article>") == f"{ARTICLE}\n\n{text}"
+
+
+def test_main_is_kept_whole_like_an_article():
+    page = f"<main><h1>Title</h1><section>{BODY * 9}</section><section><p>Short.</section></main>"
+    assert main_text(page) == "\n\n".join(["Title", *[ARTICLE] * 9, "Short."])
+
+
+def test_of_equal_containers_the_first_wins():
+    assert main_text("<article><p>One.</article><article><p>Two.</article>") == "One."
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_a_plain_recursive_scorer_picks_the_same_container(seed):
+    draw, scores = random.Random(seed), {}
+
+    def grow(depth: int, name: str) -> tuple[str, list[tuple]]:
+        """Markup, and for each of its paragraphs the distance, length, commas and link length."""
+        if depth == 0:
+            text, link = "x" * draw.randint(1, 400) + "," * draw.randint(0, 4), draw.randint(0, 60)
+            measures = (-1, len(text) + link, text.count(","), link)
+            return f"<p>{text}<a href=x>{'y' * link}</a></p>", [measures]
+        children = [grow(draw.randrange(depth), f"{name}{n}") for n in range(draw.randint(1, 4))]
+        below = [(distance + 1, *rest) for _, own in children for distance, *rest in own]
+        points = sum(
+            (1 + commas + length / 100) * (1 - link / length) / [1, 2, 3, 6, 9][distance]
+            for distance, length, commas, link in below
+            if distance < 5
+        )
+        scores[name] = points * (1 - sum(p[3] for p in below) / sum(p[1] for p in below))
+        return f"<div class={name}>{''.join(markup for markup, _ in children)}</div>", below
+
+    parser = PageParser()
+    best = best_container(parser.blocks_of(grow(9, "n")[0]), parser.elements)
+    assert best.classes == max(scores, key=scores.get)
+    assert best.score == pytest.approx(scores[best.classes])
+
+
 def test_very_long_and_very_deep_pages_lose_nothing():
     assert main_text(f"<article>{'<p>A, b.' * 50_000}").count("A, b.") == 50_000
     assert main_text(f"{'<div><span>' * 20_000}{BODY}") == ARTICLE
