@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeline.llm.files import new_folder, open_file, whole_file
 from lakeline.llm.tables import store, whole_text, with_group_summary
 from lakeline.llm.workers import SLICE_BYTES, Batches, map_batches, sliced
+from lakeline.sources.folders import Folder
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -42,6 +42,12 @@ URI_CHARACTERS = "%/:?#[]@!$&'()*+,;=~"
 # archive inside a payload looks like records, but never for longer than this.
 STORED_BLOCK_BYTES = 65_535
 
+# The files that mark a folder of archives as begun, and as complete.
+STARTED, COMPLETE = "_STARTED", "_SUCCESS"
+
+# The ``record_type`` of a stretch of bytes that was passed over.
+DAMAGED = "damaged"
+
 READ_BYTES = 1 << 20
 INFLATE_BYTES = 1 << 13
 
@@ -76,10 +82,14 @@ def write_archives(
     All records are dated ``captured``, by default now.
 
     A null ``html`` is an empty payload, and a null ``url`` becomes ``urn:page:<page_id>``. A row
-    with a null id is always a response; a repeated row is written each time, alike. Other columns
-    are ignored. ``path`` must be new or empty.
+    with a null id is always a response; a repeated row is written each time, alike. A page of any
+    length is one record, and an empty table gives no archive. Other columns are ignored.
+
+    ``path`` must be new. It cannot be read until all of it is written.
     """
-    location = new_folder(pages.sparkSession, path).path
+    folder = new_folder(pages.sparkSession, path)
+    folder.create_file(STARTED, b"")
+    location = folder.path
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = whole_text("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload)
@@ -98,6 +108,7 @@ def write_archives(
 
     planned = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "content"], "left")
     map_batches(planned, write_archive, "file string").write.format("noop").mode("append").save()
+    folder.create_file(COMPLETE, b"")
 
 
 def read_archives(
@@ -110,9 +121,13 @@ def read_archives(
     base32 SHA-1 are computed from it. A revisit has no payload, so they are the ones it states.
     ``page_id`` and ``refers_to`` are null in archives that other programs wrote.
 
-    Bytes that are no record are an error. With ``skip_damage`` they are passed over, together with
-    at most ``STORED_BLOCK_BYTES`` of records before them.
+    Bytes that are no record are an error. With ``skip_damage``, each such stretch instead gives a
+    row of the type ``damaged``, with its length in ``payload_bytes``, and the records on both sides
+    are kept. Damage less than ``STORED_BLOCK_BYTES`` apart counts as one stretch. A folder whose
+    writing was begun but not completed is always an error.
     """
+    if (folder := Folder(spark, path)).exists(STARTED) and not folder.exists(COMPLETE):
+        raise ValueError(f"the archives in {path} were not written to their end")
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz")
     files = files.option("recursiveFileLookup", "true").load(path).where(F.col("length") > 0)
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes))
@@ -126,7 +141,7 @@ def read_archives(
                     yield from _as_batches(name, members)
 
     spread = ranges.repartition(max(ranges.count(), 1))
-    return map_batches(spread, read_ranges, from_arrow_schema(RECORDS))
+    return map_batches(spread, read_ranges, RECORDS)
 
 
 class Member(NamedTuple):
@@ -146,22 +161,20 @@ class Archive:
         self._buffer, self._buffer_start = memoryview(b""), 0
 
     def owned(self, start: int, end: int, skip_damage: bool) -> Iterator[Member]:
-        """The records that start at or after ``start`` and before ``end``."""
+        """The records that start from ``start`` up to ``end``, and those no later range finds."""
         end = min(end, self._size)
         offset = self._find_records(start, end) if start else 0
         if offset is None:
             return
-        while offset < end:
-            if member := self._member_at(offset):
-                yield member
-                offset = member.end
-            elif not skip_damage:
-                raise ValueError(f"{self._name} has no valid record at byte {offset}")
-            elif (offset := self._find_records(offset + 1, end)) is None:
-                return
-        # The next range only finds the place where this one stops if it passes the same test.
-        if not skip_damage and not self._starts_records(offset):
-            raise ValueError(f"{self._name} is damaged at or soon after byte {offset}")
+        # A later range takes over only where its test passes, and that is never just before damage.
+        while offset < end or not self._starts_records(offset):
+            if not (member := self._member_at(offset)):
+                if not skip_damage:
+                    raise ValueError(f"{self._name} has no valid record at byte {offset}")
+                resumed = self._find_records(offset + 1, self._size) or self._size
+                member = Member(offset, resumed, {"warc-type": DAMAGED}, b"")
+            yield member
+            offset = member.end
 
     def _find_records(self, start: int, end: int) -> int | None:
         for first in range(start, end, READ_BYTES):
@@ -292,6 +305,8 @@ def _as_row(name: str, member: Member) -> dict:
     if headers.get("warc-type") == "revisit":
         payload, size = None, _number(_fields(http_head).get("content-length"))
         digest = headers.get("warc-payload-digest", "").partition("sha1:")[2].upper() or None
+    elif headers.get("warc-type") == DAMAGED:
+        payload, size, digest = None, member.end - member.start, None
     else:
         size, digest = len(payload), _sha1(payload)
     return {

@@ -58,8 +58,25 @@ def test_damage_is_an_error_or_is_passed_over(split, damaged):
     with pytest.raises(ValueError, match="byte"):
         read_in_ranges(content, split)
     found = read_in_ranges(content, split, skip_damage=True)
-    lost = [number for number, block in enumerate(blocks) if block not in found]
-    assert len(found) + len(lost) == 30 and lost[-1] == damaged and len(lost) <= 8
+    assert found == [*blocks[:damaged], b"", *blocks[damaged + 1 :]]
+
+
+def test_what_is_passed_over_is_reported(spark, tmp_path):
+    first, rubbish = member(b"one"), b"damage made up for the test"
+    (tmp_path / "a.warc.gz").write_bytes(first + rubbish + member(b"two"))
+    found = read_archives(spark, str(tmp_path), split_bytes=20, skip_damage=True).orderBy("offset")
+    assert found.select("offset", "record_type", "payload_bytes").collect() == [
+        (0, "resource", 3),
+        (len(first), "damaged", len(rubbish)),
+        (len(first + rubbish), "resource", 3),
+    ]
+
+
+def test_a_half_written_folder_is_not_read(spark, tmp_path):
+    with pytest.raises(Exception, match="compression level|initialization"):
+        write_archives(pages(spark, [(1, "a", "abc")]), str(tmp_path), level=99)
+    with pytest.raises(ValueError, match="not written to their end"):
+        read_archives(spark, str(tmp_path))
 
 
 def test_a_cut_off_archive_and_one_compressed_as_a_whole_are_errors():
