@@ -35,6 +35,9 @@ INDEX_COLUMNS = (
     "doc_id bigint, shard int, offset bigint, size bigint, n_tokens bigint, start bigint"
 )
 
+# With less than this, zstandard has too little to train a dictionary on.
+MIN_TRAINING_DOCUMENTS, MIN_TRAINING_BYTES = 16, 4096
+
 
 def write_token_files(
     docs: DataFrame,
@@ -50,10 +53,12 @@ def write_token_files(
 
     The dictionary is trained on the whole id arrays of at most ``training_documents``, which take
     at most ``training_bytes`` together; a sampled document that does not fit is passed over. The
-    dictionary affects the size of the files and never their content.
+    dictionary affects the size of the files and never their content. A sample that is too small
+    to train on serves as the dictionary itself; the manifest's ``dictionary_kind`` says which.
 
-    A null or empty text is just ``end_id``. Every row is written: null ids come first, and rows
-    with the same id follow each other. Other columns are ignored. ``path`` must be new or empty.
+    A null or empty text is just ``end_id``, and a text of any length is one frame. Every row is
+    written: null ids come first, and rows with the same id follow each other. An empty table gives
+    files without documents. Other columns are ignored. ``path`` must be new or empty.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, path)
@@ -79,7 +84,7 @@ def write_token_files(
     # One task sees the whole sample, so the bound holds for all of it.
     sample = bounded_sample(texts, "doc_id", training_documents).coalesce(1)
     arrays = map_batches(sample, training_arrays, "ids binary").collect()
-    dictionary = _train_dictionary([bytes(row.ids) for row in arrays], dictionary_bytes, level)
+    kind, dictionary = _train_dictionary([bytes(r.ids) for r in arrays], dictionary_bytes, level)
     folder.create_file(DICTIONARY, dictionary)
     shared_dictionary, location = spark.sparkContext.broadcast(dictionary), folder.path
 
@@ -116,6 +121,7 @@ def write_token_files(
     _with_global_starts(frames).write.parquet((folder / INDEX).path)
     manifest = {
         "id_type": id_type,
+        "dictionary_kind": kind,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "shards": frames.select("shard").distinct().count(),
     }
@@ -150,12 +156,10 @@ def read_token_files(spark: SparkSession, path: str, where: Column | None = None
     return map_batches(index, read_frames, "doc_id bigint, start bigint, ids binary")
 
 
-def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
-        # Too little to train on; the samples themselves serve as the dictionary.
-        return b"".join(samples)[:size]
+def _train_dictionary(samples: list[bytes], size: int, level: int) -> tuple[str, bytes]:
+    if len(samples) < MIN_TRAINING_DOCUMENTS or sum(map(len, samples)) < MIN_TRAINING_BYTES:
+        return "raw samples", b"".join(samples)[:size]
+    return "trained", zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
 
 
 def _with_global_starts(frames: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import json
 import zlib
 from itertools import accumulate
 
@@ -50,6 +51,14 @@ def test_chosen_documents_are_read_alone(spark, folder):
     assert [unpacked(row.ids) for row in sorted(rows)] == expected
 
 
+@pytest.mark.parametrize(
+    "texts, kind", [(["few words"] * 3, "raw samples"), (["same " * 200] * 16, "trained")]
+)
+def test_the_manifest_says_whether_the_dictionary_was_trained(spark, tmp_path, texts, kind):
+    write_token_files(documents(spark, texts), str(tmp_path), TOKENIZER, end_id=2)
+    assert json.loads((tmp_path / "manifest.json").read_text())["dictionary_kind"] == kind
+
+
 def test_the_dictionary_shrinks_short_documents(spark, folder):
     index = spark.read.parquet(str(folder / "index")).where(F.col("doc_id") >= len(ODD_TEXTS))
     stored = index.agg(F.sum("size")).first()[0]
