@@ -1,7 +1,7 @@
 """Preparing text for training language models: extraction, filtering, deduplication, packing.
 
 Documents are DataFrames with a bigint ``doc_id`` and a string ``text``; pages have ``page_id``,
-``url`` and ``html``. A null text counts as empty, and an empty table gives an empty result. Other
-columns may have any name: an operator either ignores them or hands them on untouched, as its
-docstring says.
+``url`` and ``html``; and conversations ``conv_id``, ``turn``, ``role`` and ``text``. A null text
+counts as empty, and an empty table gives an empty result. Other columns may have any name: an
+operator either ignores them or hands them on untouched, as its docstring says.
 """

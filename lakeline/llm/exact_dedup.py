@@ -36,7 +36,8 @@ def exact_duplicates(
     the one with the smallest id; a null id comes last.
 
     Null, empty and blank texts are equal. A row that is repeated counts each time in
-    ``group_size`` and gets the same answer each time. Other columns are ignored.
+    ``group_size`` and gets the same answer each time. Texts of any length are compared whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     content = normalise(F.col("text"))
     # Spark would test a digest that may be null before the join, and so compute it twice.

@@ -160,7 +160,8 @@ def pack_documents(
     partitions stay within that padding.
 
     A null or empty text is just ``end_id``. Every row is packed, also one that is repeated or has
-    a null id. Other columns are ignored. The sequences are stored before this returns.
+    a null id, and an empty table gives no sequence. Of equally full windows, the one that reached
+    that state first is chosen. Other columns are ignored. The sequences are stored on return.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("length and open_windows must be positive")

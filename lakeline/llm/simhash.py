@@ -53,7 +53,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Returns a row for every row of ``docs``: ``doc_id``, ``fingerprint`` (a signed bigint) and
     ``component_id``, the smallest id in its group, which is null only if all ids in it are.
     Null and blank texts have the fingerprint zero and link like any other. A repeated row gets the
-    same answer each time. Other columns are ignored.
+    same answer each time. A text of any length is hashed whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     prints = _labelled(docs, shingle_words, max_distance)
     return prints.select("doc_id", "fingerprint", "component_id")

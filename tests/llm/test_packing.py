@@ -30,6 +30,35 @@ def contents(windows) -> list[list[tuple[int, int]]]:
     return [[(p.doc_id, p.length) for p in window.pieces] for window in windows]
 
 
+def plain_packer(sizes: list[int], length: int, limit: int, max_padding: int) -> list[list[tuple]]:
+    """The (document, ids) of each window in the order of emission, by trying every open window."""
+    emitted, windows = [], []
+
+    def free(window: list) -> int:
+        return length - sum(size for _, size in window)
+
+    for doc_id, size in enumerate(sizes):
+        emitted += [[(doc_id, length)]] * (size // length)
+        size %= length
+        while size:
+            fitting = [window for window in windows if free(window) >= size]
+            window = min(fitting or (windows if len(windows) == limit else [[]]), key=free)
+            windows = [other for other in windows if other is not window]
+            fits = free(window) >= size
+            if fits or free(window) > max_padding:
+                window.append((doc_id, min(size, free(window))))
+                size -= window[-1][1]
+            (windows if fits and free(window) else emitted).append(window)
+    return emitted + sorted(windows, key=free)
+
+
+@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 5), st.integers(0, 6))
+def test_placement_is_that_of_a_plain_packer(sizes, limit, max_padding):
+    windows = OpenWindows(16, limit, max_padding)
+    emitted = [window for n, size in enumerate(sizes) for window in windows.place(piece(n, size))]
+    assert contents([*emitted, *windows.leftovers()]) == plain_packer(sizes, 16, limit, max_padding)
+
+
 def test_a_document_goes_to_the_window_it_fills_best():
     windows = OpenWindows(length=10, limit=3, max_padding=10)
     assert not [w for number, n in enumerate([5, 7, 6, 2]) for w in windows.place(piece(number, n))]
