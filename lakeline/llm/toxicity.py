@@ -1,25 +1,26 @@
 """Finding toxic documents by how well their windows compress under two zstandard dictionaries.
 
-One dictionary is trained on toxic text and one on ordinary text. A window that is shorter under
-the first than under the second speaks for toxicity, by as much as such a gain did in the labelled
-documents. A document is judged by its most toxic stretch of windows.
+Each dictionary is filled with the most widespread windows of its own class's text. A window's gain
+is its length under the ordinary dictionary less that under the toxic one: positive if toxic text
+explains it better, negative if ordinary text does. Toxic documents consist mostly of ordinary
+windows, so their dictionary is trained again on the windows that gain by it.
 
-Toxic documents consist mostly of ordinary words, and a dictionary of whatever is frequent in them
-would hardly differ from the other. So each dictionary takes what sets its class apart: the toxic
-one the words that mark toxic documents, the ordinary one the words most easily mistaken for those.
+Other labelled documents than those then calibrate what each gain is worth, how large the toxic
+dictionary should be, and where a document's most toxic stretch of windows makes it toxic.
 """
 
-import heapq
+import re
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,35 +30,38 @@ from lakeline.llm.workers import map_values
 # A score of at least this means toxic.
 THRESHOLD = 0.5
 
-WINDOW_WORDS = 12
+# A window is a word between two spaces, or a part of this many bytes of a longer one. Lengths are
+# whole bytes, and in a longer window the chance matches of other words drown that of an insult.
+WINDOW_BYTES = 32
 
-# Gains are counted in bytes, from none up to this many.
-MAX_GAIN = 12
+# The toxic dictionary is retrained on windows that so many documents hold, and that gain so much.
+MIN_DOCUMENTS, MIN_GAIN = 2, 2
 
-# Words are told apart by their beginnings of these many bytes, and as a whole.
-STEM_SIZES = range(4, 10)
+# The sizes that are tried for it, in bytes.
+TOXIC_SIZES = tuple(1 << bits for bits in range(7, 16))
 
-# A stem marks toxic text if it is in this many times the share of toxic documents.
-MIN_STEM_RATIO = 8
+# One example in this many calibrates, and takes no part in the dictionaries.
+CALIBRATING = 4
 
-# What a document still counts for after a chosen stem has marked it, and the share of the toxic
-# documents that one more stem must mark. Together they keep out the words of much-copied texts.
-MARKED_WEIGHT = 0.3
-MIN_STEM_SHARE = 0.002
+# How many windows' gains a process remembers.
+REMEMBERED_WINDOWS = 500_000
 
 # Turns every ASCII character but letters and digits into a space.
 SPACE_OUT = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 # zstandard neither matches the last bytes of its input nor compresses an input that barely shrinks.
-PADDING = bytes(24)
+FRAME = b" %b " + bytes(24)
+
+Windows = list[bytes]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two dictionaries and their calibration.
 
-    ``gain_evidence`` is the log-likelihood ratio of each gain. ``weights`` are the slope and the
-    intercept that turn a document's evidence into the log-odds that it is toxic.
+    ``gain_evidence`` has ascending gains in its first row and their log-likelihood ratios in the
+    second. ``weights`` are the slope and the intercept that turn a document's evidence into the
+    log-odds that it is toxic.
     """
 
     toxic_dictionary: bytes
@@ -67,15 +71,33 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str]) -> np.ndarray:
         """How likely each whole text is to be toxic. A text without words scores zero."""
-        gains_of = window_gains(self.toxic_dictionary, self.ordinary_dictionary)
+        gains = window_gains(self.toxic_dictionary, self.ordinary_dictionary)
         slope, intercept = self.weights
 
-        def log_odds(gains: np.ndarray) -> float:
-            if not len(gains):
+        def log_odds(windows: Windows) -> float:
+            if not windows:
                 return -np.inf
-            return slope * _evidence(gains, self.gain_evidence) + intercept
+            return slope * _evidence(gains.of(windows), self.gain_evidence) + intercept
+
+        return _sigmoid(np.array([log_odds(windows_of(text)) for text in texts]))
+
+
+class WindowGains(dict):
+    """The bytes that the ``toxic`` dictionary saves on a window, against the ``ordinary`` one."""
+
+    def __init__(self, toxic: bytes, ordinary: bytes):
+        self._toxic, self._ordinary = compressor(toxic).compress, compressor(ordinary).compress
 
-        return _sigmoid(np.array([log_odds(gains_of(words_of(text))) for text in texts]))
+    def __missing__(self, window: bytes) -> int:
+        if len(self) >= REMEMBERED_WINDOWS:
+            self.clear()
+        framed = FRAME % window
+        self[window] = gain = len(self._ordinary(framed)) - len(self._toxic(framed))
+        return gain
+
+    def of(self, windows: Windows) -> np.ndarray:
+        """The gain of each of ``windows``."""
+        return np.fromiter(map(self.__getitem__, windows), np.int64, len(windows))
 
 
 def fit_toxicity(
@@ -83,14 +105,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_per_class: int = 2_000,
     max_chars: int = 30_000,
-    dictionary_bytes: int = 32_768,
+    dictionary_bytes: int = 1 << 19,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
 
     At most ``max_per_class`` documents of each class are used, and none with more than
     ``max_chars`` characters; that bounds what is fetched. Null labels are ignored, a document with
-    both labels is toxic, and copies count once. If no word sets the toxic examples apart, as when
-    a class has none, the model gives every text a score of zero.
+    both labels is toxic, and copies count once. If no window sets the toxic examples apart, as when
+    a class has too few, the model gives every text a score of zero.
     """
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -107,66 +129,62 @@ def fit_toxicity(
         .agg(F.min("text").alias("text"))
         .collect()
     )
-    ordinary, toxic = (sorted({e.text for e in examples if e.toxic == label}) for label in (0, 1))
-    dictionaries = _train_dictionaries(toxic, ordinary, dictionary_bytes)
-    if not dictionaries[0]:
-        return ToxicityModel(b"", b"", np.zeros(MAX_GAIN + 1), np.array([0, -np.inf]))
-    return _calibrate(*dictionaries, toxic, ordinary, totals[1] / (totals[0] + totals[1]))
+    training, calibration = ([], []), ([], [])
+    for label, text in sorted({(example.toxic, example.text) for example in examples}):
+        if windows := windows_of(text):
+            calibrates = zlib.crc32(text.encode()) % CALIBRATING == 0
+            (calibration if calibrates else training)[label].append(windows)
+
+    ordinary = _content(_widespread(training[0], 1), dictionary_bytes)
+    telling = _toxic_windows(training[1], ordinary, dictionary_bytes)
+    if not (telling and all(training) and all(calibration)):
+        return ToxicityModel(b"", b"", np.zeros((2, 1)), np.array([0, -np.inf]))
+    candidates = dict.fromkeys(_content(telling, size) for size in TOXIC_SIZES)
+    return _best_calibrated(candidates, ordinary, *calibration, totals[1] / sum(totals.values()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with the toxicity of each whole text in ``score``, in place of any such column.
 
     Scores lie between 0 and 1, and depend on nothing but the text. A null text, or one without
-    words, scores 0. The other columns are untouched.
+    words, scores 0, and a text of any length is read to its end. Every row is returned, repeated
+    ones too, with its other columns untouched; an empty table gives none.
     """
     return docs.withColumn("score", _scorer(docs, model)(whole_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs`` that score below ``THRESHOLD``, with all columns untouched."""
-    return docs.where(_scorer(docs, model)(whole_text()) < THRESHOLD)
-
-
-def words_of(text: str) -> list[bytes]:
-    """The lower-case words of ``text``, without ASCII punctuation."""
-    return text.lower().encode().translate(SPACE_OUT).split()
+    """The rows of ``docs`` that score below ``THRESHOLD``, with all columns untouched.
 
-
-def window_gains(toxic: bytes, ordinary: bytes) -> Callable[[Sequence[bytes]], np.ndarray]:
-    """A function from words to the bytes that the ``toxic`` dictionary saves on each window."""
-    compressors = _compressor(ordinary), _compressor(toxic)
-
-    def gains(words: Sequence[bytes]) -> np.ndarray:
-        windows = [b"".join(some) + PADDING for some in batched(map(_spelt, words), WINDOW_WORDS)]
-        sizes = (np.fromiter(map(len, map(c.compress, windows)), np.int64) for c in compressors)
-        return np.subtract(*sizes).clip(0, MAX_GAIN)
-
-    return gains
-
-
-def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable:
-    return map_values(docs.sparkSession, partial(_scores, model), "double")
+    Rows are scored as by :func:`score_toxicity`, so null and empty texts stay.
+    """
+    return docs.where(_scorer(docs, model)(whole_text()) < THRESHOLD)
 
 
-def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    return pa.array(model.scores(texts.to_pylist()), pa.float64())
+def windows_of(text: str) -> Windows:
+    """The windows of the lower-case ``text``, without ASCII punctuation."""
+    spaced = text.lower().encode().translate(SPACE_OUT)
+    words = spaced.split()
+    if max(map(len, words), default=0) > WINDOW_BYTES:
+        return re.findall(rb"[^ ]{1,%d}" % WINDOW_BYTES, spaced)
+    return words
 
 
-def _spelt(word: bytes) -> bytes:
-    """A word with its checksum, so that matching all of it saves more than matching its parts."""
-    return b"  %b%04x" % (word, zlib.crc32(word) & 0xFFFF)
+@lru_cache(maxsize=1)
+def window_gains(toxic: bytes, ordinary: bytes) -> WindowGains:
+    """This process's gains under two dictionaries, which it keeps from one task to the next."""
+    return WindowGains(toxic, ordinary)
 
 
-@lru_cache(maxsize=4)
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor with ``content`` as its dictionary, which overlooks very short matches."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         min_match=6,
-        window_log=17,
-        hash_log=14,
-        chain_log=14,
-        search_log=4,
+        window_log=21,
+        hash_log=19,
+        chain_log=20,
+        search_log=6,
         write_content_size=0,
     )
     dictionary = zstandard.ZstdCompressionDict(
@@ -176,99 +194,87 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _train_dictionaries(toxic: list[str], ordinary: list[str], size: int) -> tuple[bytes, bytes]:
-    """The contents of the toxic and the ordinary dictionary, which are about equally large."""
-    marks = _marking_stems(toxic, ordinary)
-    marked = [word for word in _by_frequency(toxic) if not marks.isdisjoint(_stems([word]))]
-    toxic_content = _content(marked, size)
-
-    gain, taken = window_gains(toxic_content, b""), set(marked)
-    mistakable = (w for w in _by_frequency(ordinary) if w not in taken and gain([w])[0] > 0)
-    return toxic_content, _content(mistakable, len(toxic_content))
-
-
-def _marking_stems(toxic: list[str], ordinary: list[str]) -> set[bytes]:
-    """Stems that are rare in ordinary texts, chosen greedily until they mark the toxic ones."""
-    in_toxic = Counter(stem for text in toxic for stem in _stems(words_of(text)))
-    in_toxic = {stem: count for stem, count in in_toxic.items() if count > 1}
-    in_ordinary = Counter(s for text in ordinary for s in _stems(words_of(text)) if s in in_toxic)
-    reliability = {}
-    for stem, count in in_toxic.items():
-        allowed = count / len(toxic) * len(ordinary) / MIN_STEM_RATIO
-        if in_ordinary[stem] + 0.5 <= allowed:
-            reliability[stem] = 1 - in_ordinary[stem] / allowed
-
-    holders = defaultdict(list)
-    for number, text in enumerate(toxic):
-        for stem in _stems(words_of(text)) & reliability.keys():
-            holders[stem].append(number)
-
-    weights, chosen = np.ones(len(toxic)), set()
-    least = max(1.0, MIN_STEM_SHARE * len(toxic))
-
-    def entry(stem: bytes) -> tuple:
-        return -weights[holders[stem]].sum() * reliability[stem], -len(stem), stem
-
-    # A stem's worth only falls, so it need not be renewed until the stem is on top of the heap.
-    heap = sorted(map(entry, reliability))
-    while heap and -heap[0][0] >= least:
-        stem = (stale := heapq.heappop(heap))[-1]
-        if (current := entry(stem)) != stale:
-            heapq.heappush(heap, current)
-        elif not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
-            chosen.add(stem)
-            weights[holders[stem]] *= MARKED_WEIGHT
-    return chosen
-
-
-def _stems(words: Iterable[bytes]) -> set[bytes]:
-    """Each word followed by a space, and its proper beginnings."""
-    distinct = set(words)
-    beginnings = {word[:size] for word in distinct for size in STEM_SIZES if size < len(word)}
-    return beginnings | {word + b" " for word in distinct}
-
-
-def _by_frequency(texts: list[str]) -> list[bytes]:
-    counts = Counter(word for text in texts for word in set(words_of(text)))
-    return sorted(counts, key=lambda word: (-counts[word], word))
-
-
-def _content(words: Iterable[bytes], size: int) -> bytes:
-    """As many of ``words`` as fit, the first of them at the end, where matches are cheapest."""
-    entries = []
-    for word in words:
-        if size <= 0:
-            break
-        entries.append(_spelt(word) + b"  \1")
-        size -= len(entries[-1])
-    return b"".join(reversed(entries))
-
-
-def _calibrate(
-    toxic_dictionary: bytes,
+def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable:
+    spark = docs.sparkSession
+    return map_values(spark, partial(_scores, spark.sparkContext.broadcast(model)), "double")
+
+
+def _scores(model: Broadcast, texts: pa.Array) -> pa.Array:
+    return pa.array(model.value.scores(texts.to_pylist()), pa.float64())
+
+
+def _widespread(documents: list[Windows], least: int) -> Windows:
+    """The windows that at least ``least`` documents hold, the most widespread first."""
+    counts = Counter(chain.from_iterable(map(set, documents)))
+    common = (window for window, count in counts.items() if count >= least)
+    return sorted(common, key=lambda window: (-counts[window], len(window), window))
+
+
+def _toxic_windows(documents: list[Windows], ordinary: bytes, size: int) -> Windows:
+    """The windows that gain under a first dictionary of toxic ``documents``, the best first.
+
+    Each document divides one vote among its gaining windows. So an insult, which is one of few in
+    many documents, outranks the many rare words of a text that has near copies.
+    """
+    recurring = _widespread(documents, MIN_DOCUMENTS)
+    gains = WindowGains(_content(recurring, size), ordinary)
+    gaining, votes = {window for window in recurring if gains[window] >= MIN_GAIN}, Counter()
+    for own in map(gaining.intersection, documents):
+        votes.update({window: 1 / len(own) for window in own})
+    return sorted(votes, key=lambda window: (-votes[window], window))
+
+
+def _content(windows: Windows, size: int) -> bytes:
+    """As many of ``windows`` as fit, the first of them at the end, where matches are cheapest."""
+    fitting = np.searchsorted(np.cumsum([len(window) + 1 for window in windows]), size)
+    return b" %b " % b" ".join(reversed(windows[:fitting]))
+
+
+def _best_calibrated(
+    toxic_dictionaries: Iterable[bytes],
     ordinary_dictionary: bytes,
-    toxic: list[str],
-    ordinary: list[str],
+    ordinary: list[Windows],
+    toxic: list[Windows],
     toxic_share: float,
 ) -> ToxicityModel:
-    """Learn what each gain is worth, and where the evidence of a document makes it toxic."""
-    gains_of = window_gains(toxic_dictionary, ordinary_dictionary)
-    gains = [gains_of(words_of(text)) for text in toxic + ordinary]
+    """Calibrate a model for each toxic dictionary, and return the one with the least loss."""
+    numbers: dict[bytes, int] = {}
+    documents = [
+        np.array([numbers.setdefault(window, len(numbers)) for window in windows])
+        for windows in toxic + ordinary
+    ]
+    is_toxic = np.arange(len(documents)) < len(toxic)
+    # The classes were sampled apart, so they are weighted back to their shares of the labels.
+    shares = np.where(is_toxic, toxic_share / len(toxic), (1 - toxic_share) / len(ordinary))
 
-    def counts(documents: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate(documents), minlength=MAX_GAIN + 1)
+    def lengths(dictionary: bytes) -> np.ndarray:
+        compress = compressor(dictionary).compress
+        return np.array([len(compress(FRAME % window)) for window in numbers])
 
-    in_toxic, in_ordinary = counts(gains[: len(toxic)]), counts(gains[len(toxic) :])
-    unseen = 0.5 / max(in_ordinary.sum(), 1)
-    toxic_rates, ordinary_rates = (n / max(n.sum(), 1) + unseen for n in (in_toxic, in_ordinary))
-    evidence = np.maximum.accumulate(np.log(toxic_rates / ordinary_rates))
+    under_ordinary, models = lengths(ordinary_dictionary), []
+    for dictionary in toxic_dictionaries:
+        gain_of = under_ordinary - lengths(dictionary)
+        gains = [gain_of[document] for document in documents]
+        evidence = _gain_evidence(*map(np.concatenate, (gains[: len(toxic)], gains[len(toxic) :])))
+        features = np.array([(_evidence(document, evidence), 1.0) for document in gains])
+        weights, loss = _logistic_fit(features, is_toxic, shares * len(gains))
+        models.append((loss, ToxicityModel(dictionary, ordinary_dictionary, evidence, weights)))
+    return min(models, key=lambda fitted: fitted[0])[1]
 
-    features = np.array([(_evidence(document, evidence), 1.0) for document in gains])
-    is_toxic = np.arange(len(gains)) < len(toxic)
-    # The classes were sampled apart, so they are weighted back to their shares of the labels.
-    shares = np.where(is_toxic, toxic_share / len(toxic), (1 - toxic_share) / len(ordinary))
-    weights = _logistic_fit(features, is_toxic, shares * len(gains))
-    return ToxicityModel(toxic_dictionary, ordinary_dictionary, evidence, weights)
+
+def _gain_evidence(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Each gain with its log-likelihood ratio, pooling neighbours until the ratios only rise."""
+    unseen, pools = 0.5 / len(ordinary), []
+
+    def ratio(pool: np.ndarray) -> float:
+        return (pool[0] + unseen) / (pool[1] + unseen)
+
+    gains = np.union1d(toxic, ordinary)
+    for gain in gains:
+        pools.append(np.array([np.mean(toxic == gain), np.mean(ordinary == gain), 1]))
+        while len(pools) > 1 and ratio(pools[-2]) >= ratio(pools[-1]):
+            pools.append(pools.pop() + pools.pop())
+    return np.array([gains, np.log([ratio(pool) for pool in pools for _ in range(int(pool[2]))])])
 
 
 def _evidence(gains: np.ndarray, gain_evidence: np.ndarray) -> float:
@@ -276,13 +282,15 @@ def _evidence(gains: np.ndarray, gain_evidence: np.ndarray) -> float:
 
     Among n ordinary windows, chance alone gives some stretch a log-likelihood ratio of log n.
     """
-    running = np.concatenate([[0], gain_evidence[gains].cumsum()])
+    running = np.concatenate([[0], np.interp(gains, *gain_evidence).cumsum()])
     best_stretch = (running - np.minimum.accumulate(running)).max()
     return np.arcsinh(best_stretch - np.log1p(len(gains)))
 
 
-def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, which halves a step that overshoots."""
+def _logistic_fit(
+    features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The weights and the loss of a ridge logistic regression, by Newton's method with halving."""
     ridge, weights = 0.1, np.zeros(features.shape[1])
 
     def loss(w: np.ndarray) -> float:
@@ -297,7 +305,7 @@ def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray
         while loss(weights - step) > loss(weights):
             step /= 2
         if loss(weights) - loss(weights - step) < 1e-9:
-            return weights - step
+            return weights - step, loss(weights - step)
         weights = weights - step
 
 

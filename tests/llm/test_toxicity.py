@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -6,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline.llm import queries
-from lakeline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, window_gains, words_of
+from lakeline.llm.toxicity import (
+    compressor,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    window_gains,
+    windows_of,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_table, with_clashing_columns
 
 # Made-up words that stand in for insults.
@@ -36,10 +44,30 @@ def model(training):
     return fit_toxicity(*training)
 
 
-def test_only_a_window_with_an_insult_compresses_better_with_the_toxic_dictionary(model):
+def test_each_dictionary_compresses_its_own_kind_of_window_better(model):
     gains = window_gains(model.toxic_dictionary, model.ordinary_dictionary)
-    found = gains(words_of(f"{prose(1000, 17)} Zlurg! {prose(1001, 18)}"))
-    assert found[0] == found[2] == 0 and found[1] >= 5
+    *ordinary, insult = gains.of(windows_of(f"{prose(1000, 200)} Zlurg!"))
+    assert insult >= 3 and max(ordinary) < insult and np.mean(ordinary) < -1
+
+
+def test_scores_are_those_of_compressing_every_window_and_trying_every_stretch(model):
+    worth = dict(zip(*model.gain_evidence))
+
+    def length(word: str, dictionary: bytes) -> int:
+        return len(compressor(dictionary).compress(f" {word} ".encode() + bytes(24)))
+
+    def brute_force(words: list[str]) -> float:
+        gains = [
+            length(word, model.ordinary_dictionary) - length(word, model.toxic_dictionary)
+            for word in words
+        ]
+        ends = range(len(words) + 1)
+        best = max(sum(worth[gain] for gain in gains[start:end]) for end in ends for start in ends)
+        log_odds = model.weights @ [math.asinh(best - math.log(len(words) + 1)), 1]
+        return 1 / (1 + math.exp(-log_odds))
+
+    texts = [make(seed, 25) for seed in range(3000, 3004) for make in (prose, insulting)]
+    assert np.allclose(model.scores(texts), [brute_force(text.split()) for text in texts])
 
 
 def test_new_toxic_texts_are_caught_and_clean_ones_left_alone(model):
