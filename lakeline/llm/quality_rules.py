@@ -18,6 +18,7 @@ from lakeline.llm.tables import WHITE_SPACE, bounded_sample, let, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+MIN_WORDS = 20
 
 # Passages repeat if they share this many words in a row. It must be a power of two.
 WINDOW_WORDS = 8
@@ -96,7 +97,7 @@ class Rule:
     rejects: Callable[..., Column]
 
 
-TOO_SHORT = Rule("too_short", (n_words,), lambda words: words < 20)
+TOO_SHORT = Rule("too_short", (n_words,), lambda words: words < MIN_WORDS)
 REPETITIVE = Rule(
     "repetitive", (n_repeat_words, n_words), lambda repeated, words: 100 * repeated > 30 * words
 )
@@ -132,21 +133,25 @@ def judge_documents(
     ``rejected_by`` names the first rule of the cascade that the text breaks, and is null if it
     breaks none. Reported measures are computed for every document, so rules get them for free.
 
-    A null text is an empty one, whose measures are all zero. Each row is judged alone, on its
-    whole text. Other columns are ignored.
+    A null text is an empty one, whose measures are all zero. Each row is judged alone, repeated
+    ones too, on its whole text of any length. Other columns are ignored, and an empty table gives
+    no rows.
     """
     known = {measure: measure.__name__ for measure in report}
     values = [_value(measure, {}).alias(name) for measure, name in known.items()]
     measured = docs.select("doc_id", "text", *values)
     cascade = [estimate.rule for estimate in plan_cascade(docs, rules, report, sample_rows)]
-    reason = _first_broken(cascade, known).alias("rejected_by")
-    return measured.select("doc_id", *known.values(), reason)
+    reason = _first_broken(cascade, {measure: F.col(name) for measure, name in known.items()})
+    return measured.select("doc_id", *known.values(), reason.alias("rejected_by"))
 
 
 def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2_000
 ) -> DataFrame:
-    """The rows of ``docs`` whose text breaks none of ``rules``, with all columns untouched."""
+    """The rows of ``docs`` whose text breaks none of ``rules``, with all columns untouched.
+
+    Rows are judged as by :func:`judge_documents`. Under the default rules, null and empty texts go.
+    """
     cascade = [estimate.rule for estimate in plan_cascade(docs, rules, (), sample_rows)]
     return docs.where(_first_broken(cascade, {}).isNull())
 
@@ -205,10 +210,19 @@ def _is_broken(rule: Rule, known: dict[Measure, str]) -> Column:
     return rule.rejects(*(_value(measure, known) for measure in rule.measures))
 
 
-def _first_broken(cascade: Sequence[Rule], known: dict[Measure, str]) -> Column:
-    """``coalesce`` stops at its first value, which is what cuts the cascade short."""
-    reasons = (F.when(_is_broken(rule, known), rule.name) for rule in cascade)
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
+def _first_broken(cascade: Sequence[Rule], values: dict[Measure, Column]) -> Column:
+    """The name of the first rule that is broken, given the ``values`` of some measures.
+
+    Every other measure is computed once, and only when the first rule that needs it is reached.
+    """
+    if not cascade:
+        return F.lit(None).cast("string")
+    rule, *later = cascade
+    for measure in rule.measures:
+        if measure not in values:
+            return let(_value(measure, {}), lambda v: _first_broken(cascade, values | {measure: v}))
+    is_broken = rule.rejects(*(values[measure] for measure in rule.measures))
+    return F.when(is_broken, rule.name).otherwise(_first_broken(later, values))
 
 
 def _words(text: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -38,17 +39,31 @@ def test_each_rule_rejects_its_kind_of_text_and_good_texts_pass(spark):
     assert [row.rejected_by for row in judged.collect()] == [*BREAKING, None, None, None]
 
 
+def repeated_words(words: list) -> int:
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    counts = Counter(windows)
+    return len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)})
+
+
+def brute_force(text: str) -> tuple:
+    """The query's measures and verdicts for one text, with every rule tried."""
+    words = [word.decode() for word in text.encode().split()]
+    lines = [line for line in text.split("\n") if line.encode().strip()]
+    n, chars, repeated = len(words), sum(map(len, words)), repeated_words(words)
+    symbols, dups = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+    kinds = Counter(map(unicodedata.category, text))
+    letters = sum(count for kind, count in kinds.items() if kind[0] in "LM")
+    failed = n < 20 or 100 * repeated > 30 * n
+    passes = [4 * symbols <= n, 2 * dups <= len(lines), 2 * n <= chars <= 20 * n]
+    passes += [2 * kinds["Lu"] <= chars <= 2 * letters]
+    return n, chars, symbols, dups, repeated, failed, not failed and all(passes)
+
+
 def test_repeated_words_are_counted_as_by_brute_force(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choices("ab", k=size)) for size in [*range(12), *range(20, 200, 3)]]
-
-    def brute_force(words):
-        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
-        counts = Counter(windows)
-        return len({i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(8)})
-
     found = dict(documents(spark, texts).select("text", n_repeat_words(F.col("text"))).collect())
-    assert found == {text: brute_force(text.split()) for text in texts}
+    assert found == {text: repeated_words(text.split()) for text in texts}
 
 
 def test_rules_are_ordered_by_what_they_add_per_cost():
@@ -87,11 +102,13 @@ def test_kept_rows_keep_their_columns_and_repeats(spark):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus", "empty_corpus"])
-def test_the_query_matches_its_sql_without_python(spark, request, folder):
+def test_the_query_matches_its_sql_and_brute_force_without_python(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     judged = queries.document_quality(spark, data_dir)
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
     assert_matches_sql(judged, queries.DOCUMENT_QUALITY_SQL, data_dir)
+    texts = {row["doc_id"]: row["text"] or "" for row in read_table(data_dir, "documents")}
+    assert all(row[1:] == brute_force(texts[row.doc_id]) for row in judged.collect())
 
 
 def test_the_rules_agree_with_the_labels_beyond_length_and_repetition(spark, large_dir):
