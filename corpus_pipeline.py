@@ -3,7 +3,8 @@
 Toxic and low-quality documents go first, so that they never count as the first copy of anything.
 Repeated runs of lines are then cut out, one document of each group of near copies stays, and the
 rest is tokenised and packed. Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds
-``documents.parquet`` and ``labels.parquet``; all but the last return the columns of ``docs``.
+``documents.parquet`` and ``labels.parquet``; all but the last return the columns of ``docs``,
+whatever their names. Each works on whole texts of any length, and makes no rows of an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,37 +12,51 @@ from pyspark.sql import functions as F
 
 from lakeline.llm import queries
 from lakeline.llm.line_dedup import remove_repeated_chunks
-from lakeline.llm.quality_rules import keep_good_documents
+from lakeline.llm.quality_rules import MIN_WORDS, keep_good_documents
 from lakeline.llm.simhash import drop_near_duplicates
 from lakeline.llm.tables import store
 from lakeline.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, trained on the labelled ones, does not find toxic."""
+    """The documents that a classifier, trained on the labelled ones, does not find toxic.
+
+    Null and empty texts stay, and so does everything if no label is usable. Repeated rows stay or
+    go together.
+    """
     return drop_toxic(docs, queries.toxicity_model(docs, queries.load(spark, sf_dir, "labels")))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that break no quality rule."""
+    """The documents that break no quality rule. Null and empty texts go; repeats are no fault."""
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the runs of lines that an earlier one has; ``n_chars`` follows."""
-    cleaned = remove_repeated_chunks(docs)
+    """The documents without the runs of lines that an earlier one has; ``n_chars`` follows.
+
+    One that this leaves too short for the quality rules goes. Null and empty texts lose nothing and
+    stay, and rows that are equal in id and text get the same result.
+    """
+    cleaned = remove_repeated_chunks(docs, min_words=MIN_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Null and wordless texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document: its token ids and its place in a sequence."""
+    """Each piece of each document: its token ids and its place in a sequence.
+
+    A null or empty text is just the end id, a long one spans sequences, and every row is packed.
+    """
     return queries.pack_for_training(docs)
 
 
