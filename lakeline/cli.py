@@ -165,13 +165,21 @@ def land_all(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite a source table's landed changes into fewer files."""
-    return run_compaction(Lake(spark, args.lake, args.catalog).bronze[args.source_table])
+    lake, table = Lake(spark, args.lake, args.catalog), args.source_table
+    return run_compaction(lake.bronze[table], lake.published_landings(table))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new changes into silver, carry them into gold and publish both."""
-    lake, cities = Lake(spark, args.lake, args.catalog), spark.read.parquet(args.cities)
-    lake.refresh(lake.base_load(), cities, args.run_date, args.min_valid or 0.0)
+    lake = Lake(spark, args.lake, args.catalog)
+
+    def run() -> None:
+        cities = spark.read.parquet(args.cities)
+        lake.refresh(lake.base_load(), cities, args.run_date, args.min_valid or 0.0)
+
+    run()
+    if args.every is not None:
+        lake.on_arrival(run, args.every).awaitTermination()
 
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -280,7 +288,7 @@ JOBS = {
     land_changes: "lake catalog source-table changes every",
     land_all: "lake catalog inbox every",
     compact: "lake catalog source-table",
-    refresh: "lake catalog cities run-date min-valid",
+    refresh: "lake catalog cities run-date min-valid every",
     feed: "lake after-run",
     reload: "lake taken-at",
     repair: "lake findings",

@@ -34,6 +34,8 @@ class DailyOperations(BucketedTable):
 
     def update(self, logs: Sequence[ChangeLog], until: Mapping[str, int] | None = None) -> None:
         """Count the landings of ``logs`` that are new, or those before the frontier ``until``."""
+        if not logs:
+            return
         named, since = {log.source_table: log for log in logs}, self.bitmaps.note.get("until", {})
         until = {**since, **(frontier(named, since) if until is None else until)}
         if until != since:
@@ -48,6 +50,16 @@ class DailyOperations(BucketedTable):
         elif counted != until:
             self.replace(_counted(self.bitmaps.stored()), until=until)
 
+    def rolling_keys(self, days: int) -> DataFrame:
+        """Per source table and day with changes, the keys touched in the ``days`` that end then.
+
+        A key that changed on several of them counts once. Only the bitmaps are read.
+        """
+        daily = _united(self.bitmaps.stored().where("of_keys"))
+        later = F.sequence(F.col(CHANGE_DATE), F.date_add(CHANGE_DATE, days - 1))
+        periods = _counted(daily.withColumn(CHANGE_DATE, F.explode(later)))
+        return periods.join(self.read(), DAY, "left_semi").select(*DAY, "keys_touched")
+
 
 def _as_bitmaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
     marks = [

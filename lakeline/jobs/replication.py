@@ -155,14 +155,14 @@ def capture_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:
     yield remaining
 
 
-def run_compaction(log: ChangeLog) -> DataFrame:
-    """Compact ``log`` and report each day's rows and files before and after."""
+def run_compaction(log: ChangeLog, until: int | None = None) -> DataFrame:
+    """Compact ``log`` up to a landing, and report each day's rows and files before and after."""
 
     def contents(when: str) -> DataFrame:
         return log.rows_and_files().toDF(CHANGE_DATE, f"rows_{when}", f"files_{when}")
 
     before = contents("before")
-    log.compact()
+    log.compact(until)
     return before.join(contents("after"), CHANGE_DATE, "full").select(
         CHANGE_DATE, "rows_before", "rows_after", "files_before", "files_after"
     )

@@ -1,9 +1,12 @@
 """The gold tables."""
 
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeline.jobs.operations import DailyOperations
+from lakeline.jobs.replication import capture_batches
 from lakeline.plans import gold
 from lakeline.plans.analytics import with_age
 from lakeline.plans.changes import current_state, live_contacts
@@ -31,10 +34,14 @@ from lakeline.queries.sql import (
     located,
 )
 from lakeline.session import work_folder
+from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.versioned import VersionedTable
 
 JUNE = (date(2025, 6, 1), date(2025, 6, 30))
 
+# In how many parts the change logs land.
+LANDINGS = 3
+
 MEASURES = f"""count(*) AS num_clientes, avg({AGE}) AS idade_media,
     avg({FINITE_INCOME}) AS renda_media"""
 
@@ -97,6 +104,37 @@ FROM {BOTH_FEEDS} GROUP BY 1, 2
 """
 
 
+def _counted_landing_by_landing(spark: SparkSession, data_dir: str) -> DailyOperations:
+    root, changes = work_folder(spark, "operations"), feeds(spark, data_dir)
+    logs = {table: ChangeLog(spark, f"{root}/bronze", table) for table in changes}
+    counts = DailyOperations(spark, f"{root}/gold")
+    landings = zip_longest(*(capture_batches(log, LANDINGS) for log in changes.values()))
+    for number, batches in enumerate(landings):
+        for log, batch in zip(logs.values(), batches):
+            if batch is not None:
+                log.append(batch, number)
+        counts.update(list(logs.values()))
+    return counts
+
+
+def operations_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`gold_operations`, kept up from each landing's own files as both logs arrive."""
+    return _counted_landing_by_landing(spark, data_dir).read()
+
+
+def gold_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table and day with changes, the distinct keys touched in the week that ends then."""
+    return _counted_landing_by_landing(spark, data_dir).rolling_keys(days=7)
+
+
+WEEKLY_ACTIVITY_SQL = f"""
+WITH touched AS (SELECT source_table, change_ts::DATE AS day, primary_key FROM {BOTH_FEEDS})
+SELECT source_table, change_date, count(DISTINCT primary_key) AS keys_touched
+FROM (SELECT DISTINCT source_table, day AS change_date FROM touched)
+JOIN touched USING (source_table) WHERE day BETWEEN change_date - 6 AND change_date GROUP BY 1, 2
+"""
+
+
 def gold_customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live customer with all its usable phones and e-mails."""
     customers = current_state(full_load(spark, data_dir), customer_changes(spark, data_dir))

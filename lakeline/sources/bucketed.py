@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeline.operators.joins import estimated_bytes
+from lakeline.operators.ranges import covering_ranges
 from lakeline.sources import catalog
 from lakeline.sources.catalog import identifier, identifiers, literal
-from lakeline.sources.versioned import MergeTable, Version, revision_of
+from lakeline.sources.versioned import MergeTable, Version, is_large, revision_of
 
 # The size that a bucket should have when the table starts.
 BUCKET_BYTES = 128 * 2**20
@@ -52,8 +53,8 @@ class BucketedTable(MergeTable):
     given in its place, or else follows that write's size, between the cluster's cores and
     ``spark.sql.shuffle.partitions``.
 
-    The catalog entry is made when it is first needed, so the table outlives a catalog that does
-    not last. Each layout has an entry of its own, which leaves views of an older one intact.
+    The catalog entry is made in the current database when it is first needed, so the table outlives
+    a catalog that does not last. Each layout has its own entry, which leaves older views intact.
     """
 
     folder_prefix = f"{PARTITION}="
@@ -70,6 +71,7 @@ class BucketedTable(MergeTable):
         super().__init__(spark, path, keys, combine)
         self.view = view
         self._buckets = buckets
+        self._database = spark.catalog.currentDatabase()
         self._registered: dict[str, set[str]] = defaultdict(set)
         self._declaring = threading.Lock()
 
@@ -94,9 +96,16 @@ class BucketedTable(MergeTable):
         return self._combined(self.stored())
 
     def of_keys(self, keyed: DataFrame) -> DataFrame:
-        """:meth:`combined` for the keys of ``keyed``, which alone is shuffled."""
-        wanted = keyed.select(self.keys).distinct().repartition(self.buckets, *self.keys)
-        return self._combined(self.stored().join(wanted, self.keys, "left_semi"))
+        """:meth:`combined` for the keys of ``keyed``, of which the last must be an integer.
+
+        Only those keys are shuffled, and each bucket streams past a hash table of its own. The
+        files are sorted, so in a large table wide gaps between the keys are not even read.
+        """
+        wanted, stored = keyed.select(self.keys).distinct(), self.stored()
+        if is_large(stored):
+            stored = stored.where(covering_ranges(wanted, self.keys[-1]))
+        wanted = wanted.repartition(self.buckets, *self.keys).hint("shuffle_hash")
+        return self._combined(stored.join(wanted, self.keys, "left_semi"))
 
     def revision(self) -> int:
         """A number that grows whenever rows are written, but not by compaction; 0 at first."""
@@ -156,7 +165,8 @@ class BucketedTable(MergeTable):
             f"PARTITIONED BY ({PARTITION}) {bucketing if buckets else ''} "
             f"LOCATION {literal(self.folder.qualified())}"
         )
-        name = f"lakeline_stored_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
+        digest = hashlib.sha256(definition.encode()).hexdigest()[:24]
+        name = f"{identifier(self._database)}.lakeline_stored_{digest}"
         with self._declaring:
             if name not in self._registered:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")

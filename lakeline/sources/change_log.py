@@ -154,13 +154,14 @@ class ChangeLog:
         """The folders that make up the table."""
         return self._contents()[1]
 
-    def compact(self) -> list[str]:
+    def compact(self, until: int | None = None) -> list[str]:
         """Rewrite the days touched since the last compaction into few files, without replays.
 
-        The new files take effect together, once all are written. Returns the days.
+        Landings from number ``until`` on are left as they are. The new files take effect together,
+        once all are written. Returns the days.
         """
         number = self._compactions.newest()[0]
-        landings, parts = self._contents()
+        landings, parts = self._contents(until)
         days = sorted({part.day for part in parts if part.area == ARRIVALS})
         if landings > self._compacted()[0]:
             runs = self._compacted()[1] | dict.fromkeys(days, run := uuid.uuid4().hex)
@@ -220,7 +221,9 @@ class ChangeLog:
                     column = f"{identifier(name)} {types[name]}"
                     self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {column}")
                 return False
-            # Spark cannot retype a Parquet table's column. The table is external: its files stay.
+            # Spark cannot retype a Parquet column. Dropping an external table deletes no file.
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise TypeError(f"{self.name} is not the external table of {self.folder.path}")
             self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
@@ -245,10 +248,10 @@ class ChangeLog:
         state = self._compactions.newest()[1]
         return (state["landings"], state["runs"]) if state else (0, {})
 
-    def _contents(self) -> tuple[int, list[Part]]:
-        """The number of landings so far, and the parts of the table after the last of them."""
+    def _contents(self, until: int | None = None) -> tuple[int, list[Part]]:
+        """The number of landings, or ``until``, and the table's parts after the last of them."""
         first, runs = self._compacted()
-        end = self.landings(first)
+        end = self.landings(first) if until is None else max(until, first)
         parts = [Part(COMPACTED, run, day) for day, run in runs.items()]
         return end, parts + self._landed(first, end)
 

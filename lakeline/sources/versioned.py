@@ -43,8 +43,8 @@ class Version(NamedTuple):
         """The version that a journal record describes."""
         if record is None:
             return cls(0, (), StructType(), None, {})
-        schema = StructType.fromJson(record["schema"])
-        return cls(number, tuple(record["folders"]), schema, record["batch"], record["note"])
+        schema, note = StructType.fromJson(record["schema"]), record.get("note", {})
+        return cls(number, tuple(record["folders"]), schema, record["batch"], note)
 
     def includes(self, batch: int | None) -> bool:
         """Whether a stream batch is already in. A write outside a stream never is."""
@@ -153,7 +153,7 @@ class VersionedTable:
     def _stage(
         self, rows: DataFrame, revision: int, totals: Mapping[str, Column] | None = None
     ) -> Draft:
-        folder, rows = f"{self.folder_prefix}{uuid.uuid4().hex}-{revision}", self._arranged(rows)
+        folder, rows = f"{self.folder_prefix}{uuid.uuid4().hex}.{revision}", self._arranged(rows)
         if not totals:
             self._write(rows, folder)
             return Draft(folder, rows.schema, {})
@@ -241,7 +241,7 @@ class MergeTable(VersionedTable):
             return base
         recent = self._scan(version.folders[1:], version.schema)
         is_mostly_base = estimated_bytes(recent) <= BATCH_SHARE * estimated_bytes(base)
-        if not (_is_large(base) and is_mostly_base and _fits_key_filter(recent)):
+        if not (is_large(base) and is_mostly_base and _fits_key_filter(recent)):
             return self.combine(base.unionByName(recent)).select(version.schema.names)
         # Most of a large table is untouched by a few recent batches, and need not be shuffled.
         contested, untouched = split_by_keys(base, recent, self.keys)
@@ -264,7 +264,7 @@ class MergeTable(VersionedTable):
         but not shuffled.
         """
         stored = self.stored()
-        if not _is_large(stored):
+        if not is_large(stored):
             return stored
         if self.sorted_by_key:
             stored = stored.where(covering_ranges(batch, self.keys[-1], self.keys[:-1]))
@@ -297,10 +297,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def revision_of(folder: str) -> int:
     """The number of the version that brought the newest rows of ``folder``."""
-    return int(folder.rpartition("-")[2])
+    return int(folder.partition(".")[2] or 0)
 
 
-def _is_large(stored: DataFrame) -> bool:
+def is_large(stored: DataFrame) -> bool:
+    """Whether sparing most of ``stored`` is worth a further pass over a batch."""
     return estimated_bytes(stored) > LARGE_BYTES
 
 

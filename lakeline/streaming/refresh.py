@@ -6,12 +6,14 @@ notes how far it has got along with its rows, so a run that was stopped is finis
 a run that finds nothing new writes no data.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime, time
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeline.functions.dates import in_utc, today
 from lakeline.jobs.contacts import ContactDirectory, ContactReplica
@@ -23,9 +25,12 @@ from lakeline.plans.geography import places, with_region
 from lakeline.plans.quality import is_valid_enough, metrics_from_counts
 from lakeline.schema import CHANGE_SCHEMAS, CITY, CITY_NAME, COUNTRY, REGION, SOURCE_CUSTOMER
 from lakeline.session import side_by_side
-from lakeline.sources.bucketed import BucketedTable, publish_together
+from lakeline.sources.bucketed import BucketedTable, publish_together, revisions
 from lakeline.sources.change_log import PART, ChangeLog, frontier
+from lakeline.sources.folders import Folder
+from lakeline.sources.streams import file_name_stream
 from lakeline.streaming.history import UpdateHistory
+from lakeline.streaming.runner import for_each_batch
 from lakeline.streaming.silver import IncrementalSilver
 
 
@@ -89,6 +94,12 @@ class Lake:
             raise QualityTooLow(f"only {counts['valid_rows']} of {counts['rows']} are valid")
         self.publish()
 
+    def on_arrival(self, run: Callable[[], None], every: str | None = None) -> StreamingQuery:
+        """Call ``run``, which should :meth:`refresh`, whenever new files are found in bronze."""
+        (changes := Folder(self.spark, f"{self.root}/bronze/changes")).create()
+        arrivals = file_name_stream(self.spark, changes.path)
+        return for_each_batch(arrivals, lambda *_: run(), f"{self.root}/gold", every)
+
     def update_silver(self, full_load: DataFrame) -> None:
         """Finish the last cut, should that be needed, and then take a new one."""
         self.silver.load(full_load)
@@ -129,6 +140,8 @@ class Lake:
 
         count = partial(self.gold_operations.update, list(self.bronze.values()), self.cut().until)
         side_by_side(self.spark, update_customers, self.gold_contacts.update, count, update_places)
+        if self.gold_customers.note.get("complete") != self._state():
+            self.gold_customers.annotate(complete=self._state())
 
     def tables(self) -> dict[str, BucketedTable]:
         """The tables that are published, by their names behind the prefix."""
@@ -145,6 +158,8 @@ class Lake:
 
     def publish(self) -> None:
         """Show readers the tables as they are now. The view ``published`` names the run."""
+        if self.gold_customers.note.get("complete") != self._state():
+            raise RuntimeError("gold has not taken all of silver; update it first")
         tables = {name: table for name, table in self.tables().items() if table.exists()}
         if self.prefix is None:
             for table in tables.values():
@@ -155,6 +170,13 @@ class Lake:
             run = self.gold_customers.note["run"]
             publish_together(named, self._name("published"), run_no=run, **landings)
 
+    def published_landings(self, source_table: str) -> int | None:
+        """How many landings of a table readers have been shown, if any run has been published.
+
+        Compaction should stop there: it would make later ones show in the users' views of bronze.
+        """
+        return self.gold_operations.published().note.get("until", {}).get(source_table)
+
     def base_load(self) -> DataFrame:
         """The full load from which the change log continues: the earliest, or the last reload."""
         if reloaded_at := self.silver.reloaded_at():
@@ -179,8 +201,7 @@ class Lake:
 
     def granted_tables(self, cities: DataFrame) -> dict[str, DataFrame]:
         """The published tables under the names that grants use, each with its region."""
-        silver = self.silver.table.read_published()
-        landings = self.gold_operations.published().note["until"]["customer"]
+        silver, landings = self.silver.table.read_published(), self.published_landings("customer")
         return {
             "bronze": with_region(self.bronze["customer"].read_until(landings), cities),
             "silver": with_region(silver, cities),
@@ -211,6 +232,10 @@ class Lake:
         }
         return UserCatalog(self.spark, f"{self.root}/policy", self.prefix, queries)
 
+    def _state(self) -> dict[str, int]:
+        """How far the cut and every table have got."""
+        return {"cut": self.cut().number, **revisions(self.tables() | self.gold_customers.sources)}
+
     def _outstanding_merges(self) -> list[partial]:
         """A step for each silver table that has yet to take its landings of the last cut."""
         cut = self.cut()

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, LongType, StringType
 from lakeline.jobs.replication import Replica
 from lakeline.queries.inputs import RUN_DATE, unique_name
 from lakeline.schema import CITY, CUSTOMER_CHANGE, KEY, SOURCE_CUSTOMER, record
+from lakeline.sources import versioned
 from lakeline.sources.bucketed import publish_together
 from lakeline.sources.layouts import promoted
 from lakeline.streaming.landing import land_files
@@ -53,6 +54,14 @@ def test_a_lookup_shuffles_its_keys_but_no_stored_row(spark, replica):
     assert sorted(found.select(KEY, "value").collect()) == [(4_999, 0), (5_000, 2), (5_001, 1)]
 
 
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "LARGE_BYTES", 1_000_000)
+    replica = Replica(spark, str(tmp_path), buckets=2)
+    replica.load(spark.range(2_000_000).selectExpr(f"id AS {KEY}"))
+    found = replica.table.of_keys(updates(spark, range(7, 2_000_000, 900_000), 1))
+    assert rows_scanned(executed(found)) <= 120_000 and found.count() == 3
+
+
 def test_every_write_adds_one_sorted_file_per_bucket(spark, tmp_path, replica):
     assert len(stored_rows(tmp_path)) == 15
     keys = replica.table.stored().groupBy(F.input_file_name()).agg(F.collect_list(KEY))

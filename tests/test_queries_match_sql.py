@@ -49,6 +49,8 @@ CASES = [
     (gold.gold_customers, gold.GOLD_CUSTOMERS_SQL),
     (gold.gold_aggregates, gold.GOLD_AGGREGATES_SQL),
     (gold.gold_operations, gold.GOLD_OPERATIONS_SQL),
+    (gold.operations_refresh_job, gold.GOLD_OPERATIONS_SQL),
+    (gold.gold_weekly_activity, gold.WEEKLY_ACTIVITY_SQL),
     (gold.gold_customer_contacts, gold.GOLD_CUSTOMER_CONTACTS_SQL),
     (gold.gold_contact_directory, gold.GOLD_CONTACT_DIRECTORY_SQL),
     (gold.gold_daily_customer_base, gold.GOLD_DAILY_CUSTOMER_BASE_SQL),

@@ -212,6 +212,8 @@ def test_gold_follows_only_a_successful_silver(source, monkeypatch):
         source.refresh(customer=[change(1, 3, "I")])
     with pytest.raises(RuntimeError, match="silver"):
         source.lake.update_gold(source.cities, RUN_DATE)
+    with pytest.raises(RuntimeError, match="gold"):
+        source.lake.publish()
     assert [table.version() for table in tables] == before
     source.refresh(customer=[change(2, 1, "D")])
     source.assert_equals_a_rebuild()
@@ -259,6 +261,18 @@ def test_a_landing_during_a_run_shows_in_no_table_and_then_in_all(source, monkey
     source.assert_equals_a_rebuild()
 
 
+def test_arriving_files_start_a_run_and_compaction_leaves_unpublished_ones_apart(source):
+    lake, log = source.lake, source.lake.bronze["customer"]
+    source.land(customer=[change(1, 3, "I")] * 2)
+    lake.on_arrival(source.refresh).awaitTermination()
+    lake.on_arrival(lambda: 1 / 0).awaitTermination()
+    assert source.keys("gold_customers") == [1, 2, 3]
+
+    source.land(customer=[change(2, 4, "I")] * 2)
+    log.compact(lake.published_landings("customer"))
+    assert (log.read().count(), lake.granted_tables(source.cities)["bronze"].count()) == (3, 1)
+
+
 def test_the_frontier_stops_before_a_landing_that_one_table_still_lacks(source):
     source.land(customer=[change(1, 1)], contact=[])
     logs, rows = source.lake.bronze, source.feeds({"customer": [], "contact": [contact(1, 1, 1)]})
