@@ -69,7 +69,7 @@ def remove_repeated_chunks(
         return _later_occurrences(joined.select("document", F.inline_outer(fetch)))
 
     removed = repeated(suspects.select("document", F.col("chunks").alias("suspects")))
-    removed = store(removed.withColumn("removed", _seams_in(F.col("removed"), window)), "chunks")
+    removed = removed.withColumn("removed", _seams_in(F.col("removed"), window))
     if seams:
         open_seams = suspects.join(removed, "document", "left").select("document", _uncovered())
         at_seams = repeated(open_seams).withColumn("removed", F.col("removed.first"))
