@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.llm.tables import store, uniform_draw, whole_text
@@ -30,8 +30,8 @@ PIECE_CHARS = 1 << 18
 # Features times languages may not exceed this, which bounds what is broadcast and fetched.
 MAX_WEIGHTS = 1 << 25
 
-# The examples are dealt to this many shards that learn, and to one more that calibrates.
-SHARDS = 4
+# The examples are dealt to this many shards, but for one in this many, which calibrates.
+SHARDS, CALIBRATING = 4, 5
 
 _MIX = np.uint32(0x9E3779B1)
 
@@ -107,10 +107,10 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of ``docs``.
 
-    Rows without a language or without a letter are ignored, and repeated rows count each time.
-    Document frequencies cover all other rows. Weights and temperature come from at most
-    ``max_per_language`` of them per language, which stay on the executors. The model does not
-    depend on how ``docs`` is partitioned. Without examples it knows no language.
+    Rows without a language or without a letter are ignored. Document frequencies cover all other
+    rows, repeated ones each time. Weights and temperature come from at most ``max_per_language``
+    different rows per language, whose texts stay on the executors. The model does not depend on how
+    ``docs`` is partitioned. Without examples it knows no language.
     """
     context, size = docs.sparkSession.sparkContext, 1 << feature_bits
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string"))
@@ -124,18 +124,18 @@ def fit_languages(
         return LanguageModel([], np.ones(size), np.zeros(0, int), np.zeros((0, 0)), np.zeros(0))
 
     idf = _inverse_document_frequencies(labelled, size, sum(counts.values()))
-    examples = store(_examples(labelled, counts, max_per_language), "language-examples")
+    examples = _examples(labelled, counts, max_per_language)
     state = np.zeros((size, 2, len(languages)), np.float32)
     for number in range(passes):
         shared = context.broadcast((optimiser, idf, state))
-        state = state + _mean_change(examples.where(F.col("shard") < SHARDS), shared, number)
+        state = state + _mean_change(examples.where("NOT calibrates"), shared, number)
         shared.unpersist()
 
     weights = optimiser.weights(state[:, 0], state[:, 1])
     active = np.flatnonzero(weights.any(axis=1))
     offsets = np.log([max(counts[name] / max_per_language, 1) for name in languages])
     model = LanguageModel(languages, idf, active, weights[active], offsets)
-    return _calibrated(model, examples.where(F.col("shard") == SHARDS))
+    return _calibrated(model, examples.where("calibrates"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -217,18 +217,24 @@ def _inverse_document_frequencies(labelled: DataFrame, size: int, total: int) ->
 
 
 def _examples(labelled: DataFrame, counts: dict[str, int], most: int) -> DataFrame:
-    """At most ``most`` rows of each language, with its number as ``label``, dealt to shards."""
-    languages = sorted(counts)
-    label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    """At most ``most`` different rows of each language, with its number as ``label``.
+
+    Those with the highest ``draw`` in each language are set aside, and have ``calibrates``.
+    """
+    languages, label, draw = sorted(counts), F.col("label"), F.col("draw")
+    number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     shares = F.lit([(1.1 * most + 50) / counts[name] for name in languages])
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
-    return (
-        labelled.select("text", label.alias("label"), uniform_draw("doc_id", "text").alias("draw"))
-        .where(F.col("draw") < shares[F.col("label")])
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= most)
-        .select("text", "label", "rank", ((F.col("rank") - 1) % (SHARDS + 1)).alias("shard"))
-    )
+    drawn = labelled.withColumns({"label": number, "draw": uniform_draw("doc_id", "text")})
+    drawn = drawn.where(draw < shares[label]).dropDuplicates(["label", "draw"])
+    drawn = store(drawn.select("text", "label", "draw"), "language-examples")
+
+    draws = [[] for _ in languages]
+    for row in sorted(drawn.select(label, draw).collect()):
+        draws[row.label].append(row.draw)
+    taken = [own[:most] or [0.0] for own in draws]
+    last = F.lit([own[-1] for own in taken])
+    last_to_learn = F.lit([own[-1 - len(own) // CALIBRATING] for own in taken])
+    return drawn.where(draw <= last[label]).withColumn("calibrates", draw > last_to_learn[label])
 
 
 def _mean_change(examples: DataFrame, shared: Broadcast, number: int) -> np.ndarray:
@@ -242,8 +248,8 @@ def _mean_change(examples: DataFrame, shared: Broadcast, number: int) -> np.ndar
         change = (state - start).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(change), "by": change[change != 0]})
 
-    shards = examples.repartitionById(SHARDS, "shard")
-    shards = shards.sortWithinPartitions(F.xxhash64("label", "rank", F.lit(number)))
+    shards = examples.repartitionById(SHARDS, F.hash("draw"))
+    shards = shards.sortWithinPartitions(F.xxhash64("label", "draw", F.lit(number)))
     changes = map_batches(shards.select("text", "label"), learn, "cell bigint, by float")
     summed = changes.groupBy("cell").agg(F.sum("by").cast("float").alias("by")).toArrow()
     mean = np.zeros_like(shared.value[-1])
@@ -259,7 +265,7 @@ def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
         return pa.array(list(shared.value.logits(texts.to_pylist())), pa.list_(pa.float64()))
 
     logits = map_values(spark, logits_of, "array<double>")("text").alias("logits")
-    rows = sorted(examples.select("label", "rank", logits).collect())
+    rows = sorted(examples.select("label", "draw", logits).collect())
     labels = np.array([row.label for row in rows])
     temperature = best_temperature(np.array([row.logits for row in rows]), labels)
     return replace(model, temperature=temperature)
