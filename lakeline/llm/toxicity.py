@@ -38,7 +38,7 @@ WINDOW_BYTES = 32
 MIN_DOCUMENTS, MIN_GAIN = 2, 2
 
 # The sizes that are tried for it, in bytes.
-TOXIC_SIZES = tuple(1 << bits for bits in range(7, 16))
+TOXIC_SIZES = tuple(1 << bits for bits in range(4, 16))
 
 # One example in this many calibrates, and takes no part in the dictionaries.
 CALIBRATING = 4
