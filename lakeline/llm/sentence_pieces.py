@@ -62,8 +62,9 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
     """``docs`` with the SentencePiece ids of ``text`` in ``ids``, in place of any such column.
 
     With ``verify``, the ids are decoded again at once, and ``round_trip`` says whether that gave
-    the very text. No start or end id is added. A null or empty text has no ids. Each row is treated
-    alone, and its other columns are untouched.
+    the very text. No start or end id is added. A null or empty text has no ids. Texts and words of
+    any length are encoded whole. Each row is treated alone, repeated ones too, and its other
+    columns are untouched; an empty table gives no rows.
     """
     model = broadcast_file(docs.sparkSession, model_path)
 

@@ -4,12 +4,17 @@ Words of equal length advance together, one character at a time. At each end pos
 of all substrings that end there probe the sorted hashes of the pieces, and a maximum over those
 candidates stores a backpointer for every word.
 
+Long words, as in scripts without spaces, would each advance alone. So they are first cut between
+characters that no piece joins, which changes no result, and what stays long is padded to one of
+four lengths per doubling.
+
 A unigram model scores a path by the sum of its pieces' log-probabilities. A BPE model's scores
 are only merge priorities, so there a step scores zero if BPE would leave the two neighbouring
 pieces apart, and minus infinity if not. Just one path survives, and it is BPE's own result
 (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -25,8 +30,13 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 # How much less than the least likely piece an unknown character scores in a unigram model.
 UNKNOWN_PENALTY = 10
 
-# How many characters advance together, and how many verdicts on pairs of pieces are remembered.
-CHARACTERS_PER_GROUP = 1 << 17
+# Words with more characters than this are cut and padded.
+LONG_WORD = 24
+
+# How many words and characters advance together at most.
+WORDS_PER_GROUP, CHARACTERS_PER_GROUP = 1 << 14, 1 << 20
+
+# How many verdicts on pairs of pieces are remembered.
 REMEMBERED_PAIR_BITS = 20
 
 # The first code points that take two, three and four bytes in UTF-8.
@@ -127,6 +137,10 @@ class WordSegmenter:
         keys = hashes[np.arange(len(ids)), [len(piece) for piece in ids]]
         self._piece_with_hash = SortedKeys(keys, np.array(list(ids.values())), -1)
 
+        joined = _code_points("".join({a + b for piece in ids for a, b in pairwise(piece)}))
+        pairs = _pair_keys(joined[::2], joined[1::2])
+        self._is_joined = SortedKeys(pairs, np.ones(len(pairs), bool), False)
+
         self._merges = Merges(model) if model.is_bpe else None
         if self._merges:
             scores = np.where(self._merges.producible, 0, -np.inf)
@@ -139,16 +153,33 @@ class WordSegmenter:
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of ``words``, of which there must be at least one."""
         lengths = pc.utf8_length(words).to_numpy()
-        order = np.argsort(lengths, kind="stable")
-        groups = []
-        for equal in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            length = int(lengths[equal[0]])
-            step = max(CHARACTERS_PER_GROUP // max(length, 1), 1)
-            for first in range(0, len(equal), step):
-                some = words.take(equal[first : first + step]).to_pylist()
-                codes = _code_points("".join(some)).reshape(len(some), length)
-                groups.append(self._ids(codes, *self._search(codes)))
-        return pa.concat_arrays(groups).take(np.argsort(order))
+        codes = _code_points("".join(words.to_pylist()))
+        word_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        starts = self._independent_parts(codes, word_of, lengths)
+        sizes = np.diff(starts, append=len(codes))
+
+        # For each character, the piece that ends with it, if any.
+        ending = np.full(len(codes), -1, np.int32)
+        for group in _similar_sizes(sizes):
+            places = starts[group, None] + np.arange(sizes[group].max())
+            last, back = self._search(codes.take(places, mode="clip"))
+            rows, positions = np.arange(len(group)), sizes[group]
+            while len(rows):
+                ending[places[rows, positions - 1]] = last[rows, positions]
+                positions = back[rows, positions]
+                rows, positions = rows[positions > 0], positions[positions > 0]
+        ends = np.flatnonzero(ending >= 0)
+        owners, ids = self._with_unknowns_spelt(word_of[ends], ending[ends], codes[ends])
+        return list_array(np.bincount(owners, minlength=len(lengths)), ids)
+
+    def _independent_parts(
+        self, codes: np.ndarray, word_of: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Where words start, and where long ones have two characters that no piece joins."""
+        is_start = np.diff(word_of, prepend=-1) != 0
+        inside = np.flatnonzero((lengths > LONG_WORD)[word_of] & ~is_start)
+        is_start[inside] = ~self._is_joined[_pair_keys(codes[inside - 1], codes[inside])]
+        return np.flatnonzero(is_start)
 
     def _search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word and position: the last piece of the best path there, and its start."""
@@ -171,20 +202,13 @@ class WordSegmenter:
             back[:, end] = first + choice
         return last, back
 
-    def _ids(self, codes: np.ndarray, last: np.ndarray, back: np.ndarray) -> pa.ListArray:
-        """Follow the backpointers from the end of every word."""
-        ends = np.zeros(last.shape, bool)
-        words, positions = np.arange(len(codes)), np.full(len(codes), codes.shape[1])
-        while len(words := words[positions > 0]):
-            positions = positions[positions > 0]
-            ends[words, positions] = True
-            positions = back[words, positions]
-        words, positions = np.nonzero(ends)
-        ids = last[words, positions]
-
+    def _with_unknowns_spelt(
+        self, words: np.ndarray, ids: np.ndarray, last_codes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each id with its word, after unknown characters have become bytes or been united."""
         is_unknown = ids == self._unknown
         if len(self._byte_ids):
-            characters = codes[words[is_unknown], positions[is_unknown] - 1]
+            characters = last_codes[is_unknown]
             copies = np.ones(len(ids), np.int64)
             copies[is_unknown] += np.searchsorted(UTF8_STEPS, characters, side="right")
             words, ids, is_unknown = (np.repeat(x, copies) for x in (words, ids, is_unknown))
@@ -194,7 +218,21 @@ class WordSegmenter:
             # A run of unknown characters is one unknown piece.
             continues = np.r_[False, is_unknown[1:] & is_unknown[:-1] & (words[1:] == words[:-1])]
             words, ids = words[~continues], ids[~continues]
-        return list_array(np.bincount(words, minlength=len(codes)), ids)
+        return words, ids
+
+
+def _similar_sizes(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Bounded groups of positions in ``sizes``: of one size if short, and else of nearly one."""
+    steps = np.ceil(4 * np.log2(sizes / LONG_WORD)).astype(np.int64)
+    classes = np.where(steps > 0, LONG_WORD + steps, sizes)
+    for kind in np.flatnonzero(np.bincount(classes)):
+        members = np.flatnonzero(classes == kind)
+        step = np.clip(CHARACTERS_PER_GROUP // sizes[members].max(), 1, WORDS_PER_GROUP)
+        yield from np.split(members, range(step, len(members), step))
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) << 32 | second
 
 
 def _code_points(text: str) -> np.ndarray:

@@ -12,6 +12,7 @@ from lakeline.llm import queries
 from lakeline.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from lakeline.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, piece_codec
 from lakeline.llm.tokens import tokenizer_file
+from lakeline.llm.viterbi import WordSegmenter
 from tests.llm.corpus import ODD_TEXTS, documents, read_table, with_clashing_columns
 
 MODEL_PATH = tokenizer_file("piece_bpe_32k.model")
@@ -44,6 +45,7 @@ def test_random_models_give_the_librarys_ids(kind, seed):
     steps = 8 if kind == BPE else 4096
     model = handmade_model(kind, {piece: -draw.randint(1, steps) / 512 for piece in pieces})
     texts = ["".join(draw.choices("aabbcc ?", k=draw.randint(0, 40))) for _ in range(500)]
+    texts += ["".join(draw.choices("aaabbbccc?", k=size)) for size in range(20, 400, 3)]
     library, codec = SentencePieceProcessor(model_proto=model), PieceCodec(model)
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
@@ -58,6 +60,26 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(text):
     assert piece_codec(MODEL).decode(ids).to_pylist() == [text.replace("▁", " ")]
 
 
+def test_text_without_spaces_advances_in_few_steps(monkeypatch):
+    draw, steps = random.Random(0), []
+    # Random characters, made up to stand in for Chinese paragraphs and for long identifiers.
+    alphabets = ["".join(map(chr, range(0x4E00, 0x5200))) + "，。", "thearnoisd"]
+    texts = ["".join(draw.choices(letters, k=n)) for letters in alphabets for n in range(700, 900)]
+
+    def counting(self, codes, search=WordSegmenter._search):
+        steps.append(codes.shape[1])
+        return search(self, codes)
+
+    monkeypatch.setattr(WordSegmenter, "_search", counting)
+    assert piece_codec(MODEL).encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+    assert sum(steps) < sum(map(len, texts)) / 100
+
+
+def test_a_word_of_a_hundred_thousand_characters():
+    word = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz漢", k=100_000))
+    assert piece_codec(MODEL).encode(pa.array([word])).to_pylist() == [LIBRARY.encode(word)]
+
+
 def test_decoding_passes_over_control_ids_and_nulls_and_marks_broken_bytes():
     hello, lone_byte = LIBRARY.encode("hello"), LIBRARY.piece_to_id("<0xC3>")
     ids = pa.array([[1, *hello, 2], None, [None, *hello], [lone_byte]], pa.list_(pa.int32()))
