@@ -59,6 +59,7 @@ OPTIONS = {
     "quarantine": {"help": "folder of the table of rejected lines or records"},
     "lake": {"help": "root folder of the lake"},
     "catalog": {"default": None, "help": "prefix of the lake's catalog names, such as 'lake.'"},
+    "buckets": {"type": int, "default": None, "help": "by default, as many as the sizes call for"},
     "findings": {"help": "folder of the table of findings"},
     "url": {"help": "JDBC URL of the source database"},
     "table": {"help": "the customer table in the source database"},
@@ -182,6 +183,11 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         lake.on_arrival(run, args.every).awaitTermination()
 
 
+def rebucket(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite silver and gold into another number of buckets, for the next refresh to publish."""
+    Lake(spark, args.lake).rebucket(args.buckets)
+
+
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the customers that each refresh inserted, updated or deleted."""
     changed = Lake(spark, args.lake).gold_customers.feed()
@@ -289,6 +295,7 @@ JOBS = {
     land_all: "lake catalog inbox every",
     compact: "lake catalog source-table",
     refresh: "lake catalog cities run-date min-valid every",
+    rebucket: "lake buckets",
     feed: "lake after-run",
     reload: "lake taken-at",
     repair: "lake findings",

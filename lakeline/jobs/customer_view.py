@@ -3,6 +3,8 @@
 Silver's tables tell which keys they have written. Those customers are derived anew and compared
 with their gold rows, and the ones that differ are stored as one run, each with what it counted for
 before. The change feed, the aggregates and the quality counts all follow from that run alone.
+
+A new run date or city list adds the customers whose age, score or region it alters to such a run.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,6 +35,7 @@ from lakeline.schema import (
     SOURCE_PHONE,
     UPDATE,
 )
+from lakeline.session import materialize
 from lakeline.sources.bucketed import BucketedTable, latest_rows, revisions, written_keys
 from lakeline.sources.catalog import identifiers
 from lakeline.sources.folders import Folder
@@ -52,8 +55,8 @@ class CustomerView(BucketedTable):
     """Each live customer with region, age, quality score, update history and number of contacts.
 
     ``customers``, ``history`` and ``contacts`` are silver's tables, bucketed alike by customer.
-    The first update builds the table as run 0. Every later one that finds silver written to is the
-    next run, and adds a folder to the feed under ``feed_path``.
+    The first update builds the table as run 0. Every later one that finds silver written to, or
+    another date or city list, is the next run, and adds a folder to the feed under ``feed_path``.
     """
 
     def __init__(
@@ -69,24 +72,25 @@ class CustomerView(BucketedTable):
         self.feed_folder = Folder(spark, feed_path)
         self.sources = {"customers": customers, "history": history, "contacts": contacts}
 
-    def update(self, cities: DataFrame, as_of: date, basis: str) -> None:
+    def update(self, cities: DataFrame, as_of: date, listed: str) -> None:
         """Bring the table and its feed up to silver. With nothing new, nothing is written.
 
-        ``basis`` stands for ``cities`` and ``as_of``. When it changes, every row is restated;
-        that alters no customer's record, and so is not in the feed.
+        ``listed`` is a digest of ``cities``. When it or ``as_of`` changes, the rows that come out
+        differently are restated; that alters no customer's record, and so is not in the feed.
         """
         self._complete_feed()
-        reached = revisions(self.sources)
+        basis, reached = {"as_of": as_of.isoformat(), "listed": listed}, revisions(self.sources)
         if not self.exists():
-            self.feed_folder.create()
-            live = self._from_silver().where("is_live").drop("is_live")
-            self._restate(live, cities, as_of, basis=basis, run=0, reached=reached)
-        elif basis != self.note["basis"]:
-            self._restate(self.read(), cities, as_of, basis=basis, run=self.note["run"])
-        if reached != self.note["reached"]:
-            self._advance(cities, as_of, reached)
+            self._build(cities, as_of, basis=basis, reached=reached)
+        elif (basis, reached) != (self.note["basis"], self.note["reached"]):
+            changed = self.changed_customers(cities, as_of, restate=basis != self.note["basis"])
+            self._advance(changed, as_of, basis=basis, reached=reached)
             self._complete_feed()
 
+    def stated_on(self) -> date:
+        """The run date to which the stored ages and scores refer."""
+        return date.fromisoformat(self.note["basis"]["as_of"])
+
     def quality_counts(self) -> Mapping[str, int]:
         """The sums of the quality rules' tally terms over all live customers."""
         return self.note["quality"]
@@ -116,15 +120,25 @@ class CustomerView(BucketedTable):
         rows = self.newest_batch().select(as_rows(swaps))
         return rows.where(F.col("row").isNotNull()).select("row.*", "sign")
 
-    def changed_customers(self, cities: DataFrame, as_of: date) -> DataFrame:
-        """The rows that the next run would store. No stored row is shuffled to find them."""
+    def outdated_keys(self, cities: DataFrame, as_of: date) -> DataFrame:
+        """The customers whose rows ``cities`` and ``as_of`` would alter, from one scan of gold."""
+        stated = self.read().withColumn(BEFORE, _contribution(self.stated_on()))
+        anew = _enriched(stated, cities, as_of, BEFORE)
+        return anew.where(differs(_contribution(as_of), F.col(BEFORE))).select(KEY)
+
+    def changed_customers(self, cities: DataFrame, as_of: date, restate: bool = False) -> DataFrame:
+        """The rows that the next run would store. No stored row is shuffled to find them.
+
+        They are sought among silver's new keys, and with ``restate`` among :meth:`outdated_keys`.
+        """
         touched = written_keys(self.sources, self.note["reached"], KEY)
+        if restate:
+            touched = materialize(touched.union(self.outdated_keys(cities, as_of)))
         after = _enriched(self._from_silver(touched), cities, as_of, "is_live")
-        terms = (term.alias(name) for name, term in tally_terms(as_of).items())
         before = self.of_keys(touched).where(_stays()).select(
             KEY,
             F.struct(*RECORD, *COUNTS).alias("old"),
-            F.struct(*AGGREGATED, *terms).alias(BEFORE),
+            _contribution(self.stated_on()).alias(BEFORE),
         )
 
         def any_differs(names: Sequence[str]) -> Column:
@@ -136,9 +150,10 @@ class CustomerView(BucketedTable):
             name if name in (KEY, "last_change_id") else F.when(stays, F.col(name)).alias(name)
             for name in after.drop("is_live").columns
         ]
+        is_altered = any_differs(RECORD + COUNTS) | differs(_contribution(as_of), F.col(BEFORE))
         return (
             after.join(before, KEY, "left")
-            .where((was != stays) | (stays & any_differs(RECORD + COUNTS)))
+            .where((was != stays) | (stays & is_altered))
             .select(*values, F.lit(self.note["run"] + 1).alias(RUN), net_op.alias(NET_OP), BEFORE)
         )
 
@@ -155,20 +170,22 @@ class CustomerView(BucketedTable):
             return rows.withColumn(CONTACTS, F.lit(0).cast("bigint"))
         return rows.join(silver["contacts"], KEY, "left").fillna({CONTACTS: 0})
 
-    def _restate(self, customers: DataFrame, cities: DataFrame, as_of: date, **note) -> None:
-        run = {RUN: F.lit(note["run"]), NET_OP: F.lit(None).cast("string")}
-        draft = self.stage(_enriched(customers, cities, as_of).withColumns(run), tally_terms(as_of))
-        self.replace(draft, quality=draft.totals, previous=None, **note)
+    def _build(self, cities: DataFrame, as_of: date, **note: object) -> None:
+        self.feed_folder.create()
+        live = _enriched(self._from_silver().where("is_live"), cities, as_of)
+        run = {RUN: F.lit(0), NET_OP: F.lit(None).cast("string")}
+        draft = self.stage(live.withColumns(run), tally_terms(as_of))
+        self.replace(draft, quality=draft.totals, run=0, previous=None, **note)
 
-    def _advance(self, cities: DataFrame, as_of: date, reached: Mapping[str, int]) -> None:
+    def _advance(self, changed: DataFrame, as_of: date, **note: object) -> None:
         gains = {
             name: F.when(_stays(), term).otherwise(0) - F.coalesce(F.col(BEFORE)[name], F.lit(0))
             for name, term in tally_terms(as_of).items()
         }
-        draft = self.stage(self.changed_customers(cities, as_of), gains)
+        draft = self.stage(changed, gains)
         quality = {name: count + draft.totals[name] for name, count in self.note["quality"].items()}
         run, previous = self.note["run"] + 1, self.revision()
-        self.merge_combined(draft, quality=quality, run=run, previous=previous, reached=reached)
+        self.merge_combined(draft, quality=quality, run=run, previous=previous, **note)
 
     def _complete_feed(self) -> None:
         """Add the last run to the feed, unless it is there."""
@@ -188,7 +205,7 @@ class RunningAggregates(BucketedTable):
         self.customers = customers
 
     def update(self) -> None:
-        """Apply the last run of the customers. Only after a restatement are all summed again."""
+        """Apply the last run of the customers. Only after a missed run are all summed again."""
         reached, revision = self.note.get("reached"), self.customers.revision()
         if reached == revision:
             return
@@ -205,6 +222,11 @@ def _enriched(customers: DataFrame, cities: DataFrame, as_of: date, *further: st
     return view.select(*view.drop(*COUNTS).columns, *COUNTS)
 
 
+def _contribution(as_of: date) -> Column:
+    """What a row adds to the aggregates and quality counts: region, age and score among it."""
+    return F.struct(*AGGREGATED, *(term.alias(name) for name, term in tally_terms(as_of).items()))
+
+
 def _stays() -> Column:
     return differs(F.col(NET_OP), F.lit(DELETE))
 

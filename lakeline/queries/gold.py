@@ -1,6 +1,6 @@
 """The gold tables."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +19,32 @@ from lakeline.queries.inputs import (
     customer_changes,
     feeds,
     full_load,
+    unique_name,
     versions,
 )
 from lakeline.queries.sql import (
     AGE,
     BOTH_FEEDS,
+    CLEAN_PHONE,
     FINITE_INCOME,
     LATEST,
     SILVER,
     STATE,
+    age,
     is_phone,
     judged,
+    lake_columns,
     last_change,
     located,
 )
+from lakeline.schema import KEY, REGION
 from lakeline.session import work_folder
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.versioned import VersionedTable
+from lakeline.streaming.refresh import Lake
 
 JUNE = (date(2025, 6, 1), date(2025, 6, 30))
+EVE = RUN_DATE - timedelta(days=1)
 
 # In how many parts the change logs land.
 LANDINGS = 3
@@ -88,6 +95,51 @@ UNION ALL SELECT 'total', NULL, NULL, {MEASURES} FROM customers HAVING count(*)
 """
 
 
+def gold_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake on the eve of the run date, and list the gold rows that the next day writes.
+
+    These are just the customers whose age or quality score moves overnight.
+    """
+    lake = Lake(spark, work_folder(spark, "lake"))
+    lake.bronze["customer"].append(customer_changes(spark, data_dir), 0)
+    for as_of in (EVE, RUN_DATE):
+        lake.refresh(full_load(spark, data_dir), cities(spark, data_dir), as_of)
+    return lake.gold_customers.newest_batch().select(KEY, REGION, "idade_cliente", "quality_score")
+
+
+RESTATED_CUSTOMERS_SQL = f"""
+WITH live AS (SELECT {lake_columns(CLEAN_PHONE)} FROM {STATE})
+SELECT cod_cliente, nm_regiao, {AGE} AS idade_cliente, quality_score FROM {located(judged('live'))}
+EXCEPT
+SELECT cod_cliente, nm_regiao, {age(f"DATE '{EVE}'")}, quality_score
+FROM {located(judged('live', f"DATE '{EVE}'"))}
+"""
+
+
+def lake_rebucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold's customers as SQL readers get them from a lake whose buckets doubled as it grew."""
+    lake = Lake(spark, work_folder(spark, "lake"), f"{unique_name('lake')}_")
+    for number, batch in enumerate(capture_batches(customer_changes(spark, data_dir), 2)):
+        if number:
+            lake.rebucket(2 * lake.silver.table.buckets)
+        lake.bronze["customer"].append(batch, number)
+        lake.refresh(full_load(spark, data_dir), cities(spark, data_dir), RUN_DATE)
+    customers = spark.table(f"{lake.prefix}gold_customers")
+    return customers.select(KEY, "last_change_id", REGION, "idade_cliente", "num_atualizacoes")
+
+
+REPLICATED_CUSTOMERS_SQL = f"""
+SELECT cod_cliente, last_change_id, nm_regiao, {AGE} AS idade_cliente, num_atualizacoes
+FROM {located(STATE)}
+JOIN (
+    SELECT cod_cliente, count(*) AS num_atualizacoes FROM (
+        SELECT NULL, cod_cliente FROM customer_full_load
+        UNION SELECT change_id, cod_cliente FROM customer_cdc WHERE op <> 'D'
+    ) GROUP BY 1
+) USING (cod_cliente)
+"""
+
+
 def gold_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish inserts, updates, deletes, keys touched and replays per source table and day."""
     return _published(gold.operations(feeds(spark, data_dir)), "gold-operations")

@@ -20,6 +20,11 @@ def lake_columns(phone: str) -> str:
         dt_atualizacao, tp_pessoa, vl_renda"""
 
 
+def age(as_of: str) -> str:
+    """A customer's age on ``as_of``."""
+    return f"floor(({as_of} - dt_nascimento_cliente) / 365.25::DOUBLE)::BIGINT"
+
+
 def rule_tests(as_of: str = "DATE '2025-07-01'") -> dict[str, str]:
     """The eight quality rules by name."""
     return {
@@ -91,7 +96,7 @@ def differing(left: str, right: str, names) -> str:
 
 SOURCE_COLUMNS = listed(schema.SOURCE_CUSTOMER.names)
 CLEAN_PHONE = f"CASE WHEN {is_phone('telefone_cliente')} THEN telefone_cliente END"
-AGE = "floor((DATE '2025-07-01' - dt_nascimento_cliente) / 365.25::DOUBLE)::BIGINT"
+AGE = age("DATE '2025-07-01'")
 FINITE_INCOME = "CASE WHEN isfinite(vl_renda) THEN vl_renda END"
 LATEST = newest("customer_versions")
 BRONZE = f"""(

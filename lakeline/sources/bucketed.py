@@ -3,12 +3,16 @@
 Each folder of such a table is one partition, and a key lies in the same bucket of every folder.
 Spark knows that, so it combines the folders, looks keys up and joins equally bucketed tables
 without shuffling a stored row, however large the batches are.
+
+A folder's name says how many buckets it has. So a table that has grown can move to more of them
+while readers go on with the folders that were published.
 """
 
 import hashlib
 import threading
+import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,9 @@ from lakeline.sources.versioned import MergeTable, Version, is_large, revision_o
 # The size that a bucket should have when the table starts.
 BUCKET_BYTES = 128 * 2**20
 
+# Buckets may grow to this many times that size. Beyond that, the table needs more of them.
+BUCKET_GROWTH = 4
+
 PARTITION = "folder_id"
 
 # What readers see, as SQL over a subquery of the stored rows and the names of its columns.
@@ -49,16 +56,14 @@ def latest_rows(keys: Sequence[str], order_by: Sequence[str]) -> View:
 class BucketedTable(MergeTable):
     """A :class:`MergeTable` that is bucketed and sorted by its ``keys``, if it has any.
 
-    The number of buckets is fixed by the first write. It is ``buckets``, or that of the table
-    given in its place, or else follows that write's size, between the cluster's cores and
-    ``spark.sql.shuffle.partitions``.
+    The first write sets the number of buckets. It is ``buckets``, or that of the table given in
+    its place, or else follows that write's size, between the cluster's cores and
+    ``spark.sql.shuffle.partitions``. Only :meth:`rebucket` changes it.
 
     The catalog entry is made in the current database when it is first needed, so the table outlives
     a catalog that does not last. Each layout has its own entry, which leaves older views intact.
     """
 
-    folder_prefix = f"{PARTITION}="
-
     def __init__(
         self,
         spark: SparkSession,
@@ -78,8 +83,25 @@ class BucketedTable(MergeTable):
     @property
     def buckets(self) -> int | None:
         """The number of buckets, once it is settled."""
-        chosen = self.note.get("buckets", self._buckets)
-        return chosen.buckets if isinstance(chosen, BucketedTable) else chosen
+        if folders := self.version().folders:
+            return _buckets_of(folders[0])
+        return self._buckets.buckets if isinstance(self._buckets, BucketedTable) else self._buckets
+
+    def stored_bytes(self) -> int:
+        """The size of the files that make up the table now."""
+        folders = (self.folder / name for name in self.version().folders)
+        return sum(folder.usage()[0] for folder in folders if folder.exists())
+
+    def rebucket(self, buckets: int) -> None:
+        """Fold the table into one folder of ``buckets`` buckets, unless it has that many.
+
+        This takes one shuffle. Like a compaction, it changes neither the rows nor the revision.
+        """
+        version = self._written_version()
+        if self.keys and buckets != self.buckets:
+            folder = _folder_name(buckets, self.revision())
+            self._write(self.combined().repartition(buckets, *self.keys), folder)
+            self._commit(version, folders=(folder,))
 
     def read(self) -> DataFrame:
         """What readers would see of the table as it is now."""
@@ -119,11 +141,20 @@ class BucketedTable(MergeTable):
 
     def stored_sql(self, folders: Sequence[str], schema: StructType, among: str = "") -> str:
         """A subquery of the rows in ``folders``, or in those whose ids the array ``among`` has."""
-        ids = ", ".join(literal(_partition_id(folder)) for folder in folders) or "NULL"
+        ids = _ids(folders) or "NULL"
         chosen = f"array_contains({among}, {PARTITION})" if among else f"{PARTITION} IN ({ids})"
-        table = self._declared(schema, folders)
+        buckets = _buckets_of(folders[0]) if folders else self.buckets
+        table = self._declared(schema, buckets, folders)
         return f"(SELECT {identifiers(schema.names)} FROM {table} WHERE {chosen})"
 
+    def view_sql(self, folders: Collection[str], schema: StructType, among: str) -> str:
+        """:meth:`stored_sql` as readers see it, with a branch for each number of buckets."""
+        alike = defaultdict(list)
+        for folder in sorted(folders):
+            alike[_buckets_of(folder)].append(folder)
+        branches = (self.stored_sql(own, schema, among) for own in alike.values() or [()])
+        return " UNION ALL ".join(self.view(stored, schema.names) for stored in branches)
+
     def _shown(self, version: Version) -> DataFrame:
         stored = self.stored_sql(version.folders, version.schema)
         return self.spark.sql(self.view(stored, version.schema.names))
@@ -145,20 +176,23 @@ class BucketedTable(MergeTable):
         self._buckets = self.buckets or _fitting_buckets(rows)
         return rows.repartition(self._buckets, *self.keys)
 
+    def _new_folder(self, revision: int) -> str:
+        return _folder_name(self.buckets if self.keys else 0, revision)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        table = self._declared(rows.schema, ())
+        table = self._declared(rows.schema, _buckets_of(folder), ())
         insert = f"INSERT INTO {table} {_partition(folder)} SELECT * FROM {{rows}}"
         rows.sparkSession.sql(insert, rows=rows)
         self._registered[table].add(folder)
 
     def _commit(self, after: Version, **changes: object) -> Version:
-        if self.keys and self.buckets:
-            changes["note"] = {**changes.get("note", {}), "buckets": self.buckets}
+        if len(set(map(_buckets_of, changes.get("folders", ())))) > 1:
+            raise ValueError(f"{self.folder.path} was rebucketed after these rows were staged")
         return super()._commit(after, **changes)
 
-    def _declared(self, schema: StructType, folders: Sequence[str]) -> str:
+    def _declared(self, schema: StructType, buckets: int | None, folders: Sequence[str]) -> str:
         """The name of a catalog table of ``schema`` that has ``folders`` as partitions."""
-        keys, buckets = identifiers(self.keys), self.keys and self.buckets
+        keys, buckets = identifiers(self.keys), self.keys and buckets
         bucketing = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
         definition = (
             f"({schema.toNullable().toDDL()}, {PARTITION} STRING) USING parquet "
@@ -193,34 +227,58 @@ def written_keys(
     return reduce(DataFrame.union, written)
 
 
+def needed_buckets(tables: Collection[BucketedTable]) -> int:
+    """The number of buckets for written ``tables`` that are joined, and so must have equally many.
+
+    It stays until the largest has outgrown its buckets ``BUCKET_GROWTH`` times. All the rewrites
+    of a table's life therefore add up to little more than its final size.
+    """
+    buckets = max(table.buckets for table in tables)
+    fitting = max(table.stored_bytes() for table in tables) // BUCKET_BYTES
+    most = int(next(iter(tables)).spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(fitting, most) if fitting >= BUCKET_GROWTH * buckets else buckets
+
+
 def publish_together(tables: Mapping[str, BucketedTable], pointer: str, **facts: int) -> None:
     """Make each name a view of its table's current rows, and switch all of them in one step.
 
     The views name no folder. They look theirs up in the one-row view ``pointer``, which also shows
-    the ``facts``. So a stop at any moment leaves readers either all old rows or all new ones.
+    the ``facts``. So a stop at any moment leaves readers either all old rows or all new ones. A
+    query that is still being resolved while its table moves to other buckets fails, rather than
+    miss rows.
     """
     spark = next(iter(tables.values())).spark
 
     def point_to(versions: Mapping[str, Version], values: Mapping[str, int]) -> None:
-        entries = (
-            f"{literal(name)}, array({', '.join(literal(_partition_id(f)) for f in v.folders)})"
-            for name, v in versions.items()
-        )
+        entries = (f"{literal(name)}, array({_ids(v.folders)})" for name, v in versions.items())
         folders = f"CAST(map({', '.join(entries)}) AS MAP<STRING, ARRAY<STRING>>) AS folders"
         columns = [f"{value}L AS {identifier(name)}" for name, value in values.items()]
         catalog.define_view(spark, pointer, f"SELECT {', '.join([*columns, folders])}")
 
+    def span(name: str, folders: Collection[str]) -> None:
+        own, known = f"folders[{literal(name)}]", sorted({0, *map(_buckets_of, folders)})
+        is_unknown = f"int(split_part(get({own}, 0), '-', 1)) NOT IN ({', '.join(map(str, known))})"
+        message = literal(f"{name} was rebucketed meanwhile; run the query again")
+        checked = f"if({is_unknown}, raise_error({message}), {own})"
+        among, schema = f"(SELECT {checked} FROM {pointer})", current[name].schema
+        catalog.define_view(spark, name, tables[name].view_sql(folders, schema, among))
+
     if not spark.catalog.tableExists(pointer):
         point_to({}, dict.fromkeys(facts, 0))
+    shown = spark.table(pointer).first().folders
     current = {name: table.version() for name, table in tables.items()}
-    for name, table in tables.items():
-        folders, schema = (*table.published().folders, *current[name].folders), current[name].schema
-        shown = f"(SELECT folders[{literal(name)}] FROM {pointer})"
-        stored = table.stored_sql(folders, schema, among=shown)
-        catalog.define_view(spark, name, table.view(stored, schema.names))
+    spanned = {
+        name: {*version.folders, *(f"{PARTITION}={own}" for own in shown.get(name, ()))}
+        for name, version in current.items()
+    }
+    for name, folders in spanned.items():
+        span(name, folders)
     point_to(current, facts)
     for name, table in tables.items():
         table.mark_published(current[name])
+        if len(set(map(_buckets_of, spanned[name]))) > 1:
+            # Without the old branch, joins of the views profit from the buckets again.
+            span(name, current[name].folders)
 
 
 def _fitting_buckets(rows: DataFrame) -> int:
@@ -229,9 +287,21 @@ def _fitting_buckets(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _folder_name(buckets: int, revision: int) -> str:
+    return f"{PARTITION}={buckets}-{uuid.uuid4().hex}.{revision}"
+
+
+def _buckets_of(folder: str) -> int:
+    return int(_partition_id(folder).partition("-")[0])
+
+
 def _partition_id(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _ids(folders: Collection[str]) -> str:
+    return ", ".join(literal(_partition_id(folder)) for folder in sorted(folders))
+
+
 def _partition(folder: str) -> str:
     return f"PARTITION ({PARTITION} = {literal(_partition_id(folder))})"

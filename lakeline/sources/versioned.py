@@ -62,8 +62,6 @@ class Draft(NamedTuple):
 class VersionedTable:
     """A table whose content is replaced as a whole. ``options`` go to the Parquet writer."""
 
-    folder_prefix = "data-"
-
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, object] | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -153,7 +151,8 @@ class VersionedTable:
     def _stage(
         self, rows: DataFrame, revision: int, totals: Mapping[str, Column] | None = None
     ) -> Draft:
-        folder, rows = f"{self.folder_prefix}{uuid.uuid4().hex}.{revision}", self._arranged(rows)
+        rows = self._arranged(rows)
+        folder = self._new_folder(revision)
         if not totals:
             self._write(rows, folder)
             return Draft(folder, rows.schema, {})
@@ -164,6 +163,9 @@ class VersionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _new_folder(self, revision: int) -> str:
+        return f"data-{uuid.uuid4().hex}.{revision}"
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**self.options).parquet(f"{self.folder.path}/{folder}")
 

@@ -25,7 +25,7 @@ from lakeline.plans.geography import places, with_region
 from lakeline.plans.quality import is_valid_enough, metrics_from_counts
 from lakeline.schema import CHANGE_SCHEMAS, CITY, CITY_NAME, COUNTRY, REGION, SOURCE_CUSTOMER
 from lakeline.session import side_by_side
-from lakeline.sources.bucketed import BucketedTable, publish_together, revisions
+from lakeline.sources.bucketed import BucketedTable, needed_buckets, publish_together, revisions
 from lakeline.sources.change_log import PART, ChangeLog, frontier
 from lakeline.sources.folders import Folder
 from lakeline.sources.streams import file_name_stream
@@ -86,12 +86,14 @@ class Lake:
 
         ``full_load`` is read on the first run only. An error in a step ends the run, and so does a
         share of valid customers below ``min_valid_share``. Readers then keep the last good run.
+        Tables that have outgrown their buckets get more before they are published.
         """
         self.update_silver(full_load)
         self.update_gold(cities, as_of or today())
         counts = self.gold_customers.quality_counts()
         if not is_valid_enough(counts, min_valid_share):
             raise QualityTooLow(f"only {counts['valid_rows']} of {counts['rows']} are valid")
+        self.rebucket()
         self.publish()
 
     def on_arrival(self, run: Callable[[], None], every: str | None = None) -> StreamingQuery:
@@ -120,13 +122,13 @@ class Lake:
             self.silver.table.annotate(cut=Cut(last.number + 1, last.until, until))
 
     def update_gold(self, cities: DataFrame, as_of: date) -> None:
-        """Carry into gold what silver has changed. Other ``cities`` or ``as_of`` restate it all."""
+        """Carry into gold what silver has changed, and what new ``cities`` or ``as_of`` alter."""
         if self._outstanding_merges():
             raise RuntimeError("silver has not taken all of its cut; update it first")
         listed = _fingerprint(cities)
 
         def update_customers() -> None:
-            self.gold_customers.update(cities, as_of, basis=f"{as_of} {listed}")
+            self.gold_customers.update(cities, as_of, listed)
             side_by_side(self.spark, self.gold_aggregates.update, update_quality)
 
         def update_quality() -> None:
@@ -143,6 +145,17 @@ class Lake:
         if self.gold_customers.note.get("complete") != self._state():
             self.gold_customers.annotate(complete=self._state())
 
+    def rebucket(self, buckets: int | None = None) -> None:
+        """Give all bucketed tables ``buckets`` buckets, or as many as their sizes call for.
+
+        Readers keep the old files until :meth:`publish`. Should this be stopped midway, results
+        stay right, and the next call makes the tables alike again.
+        """
+        every = {*self.tables().values(), *self.gold_customers.sources.values()}
+        if tables := [table for table in every if table.keys and table.exists()]:
+            buckets = needed_buckets(tables) if buckets is None else buckets
+            side_by_side(self.spark, *(partial(table.rebucket, buckets) for table in tables))
+
     def tables(self) -> dict[str, BucketedTable]:
         """The tables that are published, by their names behind the prefix."""
         return {

@@ -10,8 +10,8 @@ from pyspark.sql.types import DataType, LongType, StringType
 from lakeline.jobs.replication import Replica
 from lakeline.queries.inputs import RUN_DATE, unique_name
 from lakeline.schema import CITY, CUSTOMER_CHANGE, KEY, SOURCE_CUSTOMER, record
-from lakeline.sources import versioned
-from lakeline.sources.bucketed import publish_together
+from lakeline.sources import bucketed, catalog, versioned
+from lakeline.sources.bucketed import needed_buckets, publish_together
 from lakeline.sources.layouts import promoted
 from lakeline.streaming.landing import land_files
 from lakeline.streaming.refresh import Lake
@@ -84,6 +84,66 @@ def test_only_what_came_after_a_revision_is_read(spark, replica):
     assert rows_scanned(executed(replica.table.written_since(revision))) == 3
 
 
+def test_rebucketing_keeps_rows_deletes_and_revision(spark, replica):
+    replica.merge(updates(spark, range(10), 4).withColumn("op", F.lit("D")))
+    before, revision = sorted(replica.read().collect()), replica.table.revision()
+    draft = replica.table.stage(replica.table.stored().limit(1))
+    replica.table.rebucket(7)
+    assert (replica.table.buckets, replica.table.revision()) == (7, revision)
+    with pytest.raises(ValueError, match="rebucketed"):
+        replica.table.merge_combined(draft)
+
+    replica.merge(updates(spark, range(10), 3, "3 AS value"))
+    assert rows_shuffled(executed(replica.read())) == 0
+    assert sorted(replica.read().collect()) == before
+
+
+def test_more_buckets_are_needed_only_after_fourfold_growth(replica, monkeypatch):
+    for fitting, needed in ((1, 5), (19, 5), (20, 20), (33, 33)):
+        monkeypatch.setattr(bucketed, "BUCKET_BYTES", replica.table.stored_bytes() // fitting)
+        assert needed_buckets([replica.table]) == needed
+
+
+def test_readers_miss_no_row_at_any_step_of_a_switch_to_other_buckets(spark, replica, monkeypatch):
+    name, counts = unique_name("mirror"), []
+    publish_together({name: replica.table}, f"{name}_published")
+    replica.table.rebucket(3)
+    replica.merge(updates(spark, range(19_990, 20_010), 3, "3 AS value"))
+    assert replica.table.read_published().count() == 20_000
+
+    def define_and_read(*args, define=catalog.define_view):
+        define(*args)
+        counts.append(spark.table(name).count())
+
+    monkeypatch.setattr(catalog, "define_view", define_and_read)
+    publish_together({name: replica.table}, f"{name}_published")
+    assert counts == [20_000, 20_010, 20_010]
+    with without_broadcasts(spark):
+        assert rows_shuffled(executed(spark.table(name).join(replica.read(), KEY, "semi"))) == 0
+
+
+def test_a_view_lists_no_file_of_older_publications(spark, replica):
+    name = unique_name("mirror")
+    for _ in range(4):
+        replica.table.replace(replica.table.combined())
+        publish_together({name: replica.table}, f"{name}_published")
+    assert len(spark.table(name).inputFiles()) == replica.table.buckets
+
+
+def test_a_view_that_a_publication_has_overtaken_never_misses_rows(spark, replica):
+    name = unique_name("mirror")
+    publish_together({name: replica.table}, f"{name}_published")
+    details = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'View Text'")
+    definition = details.first().data_type
+    replica.table.compact()
+    publish_together({name: replica.table}, f"{name}_published")
+    assert spark.sql(definition).count() == 20_000
+    replica.table.rebucket(3)
+    publish_together({name: replica.table}, f"{name}_published")
+    with pytest.raises(Exception, match="rebucketed meanwhile"):
+        spark.sql(definition).count()
+
+
 @pytest.mark.parametrize(
     ("one", "other", "wider"),
     [

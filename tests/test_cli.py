@@ -135,7 +135,9 @@ def test_a_lake_is_landed_reloaded_and_opened_to_its_readers(spark, tmp_path, ru
     run(f"publish-views {named}")
     run(f"set-policy {named} {policy} --logins ~/logins")
     run("reload --lake ~/lake --taken-at 2025-06-02T00:00Z")
+    run("rebucket --lake ~/lake --buckets 3")
     run(refresh)
+    assert lake.gold_customers.buckets == 3
     assert sorted(row[0] for row in spark.table("opened_my_gold_customers").collect()) == [1, 3]
     run("feed --lake ~/lake --output ~/feed")
     feed = spark.read.parquet(f"{tmp_path}/feed").select("cod_cliente", "net_op")
@@ -156,7 +158,7 @@ def test_every_result_can_be_stored_whole():
     commands = cli.parser()._subparsers._group_actions[0].choices
     without = {name for name, job in commands.items() if "--output" not in job.format_help()}
     loading = {"etl", "stream-etl", "full-load", "land-changes", "land-all", "store-history"}
-    assert without == loading | {"refresh", "reload", "publish-views", "set-policy"}
+    assert without == loading | {"refresh", "rebucket", "reload", "publish-views", "set-policy"}
 
 
 def test_a_query_is_run_by_name(run, sample_dir):

@@ -51,6 +51,8 @@ CASES = [
     (gold.gold_operations, gold.GOLD_OPERATIONS_SQL),
     (gold.operations_refresh_job, gold.GOLD_OPERATIONS_SQL),
     (gold.gold_weekly_activity, gold.WEEKLY_ACTIVITY_SQL),
+    (gold.gold_restatement_job, gold.RESTATED_CUSTOMERS_SQL),
+    (gold.lake_rebucket_job, gold.REPLICATED_CUSTOMERS_SQL),
     (gold.gold_customer_contacts, gold.GOLD_CUSTOMER_CONTACTS_SQL),
     (gold.gold_contact_directory, gold.GOLD_CONTACT_DIRECTORY_SQL),
     (gold.gold_daily_customer_base, gold.GOLD_DAILY_CUSTOMER_BASE_SQL),

@@ -1,7 +1,7 @@
 """The lake's refresh against full rebuilds, with idle runs, stops and landings in between."""
 
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from lakeline.queries import inputs
 from lakeline.queries.gold import GOLD_CONTACT_DIRECTORY_SQL, GOLD_OPERATIONS_SQL
 from lakeline.queries.inputs import RUN_DATE
 from lakeline.schema import CITY, CONTACT_CHANGE, CUSTOMER_CHANGE, KEY, SOURCE_CUSTOMER
-from lakeline.sources import catalog
+from lakeline.sources import bucketed, catalog
 from lakeline.sources.change_log import ChangeLog, frontier
 from lakeline.sources.folders import Folder, Journal
 from lakeline.sources.versioned import MergeTable
@@ -133,6 +133,52 @@ def test_writes_and_shuffles_follow_the_arrival_and_an_idle_run_writes_nothing(s
     assert lake.gold_customers.feed().count() == 200
 
 
+def test_a_new_day_or_city_list_writes_only_the_customers_that_it_alters(spark, tmp_path):
+    tomorrow, first_birth = RUN_DATE + timedelta(days=1), date(1990, 1, 1)
+    born = [customer(n, dt_nascimento_cliente=first_birth + timedelta(n)) for n in range(365)]
+    odd = [customer(400, dt_atualizacao=tomorrow), customer(401, nm_cidade_cliente="Nova")]
+    source = Source(spark, tmp_path, [*born, *odd, customer(402, vl_renda=float("nan"))])
+    source.refresh()
+    with without_broadcasts(spark):
+        outdated = source.lake.gold_customers.outdated_keys(source.cities, tomorrow)
+        assert rows_shuffled(executed(outdated)) == 0
+
+    def written() -> list[int]:
+        return sorted(row[KEY] for row in source.lake.gold_customers.newest_batch().collect())
+
+    source.as_of = tomorrow
+    source.refresh(customer=[change(1, 7)])
+    assert written() == [7, 182, 400]
+
+    added = {**CITIES[0], "cod_cidade": 99, "nm_pais": "Norte", "nm_cidade": "Nova"}
+    source.cities = frame(spark, [*CITIES, added], CITY)
+    source.refresh()
+    assert written() == [401]
+    source.assert_equals_a_rebuild()
+    assert source.lake.gold_customers.feed().select("run_no", KEY).collect() == [(1, 7)]
+
+
+def test_a_lake_that_outgrows_its_buckets_gets_more_even_if_stopped_midway(source, monkeypatch):
+    def buckets() -> set[int]:
+        tables = source.lake.tables() | source.lake.gold_customers.sources
+        return {table.buckets for table in tables.values() if table.keys}
+
+    source.refresh(customer=[change(1, 3, "I")], contact=[contact(1, 1, 1), contact(2, 2, 2)])
+    lake, [before] = source.lake, buckets()
+    largest = max(table.stored_bytes() for table in lake.tables().values() if table.keys)
+    with monkeypatch.context() as grown, pytest.raises(ZeroDivisionError):
+        grown.setattr(bucketed, "BUCKET_BYTES", largest // (bucketed.BUCKET_GROWTH * before))
+        grown.setattr(lake.silver.table, "rebucket", lambda _: 1 / 0)
+        lake.refresh(source.full_load, source.cities, RUN_DATE)
+    assert min(buckets()) == before and source.keys("gold_customers") == [1, 2, 3]
+
+    source.refresh(customer=[change(2, 1, "D")], contact=[contact(3, 2, 3, "U")])
+    [after] = buckets()
+    assert after >= bucketed.BUCKET_GROWTH * before
+    source.assert_equals_a_rebuild()
+    assert source.lake.gold_customers.feed().select(KEY, "net_op").collect() == [(1, "D")]
+
+
 def test_the_feed_has_the_net_change_of_each_run(source):
     source.refresh()
     came_and_went = [change(3, 4, "I"), change(4, 4, "D", 1)]
