@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lakeline.llm.files import new_folder, open_file, whole_file
 from lakeline.llm.tables import store, whole_text, with_group_summary
 from lakeline.llm.workers import SLICE_BYTES, Batches, map_batches, sliced
+from lakeline.operators.joins import is_small, split_by_keys
 from lakeline.sources.folders import Folder
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -91,9 +92,6 @@ def write_archives(
     folder.create_file(STARTED, b"")
     location = folder.path
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = whole_text("html").cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload)
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
 
     def write_archive(batches: Batches) -> Batches:
         slices = sliced(batches, "payload")
@@ -106,11 +104,28 @@ def write_archives(
                     file.write(zlib.compress(_record(page, date), level, GZIP_FORMAT))
         yield pa.record_batch({"file": [name]})
 
-    planned = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "content"], "left")
+    planned = with_originals(pages, min_revisit_bytes)
     map_batches(planned, write_archive, "file string").write.format("noop").mode("append").save()
     folder.create_file(COMPLETE, b"")
 
 
+def with_originals(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
+    """Each page with its ``payload``, the digest ``content``, and any ``original`` it revisits.
+
+    When the revisits are many, a key filter lets the other pages pass their join, so that those
+    payloads are not shuffled. The filter has a fixed size: from some hundred million revisits on,
+    it spares few pages. The result is the same either way.
+    """
+    payload = whole_text("html").cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload)
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    revisits, page = _revisits(rows, min_revisit_bytes), ["page_id", "content"]
+    if is_small(revisits):
+        return rows.join(revisits, page, "left")
+    candidates, others = split_by_keys(rows, revisits, ["page_id"])
+    return candidates.join(revisits, page, "left").unionByName(others, allowMissingColumns=True)
+
+
 def read_archives(
     spark: SparkSession, path: str, split_bytes: int = 16 << 20, skip_damage: bool = False
 ) -> DataFrame:

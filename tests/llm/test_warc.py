@@ -9,8 +9,10 @@ import pytest
 
 from lakeline.llm import queries
 from lakeline.llm.files import whole_file
-from lakeline.llm.warc import Archive, read_archives, write_archives
+from lakeline.llm.warc import Archive, read_archives, with_originals, write_archives
+from lakeline.operators import joins
 from tests.llm.corpus import ODD_TEXTS, prose, read_table, with_clashing_columns
+from tests.physical import executed, rows_shuffled, without_broadcasts
 
 
 def pages(spark, rows):
@@ -117,6 +119,21 @@ def test_small_copies_stay_responses(spark, tmp_path):
     assert dict(found) == {1: None, 2: None, 3: 4, 4: None}
 
 
+def test_pages_without_a_copy_are_not_shuffled_when_revisits_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = [(n, "u", f"page {n if n % 20 else 'copied'}") for n in range(2_000)]
+    rows += [(None, "u", "page copied"), (0, "u", "the id of a revisit, but another text")]
+    with without_broadcasts(spark):
+        pages(spark, rows).write.parquet(str(tmp_path / "pages"))
+        stored = spark.read.parquet(str(tmp_path / "pages"))
+        assert rows_shuffled(executed(with_originals(stored))) < 400
+        write_archives(stored, str(tmp_path / "archives"))
+    found = read_archives(spark, str(tmp_path / "archives")).collect()
+    assert len(found) == len(rows)
+    revisits = sorted((row.page_id, row.refers_to) for row in found if row.record_type == "revisit")
+    assert revisits == [(n, 1_980) for n in range(0, 1_980, 20)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == []
