@@ -48,6 +48,7 @@ def write_token_files(
     training_documents: int = 2_000,
     level: int = 3,
     training_bytes: int = 16 << 20,
+    shard_bytes: int = 256 << 20,
 ) -> None:
     """Tokenise ``docs``, end each with ``end_id`` and write them to ``path`` by ascending id.
 
@@ -56,6 +57,8 @@ def write_token_files(
     dictionary affects the size of the files and never their content. A sample that is too small
     to train on serves as the dictionary itself; the manifest's ``dictionary_kind`` says which.
 
+    There are so many shards that they hold at most ``shard_bytes`` of text on average.
+
     A null or empty text is just ``end_id``, and a text of any length is one frame. Every row is
     written: null ids come first, and rows with the same id follow each other. An empty table gives
     files without documents. Other columns are ignored. ``path`` must be new or empty.
@@ -115,8 +118,7 @@ def write_token_files(
                 )
                 offset, tokens = offset + sizes.sum(), tokens + lengths.sum()
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = _in_shards(texts, shard_bytes)
     frames = store(map_batches(ordered, write_shard, INDEX_COLUMNS), "token-frames")
     _with_global_starts(frames).write.parquet((folder / INDEX).path)
     manifest = {
@@ -156,6 +158,15 @@ def read_token_files(spark: SparkSession, path: str, where: Column | None = None
     return map_batches(index, read_frames, "doc_id bigint, start bigint, ids binary")
 
 
+def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Sorted ranges of ids. Spark merges ranges that are too small, but never makes more."""
+    order = ["doc_id", F.xxhash64("text")]
+    needed = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
+    if needed > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return texts.repartitionByRange(needed, *order).sortWithinPartitions(*order)
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _train_dictionary(samples: list[bytes], size: int, level: int) -> tuple[str, bytes]:
     if len(samples) < MIN_TRAINING_DOCUMENTS or sum(map(len, samples)) < MIN_TRAINING_BYTES:
         return "raw samples", b"".join(samples)[:size]

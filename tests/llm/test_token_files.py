@@ -45,6 +45,15 @@ def test_documents_come_back_in_order_across_shards(spark, folder):
     assert [row.start for row in rows] == [0, *accumulate(map(len, expected))][:-1]
 
 
+def test_the_shards_follow_the_size_of_the_texts_beyond_the_shuffle_setting(spark, tmp_path):
+    texts = TEXTS[len(ODD_TEXTS) :]
+    shard_bytes = len("".join(texts).encode()) // 20 + 1
+    write_token_files(documents(spark, texts), str(tmp_path), TOKENIZER, 2, shard_bytes=shard_bytes)
+    assert len(list(tmp_path.glob("shard-*.bin"))) == 20
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [unpacked(row.ids) for row in rows] == library_ids(texts, 2)
+
+
 def test_chosen_documents_are_read_alone(spark, folder):
     rows = read_token_files(spark, str(folder), F.col("doc_id").isin(20, 22, 500)).collect()
     expected = library_ids([TEXTS[20], TEXTS[22], TEXTS[500]], 2)
