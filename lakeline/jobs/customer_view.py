@@ -105,6 +105,10 @@ class CustomerView(BucketedTable):
         layout = self.stored().drop(BEFORE).schema
         return self.spark.read.schema(layout).parquet(self.feed_folder.path)
 
+    def last_run(self) -> DataFrame:
+        """The rows that the last run stored, even if they have been folded with older ones."""
+        return self.newest_batch().where(F.col(RUN) == self.note["run"])
+
     def swaps_since(self, revision: int | None) -> DataFrame | None:
         """The ``AGGREGATED`` values that came (``sign`` 1) and went (-1) since ``revision``.
 
@@ -117,7 +121,7 @@ class CustomerView(BucketedTable):
             {"row": F.when(F.col(BEFORE).isNotNull(), before), "sign": F.lit(-1)},
             {"row": F.when(_stays(), F.struct(*AGGREGATED)), "sign": F.lit(1)},
         ]
-        rows = self.newest_batch().select(as_rows(swaps))
+        rows = self.last_run().select(as_rows(swaps))
         return rows.where(F.col("row").isNotNull()).select("row.*", "sign")
 
     def outdated_keys(self, cities: DataFrame, as_of: date) -> DataFrame:
@@ -191,7 +195,7 @@ class CustomerView(BucketedTable):
         """Add the last run to the feed, unless it is there."""
         target = self.feed_folder / f"{RUN}={self.note.get('run')}"
         if self.note.get("previous") is not None and not target.exists():
-            changed = self.newest_batch().where(F.col(NET_OP).isNotNull()).drop(RUN, BEFORE)
+            changed = self.last_run().where(F.col(NET_OP).isNotNull()).drop(RUN, BEFORE)
             draft = self.feed_folder.hidden_draft()
             changed.write.parquet(draft.path)
             draft.rename_to(target)

@@ -179,6 +179,22 @@ def test_a_lake_that_outgrows_its_buckets_gets_more_even_if_stopped_midway(sourc
     assert source.lake.gold_customers.feed().select(KEY, "net_op").collect() == [(1, "D")]
 
 
+def test_rebucketing_a_half_finished_run_doubles_nothing_in_feed_or_aggregates(source, monkeypatch):
+    source.refresh()
+    source.refresh(customer=[change(1, 3, "I")])
+    source.land(customer=[change(2, 1, "D")])
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(Folder, "hidden_draft", lambda own: 1 / 0)
+        source.refresh()
+    assert source.lake.gold_customers.note["run"] == 2
+
+    source.lake.rebucket(3)
+    source.refresh()
+    feed = source.lake.gold_customers.feed().select("run_no", KEY, "net_op")
+    assert_same_rows(rows_of(feed), [(1, 3, "I"), (2, 1, "D")])
+    source.assert_equals_a_rebuild()
+
+
 def test_the_feed_has_the_net_change_of_each_run(source):
     source.refresh()
     came_and_went = [change(3, 4, "I"), change(4, 4, "D", 1)]
