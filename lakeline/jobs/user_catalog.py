@@ -2,8 +2,8 @@
 
 There is one view per table, the same for all. It is plain SQL that looks ``current_user()`` up in
 the stored policy whenever it is read, so it needs none of this code, and a change of the policy
-acts on the next query. The views protect nothing from a reader who can also open the tables behind
-them, or their files.
+acts on the next query. So does the start or end of a dated grant or membership, without any job.
+The views protect nothing from a reader who can also open the tables behind them, or their files.
 """
 
 from collections.abc import Mapping
@@ -11,12 +11,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.plans.access import OPEN_COLUMNS, SENSITIVE, entitlements, table_rights
+from lakeline.plans.access import OPEN_COLUMNS, SENSITIVE, entitlement_periods, rights_timeline
 from lakeline.schema import ACCESS_GRANT, GROUP_MEMBER, REGION
 from lakeline.sources import catalog
 from lakeline.sources.catalog import identifier, literal
 from lakeline.sources.versioned import VersionedTable, no_rows
 
+# The time of a query in UTC, which its session cannot shift by choosing a time zone.
+_NOW = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')"
+_IN_FORCE = f"valid_from <= {_NOW} AND {_NOW} < valid_to"
+
 
 class UserCatalog:
     """The views ``<prefix>my_<table>`` of ``tables``, and their policy ``<prefix>access_rights``.
@@ -40,13 +44,18 @@ class UserCatalog:
 
         A login is the user of exactly that name. If ``logins`` (``login``, ``user_name``) is
         given, a login instead holds what all its users hold, and an unlisted one holds nothing.
+        Memberships and grants that have ``valid_from`` and ``valid_to`` hold only in between.
         """
-        held = entitlements(members, grants)
+        held = entitlement_periods(members, grants)
         if logins is not None:
             held = held.join(logins.select("login", "user_name"), "user_name")
             held = held.withColumn("user_name", F.col("login"))
-        self.rights.replace(table_rights(held).withColumnRenamed("user_name", "login"))
-        catalog.publish(self.rights_name, self.rights)
+        self.rights.replace(rights_timeline(held).withColumnRenamed("user_name", "login"))
+        catalog.publish(self.rights_name, self.rights, _IN_FORCE)
+
+    def timeline(self) -> DataFrame:
+        """What the policy lets each login, as ``user_name``, read at any time, for audits."""
+        return self.rights.read().withColumnRenamed("login", "user_name")
 
     def publish(self) -> list[str]:
         """Define the views and return their names. Until a policy is set, they show no row.
@@ -56,7 +65,7 @@ class UserCatalog:
         """
         if not self.rights.exists():
             self.set_policy(no_rows(self.spark, GROUP_MEMBER), no_rows(self.spark, ACCESS_GRANT))
-        catalog.publish(self.rights_name, self.rights)
+        catalog.publish(self.rights_name, self.rights, _IN_FORCE)
         for table in self.tables:
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {self.view_name(table)} WITH SCHEMA TYPE EVOLUTION "

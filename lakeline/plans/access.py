@@ -8,10 +8,11 @@ from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.dates import moment
+from lakeline.functions.values import as_rows
 from lakeline.operators.joins import broadcast_if_small, look_up
 from lakeline.operators.ranking import count_per_key
 from lakeline.operators.sequences import as_of_join
@@ -56,6 +57,9 @@ OPEN_COLUMNS = (
 
 USER_TABLE = ["user_name", "table_name"]
 
+# When a membership or a grant begins, included, and ends, excluded. Both are in UTC.
+PERIOD = ["valid_from", "valid_to"]
+
 
 def in_force(periods: DataFrame, time: datetime) -> DataFrame:
     """The periods of memberships or grants that have begun and not yet ended at ``time``."""
@@ -68,9 +72,7 @@ def entitlements(members: DataFrame, grants: DataFrame) -> DataFrame:
 
     A null region stands for all rows. A user and a group of the same name are unrelated.
     """
-    kind = F.col("grantee_type")
-    direct = grants.where(kind == "user").withColumnRenamed("grantee", "user_name")
-    to_groups = grants.where(kind == "group").withColumnRenamed("grantee", "group_name")
+    direct, to_groups = _by_grantee(grants)
     members = members.select("user_name", "group_name").distinct()
     inherited = members.join(broadcast_if_small(to_groups), "group_name")
     return (
@@ -80,6 +82,69 @@ def entitlements(members: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
+def entitlement_periods(members: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each grant that a user ever holds, directly or through a group, with its ``PERIOD``.
+
+    A group's grant is held while both it and the membership last. Rows of a table without periods
+    always hold. A period without an end lasts, and one that does not begin before it ends is void.
+    """
+    direct, to_groups = _by_grantee(_dated(grants))
+    stays = _dated(members).select("user_name", "group_name", F.struct(*PERIOD).alias("stay"))
+    overlap = {
+        "valid_from": F.greatest("valid_from", "stay.valid_from"),
+        "valid_to": F.least("valid_to", "stay.valid_to"),
+    }
+    inherited = stays.distinct().join(broadcast_if_small(to_groups), "group_name")
+    columns = [*USER_TABLE, REGION, "sees_sensitive", *PERIOD]
+    return direct.select(columns).union(_dated(inherited.withColumns(overlap)).select(columns))
+
+
+def rights_timeline(periods: DataFrame) -> DataFrame:
+    """:func:`table_rights` of :func:`entitlement_periods`, for stretches that never overlap.
+
+    Every start and end of a period begins a stretch, and running sums tell which regions are open
+    in it. The work is a user's periods times their regions, however many periods overlap.
+    """
+    edges = [{"edge": F.col(name), "step": F.lit(step)} for name, step in zip(PERIOD, (1, -1))]
+    steps = periods.select(*USER_TABLE, F.col(REGION).alias("of"), "sees_sensitive", as_rows(edges))
+    regions = periods.select(*USER_TABLE, REGION).distinct()
+    is_own = F.col("of").eqNullSafe(F.col(REGION))
+    in_order = Window.partitionBy(*USER_TABLE, REGION).orderBy("valid_from")
+    stretches = (
+        steps.join(regions, USER_TABLE)
+        .groupBy(*USER_TABLE, REGION, F.col("edge").alias("valid_from"))
+        .agg(
+            total_where(is_own, F.col("step")).alias("grants"),
+            total_where(is_own & F.col("sees_sensitive"), F.col("step")).alias("sensitive"),
+        )
+        .withColumns(
+            {
+                "valid_to": F.lead("valid_from").over(in_order),
+                "is_open": F.sum("grants").over(in_order) > 0,
+                "sees_sensitive": F.sum("sensitive").over(in_order) > 0,
+            }
+        )
+    )
+    return table_rights(stretches.where("is_open"), *PERIOD)
+
+
+def _by_grantee(grants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The grants to users, with ``user_name``, and those to groups, with ``group_name``."""
+    return tuple(
+        grants.where(F.col("grantee_type") == kind).withColumnRenamed("grantee", f"{kind}_name")
+        for kind in ("user", "group")
+    )
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    """The rows that ever hold, each with both ends of its period."""
+    start = F.col("valid_from") if "valid_from" in rows.columns else moment(datetime.min)
+    end = F.col("valid_to") if "valid_to" in rows.columns else F.lit(None)
+    start, end = start.cast("timestamp_ntz"), end.cast("timestamp_ntz")
+    rows = rows.withColumns(dict(zip(PERIOD, (start, F.coalesce(end, moment(datetime.max))))))
+    return rows.where(F.col("valid_from") < F.col("valid_to"))
+
+
 def only_columns(table: DataFrame, allowed: Collection[str] = OPEN_COLUMNS) -> DataFrame:
     """``table`` without the columns that are not ``allowed``, including any added later."""
     return table.select([name for name in table.columns if name in allowed])
@@ -118,10 +183,10 @@ def restrict(table: DataFrame, regions: Mapping[str | None, bool]) -> DataFrame:
     )
 
 
-def table_rights(held: DataFrame) -> DataFrame:
-    """One row per user and table: whether a grant covers all rows, and what is sensitive."""
+def table_rights(held: DataFrame, *per: str) -> DataFrame:
+    """One row per user, table and ``per``: whether all rows are covered, and what is sensitive."""
     everywhere, sensitive = F.col(REGION).isNull(), F.col("sees_sensitive")
-    return held.groupBy(*USER_TABLE).agg(
+    return held.groupBy(*USER_TABLE, *per).agg(
         F.bool_or(everywhere).alias("all_rows"),
         F.bool_or(everywhere & sensitive).alias("all_sensitive"),
         F.collect_set(REGION).alias("regions"),
@@ -190,17 +255,35 @@ def with_decision(placed: DataFrame, held: DataFrame) -> DataFrame:
     A request that names no customer is covered by all of its user's grants on the table.
     """
     judged = placed.join(broadcast_if_small(table_rights(held)), USER_TABLE, "left")
+    return judged.select(*placed.columns, _decision())
+
+
+def with_decision_at_the_time(placed: DataFrame, timeline: DataFrame) -> DataFrame:
+    """:func:`with_decision` by the stretch of a stored :func:`rights_timeline` at ``request_ts``.
+
+    A request meets one stretch at most, so nothing has to be regrouped after the join.
+    """
+    rights = timeline.withColumnsRenamed({"user_name": "holder", "table_name": "granted"})
+    is_own = (F.col("user_name") == F.col("holder")) & (F.col("table_name") == F.col("granted"))
+    time = F.col("request_ts")
+    is_then = (F.col("valid_from") <= time) & (time < F.col("valid_to"))
+    judged = placed.join(broadcast_if_small(rights), is_own & is_then, "left")
+    return judged.select(*placed.columns, _decision())
+
+
+def _decision() -> Column:
+    """The verdict on a request that has its user's rights on the table beside it, or nulls."""
     whole_table = F.col(KEY).isNull()
     sees_sensitive = _covers("all_sensitive", "sensitive_regions") | (
         whole_table & (F.size("sensitive_regions") > 0)
     )
-    decision = (
+    return (
         F.when(F.col("all_rows").isNull(), "no_table")
         .when(~whole_table & ~_covers("all_rows", "regions"), "no_row")
         .when(F.col("asks_sensitive") & ~sees_sensitive, "no_column")
         .otherwise("allowed")
+        .alias("decision")
     )
-    return judged.select(*placed.columns, decision.alias("decision"))
 
 
 def entitlement_usage(placed: DataFrame, held: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeline.jobs.user_catalog import UserCatalog
 from lakeline.jobs.views import RoleViews, lake_sizes, lake_tables
 from lakeline.plans import access
 from lakeline.plans.changes import current_state, timeline
 from lakeline.plans.geography import with_region
-from lakeline.queries.inputs import RUN_DATE, cities, customer_changes, full_load
+from lakeline.queries.inputs import RUN_DATE, cities, customer_changes, full_load, unique_name
 from lakeline.queries.sql import STATE, TIMELINE, located
+from lakeline.session import work_folder
 from lakeline.sources.registry import load
 
 OPERATIONS_USER = "u0002"
@@ -83,7 +85,7 @@ def access_request_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("request_id", "user_name", "table_name", "decision")
 
 
-def _decisions_sql(placed: str, columns: str) -> str:
+def _decisions_sql(placed: str, columns: str, held: str = HELD, applies: str = "TRUE") -> str:
     return f"""
 SELECT {columns},
        CASE WHEN count(grant_id) = 0 THEN 'no_table'
@@ -93,7 +95,8 @@ SELECT {columns},
             ELSE 'allowed' END AS decision
 FROM (
     SELECT r.*, grant_id, sees_sensitive, {COVERS} AS covers, {ASKS_SENSITIVE} AS asks_sensitive
-    FROM {placed} r LEFT JOIN {HELD} g USING (user_name, table_name)
+    FROM {placed} r LEFT JOIN {held} g
+      ON g.user_name = r.user_name AND g.table_name = r.table_name AND {applies}
 )
 GROUP BY {columns}
 """
@@ -135,6 +138,37 @@ DECISIONS_AS_OF_SQL = _decisions_sql(
 )
 
 
+def access_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every read request, judged by the grants, memberships and regions of the moment it was made.
+
+    Today's policy would accuse a user whose grant has ended, and clear one who read too early.
+    """
+    users = UserCatalog(spark, work_folder(spark, "policy"), f"{unique_name('policy')}_", {})
+    users.set_policy(*(load(spark, data_dir, n) for n in ("membership_periods", "grant_periods")))
+    placed = _placed_at_the_time(spark, data_dir)
+    judged = access.with_decision_at_the_time(placed, users.timeline())
+    return judged.select("request_id", "user_name", "table_name", "nm_regiao", "decision")
+
+
+# Every grant that a user ever holds, from ``since`` up to ``until``, which is null while it lasts.
+EVER_HELD = """(
+    SELECT grantee AS user_name, period_id AS grant_id, table_name, nm_regiao, sees_sensitive,
+           valid_from AS since, valid_to AS until
+    FROM grant_periods WHERE grantee_type = 'user'
+    UNION ALL
+    SELECT user_name, g.period_id, table_name, nm_regiao, sees_sensitive,
+           greatest(g.valid_from, m.valid_from), least(g.valid_to, m.valid_to)
+    FROM grant_periods g
+    JOIN membership_periods m ON grantee_type = 'group' AND grantee = group_name
+)"""
+HISTORY_AUDIT_SQL = _decisions_sql(
+    PLACED_AT_THE_TIME,
+    "request_id, user_name, table_name, nm_regiao",
+    EVER_HELD,
+    "g.since <= request_ts AND request_ts < coalesce(g.until, TIMESTAMP 'infinity')",
+)
+
+
 def access_entitlement_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each entitlement was called on, so that idle ones can be withdrawn."""
     placed = _placed_at_the_time(spark, data_dir)

@@ -7,13 +7,16 @@ from pyspark.sql import SparkSession
 from lakeline.sources.versioned import VersionedTable
 
 
-def publish(name: str, table: VersionedTable) -> None:
-    """Make ``name`` a view of the table's current rows, and of nothing written later."""
+def publish(name: str, table: VersionedTable, where: str = "TRUE") -> None:
+    """Make ``name`` a view of the table's current rows, and of nothing written later.
+
+    The SQL condition ``where`` is part of the view, and so is evaluated anew by every query.
+    """
     version = table.version()
     if len(version.folders) != 1:
         raise ValueError(f"{table.folder.path} is not stored as one folder")
     folder = (table.folder / version.folders[0]).qualified()
-    define_view(table.spark, name, f"SELECT * FROM parquet.{identifier(folder)}")
+    define_view(table.spark, name, f"SELECT * FROM parquet.{identifier(folder)} WHERE {where}")
     table.mark_published(version)
 
 

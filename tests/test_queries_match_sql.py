@@ -62,6 +62,7 @@ CASES = [
     (access.access_rows, access.OPERATIONS_VIEW_SQL),
     (access.access_request_decisions, access.REQUEST_DECISIONS_SQL),
     (access.access_decisions_as_of, access.DECISIONS_AS_OF_SQL),
+    (access.access_history_audit, access.HISTORY_AUDIT_SQL),
     (access.access_entitlement_usage, access.ENTITLEMENT_USAGE_SQL),
     (access.role_views_job, access.VISIBILITY_SQL),
     (steps.upper_cased_names, steps.UPPER_CASED_NAMES_SQL),

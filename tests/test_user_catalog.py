@@ -1,10 +1,15 @@
 """The lasting user views, read by other sessions under made-up logins."""
 
+import random
+import time
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pytest
 
 from lakeline.jobs.views import RoleViews
+from lakeline.plans.access import PERIOD, entitlement_periods, rights_timeline
 from lakeline.queries import inputs
 from lakeline.schema import ACCESS_GRANT, CUSTOMER_CHANGE, GROUP_MEMBER
 from lakeline.sources.registry import load
@@ -73,6 +78,66 @@ def test_a_withdrawal_acts_at_once_even_in_an_open_session(spark, lake):
             assert session.sql(question).first() == answer
 
 
+def test_dated_grants_begin_and_end_by_themselves_in_any_time_zone(spark, lake):
+    users, turn = lake.user_catalog(), datetime.now(UTC) + timedelta(seconds=12)
+    at = f"TIMESTAMP_NTZ '{turn.replace(tzinfo=None)}'"
+    grants = spark.sql(f"""
+        SELECT 'user' AS grantee_type, 'silver' AS table_name, string(NULL) AS nm_regiao,
+               FALSE AS sees_sensitive, *
+        FROM VALUES ('lia', {at} - INTERVAL 1 HOUR, {at}), ('rui', {at}, NULL)
+            AS periods (grantee, valid_from, valid_to)""")
+    users.set_policy(frame(spark, [], GROUP_MEMBER), grants)
+
+    def sees_rows(login: str, zone: str) -> bool:
+        with logged_in(spark, login) as session:
+            session.conf.set("spark.sql.session.timeZone", zone)
+            return not session.table(users.view_name("silver")).isEmpty()
+
+    before = sees_rows("lia", "Asia/Tokyo"), sees_rows("rui", "Asia/Tokyo")
+    if (left := (turn - datetime.now(UTC)).total_seconds()) <= 0:
+        pytest.skip("the machine was too slow to read the views before the grants changed")
+    time.sleep(left)
+    after = sees_rows("lia", "America/Lima"), sees_rows("rui", "America/Lima")
+    assert (before, after) == ((True, False), (False, True))
+
+
+def test_the_timeline_has_the_rights_of_every_moment_however_periods_overlap(spark):
+    draw, days = random.Random(0), [datetime(2025, 6, day) for day in range(1, 16)]
+
+    def periods(count: int, *choices: list) -> list[tuple]:
+        ends = [days, [*days, None]]
+        return [tuple(map(draw.choice, [*choices, *ends])) for _ in range(count)]
+
+    members = periods(25, ["a", "b", "c"], ["a", "team"]) * 2
+    kinds, regions = ["user", "group"], [None, "Serra", "Vale"]
+    grants = periods(50, kinds, ["a", "b", "team"], ["bronze", "silver"], regions, [False, True])
+    dates = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    granted = "grantee_type string, grantee string, table_name string, nm_regiao string"
+    held = entitlement_periods(
+        spark.createDataFrame(members, f"user_name string, group_name string, {dates}"),
+        spark.createDataFrame(grants, f"{granted}, sees_sensitive boolean, {dates}"),
+    )
+    stretches = rights_timeline(held)
+    timeline = stretches.select(*stretches.drop(*PERIOD).columns, *PERIOD).collect()
+    assert len(timeline) > 20
+
+    def in_force(rows: list[tuple], day: datetime) -> list[tuple]:
+        return [row[:-2] for row in rows if row[-2] <= day < (row[-1] or datetime.max)]
+
+    def rights(user: str, table: str, day: datetime) -> list[tuple]:
+        groups = [("group", group) for name, group in in_force(members, day) if name == user]
+        own = [g for g in in_force(grants, day) if g[:2] in [("user", user), *groups]]
+        seen = {region for *_, name, region, _ in own if name == table}
+        plain = {region for *_, name, region, sensitive in own if name == table and sensitive}
+        row = user, table, None in seen, None in plain, seen - {None}, plain - {None}
+        return [row] if seen else []
+
+    readers = list(product(["a", "b", "c", "team"], ["bronze", "silver"]))
+    for day in days:
+        found = sorted((*row[:4], set(row[4]), set(row[5])) for row in in_force(timeline, day))
+        assert found == [row for reader in readers for row in rights(*reader, day)]
+
+
 def test_a_reader_of_everything_sees_no_unpublished_row_and_causes_no_shuffle(spark, lake):
     users = lake.user_catalog()
     grants = [named(ACCESS_GRANT, 1, "user", "lia", table, None, True) for table in users.tables]
