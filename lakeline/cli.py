@@ -80,6 +80,9 @@ OPTIONS = {
     "min-valid": {"type": float, "default": None, "help": "share of records that must be valid"},
     "taken-at": {"type": datetime.fromisoformat, "help": "the moment that the full load reflects"},
     "after-run": {"type": int, "default": 0, "help": "the last run that has been consumed"},
+    "net": {"action": "store_true", "default": False, "help": "one row per customer for all runs"},
+    "column": {"help": "a customer column whose type has changed, by its name in the source"},
+    "expression": {"help": "SQL that reads it from the variant 'value', or NULL to undo that"},
     "versions": {"help": "Parquet file or folder of numbered customer versions"},
     "history": {"help": "folder of the audit history"},
     "customer": {"type": int, "default": None, "help": "the customer to look up"},
@@ -189,9 +192,19 @@ def rebucket(spark: SparkSession, args: Namespace) -> None:
 
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the customers that each refresh inserted, updated or deleted."""
-    changed = Lake(spark, args.lake).gold_customers.feed()
-    return changed.where(changed.run_no > args.after_run)
+    """List the customers that the published refreshes inserted, updated or deleted."""
+    return Lake(spark, args.lake).gold_customers.published_feed(args.after_run, args.net)
+
+
+def other_types(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the customers' values that arrived in a type which their column cannot hold."""
+    return Lake(spark, args.lake).silver.other_types()
+
+
+def convert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read such values into their column from now on, for the next refresh to carry into gold."""
+    Lake(spark, args.lake).silver.convert(args.column, args.expression)
+    return other_types(spark, args)
 
 
 def reload(spark: SparkSession, args: Namespace) -> None:
@@ -296,7 +309,9 @@ JOBS = {
     compact: "lake catalog source-table",
     refresh: "lake catalog cities run-date min-valid every",
     rebucket: "lake buckets",
-    feed: "lake after-run",
+    feed: "lake after-run net",
+    other_types: "lake",
+    convert: "lake column expression",
     reload: "lake taken-at",
     repair: "lake findings",
     monitor: "lake figure cities run-date every",

@@ -36,7 +36,7 @@ class ContactReplica(Replica):
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Apply the next batch to both tables. One that was stopped midway must be repeated."""
         if not self.has_batch(batch):
-            draft = self.table.stage(last_changes(self._fitted(changes), CONTACT_KEY))
+            draft = self.table.stage(last_changes(self.fitted(changes), CONTACT_KEY))
             # The counts go first: until the mirror takes the batch, the difference can be redone.
             self.counts.merge(self._handovers(self.table.read_draft(draft)), batch)
             self.table.merge_combined(draft, batch)

@@ -39,6 +39,7 @@ from lakeline.session import materialize
 from lakeline.sources.bucketed import BucketedTable, latest_rows, revisions, written_keys
 from lakeline.sources.catalog import identifiers
 from lakeline.sources.folders import Folder
+from lakeline.sources.versioned import no_rows
 
 RUN, NET_OP, BEFORE = "run_no", "net_op", "before"
 
@@ -100,11 +101,31 @@ class CustomerView(BucketedTable):
 
         ``net_op`` is ``I`` for one that was not live before, ``U`` for one with a new last change,
         and ``D``, with no value but ``last_change_id``, for one that is no longer live. The folder
-        is plain Parquet to which runs are added whole, so a stream can follow it.
+        is plain Parquet to which runs are added whole, so a stream can follow it. It also holds
+        runs that were stopped or held back before being published.
         """
         layout = self.stored().drop(BEFORE).schema
         return self.spark.read.schema(layout).parquet(self.feed_folder.path)
 
+    def published_run(self) -> int:
+        """The run that readers of the table see."""
+        return self.published().note.get("run", 0)
+
+    def published_feed(self, after_run: int = 0, net: bool = False) -> DataFrame:
+        """The :meth:`feed` that leads from the table of ``after_run`` to the published one.
+
+        With ``net``, a customer has one row however many runs changed it, and none if it came and
+        went. Every row then carries the published run, from which its consumer goes on next time.
+        Only these runs' folders are listed and read, and one that has been removed is an error.
+        """
+        layout, until = self.stored().drop(BEFORE).schema, self.published_run()
+        if after_run >= until:
+            return no_rows(self.spark, layout)
+        folders = (self.feed_folder / f"{RUN}={run + 1}" for run in range(after_run, until))
+        reader = self.spark.read.schema(layout).option("basePath", self.feed_folder.path)
+        runs = reader.parquet(*(folder.path for folder in folders))
+        return (_netted(runs).withColumn(RUN, F.lit(until)) if net else runs).select(layout.names)
+
     def last_run(self) -> DataFrame:
         """The rows that the last run stored, even if they have been folded with older ones."""
         return self.newest_batch().where(F.col(RUN) == self.note["run"])
@@ -235,6 +256,17 @@ def _stays() -> Column:
     return differs(F.col(NET_OP), F.lit(DELETE))
 
 
+def _netted(feed: DataFrame) -> DataFrame:
+    """Each customer's last row, under the operation that all of its rows add up to."""
+    customers = feed.groupBy(KEY).agg(
+        (F.min_by(NET_OP, RUN) != INSERT).alias("was"),
+        F.max_by(F.struct(*feed.drop(KEY).columns), RUN).alias("last"),
+    )
+    net_op = F.when(~F.col("was"), INSERT).when(_stays(), UPDATE).otherwise(DELETE)
+    rows = customers.select(KEY, "was", "last.*").where(F.col("was") | _stays())
+    return rows.withColumn(NET_OP, net_op)
+
+
 def _newest_run(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, [KEY], [RUN])
 

@@ -22,7 +22,7 @@ def run_repair(
     are written to silver, all together or not at all. Run this while no refresh is running.
     After a reload, ``full_load`` must be that load.
     """
-    logged = silver.prepare(timeline(full_load, silver.since_reload(changes)))
+    logged = silver.fitted(timeline(full_load, silver.since_reload(changes)))
     wrong = materialize(_differences(silver.table.stored(), logged))
     was_live, is_alive = (is_live(f"{side}.op").eqNullSafe(True) for side in ("stored", "correct"))
     finding = F.when(~was_live, "missing").when(~is_alive, "undeleted").otherwise("stale")

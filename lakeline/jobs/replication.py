@@ -98,7 +98,7 @@ class Replica:
         taken_at, last = in_utc(taken_at), self.reloaded_at()
         if last is not None and taken_at <= last:
             return
-        loaded = self._fitted(as_changes(full_load)).repartition(self.table.buckets, self.key)
+        loaded = self.fitted(as_changes(full_load)).repartition(self.table.buckets, self.key)
         rows = loaded.join(self.table.stored().select(self.key).distinct(), self.key, "full")
         # With a time but no id, a row ranks above all earlier changes and below all others.
         position = {"change_ts": moment(taken_at), "op": F.coalesce("op", F.lit(DELETE))}
@@ -121,7 +121,7 @@ class Replica:
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply a batch of inserts, updates and deletes, all together or not at all."""
-        self.table.merge(self._fitted(self.since_reload(changes)), batch)
+        self.table.merge(self.fitted(self.since_reload(changes)), batch)
 
     def read(self) -> DataFrame:
         """The live rows, with ``last_change_id``."""
@@ -131,7 +131,8 @@ class Replica:
         """What is stored of each change."""
         return changes.select(*HEADER, *payload(changes))
 
-    def _fitted(self, changes: DataFrame) -> DataFrame:
+    def fitted(self, changes: DataFrame) -> DataFrame:
+        """:meth:`prepare`, in types that agree with those stored."""
         return conformed(self.prepare(changes), self.table.version().schema, [*HEADER, self.key])
 
     def _live_rows(self, stored: str, columns: Sequence[str]) -> str:

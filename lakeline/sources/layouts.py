@@ -2,10 +2,11 @@
 
 A stored column is promoted if some type holds both its old and its new values exactly. Parquet
 reads the old files under such a type, so nothing is rewritten. Otherwise the column keeps its type,
-and the values of any other type go, as they are, to a ``VARIANT`` column beside it.
+and the values of any other type go, as they are, to a ``VARIANT`` column beside it. Once someone
+has said how to read those, they can be :func:`converted` into the column itself.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,38 @@ def stacked(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), fitting)
 
 
+def converted(rows: DataFrame, conversions: Mapping[str, str]) -> DataFrame:
+    """``rows`` with each column of ``conversions`` read from its variant, wherever that is set.
+
+    A conversion is an SQL expression of the variant ``value``. A result that cannot be cast to the
+    column's type is null. The variant stays, so that another conversion can take this one's place.
+    """
+    changed = {}
+    for name, expression in conversions.items():
+        if variant_of(name) in rows.columns:
+            own, other = f"`{name}`", f"`{variant_of(name)}`"
+            value = F.expr(f"transform(array({other}), value -> ({expression}))[0]")
+            value = value.try_cast(rows.schema[name].dataType)
+            changed[name] = F.when(rows[other].isNull(), rows[own]).otherwise(value)
+    return rows.withColumns(changed) if changed else rows
+
+
+def variant_usage(rows: DataFrame) -> DataFrame:
+    """Per column and other type in which values arrived: how many, and how many it still lacks."""
+    cells = [
+        F.struct(F.lit(name), F.schema_of_variant(f"`{variant_of(name)}`"), F.isnull(f"`{name}`"))
+        for name in rows.columns
+        if variant_of(name) in rows.columns
+    ]
+    layout = "array<struct<column_name: string, arrived_as: string, is_unread: boolean>>"
+    return (
+        rows.select(F.inline(F.array(*cells).cast(layout)))
+        .where(F.col("arrived_as").isNotNull())
+        .groupBy("column_name", "arrived_as")
+        .agg(F.count("*").alias("num_values"), F.count_if("is_unread").alias("num_unread"))
+    )
+
+
 def _as_variant(value: Column, kind: DataType) -> Column:
     return value.cast("variant") if isinstance(kind, AtomicType) else F.to_variant_object(value)
 

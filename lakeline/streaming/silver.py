@@ -1,5 +1,6 @@
 """Keeping silver current as files arrive, reading each file once."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from lakeline.jobs.etl import layer_table
 from lakeline.jobs.replication import Replica
 from lakeline.operators.ranking import latest
 from lakeline.plans.analytics import UPDATES
+from lakeline.plans.changes import payload
 from lakeline.plans.layers import drop_malformed_phone, normalise, to_bronze, version_order
-from lakeline.schema import CUSTOMER, KEY, PROCESSING_DATE, record
+from lakeline.schema import CUSTOMER, KEY, PHONE, PROCESSING_DATE, SOURCE_PHONE, record
 from lakeline.sources.change_log import ChangeLog
 from lakeline.sources.csv_files import stream_csv
+from lakeline.sources.layouts import converted, variant_of, variant_usage
 from lakeline.sources.versioned import MergeTable
 from lakeline.streaming.runner import write_batches, write_files
 
@@ -50,6 +53,41 @@ class IncrementalSilver(StreamedReplica):
         """Each change in the spelling of the lake."""
         return drop_malformed_phone(normalise(super().prepare(changes)))
 
+    def fitted(self, changes: DataFrame) -> DataFrame:
+        """Each change as it is stored, with the :meth:`conversions` applied."""
+        rows, conversions = super().fitted(changes), self.conversions()
+        return self.prepare(converted(_as_sent(rows), conversions)) if conversions else rows
+
+    def conversions(self) -> Mapping[str, str]:
+        """By source column, the expression that reads the values which arrive in another type."""
+        return self.table.note.get("conversions", {})
+
+    def convert(self, column: str, expression: str) -> None:
+        """Read the values of a retyped source ``column`` by an SQL ``expression`` of ``value``.
+
+        An example is ``try_to_date(string(value), 'dd/MM/yyyy')``; it should give null rather than
+        fail on what it cannot read. The results are normalised like any other value. The stored
+        rows are rewritten once, all together or not at all, and later batches are converted as
+        they come. It takes the place of an earlier conversion of the column, which ``NULL`` undoes.
+        """
+        stored, conversions = _as_sent(self.table.combined()), self.conversions()
+        if column not in payload(stored.drop(self.key)):
+            raise ValueError(f"{column} is not a source column that can change its type")
+        if conversions.get(column) == expression:
+            return
+        conversions = {**conversions, column: expression}
+        if variant_of(column) in stored.columns:
+            rows = self.prepare(converted(stored, conversions))
+            self.table.replace(rows, conversions=conversions)
+        else:
+            # No value needs it yet. Resolving it now keeps a misspelt one from stopping a merge.
+            stored.select(F.lit(None).cast("variant").alias("value")).selectExpr(expression)
+            self.table.annotate(conversions=conversions)
+
+    def other_types(self) -> DataFrame:
+        """How many values of the live customers arrived in another type, and are still unread."""
+        return variant_usage(_as_sent(self.read()))
+
 
 class StreamingEtl:
     """Bronze and silver from arriving CSV exports, as two streams of which one feeds the other."""
@@ -86,6 +124,11 @@ class StreamingEtl:
         return drop_malformed_phone(self.silver.read())
 
 
+def _as_sent(rows: DataFrame) -> DataFrame:
+    """Silver's rows under the source's column names."""
+    return rows.withColumnRenamed(PHONE, SOURCE_PHONE)
+
+
 def _latest_with_count(rows: DataFrame) -> DataFrame:
     records = rows.drop(UPDATES)
     newest = latest(F.struct(*records.drop(KEY).columns), version_order(records))

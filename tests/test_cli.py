@@ -142,6 +142,9 @@ def test_a_lake_is_landed_reloaded_and_opened_to_its_readers(spark, tmp_path, ru
     run("feed --lake ~/lake --output ~/feed")
     feed = spark.read.parquet(f"{tmp_path}/feed").select("cod_cliente", "net_op")
     assert sorted(feed.collect()) == [(2, "D"), (3, "U")]
+    assert run("feed --lake ~/lake --net").count("\n|") == 3
+    assert "num_unread" in run("convert --lake ~/lake --column vl_renda --expression value")
+    assert lake.silver.conversions() == {"vl_renda": "value"}
     run("repair --lake ~/lake --findings ~/findings --output ~/found")
     assert spark.read.parquet(str(tmp_path / "found")).count() == 0
 

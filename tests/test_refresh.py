@@ -4,6 +4,7 @@ import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeline.jobs.operations import DailyOperations
@@ -15,10 +16,11 @@ from lakeline.plans.quality import quality_metrics, quality_report
 from lakeline.queries import inputs
 from lakeline.queries.gold import GOLD_CONTACT_DIRECTORY_SQL, GOLD_OPERATIONS_SQL
 from lakeline.queries.inputs import RUN_DATE
-from lakeline.schema import CITY, CONTACT_CHANGE, CUSTOMER_CHANGE, KEY, SOURCE_CUSTOMER
+from lakeline.schema import BIRTH_DATE, CITY, CONTACT_CHANGE, CUSTOMER_CHANGE, KEY, SOURCE_CUSTOMER
 from lakeline.sources import bucketed, catalog
 from lakeline.sources.change_log import ChangeLog, frontier
 from lakeline.sources.folders import Folder, Journal
+from lakeline.sources.layouts import variant_of
 from lakeline.sources.versioned import MergeTable
 from lakeline.streaming.landing import land_together
 from lakeline.streaming.refresh import Lake, QualityTooLow
@@ -84,7 +86,8 @@ class Source:
             rebuilt["silver_contacts"] = live_contacts(contacts)
             rebuilt["gold_contacts"] = gold.contact_directory(silver, contacts)
         for name, rows in rebuilt.items():
-            assert_same_rows(rows_of(self.published(name)), rows_of(rows))
+            shown = self.published(name).drop(variant_of(BIRTH_DATE))
+            assert_same_rows(rows_of(shown), rows_of(rows))
 
 
 def contact(change_id: int, key: int, owner: int, op: str = "I") -> dict:
@@ -212,6 +215,46 @@ def test_the_feed_has_the_net_change_of_each_run(source):
     )
 
 
+def test_a_consumer_gets_the_net_of_the_runs_it_missed_and_nothing_unpublished(source):
+    def missed(after_run: int, net: bool = True) -> list[tuple]:
+        feed = source.lake.gold_customers.published_feed(after_run, net)
+        return sorted(feed.select("run_no", KEY, "net_op", "last_change_id").collect())
+
+    source.refresh()
+    source.refresh(customer=[change(1, 1, "D"), change(2, 2), change(3, 3), change(4, 4)])
+    first = [(1, 1, "D", 1), (1, 2, "U", 2), (1, 3, "I", 3), (1, 4, "I", 4)]
+    second = [change(5, 1), change(6, 2, "D"), change(7, 3, "D"), change(8, 4, nm_cliente=None)]
+    with pytest.raises(QualityTooLow):
+        source.refresh(1.0, customer=second)
+    assert missed(0) == missed(0, net=False) == first and missed(1) == []
+
+    source.refresh()
+    assert missed(0) == [(2, 1, "U", 5), (2, 2, "D", 6), (2, 4, "I", 8)]
+    shutil.rmtree(source.root / "gold" / "feed" / "run_no=1")
+    assert missed(1) == [(2, 1, "I", 5), (2, 2, "D", 6), (2, 3, "D", 7), (2, 4, "U", 8)]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        missed(0)
+
+
+def test_a_converted_column_gives_the_gold_of_a_source_that_never_retyped_it(spark, source):
+    def land_as_text(rows: list[dict]) -> None:
+        text = F.coalesce(F.date_format(BIRTH_DATE, "dd/MM/yyyy"), F.lit("N/D"))
+        retyped = frame(spark, rows, CUSTOMER_CHANGE).withColumn(BIRTH_DATE, text)
+        source.lake.bronze["customer"].append(retyped, source.landings)
+        source.landings += 1
+        source.sent["customer"] += rows
+
+    land_as_text([change(1, 1), change(2, 3, dt_nascimento_cliente=None)])
+    with pytest.raises(QualityTooLow, match="1 of 3"):
+        source.refresh(0.6)
+    source.lake.silver.convert(BIRTH_DATE, "try_to_date(string(value), 'dd/MM/yyyy')")
+    land_as_text([change(3, 4, dt_nascimento_cliente=date(2001, 2, 3))])
+    source.refresh(0.6)
+    source.assert_equals_a_rebuild()
+    written = source.lake.gold_customers.last_run().select(KEY, "net_op")
+    assert sorted(written.collect()) == [(1, "U"), (4, "I")]
+
+
 def test_the_customer_view_counts_each_version_once(spark, tmp_path):
     old, new = date(2020, 1, 1), date(2025, 6, 2)
     source = Source(spark, tmp_path, [customer(key, dt_atualizacao=old) for key in (1, 2, 4)])
