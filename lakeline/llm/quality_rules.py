@@ -9,7 +9,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ WINDOW_WORDS = 8
 # No rule counts as cheaper than this share of the time that it takes just to pass over the sample.
 LEAST_COST_SHARE = 0.02
 
+# How many times a rule's trials evaluate it on each sampled text.
+TRIAL_REPEATS = (1, 4, 16, 64)
+
 Measure = Callable[[Column], Column]
 
 
@@ -166,22 +169,42 @@ def plan_cascade(
     sample = sample.select("text", *(_value(m, {}).alias(name) for m, name in known.items()))
     broken = [_is_broken(rule, known) for rule in rules]
 
-    def seconds(condition: Column) -> float:
+    def seconds(condition: Column, repeats: int) -> float:
+        trial = sample.select("*", F.explode(F.array_repeat(F.lit(0), repeats))).select(condition)
         start = time.perf_counter()
-        sample.select(condition).write.format("noop").mode("append").save()
+        trial.write.format("noop").mode("append").save()
         return time.perf_counter() - start
 
+    @cache
+    def overhead(repeats: int) -> float:
+        return min(seconds(F.col("text").isNull(), repeats) for _ in range(2))
+
     sample.cache()
     try:
         # This also fills the cache and warms up the rules before they are timed.
         outcomes = sample.groupBy(F.array(*broken)).count().collect()
-        overhead = min(seconds(F.col("text").isNull()) for _ in range(2))
-        costs = [max(seconds(rule) - overhead, LEAST_COST_SHARE * overhead) for rule in broken]
+        costs = [cost_per_pass(partial(seconds, rule), overhead) for rule in broken]
     finally:
         sample.unpersist()
     return order_rules(rules, costs, Counter({tuple(flags): n for flags, n in outcomes}))
 
 
+def cost_per_pass(seconds: Callable[[int], float], overhead: Callable[[int], float]) -> float:
+    """What one pass costs, given the ``seconds`` and the idle ``overhead`` of a job of several.
+
+    Starting a job can take far longer than a cheap rule, so the passes grow until their work
+    outweighs the overhead. That must hold twice, lest one delayed job be taken for work.
+    """
+    for repeats in TRIAL_REPEATS:
+        idle = overhead(repeats)
+        work = seconds(repeats) - idle
+        if work >= idle:
+            work = min(work, seconds(repeats) - idle)
+        if work >= idle:
+            break
+    return max(work, LEAST_COST_SHARE * idle) / repeats
+
+
 def order_rules(rules: Sequence[Rule], costs: Sequence[float], outcomes: Counter) -> list[Estimate]:
     """Order ``rules`` by rejections per cost, counting only what earlier rules let through.
 

@@ -10,6 +10,7 @@ from lakeline.llm.quality_rules import (
     RULES,
     TOO_SHORT,
     Rule,
+    cost_per_pass,
     judge_documents,
     keep_good_documents,
     n_repeat_words,
@@ -75,6 +76,19 @@ def test_rules_are_ordered_by_what_they_add_per_cost():
     assert [e.selectivity for e in ordered] == [0.3, 0.05, 0.6, 0, 0.3]
 
 
+@pytest.mark.parametrize("cost", [0.01, 0.1, 1.0, 5.0])
+def test_a_cost_is_found_despite_slow_scheduling_and_a_delayed_job(cost):
+    draw, trials = random.Random(0), []
+
+    def seconds(repeats: int) -> float:
+        delay = draw.uniform(0, 0.1) if trials else 30
+        trials.append(repeats)
+        return 2 + delay + cost * repeats
+
+    assert cost_per_pass(seconds, overhead=lambda _: 2) == pytest.approx(cost, rel=0.1)
+    assert cost * max(trials) <= 8
+
+
 def test_a_slow_rule_is_measured_as_such_and_goes_last(spark):
     def many_hashes(text):
         numbers = F.sequence(F.lit(1), F.lit(50_000))
