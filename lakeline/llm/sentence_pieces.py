@@ -4,8 +4,6 @@ Texts are normalised as the model prescribes and split into words, which no piec
 distinct word is then cut into pieces once, by the batched search in ``viterbi``.
 """
 
-from functools import lru_cache
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,7 +13,7 @@ from lakeline.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel
 from lakeline.llm.tables import whole_text
 from lakeline.llm.tokens import IDS, WordCache, broadcast_file
 from lakeline.llm.viterbi import WordSegmenter
-from lakeline.llm.workers import map_values
+from lakeline.llm.workers import kept_between_tasks, map_values
 
 # What an unknown piece decodes to.
 UNKNOWN_TEXT = " ⁇ "
@@ -52,7 +50,7 @@ class PieceCodec:
         return spaced.replace("\n", " \n ") if self._splits_lines else spaced
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def piece_codec(content: bytes) -> PieceCodec:
     """This process's codec, which keeps its words from one task to the next."""
     return PieceCodec(content)

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -14,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from lakeline.llm.workers import kept_between_tasks
+
 # How ids are laid out in binary columns: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
@@ -22,6 +23,9 @@ IDS = pa.list_(pa.int32())
 # How much memory a worker spends on words and their ids.
 CACHED_BYTES = 64 << 20
 
+# They are kept in parts of at least this size, so that adding words never copies all of them.
+PART_BYTES = 1 << 20
+
 # How many new words go to the tokenizer in one call. Its results are large until they are freed.
 WORDS_PER_CALL = 2_000
 
@@ -50,8 +54,8 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], IDS)
+        self._words = [pa.array([], pa.string())]
+        self._ids = [pa.array([], IDS)]
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of one word after another."""
@@ -62,22 +66,28 @@ class WordCache:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         # The cache is run past the given words, since a hash table of theirs is quick to build.
-        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        cached = np.flatnonzero(matches >= 0)
+        matches = pc.index_in(pa.chunked_array(self._words), distinct)
+        cached = matches.drop_null().to_numpy()
         is_new = np.ones(len(distinct), bool)
-        is_new[matches[cached]] = False
-        ids = self._ids.take(cached)
+        is_new[cached] = False
+        ids = pa.chunked_array(self._ids).filter(matches.is_valid()).chunks
         if is_new.any():
             new_words = distinct.filter(is_new)
-            new_ids = self._encode_words(new_words)
-            ids = pa.concat_arrays([ids, new_ids])
-            # Frequent words turn up early, so a full cache keeps what it has.
-            if sum(x.nbytes for x in (self._words, self._ids, new_words, new_ids)) <= CACHED_BYTES:
-                self._words = pa.concat_arrays([self._words, new_words])
-                self._ids = pa.concat_arrays([self._ids, new_ids])
+            ids.append(self._encode_words(new_words))
+            self._add(new_words, ids[-1])
         place = np.empty(len(distinct), np.int64)
-        place[np.r_[matches[cached], np.flatnonzero(is_new)]] = np.arange(len(distinct))
-        return ids.take(place)
+        place[np.r_[cached, np.flatnonzero(is_new)]] = np.arange(len(distinct))
+        return pa.chunked_array(ids, IDS).combine_chunks().take(place)
+
+    def _add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        # Frequent words turn up early, so a full cache keeps what it has.
+        if sum(part.nbytes for part in (*self._words, *self._ids, words, ids)) > CACHED_BYTES:
+            return
+        if self._words[-1].nbytes + self._ids[-1].nbytes < PART_BYTES:
+            words = pa.concat_arrays([self._words.pop(), words])
+            ids = pa.concat_arrays([self._ids.pop(), ids])
+        self._words.append(words)
+        self._ids.append(ids)
 
 
 class TextEncoder:
@@ -119,7 +129,7 @@ class TextEncoder:
         return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def text_encoder(definition: bytes) -> TextEncoder:
     """This process's encoder, which keeps its words from one task to the next."""
     return TextEncoder(definition)

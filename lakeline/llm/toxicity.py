@@ -14,7 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.llm.tables import bounded_sample, id_and_text, whole_text
-from lakeline.llm.workers import map_values
+from lakeline.llm.workers import kept_between_tasks, map_values
 
 # A score of at least this means toxic.
 THRESHOLD = 0.5
@@ -170,7 +170,7 @@ def windows_of(text: str) -> Windows:
     return words
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def window_gains(toxic: bytes, ordinary: bytes) -> WindowGains:
     """This process's gains under two dictionaries, which it keeps from one task to the next."""
     return WindowGains(toxic, ordinary)

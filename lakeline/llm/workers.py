@@ -1,9 +1,15 @@
-"""Running this package's Python code in Spark tasks, on slices of bounded size."""
+"""Running this package's Python code in Spark tasks, on slices of bounded size.
 
+Spark reuses a Python worker for the tasks of every operator, so whatever one leaves behind counts
+against the next. A worker therefore keeps one operator's cache at a time, and hands the memory
+that a slice has freed back to the system.
+"""
+
+import gc
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, wraps
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -25,13 +31,20 @@ PACKAGE = Path(__file__).resolve().parents[1]
 
 Batches = Iterable[pa.RecordBatch]
 
+_kept: dict[tuple, object] = {}
+
 
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Batches], schema: str | pa.Schema
 ) -> DataFrame:
     """``df.mapInArrow``, for a function that uses this package."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(apply, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:
@@ -53,7 +66,7 @@ def map_values(
     ship_package(spark)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[a:b]) for a, b in slice_bounds(values)])
+        return pa.concat_arrays([function(values[a:b]) for a, b in _worked_slices(values)])
 
     return F.arrow_udf(apply, result_type)
 
@@ -61,7 +74,7 @@ def map_values(
 def sliced(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``SLICE_BYTES`` of ``column``, or one long row."""
     for batch in batches:
-        for start, end in slice_bounds(batch[column]):
+        for start, end in _worked_slices(batch[column]):
             yield batch[start:end]
 
 
@@ -76,6 +89,28 @@ def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     return pairwise([0, *cuts.tolist(), len(values)])
 
 
+def kept_between_tasks[T](make: Callable[..., T]) -> Callable[..., T]:
+    """Reuse the result of ``make`` until any function so marked is asked for another one."""
+
+    @wraps(make)
+    def kept(*arguments: object) -> T:
+        key = (make, *arguments)
+        if key not in _kept:
+            _kept.clear()
+            gc.collect()
+            release_memory()
+            _kept[key] = make(*arguments)
+        return _kept[key]
+
+    return kept
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow's allocator and the C library's both hoard it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed on them."""
@@ -88,3 +123,10 @@ def ship_package(spark: SparkSession) -> None:
         for source in sorted(PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(PACKAGE.parent))
     spark.sparkContext.addPyFile(str(path))
+
+
+def _worked_slices(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """:func:`slice_bounds`, releasing what the work on each slice has freed."""
+    for bounds in slice_bounds(values):
+        yield bounds
+        release_memory()

@@ -1,5 +1,7 @@
+import weakref
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lakeline.llm import tokens, workers
-from lakeline.llm.tokens import TextEncoder, text_encoder, tokenizer_file
+from lakeline.llm.tokens import TextEncoder, WordCache, list_array, text_encoder, tokenizer_file
+from lakeline.llm.toxicity import window_gains
 from tests.llm.corpus import ODD_TEXTS, library_ids, prose
 
 WORDS = tokenizer_file("word_bpe_49k.json")
@@ -42,3 +45,32 @@ def test_slices_cover_all_rows_and_stay_small(monkeypatch):
     monkeypatch.setattr(workers, "SLICE_BYTES", 10)
     texts = pa.array(["aaaa", None, "bbbb", "cccc", "d" * 50, "", "e"])
     assert list(workers.slice_bounds(texts)) == [(0, 4), (4, 5), (5, 7)]
+
+
+def test_a_worker_keeps_the_cache_of_one_operator_at_a_time():
+    gains = weakref.ref(window_gains(b" rude ", b" kind "))
+    assert window_gains(b" rude ", b" kind ") is gains()
+    encoder = weakref.ref(text_encoder(DEFINITION))
+    assert gains() is None and text_encoder(DEFINITION) is encoder()
+    window_gains(b" rude ", b" kind ")
+    assert encoder() is None
+
+
+def test_a_growing_cache_is_never_held_twice():
+    def numbers(words):
+        return list_array(np.ones(len(words), int), words.cast(pa.int32()).to_numpy())
+
+    cache, pool = WordCache(numbers), pa.proxy_memory_pool(pa.default_memory_pool())
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pool)
+    try:
+        for first in range(0, 300_000, 5_000):
+            wanted = [0, first // 2, *range(first, first + 5_000)]
+            words = pa.array([[f"{number:0100}" for number in wanted]])
+            assert cache.encode(words).to_pylist() == [wanted]
+        held, peak = pool.bytes_allocated(), pool.max_memory()
+    finally:
+        pa.set_memory_pool(usual)
+        # The pool has to outlive what it has allocated.
+        cache = words = None
+    assert peak < 1.5 * held
