@@ -24,6 +24,7 @@ from lakeline.plans.changes import is_live
 from lakeline.plans.gold import CUSTOMERS, enriched
 from lakeline.plans.quality import tally_terms
 from lakeline.schema import (
+    CHANGE_ORDER,
     DELETE,
     INCOME,
     INSERT,
@@ -159,12 +160,13 @@ class CustomerView(BucketedTable):
         touched = written_keys(self.sources, self.note["reached"], KEY)
         if restate:
             touched = materialize(touched.union(self.outdated_keys(cities, as_of)))
-        after = _enriched(self._from_silver(touched), cities, as_of, "is_live")
         before = self.of_keys(touched).where(_stays()).select(
             KEY,
             F.struct(*RECORD, *COUNTS).alias("old"),
             _contribution(self.stated_on()).alias(BEFORE),
         )
+        counted = self._with_counts(self._records(touched, before), touched)
+        after = _enriched(counted, cities, as_of, "is_live", "old", BEFORE)
 
         def any_differs(names: Sequence[str]) -> Column:
             return reduce(or_, (differs(F.col(name), F.col("old")[name]) for name in names))
@@ -173,31 +175,52 @@ class CustomerView(BucketedTable):
         net_op = F.when(~was, INSERT).when(~stays, DELETE).when(any_differs(RECORD), UPDATE)
         values = [
             name if name in (KEY, "last_change_id") else F.when(stays, F.col(name)).alias(name)
-            for name in after.drop("is_live").columns
+            for name in after.drop("is_live", "old", BEFORE).columns
         ]
         is_altered = any_differs(RECORD + COUNTS) | differs(_contribution(as_of), F.col(BEFORE))
-        return (
-            after.join(before, KEY, "left")
-            .where((was != stays) | (stays & is_altered))
-            .select(*values, F.lit(self.note["run"] + 1).alias(RUN), net_op.alias(NET_OP), BEFORE)
+        return after.where((was != stays) | (stays & is_altered)).select(
+            *values, F.lit(self.note["run"] + 1).alias(RUN), net_op.alias(NET_OP), BEFORE
         )
 
-    def _from_silver(self, keys: DataFrame | None = None) -> DataFrame:
-        """The record, the counts and ``is_live`` of all customers ever seen, or just ``keys``."""
-        silver = {
-            name: table.combined() if keys is None else table.of_keys(keys)
-            for name, table in self.sources.items()
-            if table.exists()
-        }
-        rows = silver["customers"].withColumnRenamed("change_id", "last_change_id")
-        rows = rows.select(*RECORD, is_live().alias("is_live")).join(silver["history"], KEY, "left")
-        if "contacts" not in silver:
+    def _records(self, keys: DataFrame, before: DataFrame) -> DataFrame:
+        """Silver's record and ``is_live`` for each of ``keys``, beside its row of ``before``.
+
+        Gold already has every live record that silver wrote before the last run. So silver's older
+        folders are only asked which change is the last, and none of their values is read.
+        """
+        customers, position = self.sources["customers"], F.struct(*CHANGE_ORDER)
+        last = customers.of_keys(keys).select(
+            KEY, position.alias("last"), is_live().alias("is_live")
+        )
+        written = _as_records(customers.combined_since(self.note["reached"]["customers"]))
+        new = written.select(KEY, F.struct(*RECORD).alias("new"), position.alias("position"))
+        is_new = F.col("position") == F.col("last")
+        values = [
+            F.when(is_new, F.col("new")[name])
+            .otherwise(F.col("old")[name].cast(written.schema[name].dataType))
+            .alias(name)
+            for name in RECORD
+            if name not in (KEY, "last_change_id")
+        ]
+        rows = last.join(new, KEY, "left").join(before, KEY, "left")
+        last_id = F.col("last.change_id").alias("last_change_id")
+        return rows.select(KEY, *values, last_id, "is_live", "old", BEFORE)
+
+    def _with_counts(self, records: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Add silver's ``COUNTS`` to ``records``, which are of all customers or just ``keys``."""
+
+        def counts(table: BucketedTable) -> DataFrame:
+            return table.combined() if keys is None else table.of_keys(keys)
+
+        rows = records.join(counts(self.sources["history"]), KEY, "left")
+        if not self.sources["contacts"].exists():
             return rows.withColumn(CONTACTS, F.lit(0).cast("bigint"))
-        return rows.join(silver["contacts"], KEY, "left").fillna({CONTACTS: 0})
+        return rows.join(counts(self.sources["contacts"]), KEY, "left").fillna({CONTACTS: 0})
 
     def _build(self, cities: DataFrame, as_of: date, **note: object) -> None:
         self.feed_folder.create()
-        live = _enriched(self._from_silver().where("is_live"), cities, as_of)
+        records = _as_records(self.sources["customers"].combined()).where(is_live())
+        live = _enriched(self._with_counts(records.select(RECORD)), cities, as_of)
         run = {RUN: F.lit(0), NET_OP: F.lit(None).cast("string")}
         draft = self.stage(live.withColumns(run), tally_terms(as_of))
         self.replace(draft, quality=draft.totals, run=0, previous=None, **note)
@@ -242,6 +265,10 @@ class RunningAggregates(BucketedTable):
         self.replace(sums, reached=revision)
 
 
+def _as_records(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("last_change_id", F.col("change_id"))
+
+
 def _enriched(customers: DataFrame, cities: DataFrame, as_of: date, *further: str) -> DataFrame:
     view = enriched(customers.select(*RECORD, *COUNTS, *further), cities, as_of)
     return view.select(*view.drop(*COUNTS).columns, *COUNTS)

@@ -71,11 +71,13 @@ def _as_bitmaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .select(SOURCE_TABLE, change_date(), as_rows(marks))
         .where(F.col("number").isNotNull())
         .withColumn("block", F.bitmap_bucket_number("number"))
-        .groupBy(_BITMAP)
+        # Spark sorts to build bitmaps, and does so fastest if the first key tells groups apart.
+        .groupBy(F.xxhash64(*_BITMAP), *_BITMAP)
         .agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"),
             F.count("*").alias(DELIVERIES),
         )
+        .select(*_BITMAP, "bitmap", DELIVERIES)
     )
 
 

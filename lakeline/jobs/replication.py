@@ -121,7 +121,9 @@ class Replica:
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply a batch of inserts, updates and deletes, all together or not at all."""
-        self.table.merge(self.fitted(self.since_reload(changes)), batch)
+        # Only a key's last change is stored, so the others need not be prepared.
+        last = last_changes(self.since_reload(changes), self.key)
+        self.table.merge_combined(self.fitted(last), batch)
 
     def read(self) -> DataFrame:
         """The live rows, with ``last_change_id``."""

@@ -135,9 +135,12 @@ class BucketedTable(MergeTable):
 
     def written_since(self, revision: int) -> DataFrame:
         """Stored rows, not yet combined, among which are all that came after ``revision``."""
-        version = self._written_version()
-        newer = [folder for folder in version.folders if revision_of(folder) > revision]
-        return self._scan(newer, version.schema)
+        return self._scan(self._folders_since(revision), self._written_version().schema)
+
+    def combined_since(self, revision: int) -> DataFrame:
+        """:meth:`written_since` with one row per key, which an older row may still outrank."""
+        rows = self.written_since(revision)
+        return self._combined(rows) if self._folders_since(revision)[1:] else rows
 
     def stored_sql(self, folders: Sequence[str], schema: StructType, among: str = "") -> str:
         """A subquery of the rows in ``folders``, or in those whose ids the array ``among`` has."""
@@ -155,6 +158,9 @@ class BucketedTable(MergeTable):
         branches = (self.stored_sql(own, schema, among) for own in alike.values() or [()])
         return " UNION ALL ".join(self.view(stored, schema.names) for stored in branches)
 
+    def _folders_since(self, revision: int) -> list[str]:
+        return [folder for folder in self.version().folders if revision_of(folder) > revision]
+
     def _shown(self, version: Version) -> DataFrame:
         stored = self.stored_sql(version.folders, version.schema)
         return self.spark.sql(self.view(stored, version.schema.names))

@@ -26,7 +26,7 @@ from lakeline.streaming.landing import land_together
 from lakeline.streaming.refresh import Lake, QualityTooLow
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import CITIES, change, customer, frame, odd_tables
-from tests.physical import executed, rows_shuffled, stored_rows, without_broadcasts
+from tests.physical import executed, rows_scanned, rows_shuffled, stored_rows, without_broadcasts
 
 ODD = odd_tables()
 
@@ -116,6 +116,22 @@ def test_every_run_equals_a_rebuild_through_compactions_and_restatements(spark,
     assert_matches_sql(source.lake.gold_operations.read(), GOLD_OPERATIONS_SQL, odd_dir)
 
 
+def test_gold_reads_no_values_from_silvers_older_folders(spark, tmp_path):
+    source = Source(spark, tmp_path, [customer(key) for key in range(2_000)])
+    source.refresh(customer=[change(50, 1), change(51, 2, "D")])
+    late = [change(10, 1, nm_cliente="Outranked"), change(11, 2)]
+    source.land(customer=[*late, change(60, 3, nm_cliente="Ana"), change(61, 4, "D")])
+    source.lake.update_silver(source.full_load)
+    source.land(customer=[change(20, 3, nm_cliente="Outranked")])
+    source.lake.update_silver(source.full_load)
+    plan = executed(source.lake.gold_customers.changed_customers(source.cities, RUN_DATE))
+    with_names = [node for node in plan if "nm_cliente" in node.schema().fieldNames()]
+    # That is gold's own rows and the arrivals, but not silver's 2,000 as well.
+    assert 0 < rows_scanned(with_names) < 2_100
+    source.refresh()
+    source.assert_equals_a_rebuild()
+
+
 def test_writes_and_shuffles_follow_the_arrival_and_an_idle_run_writes_nothing(spark, tmp_path):
     source = Source(spark, tmp_path, [customer(key) for key in range(20_000)])
     source.refresh(customer=[], contact=[contact(key, key, key) for key in range(20_000)])
