@@ -6,14 +6,15 @@ hashed, so no vocabulary is collected and the model's size does not depend on th
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.session import materialize
+from lakeline.session import materialize, work_folder
 
 TRAIN, TEST = "train", "test"
 
@@ -92,4 +93,17 @@ def _predict(examples: DataFrame, fit, estimate: Column, without_labels: float)
     model = fit(features.where(is_training), rows)
     if model.summary.totalIterations >= ITERATION_LIMIT:
         raise RuntimeError(f"the model has not converged after {ITERATION_LIMIT} iterations")
-    return model.transform(features).select(*examples.columns, estimate.alias("estimate"))
+    scored = _without_summary(model, examples.sparkSession).transform(features)
+    return scored.select(*examples.columns, estimate.alias("estimate"))
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """``model`` as it is stored, which is fit to be sent to tasks.
+
+    A classifier's training summary holds the session, and a session that has observed any metric
+    can no longer be serialised.
+    """
+    if not isinstance(model, LogisticRegressionModel):
+        return model
+    model.save(path := work_folder(spark, "model"))
+    return LogisticRegressionModel.load(path)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lakeline.learning import models
@@ -102,6 +103,13 @@ def test_labels_that_never_vary_or_are_absent(spark):
     assert estimate_income(unknown, RUN_DATE).first().renda_estimada > 0
 
 
+def test_a_session_that_has_observed_metrics_can_still_classify(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
+    rows = [customer(key, tp_pessoa="PJ" if key % 2 else "PF") for key in range(20)]
+    proposals = propose_person_type(frame(spark, rows, CUSTOMER), RUN_DATE).collect()
+    assert len(proposals) == 20 and all(0 < row.pj_probability < 1 for row in proposals)
+
+
 def assert_sound_segments(rows: list, segments: int) -> None:
     members = defaultdict(list)
     for row in rows:
